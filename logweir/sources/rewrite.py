@@ -1,0 +1,58 @@
+"""Changing a table in place without losing or doubling rows if the job stops halfway.
+
+Spark overwrites a partition by removing its folder and moving a new one in. A stop between the two
+is harmless when the rows come from another table, but fatal when they came from that very folder.
+So the new rows are first saved beside the table, and a restart publishes them again.
+"""
+
+import uuid
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame
+
+from logweir.sources import files
+from logweir.sources.scratch import stored, temporary_folder
+from logweir.sources.table import Partition, PartitionedTable, bookkeeping_path
+
+
+def rewrite_partitions(
+    table: PartitionedTable,
+    rows: DataFrame,
+    partitions: Collection[Partition],
+    change: str | None = None,
+    layout: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Make `rows`, which may be read from the table itself, the whole content of `partitions`.
+
+    Call `finish_rewrites` before reading the table for this. `change` names the rewrite for
+    `is_applied`. `layout` divides the rows among files in place of the default regrouping.
+    """
+    change = change or uuid.uuid4().hex
+    with temporary_folder(table.spark, bookkeeping_path(table.path, "pending")) as folder:
+        saved = stored(rows.select(*table.schema.names), f"{folder}/rows")
+        files.write_note(table.spark, f"{folder}/draft", "\n".join([change, *map(str, partitions)]))
+        files.move(table.spark, f"{folder}/draft", f"{folder}/ready")
+        table.replace(layout(saved) if layout else saved, partitions, regroup=layout is None)
+        files.write_note(table.spark, _receipt(table, change))
+
+
+def finish_rewrites(table: PartitionedTable) -> None:
+    """Publish a rewrite that was saved in full but stopped before it was applied in full."""
+    pending = bookkeeping_path(table.path, "pending")
+    for entry in files.list_folder(table.spark, pending):
+        folder = f"{pending}/{entry.name}"
+        if not files.exists(table.spark, f"{folder}/ready"):
+            continue
+        change, *labels = files.read_note(table.spark, f"{folder}/ready").split("\n")
+        if not is_applied(table, change):
+            saved = table.spark.read.schema(table.schema).parquet(f"{folder}/rows")
+            table.replace(saved, [table.partition_named(label) for label in labels])
+            files.write_note(table.spark, _receipt(table, change))
+
+
+def is_applied(table: PartitionedTable, change: str) -> bool:
+    return files.exists(table.spark, _receipt(table, change))
+
+
+def _receipt(table: PartitionedTable, change: str) -> str:
+    return bookkeeping_path(table.path, f"applied/{change}")
