@@ -1,15 +1,20 @@
 """What the hostname lookup knows about the clients, and what it lacks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import total
 from logweir.functions.text import empty_as_null
 from logweir.functions.times import MINUTE, epoch_second, slot_of
 from logweir.operators.enrich import current_names, lookup_entries
-from logweir.operators.joins import salted_join
+from logweir.operators.joins import lookup_join, measure, salted_join
 from logweir.operators.report import count_by_key
+from logweir.operators.reuse import shared
 from logweir.schemas import ENRICHED
+from logweir.sources.scratch import stored
+
+# The most changes of name that are searched one by one for each request of a client.
+SHORT_HISTORY = 64
 
 _SLOT_SECONDS = 5 * MINUTE
 _BEFORE_ALL_TIME = -(2**50)
@@ -46,15 +51,21 @@ def unresolved_clients(requests: DataFrame, lookup: DataFrame) -> DataFrame:
 def hostname_at_request_time(requests: DataFrame, lookup: DataFrame, updates: DataFrame) -> DataFrame:
     """Each request with the name its client had at that instant: from the last update, or else the lookup.
 
-    An as-of join, done as an equi-join on client and five-minute slot. Each slot with requests gets
-    one row with the name it opens with and the changes inside it, so no request is ever multiplied.
+    An as-of join, done as an equi-join to one row of ordered changes, so that no request is multiplied.
+    That row holds a client's whole history if all histories are short. Otherwise there is a row per
+    client and five-minute slot with requests: the name the slot opens with, and the changes inside it.
     """
-    second = F.coalesce(epoch_second("timestamp"), F.lit(_BEFORE_ALL_TIME))
-    slotted = requests.withColumn("second", second).withColumn("slot", slot_of(F.col("second"), _SLOT_SECONDS))
-    histories = _slot_histories(slotted.select("ip", "slot").distinct(), _name_changes(lookup, updates))
+    changes = stored(_name_changes(lookup, updates))
+    longest_history = changes.groupBy("ip").count().agg(F.max("count")).first()[0] or 0
+    asking = requests.withColumn("second", F.coalesce(epoch_second("timestamp"), F.lit(_BEFORE_ALL_TIME)))
+    if longest_history <= SHORT_HISTORY:
+        answered = lookup_join(asking, _histories(changes), ["ip"], measure(changes))
+    else:
+        asking = asking.withColumn("slot", slot_of(F.col("second"), _SLOT_SECONDS))
+        slots = shared(asking.groupBy("ip", "slot").count())
+        answered = salted_join(asking, _slot_histories(slots, changes), ["ip", "slot"], "left", key_counts=slots)
     so_far = F.filter("changes", lambda change: change.since <= F.col("second"))
-    named = salted_join(slotted, histories, ["ip", "slot"], "left")
-    return named.withColumn("hostname", F.try_element_at(so_far, F.lit(-1)).hostname).select(*ENRICHED.names)
+    return answered.withColumn("hostname", F.try_element_at(so_far, F.lit(-1)).hostname).select(*ENRICHED.names)
 
 
 def _name_changes(lookup: DataFrame, updates: DataFrame) -> DataFrame:
@@ -67,11 +78,15 @@ def _name_changes(lookup: DataFrame, updates: DataFrame) -> DataFrame:
     return changes.agg(deciding.hostname.alias("hostname")).unionByName(initial)
 
 
+def _histories(changes: DataFrame, *within: Column) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("since", "hostname")))
+    return changes.groupBy("ip", *within).agg(in_order.alias("changes"))
+
+
 def _slot_histories(wanted: DataFrame, changes: DataFrame) -> DataFrame:
     """For each wanted `ip` and `slot` that has any, the `changes` in order: the last before it, then its own."""
-    per_slot = changes.groupBy("ip", slot_of(F.col("since"), _SLOT_SECONDS).alias("slot"))
-    own = per_slot.agg(F.sort_array(F.collect_list(F.struct("since", "hostname"))).alias("changes"))
-    timeline = wanted.withColumn("wanted", F.lit(True)).join(own, ["ip", "slot"], "full")
+    own = _histories(changes, slot_of(F.col("since"), _SLOT_SECONDS).alias("slot"))
+    timeline = wanted.select("ip", "slot", F.lit(True).alias("wanted")).join(own, ["ip", "slot"], "full")
     earlier = Window.partitionBy("ip").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     opening = F.last(F.try_element_at("changes", F.lit(-1)), ignorenulls=True).over(earlier)
     history = F.array_compact(F.concat(F.array(opening), F.coalesce("changes", F.array())))

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.analytics.visits import served_to_people
+from logweir.functions.numbers import total
 from logweir.functions.times import HOUR, MINUTE, slot_of
-from logweir.operators.joins import pairing_join, salted_join
+from logweir.operators.joins import lookup_join, pairing_join, salted_join
 from logweir.operators.ranking import top_k
 from logweir.operators.report import TOP_LIST_LENGTH
 from logweir.operators.timeline import overlapping_slices
@@ -28,28 +29,28 @@ _PAIR = ["product", "other_product"]
 
 def co_viewed_products(requests: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
     """For each product, the `k` that most visitors viewed within five minutes of it."""
-    views = stored(_product_views(requests))
-    crowded = _most_crowded_visitor(views)
+    stays = stored(_stays(requests))
+    crowded = _most_crowded_visitor(stays)
     if crowded is None:
-        counts = _visitors_per_pair(views)
+        counts = _visitors_per_pair(stays)
     else:
-        apart = F.col("visitor") == crowded
-        counts = _add_one_visitor(stored(_visitors_per_pair(views.where(~apart))), views.where(apart), k)
+        apart = F.col("visitor") == F.lit(crowded)
+        counts = _add_one_visitor(stored(_visitors_per_pair(stays.where(~apart))), stays.where(apart), k)
     return _best_partners(counts, k).select("product", "rank", "other_product", "visitors")
 
 
-def _product_views(requests: DataFrame) -> DataFrame:
-    """Distinct `visitor`, `product` and `second`. The visitor is a 128-bit digest, to keep pairs narrow."""
-    product = F.regexp_extract("url", r"\A/product/(\d*)", 1)
-    visitor = F.md5(F.concat_ws(" ", F.length("ip"), "ip", "user_agent"))
-    viewed = served_to_people(requests.where(F.col("url").startswith("/product/") & (product != "")))
-    return viewed.select(visitor.alias("visitor"), product.alias("product"), "second").distinct()
-
+def _stays(requests: DataFrame) -> DataFrame:
+    """A visitor's `first` and `last` view of a product in each slot, which is all that closeness depends on.
 
-def _stays(views: DataFrame) -> DataFrame:
-    """A visitor's `first` and `last` view of a product in each slot, which is all that closeness depends on."""
-    slots = views.groupBy("visitor", "product", slot_of(F.col("second"), CO_VIEW_SECONDS).alias("slot"))
-    return slots.agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    The visitor is a 128-bit digest, to keep long user agents out of the pairs.
+    """
+    product = F.regexp_extract("url", r"\A/product/(\d*)", 1)
+    views = served_to_people(requests.where(F.col("url").startswith("/product/") & (product != "")))
+    return views.groupBy(
+        F.unhex(F.md5(F.concat_ws(" ", F.length("ip"), "ip", "user_agent"))).alias("visitor"),
+        product.alias("product"),
+        slot_of(F.col("second"), CO_VIEW_SECONDS).alias("slot"),
+    ).agg(F.min("second").alias("first"), F.max("second").alias("last"))
 
 
 def _nearby(stays: DataFrame) -> DataFrame:
@@ -61,47 +62,62 @@ def _nearby(stays: DataFrame) -> DataFrame:
     )
 
 
-def _is_co_view() -> Column:
-    apart = F.greatest(F.col("other_first") - F.col("last"), F.col("first") - F.col("other_last"))
-    return (apart <= CO_VIEW_SECONDS) & (F.col("product") != F.col("other_product"))
+def _is_close() -> Column:
+    return F.greatest(F.col("other_first") - F.col("last"), F.col("first") - F.col("other_last")) <= CO_VIEW_SECONDS
 
 
-def _visitors_per_pair(views: DataFrame) -> DataFrame:
-    stays = _stays(views)
-    co_views = pairing_join(stays, _nearby(stays), ["visitor", "slot"]).where(_is_co_view())
-    return co_views.groupBy(*_PAIR).agg(F.count_distinct("visitor").alias("visitors"))
+def _visitors_per_pair(stays: DataFrame) -> DataFrame:
+    """Pairs are counted in one order only, and mirrored afterwards."""
+    neighbours = pairing_join(stays, _nearby(stays), ["visitor", "slot"])
+    co_views = neighbours.where(_is_close() & (F.col("product") < F.col("other_product")))
+    return _in_both_orders(co_views.groupBy(*_PAIR).agg(F.count_distinct("visitor").alias("visitors")))
+
+
+def _in_both_orders(counts: DataFrame) -> DataFrame:
+    mirrored = F.struct(F.col("other_product").alias("product"), F.col("product").alias("other_product"))
+    return counts.select(F.inline(F.array(F.struct(*_PAIR), mirrored)), "visitors")
 
 
 def _best_partners(counts: DataFrame, k: int) -> DataFrame:
     return top_k(counts, ["product"], [F.desc("visitors"), "other_product"], k)
 
 
-def _most_crowded_visitor(views: DataFrame) -> str | None:
-    slots = _stays(views).groupBy("visitor", "slot").agg(F.count("*").cast("double").alias("products"))
+def _most_crowded_visitor(stays: DataFrame) -> bytes | None:
+    slots = stays.groupBy("visitor", "slot").agg(F.count("*").cast("double").alias("products"))
     work = slots.groupBy("visitor").agg(F.sum(F.col("products") ** 2).alias("pairs"), F.sum("products").alias("stays"))
     worst = work.where(F.col("pairs") > F.col("stays") * CROWDED_PARTNERS).orderBy(F.desc("pairs"), "visitor").first()
     return worst.visitor if worst else None
 
 
-def _add_one_visitor(counts: DataFrame, views: DataFrame, k: int) -> DataFrame:
-    """Add one visitor's co-views to the counts of all others, wherever that can affect a top list.
+def _add_one_visitor(counts: DataFrame, stays: DataFrame, k: int) -> DataFrame:
+    """The pairs that can reach a top list, with one more visitor's co-views added to the others' `counts`.
 
-    A pair that others have is in doubt only if it is at most 1 short of its product's k-th count. A
-    pair that no one else has counts 1, so it can only make the list as one of the k smallest partners.
+    A pair that others have is a contender only if it is at most 1 short of its product's k-th count.
+    A pair that no one else has counts 1, so it can only make the list as one of the k smallest partners.
     """
     cut_offs = _best_partners(counts, k).groupBy("product").agg(F.min("visitors").alias("cut_off"))
-    in_doubt = salted_join(counts, cut_offs, ["product"]).where(F.col("visitors") + 1 >= F.col("cut_off"))
-    stays = _stays(views)
-    asked = pairing_join(stays, in_doubt.select(*_PAIR), ["product"])
-    confirmed = asked.join(_nearby(stays), ["visitor", "slot", "other_product"]).where(_is_co_view())
+    contenders = salted_join(counts, cut_offs, ["product"]).where(F.col("visitors") + 1 >= F.col("cut_off"))
+    contenders = stored(contenders.drop("cut_off"))
+
+    own = _co_viewed_among(contenders, stays).unionByName(_smallest_partners(stays, k)).withColumn("own", F.lit(1))
+    together = contenders.unionByName(own, allowMissingColumns=True).groupBy(*_PAIR)
+    return together.agg((total("visitors") + F.coalesce(F.max("own"), F.lit(0))).alias("visitors"))
+
 
-    own = confirmed.select(*_PAIR).unionByName(_smallest_partners(views, k)).distinct()
-    together = counts.unionByName(own.withColumn("visitors", F.lit(1)))
-    return together.groupBy(*_PAIR).agg(F.sum("visitors").alias("visitors"))
+def _co_viewed_among(pairs: DataFrame, stays: DataFrame) -> DataFrame:
+    """Those of `pairs` that one visitor co-viewed, looked for around its stays on the less viewed product."""
+    for side in _PAIR:
+        pairs = lookup_join(pairs, stays.groupBy("product").count().toDF(side, f"{side}_stays"), [side]).dropna()
+    swapped = F.col("product_stays") > F.col("other_product_stays")
+    swap = {side: F.when(F.col("swapped"), F.col(other)).otherwise(F.col(side)) for side, other in (_PAIR, _PAIR[::-1])}
+    questions = pairs.select(*_PAIR, swapped.alias("swapped")).withColumns(swap)
+    asked = pairing_join(stays.drop("visitor"), questions, ["product"])
+    return asked.join(_nearby(stays), ["slot", "other_product"]).where(_is_close()).withColumns(swap).select(*_PAIR)
 
 
-def _smallest_partners(views: DataFrame, k: int) -> DataFrame:
-    """For each view of one visitor, at least the `k` smallest other products viewed close to it."""
+def _smallest_partners(stays: DataFrame, k: int) -> DataFrame:
+    """For each product of one visitor, at least the `k` smallest others that it viewed close to it."""
+    views = stays.select("product", F.explode(F.array_distinct(F.array("first", "last"))).alias("second"))
     per_second = top_k(views, ["second"], ["product"], k + 1).groupBy("second").agg(F.collect_list("product").alias("few"))
     close = Window.partitionBy("slice").orderBy("second").rangeBetween(-CO_VIEW_SECONDS, CO_VIEW_SECONDS)
     smallest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("few").over(close)))), 1, k + 1)

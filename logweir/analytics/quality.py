@@ -14,7 +14,7 @@ from logweir.operators.enrich import lookup_entries
 from logweir.operators.joins import lookup_join, measure
 from logweir.operators.parse import parse_access_log, parse_requests
 from logweir.operators.split import extract_log_date, scrub_invalid_utf8
-from logweir.operators.timeline import along_calendar, running_max, timed
+from logweir.operators.timeline import along_calendar, running_max, timed, timed_counts
 from logweir.sources.scratch import stored, stored_with
 
 log = logging.getLogger(__name__)
@@ -83,7 +83,7 @@ def logging_gaps(requests: DataFrame, longer_than: int = 30 * MINUTE) -> DataFra
 
     No such gap fits inside a slot of `longer_than` seconds, so only each slot's ends are compared.
     """
-    slots = timed(requests).groupBy(slot_of(F.col("second"), longer_than).alias("slot"))
+    slots = timed_counts(requests).groupBy(slot_of(F.col("second"), longer_than).alias("slot"))
     spans = slots.agg(F.min("second").alias("first"), F.max("second").alias("last"))
     gaps = spans.withColumn("silent_since", F.lag("last").over(along_calendar("slot"))).select(
         F.timestamp_seconds("silent_since").alias("gap_start"),

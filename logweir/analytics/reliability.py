@@ -7,11 +7,11 @@ from logweir.functions.numbers import total
 from logweir.functions.responses import is_client_error, is_server_error, response_bytes, status_class
 from logweir.functions.times import MINUTE, slot_of, slot_start
 from logweir.functions.urls import endpoint, stated_referrer, url_path
-from logweir.operators.joins import salted_join
+from logweir.operators.joins import lookup_join, salted_join
 from logweir.operators.parse import LINE_FIELDS, parse_requests
 from logweir.operators.quantiles import nearest_rank, values_at
 from logweir.operators.reuse import shared
-from logweir.operators.timeline import along_calendar, timed
+from logweir.operators.timeline import along_calendar, timed, timed_counts
 
 INCIDENT_SLOT_SECONDS = 5 * MINUTE
 RETRY_SECONDS = MINUTE
@@ -41,7 +41,7 @@ def error_incidents(requests: DataFrame) -> DataFrame:
     """Unbroken runs of five-minute slots with an error burst, and how many clients got an error in each."""
     slot = slot_of(F.col("second"), INCIDENT_SLOT_SECONDS).alias("slot")
     victim = F.when(is_server_error(), F.col("ip")).alias("victim")
-    tally = shared(timed(requests).groupBy(slot, victim).agg(F.count("*").alias("requests")))
+    tally = shared(timed_counts(requests, victim).groupBy(slot, "victim").agg(F.sum("count").alias("requests")))
     counts = [
         F.sum("requests").alias("requests"),
         total(F.when(F.col("victim").isNotNull(), F.col("requests"))).alias("errors"),
@@ -68,19 +68,20 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
 def failure_recoveries(outcomes: DataFrame) -> DataFrame:
     """Each distinct failure, with the first success of that client and URL in the following minute.
 
-    The join key includes the minute and both sides are distinct, so no key has more than 120 rows.
+    Failures are the small side, so successes look them up. The key includes the minute, which leaves
+    a success at most 120 failures to meet.
     """
-    failures = shared(outcomes.where("failed").select("ip", "url", F.col("second").alias("failure")).distinct())
+    failures = outcomes.where("failed").select("ip", "url", F.col("second").alias("failure")).distinct()
     first_minute, last_minute = (slot_of(F.col("failure") + wait, RETRY_SECONDS) for wait in (1, RETRY_SECONDS))
     awaited = failures.withColumn("minute", F.explode(F.sequence(first_minute, last_minute)))
 
-    key = ["ip", "url", "minute"]
     successes = outcomes.where(~F.col("failed")).withColumn("minute", slot_of(F.col("second"), RETRY_SECONDS))
     in_time = (F.col("second") - F.col("failure")).between(1, RETRY_SECONDS)
+    retries = lookup_join(successes, awaited, ["ip", "url", "minute"]).where(in_time)
     return (
-        awaited.join(successes.select(*key, "second").distinct(), key, "left")
+        failures.unionByName(retries, allowMissingColumns=True)
         .groupBy("ip", "url", F.timestamp_seconds("failure").alias("failed_at"))
-        .agg(F.timestamp_seconds(F.min(F.when(in_time, F.col("second")))).alias("recovered_at"))
+        .agg(F.timestamp_seconds(F.min("second")).alias("recovered_at"))
     )
 
 

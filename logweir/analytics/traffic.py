@@ -1,6 +1,6 @@
 """How much traffic there is, of what kind, and when it is unusual."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.clients import is_declared_bot
@@ -10,7 +10,7 @@ from logweir.functions.times import HOUR, slot_of, slot_start, week_start
 from logweir.functions.urls import url_kind
 from logweir.operators.ranking import top_k
 from logweir.operators.report import TOP_LIST_LENGTH, count_by_keys
-from logweir.operators.timeline import timed
+from logweir.operators.timeline import timed, timed_counts
 
 
 def weekly_top_lists(requests: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
@@ -41,7 +41,7 @@ def traffic_cube(requests: DataFrame) -> DataFrame:
 
 def hourly_traffic(requests: DataFrame) -> DataFrame:
     """Requests, clients, server errors and bytes for all 24 UTC hours of each day that has traffic."""
-    per_client = _with_hour(requests).groupBy("hour", "ip").agg(
+    per_client = timed(requests).groupBy(_hour(), "ip").agg(
         F.count("*").alias("requests"),
         F.count_if(is_server_error()).alias("server_errors"),
         F.sum(response_bytes()).alias("bytes"),
@@ -58,7 +58,7 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
 
 def hourly_requests(requests: DataFrame) -> DataFrame:
     """The `requests` of every `hour` (counted from 1970) of each UTC day that has traffic."""
-    return _with_quiet_hours(_with_hour(requests).groupBy("hour").agg(F.count("*").alias("requests")))
+    return _with_quiet_hours(timed_counts(requests).groupBy(_hour()).agg(F.sum("count").alias("requests")))
 
 
 def traffic_anomalies(requests: DataFrame, threshold: float = 5) -> DataFrame:
@@ -110,8 +110,8 @@ def url_kind_share(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_hour(requests: DataFrame) -> DataFrame:
-    return timed(requests).withColumn("hour", slot_of(F.col("second"), HOUR))
+def _hour() -> Column:
+    return slot_of(F.col("second"), HOUR).alias("hour")
 
 
 def _with_quiet_hours(hourly: DataFrame) -> DataFrame:

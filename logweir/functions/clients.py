@@ -26,7 +26,8 @@ def ipv4_number(ip: ColumnOrName) -> Column:
 
 def is_declared_bot(user_agent: ColumnOrName) -> Column:
     """Whether the agent calls itself a bot, crawler or spider, in any ASCII case."""
-    return F.rlike(user_agent, F.lit("(?i)bot|crawl|spider"))
+    agent = F.lower(user_agent)
+    return agent.contains("bot") | agent.contains("crawl") | agent.contains("spider")
 
 
 def claimed_domain(user_agent: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logweir.functions.numbers import total
 from logweir.functions.responses import is_server_error, response_bytes
 from logweir.functions.urls import url_path
-from logweir.models.features import written_minute
+from logweir.models.features import roughly_distinct, written_minute
 from logweir.sources.scratch import stored
 
 # Measures are compared on a logarithmic scale, which gives a 64-bit count at most 127 levels.
@@ -48,9 +48,9 @@ def _measures() -> dict[str, Column]:
     status = F.col("status_code")
     return {
         "requests": F.count("*"),
-        "requests_per_active_minute": F.ceil(F.count("*") / F.approx_count_distinct(written_minute())),
-        "requests_per_path": F.ceil(F.count("*") / F.approx_count_distinct(url_path("url"))),
-        "user_agents": F.approx_count_distinct("user_agent"),
+        "requests_per_active_minute": F.ceil(F.count("*") / roughly_distinct(written_minute())),
+        "requests_per_path": F.ceil(F.count("*") / roughly_distinct(url_path("url"))),
+        "user_agents": roughly_distinct("user_agent"),
         "bytes": total(response_bytes()),
         "longest_url": F.max(F.length("url")),
         "posts": F.count_if(F.col("method") == "POST"),

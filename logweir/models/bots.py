@@ -15,12 +15,13 @@ from logweir.functions.clients import is_declared_bot
 from logweir.functions.numbers import total
 from logweir.functions.responses import is_client_error
 from logweir.functions.urls import url_kind, url_path
-from logweir.models.features import share_of, written_hour, written_minute
+from logweir.models.features import roughly_distinct, share_of, written_hour, written_minute
 from logweir.sources.scratch import stored, stored_with, temporary_folder
 
 log = logging.getLogger(__name__)
 
 _SCORE_DECIMALS = 5
+_EXAMPLES_PER_TASK = 20_000
 
 
 class Quality(NamedTuple):
@@ -77,10 +78,10 @@ def _features() -> dict[str, Column]:
     return {
         "requests": requests,
         "days_spanned": F.datediff(F.max("log_date"), F.min("log_date")),
-        "paths_per_request": F.approx_count_distinct(url_path(url)) / requests,
-        "minutes_per_request": F.approx_count_distinct(written_minute()) / requests,
-        "hours_per_request": F.approx_count_distinct(written_hour()) / requests,
-        "agents": F.approx_count_distinct("user_agent"),
+        "paths_per_request": roughly_distinct(url_path(url)) / requests,
+        "minutes_per_request": roughly_distinct(written_minute()) / requests,
+        "hours_per_request": roughly_distinct(written_hour()) / requests,
+        "agents": roughly_distinct("user_agent"),
         "declared_bot": share_of(is_declared_bot("user_agent")),
         "browser_agent": share_of(F.col("user_agent").startswith("Mozilla/")),
         "assets": share_of(url_kind(url) == "asset"),
@@ -103,7 +104,7 @@ def _fit(examples: DataFrame, count: int) -> PipelineModel:
     if count:
         stages.append(RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=1))
     # The forest's draws follow the layout of the rows, so that is made to depend on the examples alone.
-    laid_out = examples.repartition(count // 100_000 + 1, "ip").sortWithinPartitions("ip")
+    laid_out = examples.repartition(count // _EXAMPLES_PER_TASK + 1, "ip").sortWithinPartitions("ip")
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     return Pipeline(stages=stages).fit(laid_out.select("*", F.col("is_bot").cast("double").alias("label", metadata=two_classes)))
 

@@ -3,12 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweir.functions import ColumnOrName
+
 
 def share_of(condition: Column) -> Column:
     """The share of a group's rows that meet a condition."""
     return F.count_if(condition) / F.count("*")
 
 
+def roughly_distinct(values: ColumnOrName) -> Column:
+    """The number of distinct values to within about a tenth, at a hundred bytes of state per group."""
+    return F.approx_count_distinct(values, 0.1)
+
+
 def written_minute() -> Column:
     """The minute as the log wrote it. Enough to tell minutes apart, and far cheaper than parsing."""
     return F.substring_index("timestamp", ":", 3)

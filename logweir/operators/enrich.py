@@ -23,13 +23,13 @@ def join_hostname(
     requests: DataFrame,
     lookup: DataFrame,
     size: TableSize | None = None,
-    typical_requests: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add `hostname` by matching `ip` to the lookup's `client` exactly.
 
     A request without a match gets null. A client that is listed twice doubles its requests, which
-    cleaning undoes. `size` and `typical_requests` are as in `lookup_join`.
+    cleaning undoes. `size` and `key_counts` are as in `lookup_join`.
     """
-    joined = lookup_join(requests, lookup_entries(lookup), ["ip"], size, typical_requests)
+    joined = lookup_join(requests, lookup_entries(lookup), ["ip"], size, key_counts)
     day_last = sorted([*requests.columns, "hostname"], key=lambda name: name == "log_date")
     return joined.select(*day_last)

@@ -39,7 +39,7 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     size: TableSize | None = None,
-    typical_facts: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a lookup: broadcast if its measured size allows, otherwise with `salted_join`.
 
@@ -47,7 +47,7 @@ def lookup_join(
     """
     if (size or measure(lookup)).fits_broadcast:
         return facts.join(F.broadcast(lookup), list(keys), "left")
-    return salted_join(facts, lookup, keys, "left", typical_left=typical_facts)
+    return salted_join(facts, lookup, keys, "left", key_counts=key_counts)
 
 
 def salted_join(
@@ -56,7 +56,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_task: int | None = None,
-    typical_left: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join that spreads each hot key of `left` over many tasks.
 
@@ -65,9 +65,10 @@ def salted_join(
     numbers for each of the 100,000 hottest, so a key that misses it has under 0.001% of the rows
     and is joined in one piece. The result always equals the plain join's.
 
-    A stream cannot be counted ahead; give `typical_left`, a batch with similar keys, in its place.
+    Finding the hot keys takes a pass over the key columns of `left`. Give `key_counts`, the keys with
+    their `count`, if those are at hand, or from similar data if `left` is a stream.
     """
-    hot_keys = _hot_keys(left if typical_left is None else typical_left, keys, rows_per_task or ROWS_PER_TASK)
+    hot_keys = _hot_keys(left, keys, rows_per_task or ROWS_PER_TASK, key_counts)
     own_piece = F.coalesce(_own_piece(left), F.lit(0))
     every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
     salted_left, salted_right = _salted(left, keys, hot_keys, own_piece), _salted(right, keys, hot_keys, every_piece)
@@ -90,14 +91,11 @@ def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataF
     return rows.alias("candidate").join(known.alias("known"), same_key, "left_anti")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), "_hot_key")
-        .limit(_MAX_SALTED_KEYS)
-    )
+def _hot_keys(rows: DataFrame, keys: Sequence[str], per_task: int, key_counts: DataFrame | None = None) -> DataFrame:
+    key_hash = F.xxhash64(*keys).alias("_hot_key")
+    counts = rows.groupBy(key_hash).count() if key_counts is None else key_counts.select(key_hash, "count")
+    hottest = counts.where(F.col("count") > per_task).orderBy(F.desc("count"), "_hot_key").limit(_MAX_SALTED_KEYS)
+    return hottest.groupBy("_hot_key").agg(F.ceil(F.max("count") / per_task).alias("_pieces"))
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, salt: Column) -> DataFrame:

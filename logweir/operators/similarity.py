@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.joins import pairing_join
+from logweir.operators.reuse import shared
 from logweir.sources.scratch import stored, temporary_folder
 
 # A pair with similarity s is missed with chance (1 - s^6)^24: 0.07% at 0.8, one in 80 million at 0.9.
@@ -19,7 +20,7 @@ def similar_sets(memberships: DataFrame, min_size: int) -> DataFrame:
     No set is ever gathered in one row, and owners of equal sets are compared once for all of them.
     """
     with temporary_folder(memberships.sparkSession) as work:
-        memberships = stored(memberships, f"{work}/memberships")
+        memberships = stored(memberships.hint("rebalance", "owner"), f"{work}/memberships")
         owners = stored(_signatures(memberships).where(F.col("size") >= min_size), f"{work}/owners")
         sets = owners.groupBy("set_id", "size", "parity", "bands").agg(
             F.min("owner").alias("owner"), F.count("*").alias("owners")
@@ -28,16 +29,16 @@ def similar_sets(memberships: DataFrame, min_size: int) -> DataFrame:
         equal = sets.where(F.col("owners") > 1).selectExpr(
             "set_id AS set_id_a", "set_id AS set_id_b", "size AS shared", "1D AS similarity"
         )
-        close = _verified(_candidates(sets), memberships)
+        candidates = stored(_candidates(sets), f"{work}/candidates")
+        involved = shared(candidates.select(F.explode(F.array("owner_a", "owner_b")).alias("owner")).distinct())
+        close = _verified(candidates, stored(memberships.join(involved, "owner", "left_semi"), f"{work}/involved"))
         return stored(_owner_pairs(stored(equal.unionByName(close), f"{work}/pairs"), owners))
 
 
 def _signatures(memberships: DataFrame) -> DataFrame:
     """Per owner: the set's size, a 128-bit identity, a parity word and one hash per MinHash band."""
-    bands = ", ".join(
-        "xxhash64({})".format(", ".join(f"min(xxhash64({band}, {row}, code))" for row in range(_HASHES_PER_BAND)))
-        for band in range(_BANDS)
-    )
+    minima = [f"min(xxhash64(code ^ {seed}))" for seed in range(_BANDS * _HASHES_PER_BAND)]
+    bands = ", ".join(f"xxhash64({', '.join(minima[band::_BANDS])})" for band in range(_BANDS))
     coded = memberships.withColumn("code", F.xxhash64("item"))
     return coded.groupBy("owner").agg(
         F.count("*").alias("size"),

@@ -6,7 +6,7 @@ every key's history into slices, work inside the slices, and pass only slice edg
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logweir.functions.keys import sortable_key
@@ -23,6 +23,14 @@ def timed(requests: DataFrame) -> DataFrame:
     return with_costly_column(requests, "second", epoch_second("timestamp")).where(F.col("second").isNotNull())
 
 
+def timed_counts(requests: DataFrame, *keys: Column) -> DataFrame:
+    """The `count` of requests per valid timestamp (with its `second`) and `keys`.
+
+    A busy site logs each second many times, so counting the texts first spares nearly all the parsing.
+    """
+    return timed(requests.groupBy("timestamp", *keys).count())
+
+
 def along_calendar(period: str) -> WindowSpec:
     """One ordered window over a series with a row per calendar period.
 

@@ -14,7 +14,7 @@ from logweir.schemas import BOOLEAN, DATE, DOUBLE, INSTANT, LONG, TEXT, record
 from logweir.sources.days import distinct_days, is_one_of
 from logweir.sources.stage import parsed_stage
 from logweir.sources.table import PartitionedTable, bookkeeping_path
-from logweir.streaming.running import KEEP_RUNNING, StreamOptions, cached, merge_batches
+from logweir.streaming.running import KEEP_RUNNING, StreamOptions, merge_batches
 
 ERROR_WINDOWS = record(window_start=INSTANT, requests=LONG, errors=LONG, error_rate=DOUBLE, alert=BOOLEAN, utc_date=DATE)
 FAILURES = record(ip=TEXT, url=TEXT, failed_at=INSTANT, recovered_at=INSTANT, utc_date=DATE)
@@ -56,9 +56,9 @@ def stream_failure_recovery(
     history = PartitionedTable(spark, bookkeeping_path(output, "outcomes"), _OUTCOMES)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        with cached(request_outcomes(batch).withColumn("utc_date", partition_day(F.col("second")))) as outcomes:
-            history.append(outcomes)
-            days = distinct_days(outcomes, F.explode(F.array("utc_date", partition_day(F.col("second") - RETRY_SECONDS))))
+        own_day, day_of_failure = partition_day(F.col("second")), partition_day(F.col("second") - RETRY_SECONDS)
+        history.append(request_outcomes(batch).withColumn("utc_date", own_day))
+        days = distinct_days(timed_counts(batch), F.explode(F.array(own_day, day_of_failure)))
         with_retries = {*days, *(day + timedelta(days=1) for day in days if day < date.max)}
         matched = failure_recoveries(history.read(with_retries))
         matched = matched.withColumn("utc_date", partition_day(F.unix_seconds("failed_at")))

@@ -36,7 +36,7 @@ DRAIN = StreamOptions(drain=True)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows while several actions use them. Lost blocks are recomputed from its files."""
     rows.persist()
     try:
@@ -64,7 +64,7 @@ def merge_batches(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         finish_rewrites(table)
-        with cached(changes_of(batch)) as changes:
+        with _cached(changes_of(batch)) as changes:
             # A stateful stream saves its state as the batch is read, so a replayed batch is read as well.
             partitions = (affected_by or own_partitions)(changes)
             if partitions and not is_applied(table, f"batch-{batch_id}"):

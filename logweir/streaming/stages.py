@@ -36,7 +36,7 @@ def stream_enrich(
     recent = source.read(source.partitions()[-_DAYS_THAT_SHOW_HOT_CLIENTS:])
     requests = source.read_stream(options.files_per_batch)
     names, size = load_lookup(spark, lookup)
-    named = join_hostname(requests, names, size, typical_requests=recent)
+    named = join_hostname(requests, names, size, key_counts=recent.groupBy("ip").count())
     return options.start(_appending(named, enriched), enriched, ENRICH_INTERVAL)
 
 
