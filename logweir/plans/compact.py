@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.sources.days import days_frame
-from logweir.sources.rewrite import finish_rewrites, rewrite_partitions
 from logweir.sources.sizes import data_files
 from logweir.sources.table import PartitionedTable
 
@@ -25,12 +24,12 @@ def run_compaction(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTE
     so much better that a day qualifies again, so this goes on until none does; a rerun then finds
     nothing to do.
     """
-    finish_rewrites(table)
+    table.recover()
     before, wanted = _file_counts(table, target_bytes)
     after = before
     while wanted:
         log.info("compact: merging %d files into %d", sum(after[day] for day in wanted), sum(wanted.values()))
-        rewrite_partitions(table, table.read(wanted), wanted, layout=partial(_into_files, wanted=wanted))
+        table.rewrite(wanted, lambda rows: rows, layout=partial(_into_files, wanted=wanted))
         previous = after
         after, wanted = _file_counts(table, target_bytes)
         wanted = {day: count for day, count in wanted.items() if after[day] < previous[day]}

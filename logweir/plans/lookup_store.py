@@ -60,7 +60,7 @@ class LookupStore:
         write_csv(self.current(), path, mode)
 
     def _versions(self) -> list[str]:
-        names = (entry.name for entry in files.list_folder(self.spark, self.path))
+        names = files.list_names(self.spark, self.path)
         return [name for name in names if files.exists(self.spark, f"{self.path}/{name}/_complete")]
 
     def _read(self, version: str) -> DataFrame:

@@ -22,6 +22,7 @@ def insert_new_requests(table: PartitionedTable, cleaned: DataFrame, days: Colle
     stopped attempt got in, the next attempt adds exactly the rest. Both sides of the join have each
     key once, so it cannot be skewed.
     """
+    table.recover()
     table.append(absent_from(cleaned, table.read(days), REQUEST_KEY))
 
 

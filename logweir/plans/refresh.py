@@ -3,13 +3,12 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators.enrich import current_names
 from logweir.operators.joins import lookup_join
 from logweir.sources.lookup import load_lookup
-from logweir.sources.rewrite import finish_rewrites, rewrite_partitions
 from logweir.sources.stage import enriched_stage
 
 log = logging.getLogger(__name__)
@@ -22,18 +21,14 @@ def run_refresh(spark: SparkSession, enriched: str, lookup: str) -> dict[date, i
     two columns finds the days with a change; only those are rewritten.
     """
     stage = enriched_stage(spark, enriched)
-    finish_rewrites(stage.table)
+    stage.table.recover()
     listed, size = load_lookup(spark, lookup)
     names = current_names(listed).withColumnRenamed("hostname", "current")
+    new_name = F.coalesce("current", "hostname")
 
-    def with_new_name(days: list[date]) -> DataFrame:
-        joined = lookup_join(stage.table.read(days), names, ["ip"], size)
-        return joined.withColumn("current", F.coalesce("current", "hostname"))
-
-    stale = with_new_name(stage.complete_days()).where(~F.col("current").eqNullSafe(F.col("hostname")))
-    changed = dict(sorted(stale.groupBy("log_date").count().collect()))
-    if changed:
-        rewrite_partitions(stage.table, with_new_name(list(changed)).withColumn("hostname", F.col("current")), changed)
+    named = lookup_join(stage.table.read(stage.complete_days()), names, ["ip"], size)
+    changed = dict(sorted(named.where(~new_name.eqNullSafe(F.col("hostname"))).groupBy("log_date").count().collect()))
+    stage.table.rewrite(changed, lambda rows: lookup_join(rows, names, ["ip"], size).withColumn("hostname", new_name))
     for day, rows in changed.items():
         log.info("refresh: %s had %d stale hostnames", day, rows)
     return changed

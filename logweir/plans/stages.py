@@ -76,7 +76,7 @@ def run_split(spark: SparkSession, source: str, landing: str, overwrite: bool =
 def run_parse(spark: SparkSession, landing: str, parsed: str, force: Iterable[date] = ()) -> ParseRun:
     """Parse the landed days into the parsed stage, dropping malformed lines."""
     zone, output = LandingZone(spark, landing), parsed_stage(spark, parsed)
-    days = output.ledger.pending(zone.days(), force)
+    days = zone.days(ignoring=output.ledger.finished_days().difference(force))
     misnamed = zone.misnamed_files()
     for name in misnamed:
         log.warning("parse: %s is not read, because its label is no date", name)

@@ -3,20 +3,14 @@
 This is the only module that reaches into the JVM, because PySpark has no public file API.
 """
 
-from typing import NamedTuple
+import uuid
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    name: str
-    is_folder: bool
-    bytes: int
-
-
 def locate(spark: SparkSession, path: str):
     """Hadoop's `FileSystem` and `Path` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,13 +26,22 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """A folder's entries by name, less those that Spark hides (`_*`, `.*`). A missing folder has none."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, in order, less those that Spark hides (`_*`, `.*`). A missing folder has none."""
     system, location = locate(spark, path)
     if not system.exists(location):
         return []
-    found = (Entry(item.getPath().getName(), item.isDirectory(), item.getLen()) for item in system.listStatus(location))
-    return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+    # The listing leaves the JVM as one string; a call per entry would take seconds for years of days.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _hadoop(spark, "util.StringUtils").join("\0", spark._jvm.java.util.Arrays.asList(paths))
+    names = (entry.rpartition("/")[2] for entry in listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
+
+
+def is_empty_file(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() == 0 and status.isFile()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -49,27 +52,33 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Never replaces anything."""
     system, origin = locate(spark, source)
-    _, destination = locate(spark, target)
+    destination = _hadoop(spark, "fs.Path")(target)
     if system.exists(destination):
         raise FileExistsError(target)
     if not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small text file. Never replaces anything."""
-    system, location = locate(spark, path)
+def write_note(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file that appears whole or not at all. Never replaces anything."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
+    move(spark, draft, path)
 
 
-def read_note(spark: SparkSession, path: str) -> str:
+def read_note(spark: SparkSession, path: str) -> bytes:
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")

@@ -55,20 +55,21 @@ class LandingZone:
     spark: SparkSession
     path: str
 
-    def days(self) -> list[date]:
+    def days(self, ignoring: Collection[date] = ()) -> list[date]:
         """The days that have landed. A file without a single byte has not landed yet."""
         files.require(self.spark, self.path, "landing zone")
-        return sorted(set(self._daily_entries().values()))
+        logs = ((path, day) for path, day in self._daily_logs().items() if day not in ignoring)
+        return sorted({day for path, day in logs if not files.is_empty_file(self.spark, path)})
 
     def misnamed_files(self) -> list[str]:
         """Files that look like daily logs but are never read, because their label is no date."""
-        names = (entry.name for entry in files.list_folder(self.spark, self.path))
+        names = files.list_names(self.spark, self.path)
         return [name for name in names if fnmatchcase(name, DAILY_FILE.format("*")) and not day_of_name(name)]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The `value` and `log_date` of every line of all days, or of some."""
-        wanted = set(self.days() if days is None else days)
-        paths = [f"{self.path}/{name}" for name, day in self._daily_entries().items() if day in wanted]
+        files.require(self.spark, self.path, "landing zone")
+        paths = [path for path, day in self._daily_logs().items() if days is None or day in days]
         return _with_real_day(self.spark.read.text(paths, recursiveFileLookup=True), _label_of_source_file())
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -89,9 +90,9 @@ class LandingZone:
         writer = lines.select("value", "log_date").write.partitionBy("log_date")
         writer.mode("overwrite" if overwrite else "append").option("partitionOverwriteMode", "dynamic").text(self.path)
 
-    def _daily_entries(self) -> dict[str, date]:
-        landed = (entry.name for entry in files.list_folder(self.spark, self.path) if entry.is_folder or entry.bytes)
-        return {name: day for name in landed if (day := day_of_name(name))}
+    def _daily_logs(self) -> dict[str, date]:
+        names = files.list_names(self.spark, self.path)
+        return {f"{self.path}/{name}": day for name in names if (day := day_of_name(name))}
 
 
 def _label_of_source_file() -> Column:

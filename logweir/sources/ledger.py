@@ -6,18 +6,21 @@ none. So every job appends `started`, then `done` or `failed`, to a small table
 
 import logging
 import time
+import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from logweir.operators.progress import day_states
 from logweir.schemas import LEDGER
 from logweir.sources import files
-from logweir.sources.days import days_frame
 from logweir.sources.table import bookkeeping_path
 
 log = logging.getLogger(__name__)
@@ -64,24 +67,27 @@ class Ledger:
         return row_counts
 
     def record(self, outcome: str, days: Collection[date], row_counts: Mapping[date, int] | None = None) -> None:
-        """Append an entry per day. It is dated after the day's earlier ones even if the clock went back."""
+        """Append an entry per day. It is dated after the day's earlier ones even if the clock went back.
+
+        The file is written without a Spark job, so a failure is recorded also when no executor is left.
+        """
         if not days:
             return
-        now, states = time.time_ns() // 1000, self._states
+        now, states, row_counts = time.time_ns() // 1000, self._states, row_counts or {}
         stamps = {day: max(now, states[day].last_microsecond + 1) if day in states else now for day in days}
-        entries = days_frame(self.spark, days, microsecond=stamps, row_count=row_counts or {}).select(
-            F.lit(self.stage).alias("stage"),
-            "log_date",
-            F.lit(outcome).alias("outcome"),
-            F.timestamp_micros("microsecond").alias("recorded_at"),
-            "row_count",
-        )
-        entries.coalesce(1).write.mode("append").parquet(self.path)
+        entries = [
+            dict(stage=self.stage, log_date=day, outcome=outcome, recorded_at=stamp, row_count=row_counts.get(day))
+            for day, stamp in stamps.items()
+        ]
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist(entries, to_arrow_schema(LEDGER)), content)
+        files.write_note(self.spark, f"{self.path}/{now}-{uuid.uuid4().hex}.parquet", content.getvalue().to_pybytes())
         states.update({day: _DayState(outcome == "done", stamp) for day, stamp in stamps.items()})
 
     @cached_property
     def _states(self) -> dict[date, _DayState]:
         if not files.exists(self.spark, self.path):
             return {}
-        states = day_states(self.entries()).select("log_date", "finished", F.unix_micros("last_attempt_at"))
+        # A few entries per day are not worth a shuffle.
+        states = day_states(self.entries().coalesce(1)).select("log_date", "finished", F.unix_micros("last_attempt_at"))
         return {day: _DayState(finished, stamp) for day, finished, stamp in states.collect()}

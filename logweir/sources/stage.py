@@ -21,11 +21,11 @@ class Stage:
         """The days that the next job may read.
 
         These are the finished days, even if empty, and the days that were put here without a ledger
-        entry, as streams do. A day whose last attempt did not finish is held back.
+        entry, as streams do. A day whose last attempt or rewrite did not finish is held back.
         """
         files.require(self.table.spark, self.table.path, f"output of the {self.ledger.stage} job")
         unrecorded = set(self.table.partitions()) - self.ledger.attempted_days()
-        return sorted(self.ledger.finished_days() | unrecorded)
+        return sorted((self.ledger.finished_days() | unrecorded) - self.table.unsettled_partitions())
 
     def write_days(self, rows: DataFrame, days: Collection[date], regroup: bool = True) -> dict[date, int]:
         """Make `rows` the content of `days`, then mark the days finished. Returns their row counts."""
@@ -34,7 +34,7 @@ class Stage:
             self.table.replace(rows, days, regroup)
             return self.table.row_counts(days)
 
-        files.make_folder(self.table.spark, self.table.path)
+        self.table.create()
         return self.ledger.attempt(days, write)
 
 

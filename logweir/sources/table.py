@@ -1,8 +1,11 @@
 """A Parquet folder with one `<column>=<value>` subfolder per partition, usually a day."""
 
-from collections.abc import Collection
+import json
+import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from pyspark.sql.types import StructType
 from logweir.schemas import DATE
 from logweir.sources import files
 from logweir.sources.days import is_one_of
+from logweir.sources.scratch import stored, temporary_folder
 
 Partition = date | int
 
@@ -22,9 +26,19 @@ def bookkeeping_path(folder: str, name: str) -> str:
     return f"{folder}/_meta/{name}"
 
 
+class _SavedRewrite(NamedTuple):
+    change: str
+    partitions: list[Partition]
+    rows_path: str
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table partitioned by the last column of `schema`. One job at a time may write to it."""
+    """A table partitioned by the last column of `schema`. One job at a time may write to it.
+
+    The writers take `regroup`, which shuffles the rows into few, even files per partition and splits
+    large partitions among tasks. Turn it off if each task holds only a few partitions already.
+    """
 
     spark: SparkSession
     path: str
@@ -42,12 +56,13 @@ class PartitionedTable:
     def partitions(self) -> list[Partition]:
         """The partitions that have a folder."""
         prefix = f"{self.partition_column}="
-        names = (entry.name for entry in files.list_folder(self.spark, self.path))
+        names = files.list_names(self.spark, self.path)
         labels = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-        return sorted(self.partition_named(label) for label in labels if label != _NULL_PARTITION)
+        return sorted(self._partition_named(label) for label in labels if label != _NULL_PARTITION)
 
-    def partition_named(self, label: str) -> Partition:
-        return date.fromisoformat(label) if self.schema[-1].dataType == DATE else int(label)
+    def unsettled_partitions(self) -> set[Partition]:
+        """The partitions of a `rewrite` that has not ended. Their folders may be missing for now."""
+        return {partition for rewrite in self._unapplied_rewrites() for partition in rewrite.partitions}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Other folders are not even listed; absent ones add nothing."""
@@ -69,40 +84,91 @@ class PartitionedTable:
         counted = dict(self.read(partitions).groupBy(self.partition_column).count().collect())
         return {partition: counted.get(partition, 0) for partition in sorted(partitions)}
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows, regroup=True).mode("append").parquet(self.path)
+    def create(self) -> None:
+        """Make the folder if it is missing, so that a table without rows can be read."""
+        files.make_folder(self.spark, self.path)
+
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
+        self.recover()
+        self._writer(rows, regroup).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = (), regroup: bool = True) -> None:
-        """Overwrite the partitions that occur in `rows`, and leave the others alone.
+        """Overwrite the partitions that occur in `rows`, which come from elsewhere, and leave the others alone.
 
         Those of `partitions` that get no row end up empty, which Spark's overwrite does not see to.
-        `regroup` shuffles the rows into few, even files per partition, splitting large partitions;
-        turn it off if each task holds only a few partitions already.
         """
-        earlier = {partition: self._any_file(partition) for partition in self._present(partitions)}
+        self.recover()
+        self._overwrite(rows, partitions, regroup)
+
+    def rewrite(
+        self,
+        partitions: Collection[Partition],
+        new_rows: Callable[[DataFrame], DataFrame],
+        change: str | None = None,
+        layout: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Replace the rows of `partitions` by `new_rows` of them, losing and doubling none if stopped halfway.
+
+        Spark overwrites a partition by removing its folder and moving a new one in. A stop between the
+        two is fatal when the rows came from that very folder, so they are first saved beside the table,
+        from where `recover` publishes them again.
+
+        A rewrite that is named by `change` takes effect once, however often it is asked for.
+        `layout` divides the rows among files in place of regrouping.
+        """
+        self.recover()
+        change = change or uuid.uuid4().hex
+        if not partitions or files.exists(self.spark, self._receipt(change)):
+            return
+        with temporary_folder(self.spark, bookkeeping_path(self.path, "pending")) as folder:
+            saved = stored(new_rows(self.read(partitions)).select(*self.schema.names), f"{folder}/rows")
+            note = json.dumps({"change": change, "partitions": [str(partition) for partition in partitions]})
+            files.write_note(self.spark, f"{folder}/ready", note.encode())
+            self._overwrite(layout(saved) if layout else saved, partitions, regroup=layout is None)
+            files.write_note(self.spark, self._receipt(change))
+
+    def recover(self) -> None:
+        """Complete a `rewrite` that stopped after saving its rows. Every write begins with this."""
+        if self.is_stream_output:
+            raise ValueError(f"{self.path} belongs to a stream; its readers would not see a batch write")
+        for change, partitions, rows_path in self._unapplied_rewrites():
+            self._overwrite(self.spark.read.schema(self.schema).parquet(rows_path), partitions, regroup=True)
+            files.write_note(self.spark, self._receipt(change))
+
+    def _overwrite(self, rows: DataFrame, partitions: Collection[Partition], regroup: bool) -> None:
+        folders = [self._folder(partition) for partition in self._present(partitions)]
+        earlier_files = {folder: files.list_names(self.spark, folder) for folder in folders}
         self._writer(rows, regroup).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for partition, old_file in earlier.items():
-            if old_file and files.exists(self.spark, old_file):
-                self._no_rows().drop(self.partition_column).write.mode("overwrite").parquet(self._folder(partition))
+        for folder, names in earlier_files.items():
+            if names and files.exists(self.spark, f"{folder}/{names[0]}"):
+                self._no_rows().drop(self.partition_column).write.mode("overwrite").parquet(folder)
 
     def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
-        if self.is_stream_output:
-            raise ValueError(f"{self.path} belongs to a stream; its readers would not see a batch write")
         rows = rows.select(*self.schema.names)
         if regroup:
             rows = rows.hint("rebalance", self.partition_column)
         return rows.write.partitionBy(self.partition_column)
 
+    def _unapplied_rewrites(self) -> list[_SavedRewrite]:
+        pending, rewrites = bookkeeping_path(self.path, "pending"), []
+        for name in files.list_names(self.spark, pending):
+            if files.exists(self.spark, f"{pending}/{name}/ready"):
+                note = json.loads(files.read_note(self.spark, f"{pending}/{name}/ready"))
+                partitions = [self._partition_named(label) for label in note["partitions"]]
+                rewrites.append(_SavedRewrite(note["change"], partitions, f"{pending}/{name}/rows"))
+        return [rewrite for rewrite in rewrites if not files.exists(self.spark, self._receipt(rewrite.change))]
+
+    def _receipt(self, change: str) -> str:
+        return bookkeeping_path(self.path, f"applied/{change}")
+
     def _present(self, partitions: Collection[Partition]) -> list[Partition]:
-        return sorted(set(partitions).intersection(self.partitions()))
+        return sorted(set(partitions).intersection(self.partitions())) if partitions else []
+
+    def _partition_named(self, label: str) -> Partition:
+        return date.fromisoformat(label) if self.schema[-1].dataType == DATE else int(label)
 
     def _folder(self, partition: Partition) -> str:
         return f"{self.path}/{self.partition_column}={partition}"
 
-    def _any_file(self, partition: Partition) -> str | None:
-        entries = files.list_folder(self.spark, self._folder(partition))
-        return f"{self._folder(partition)}/{entries[0].name}" if entries else None
-
     def _no_rows(self) -> DataFrame:
-        blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(*blank).limit(0)
+        return self.spark.range(1).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
