@@ -33,11 +33,11 @@ class Deliveries:
     def deliver(self, number: int) -> None:
         files.make_folder(self.spark, self.inbox)
         delivery = f"{self.outbox}/delivery={number}"
-        for folder in files.list_folder(self.spark, delivery):
-            source, target = f"{delivery}/{folder.name}", f"{self.inbox}/{folder.name.removeprefix('file_name=')}"
+        for folder in files.list_names(self.spark, delivery):
+            source, target = f"{delivery}/{folder}", f"{self.inbox}/{folder.removeprefix('file_name=')}"
             if files.exists(self.spark, target):
-                for part in files.list_folder(self.spark, source):
-                    files.move(self.spark, f"{source}/{part.name}", f"{target}/part-{number}-{part.name}")
+                for part in files.list_names(self.spark, source):
+                    files.move(self.spark, f"{source}/{part}", f"{target}/part-{number}-{part}")
             else:
                 files.move(self.spark, source, target)
 

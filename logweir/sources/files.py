@@ -31,11 +31,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     system, location = locate(spark, path)
     if not system.exists(location):
         return []
-    # The listing leaves the JVM as one string; a call per entry would take seconds for years of days.
-    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(system.listStatus(location))
-    listing = _hadoop(spark, "util.StringUtils").join("\0", spark._jvm.java.util.Arrays.asList(paths))
-    names = (entry.rpartition("/")[2] for entry in listing.split("\0"))
-    return sorted(name for name in names if name and not name.startswith(("_", ".")))
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def is_empty_file(spark: SparkSession, path: str) -> bool:

@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logweir.sources import files
-from logweir.sources.rewrite import finish_rewrites, is_applied, rewrite_partitions
 from logweir.sources.table import Partition, PartitionedTable, bookkeeping_path
 
 
@@ -57,18 +55,16 @@ def merge_batches(
     with the stored rows. Only the partitions of the changes are read and rewritten, or those that
     `affected_by` names.
     """
-    files.make_folder(table.spark, table.path)
+    table.create()
 
     def own_partitions(changes: DataFrame) -> list[Partition]:
         return [row[0] for row in changes.select(table.partition_column).distinct().collect()]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        finish_rewrites(table)
+        table.recover()
         with _cached(changes_of(batch)) as changes:
             # A stateful stream saves its state as the batch is read, so a replayed batch is read as well.
             partitions = (affected_by or own_partitions)(changes)
-            if partitions and not is_applied(table, f"batch-{batch_id}"):
-                merged = combine(table.read(partitions).unionByName(changes))
-                rewrite_partitions(table, merged, partitions, change=f"batch-{batch_id}")
+            table.rewrite(partitions, lambda rows: combine(rows.unionByName(changes)), change=f"batch-{batch_id}")
 
     return merge
