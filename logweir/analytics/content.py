@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.numbers import total
 from logweir.functions.urls import form_decoded, query_parameter, referrer_source, url_path
-from logweir.operators.parse import LINE_FIELDS, parse_requests
+from logweir.operators.parse import parse_requests
 from logweir.operators.ranking import top_k
 from logweir.operators.report import TOP_LIST_LENGTH, count_by_key
 from logweir.operators.reuse import with_costly_column
@@ -42,8 +42,9 @@ def search_terms(requests: DataFrame, search_path: str = "/search", parameter: s
 
 def referrer_sources(lines: DataFrame, own_host: str) -> DataFrame:
     """Per outside site: the requests and clients it sends, and their most frequent path. Takes log lines."""
-    requests = with_costly_column(parse_requests(lines, LINE_FIELDS), "source", referrer_source(F.col("referrer")))
-    referred = requests.where(F.col("source") != own_host).withColumn("path", url_path("url"))
+    requests = parse_requests(lines, ["ip", "url", "referrer"])
+    sourced = with_costly_column(requests, "source", referrer_source(F.col("referrer")))
+    referred = sourced.where(F.col("source") != own_host).withColumn("path", url_path("url"))
     tally = referred.groupingSets([("source", "ip"), ("source", "path")], "source", "ip", "path").count()
 
     per_path = F.col("path").isNotNull()

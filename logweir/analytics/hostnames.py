@@ -7,11 +7,11 @@ from logweir.functions.numbers import total
 from logweir.functions.text import empty_as_null
 from logweir.functions.times import MINUTE, epoch_second, slot_of
 from logweir.operators.enrich import current_names, lookup_entries
-from logweir.operators.joins import lookup_join, measure, salted_join
+from logweir.operators.joins import lookup_join, salted_join
 from logweir.operators.report import count_by_key
 from logweir.operators.reuse import shared
 from logweir.schemas import ENRICHED
-from logweir.sources.scratch import stored
+from logweir.sources.scratch import stored_with_size
 
 # The most changes of name that are searched one by one for each request of a client.
 SHORT_HISTORY = 64
@@ -55,11 +55,11 @@ def hostname_at_request_time(requests: DataFrame, lookup: DataFrame, updates: Da
     That row holds a client's whole history if all histories are short. Otherwise there is a row per
     client and five-minute slot with requests: the name the slot opens with, and the changes inside it.
     """
-    changes = stored(_name_changes(lookup, updates))
+    changes, size = stored_with_size(_name_changes(lookup, updates))
     longest_history = changes.groupBy("ip").count().agg(F.max("count")).first()[0] or 0
     asking = requests.withColumn("second", F.coalesce(epoch_second("timestamp"), F.lit(_BEFORE_ALL_TIME)))
     if longest_history <= SHORT_HISTORY:
-        answered = lookup_join(asking, _histories(changes), ["ip"], measure(changes))
+        answered = lookup_join(asking, _histories(changes), ["ip"], size)
     else:
         asking = asking.withColumn("slot", slot_of(F.col("second"), _SLOT_SECONDS))
         slots = shared(asking.groupBy("ip", "slot").count())

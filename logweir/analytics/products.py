@@ -83,10 +83,12 @@ def _best_partners(counts: DataFrame, k: int) -> DataFrame:
 
 
 def _most_crowded_visitor(stays: DataFrame) -> bytes | None:
+    """The visitor with the most pairs, if it is crowded and has more than all the others together."""
     slots = stays.groupBy("visitor", "slot").agg(F.count("*").cast("double").alias("products"))
     work = slots.groupBy("visitor").agg(F.sum(F.col("products") ** 2).alias("pairs"), F.sum("products").alias("stays"))
-    worst = work.where(F.col("pairs") > F.col("stays") * CROWDED_PARTNERS).orderBy(F.desc("pairs"), "visitor").first()
-    return worst.visitor if worst else None
+    worst, all_pairs = work.agg(F.max(F.struct("pairs", "stays", "visitor")), F.sum("pairs")).first()
+    dominates = worst and worst.pairs > max(worst.stays * CROWDED_PARTNERS, all_pairs / 2)
+    return worst.visitor if dominates else None
 
 
 def _add_one_visitor(counts: DataFrame, stays: DataFrame, k: int) -> DataFrame:

@@ -33,7 +33,8 @@ def stage_record_counts(raw_lines: DataFrame, lookup: DataFrame) -> Reconciliati
     """Each day's rows after splitting, parsing, enriching and cleaning, from one scan of the raw log."""
     size = measure(lookup.select("client"))
     listings = lookup_entries(lookup).groupBy("ip").agg(F.count("*").alias("listings"))
-    lines = parse_access_log(raw_lines.select("value").transform(scrub_invalid_utf8).transform(extract_log_date))
+    dated = raw_lines.select("value").transform(scrub_invalid_utf8).transform(extract_log_date)
+    lines = parse_access_log(dated, ["ip", "timestamp", "url", "status_code"])
     parsed = (F.col("ip") != "").cast("int")
     counts = count_cleaned(
         lookup_join(lines, listings, ["ip"], size),

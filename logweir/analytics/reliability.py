@@ -7,8 +7,8 @@ from logweir.functions.numbers import total
 from logweir.functions.responses import is_client_error, is_server_error, response_bytes, status_class
 from logweir.functions.times import MINUTE, slot_of, slot_start
 from logweir.functions.urls import endpoint, stated_referrer, url_path
-from logweir.operators.joins import lookup_join, salted_join
-from logweir.operators.parse import LINE_FIELDS, parse_requests
+from logweir.operators.joins import TableSize, lookup_join, salted_join
+from logweir.operators.parse import parse_requests
 from logweir.operators.quantiles import nearest_rank, values_at
 from logweir.operators.reuse import shared
 from logweir.operators.timeline import along_calendar, timed, timed_counts
@@ -65,19 +65,23 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
     return timed(decided).select("ip", "url", "second", is_server_error().alias("failed"))
 
 
-def failure_recoveries(outcomes: DataFrame) -> DataFrame:
-    """Each distinct failure, with the first success of that client and URL in the following minute.
+def distinct_failures(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("failed").select("ip", "url", F.col("second").alias("failure")).distinct()
 
-    Failures are the small side, so successes look them up. The key includes the minute, which leaves
-    a success at most 120 failures to meet.
+
+def failure_recoveries(failures: DataFrame, size: TableSize, outcomes: DataFrame) -> DataFrame:
+    """Each of the `distinct_failures`, with the first success of that client and URL in the following minute.
+
+    Failures are usually the small side, so successes look them up. The key includes the minute, which
+    leaves a success at most 120 failures to meet. A failure waits in up to two minutes.
     """
-    failures = outcomes.where("failed").select("ip", "url", F.col("second").alias("failure")).distinct()
     first_minute, last_minute = (slot_of(F.col("failure") + wait, RETRY_SECONDS) for wait in (1, RETRY_SECONDS))
     awaited = failures.withColumn("minute", F.explode(F.sequence(first_minute, last_minute)))
 
     successes = outcomes.where(~F.col("failed")).withColumn("minute", slot_of(F.col("second"), RETRY_SECONDS))
     in_time = (F.col("second") - F.col("failure")).between(1, RETRY_SECONDS)
-    retries = lookup_join(successes, awaited, ["ip", "url", "minute"]).where(in_time)
+    awaited_size = TableSize(2 * size.rows, 2 * size.bytes)
+    retries = lookup_join(successes, awaited, ["ip", "url", "minute"], awaited_size).where(in_time)
     return (
         failures.unionByName(retries, allowMissingColumns=True)
         .groupBy("ip", "url", F.timestamp_seconds("failure").alias("failed_at"))
@@ -91,7 +95,7 @@ def broken_links(lines: DataFrame) -> DataFrame:
     broken = F.col("status_code").isin("404", "410") & stated_referrer(F.col("referrer")).isNotNull()
     # One scan serves both needs: served paths are the rows without a linking page.
     tally = shared(
-        parse_requests(lines, LINE_FIELDS)
+        parse_requests(lines, ["ip", "url", "status_code", "referrer"])
         .where(served | broken)
         .groupBy(url_path("url").alias("path"), F.when(broken, url_path("referrer")).alias("linked_from"))
         .agg(F.count("*").alias("hits"), F.count_distinct(F.when(broken, F.col("ip"))).alias("client_count"))

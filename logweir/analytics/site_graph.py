@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from logweir.functions.urls import url_kind, url_path
 from logweir.operators.graph import page_rank, shortest_hops
-from logweir.operators.parse import LINE_FIELDS, parse_requests
+from logweir.operators.parse import parse_requests
 
 
 def followed_links(lines: DataFrame, origin: str) -> DataFrame:
     """The distinct links from a path of `origin`, such as `https://shop.example`, to another of its pages."""
-    internal = parse_requests(lines, LINE_FIELDS).where(F.col("referrer").startswith(f"{origin}/"))
+    internal = parse_requests(lines, ["ip", "url", "referrer"]).where(F.col("referrer").startswith(f"{origin}/"))
     links = internal.where(url_kind(F.col("url")) == "page").select(
         url_path(F.substr("referrer", F.lit(len(origin) + 1))).alias("source"), url_path("url").alias("target")
     )

@@ -3,6 +3,7 @@
 Each keeps its state as tables in the shared folder, so a lost executor costs one step at most.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -26,11 +27,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     with temporary_folder(links.sparkSession) as work:
         links, size = stored_with(links, f"{work}/links", links=F.count("*"))
         nodes = stored(_out_degrees(links), f"{work}/nodes")
-        flows = stored(_flows(links, nodes, size["links"]), f"{work}/flows")
+        spread = _spreading(stored(_flows(links, nodes, size["links"]), f"{work}/flows"), damping)
         weights = nodes.withColumn("weight", F.lit(1.0))
         for number in count():
             for _ in range(_RANK_STEPS_PER_PASS):
-                weights = _spread(weights, flows, damping)
+                weights = spread(weights)
             weights, sums = stored_with(
                 weights,
                 f"{work}/weights-{number}",
@@ -88,7 +89,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             merges.append((merged_into, size["links"]))
             for end in ("source", "target"):
                 links = _relabel(links, end, merged_into, size["links"])
-            links = links.select(F.least(*links.columns), F.greatest(*links.columns)).toDF("source", "target").distinct()
+            ends = F.least(*links.columns).alias("source"), F.greatest(*links.columns).alias("target")
+            links = links.select(*ends).distinct()
 
         components = merged_into
         for merged_into, link_count in reversed(merges):
@@ -120,19 +122,21 @@ def _flows(links: DataFrame, nodes: DataFrame, link_count: int) -> DataFrame:
     return pieces.unionByName(nodes.select("node", F.lit(0).alias("piece")), allowMissingColumns=True)
 
 
-def _spread(weights: DataFrame, flows: DataFrame, damping: float) -> DataFrame:
-    """One step. It reads `weights` only once, so that steps can be chained without the plan doubling."""
-    pieces = weights.select("node", "out_links", "weight", F.explode(F.sequence(F.lit(0), _last_piece())).alias("piece"))
+def _spreading(flows: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+    """One step from weights to weights. It reads them only once, so chained steps do not double the plan."""
     stays, weight, out_links = F.col("target").isNull(), F.col("weight"), F.col("out_links")
-    return (
-        pieces.join(flows, ["node", "piece"])
-        .groupBy(F.coalesce("target", "node").alias("node"))
-        .agg(
-            F.sum(F.when(stays, 1.0).otherwise(weight * damping / out_links)).alias("weight"),
-            F.max(F.when(stays, weight)).alias("previous"),
-            F.max(F.when(stays, out_links)).alias("out_links"),
-        )
-    )
+    every_piece = F.explode(F.sequence(F.lit(0), _last_piece()))
+    receiver = F.coalesce("target", "node").alias("node")
+    received = [
+        F.sum(F.when(stays, 1.0).otherwise(weight * damping / out_links)).alias("weight"),
+        F.max(F.when(stays, weight)).alias("previous"),
+        F.max(F.when(stays, out_links)).alias("out_links"),
+    ]
+
+    def spread(weights: DataFrame) -> DataFrame:
+        return weights.withColumn("piece", every_piece).join(flows, ["node", "piece"]).groupBy(receiver).agg(*received)
+
+    return spread
 
 
 def _smallest_neighbour(links: DataFrame, seed: int) -> DataFrame:

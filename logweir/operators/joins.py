@@ -19,19 +19,24 @@ _MAX_SALTED_KEYS = 100_000
 
 
 class TableSize(NamedTuple):
+    """A table's rows and the uncompressed bytes of their values. File sizes would understate what a broadcast needs."""
+
     rows: int
     bytes: int
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.bytes <= BROADCAST_BYTES
+        return self.bytes + self.rows * _ROW_OVERHEAD_BYTES <= BROADCAST_BYTES
 
 
-def measure(table: DataFrame) -> TableSize:
-    """Count a table's rows and uncompressed bytes. File sizes would understate what a broadcast needs."""
+def size_aggregates(table: DataFrame) -> dict[str, Column]:
+    """The fields of `TableSize` as aggregates, for measuring a table while it is written."""
     lengths = [total(F.octet_length(F.col(name).cast("string"))) for name in table.columns]
-    rows, *column_bytes = table.agg(F.count("*"), *lengths).first()
-    return TableSize(rows, sum(column_bytes) + rows * _ROW_OVERHEAD_BYTES)
+    return {"rows": F.count("*"), "bytes": sum(lengths)}
+
+
+def measure(table: DataFrame) -> TableSize:
+    return TableSize(*table.agg(*size_aggregates(table).values()).first())
 
 
 def lookup_join(

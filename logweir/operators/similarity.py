@@ -10,6 +10,7 @@ from logweir.sources.scratch import stored, temporary_folder
 # A pair with similarity s is missed with chance (1 - s^6)^24: 0.07% at 0.8, one in 80 million at 0.9.
 _BANDS = 24
 _HASHES_PER_BAND = 6
+_BANDS_PER_PART = 6
 MIN_SIMILARITY = 0.8
 
 
@@ -36,16 +37,26 @@ def similar_sets(memberships: DataFrame, min_size: int) -> DataFrame:
 
 
 def _signatures(memberships: DataFrame) -> DataFrame:
-    """Per owner: the set's size, a 128-bit identity, a parity word and one hash per MinHash band."""
-    minima = [f"min(xxhash64(code ^ {seed}))" for seed in range(_BANDS * _HASHES_PER_BAND)]
-    bands = ", ".join(f"xxhash64({', '.join(minima[band::_BANDS])})" for band in range(_BANDS))
-    coded = memberships.withColumn("code", F.xxhash64("item"))
-    return coded.groupBy("owner").agg(
+    """Per owner: the set's size, a 128-bit identity, a parity word and one hash per MinHash band.
+
+    The bands are computed in parts, because Spark compiles no aggregate of more than 100 columns.
+    """
+    minima = [f"min(xxhash64(part_code ^ {seed}))" for seed in range(_BANDS_PER_PART * _HASHES_PER_BAND)]
+    bands = ", ".join(f"xxhash64({', '.join(minima[band::_BANDS_PER_PART])})" for band in range(_BANDS_PER_PART))
+    parts = memberships.select(
+        "owner",
+        F.xxhash64("item").alias("code"),
+        F.xxhash64(F.lit(1), "item").alias("check"),
+        F.explode(F.lit(list(range(_BANDS // _BANDS_PER_PART)))).alias("part"),
+    )
+    per_part = parts.withColumn("part_code", F.xxhash64("part", "code")).groupBy("owner", "part").agg(
         F.count("*").alias("size"),
-        F.array(F.bit_xor("code"), F.bit_xor(F.xxhash64("code", "item"))).alias("set_id"),
+        F.array(F.bit_xor("code"), F.bit_xor("check")).alias("set_id"),
         F.expr("bit_xor(shiftleft(1L, int(code & 63)))").alias("parity"),
         F.expr(f"array({bands})").alias("bands"),
     )
+    all_bands = F.sort_array(F.flatten(F.collect_list("bands")))
+    return per_part.groupBy("owner", "size", "set_id", "parity").agg(all_bands.alias("bands"))
 
 
 def _candidates(sets: DataFrame) -> DataFrame:

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from logweir.operators.clean import UNKNOWN_HOST, fill_unknown_hostname, is_valid_request
 from logweir.operators.enrich import lookup_entries
-from logweir.operators.joins import lookup_join, measure
+from logweir.operators.joins import TableSize, lookup_join, measure
 from logweir.operators.parse import parse_access_log
 from logweir.operators.report import REPORT_KEYS, count_by_keys, report_from_counts
 from logweir.operators.split import split_lines
 from logweir.sources.landing import scan_log_text
-from logweir.sources.lookup import scan_lookup_csv
+from logweir.sources.lookup import load_lookup
 from logweir.sources.reports import ReportFolder
 from logweir.sources.scratch import stored
 
 
-def report_raw_log(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+def report_raw_log(lines: DataFrame, lookup: DataFrame, lookup_size: TableSize | None = None) -> DataFrame:
     """The `daily_report` that the five jobs would give, for every day that has a line.
 
     A report needs only two things of a request's surviving copy: its status, which is the smallest
@@ -32,7 +32,7 @@ def report_raw_log(lines: DataFrame, lookup: DataFrame) -> DataFrame:
 
     names = lookup_entries(lookup).transform(fill_unknown_hostname).groupBy("ip").agg(F.min("hostname").alias("name"))
     hostname = F.when(F.col("ip").isNotNull(), F.coalesce("name", F.lit(UNKNOWN_HOST)))
-    named = lookup_join(requests, names, ["ip"], measure(lookup)).withColumn("hostname", hostname)
+    named = lookup_join(requests, names, ["ip"], lookup_size or measure(lookup)).withColumn("hostname", hostname)
 
     counts = count_by_keys(named, REPORT_KEYS)
     return report_from_counts(counts.withColumn("requests", F.when(F.col("key_value").isNotNull(), F.col("requests"))))
@@ -43,6 +43,6 @@ def run_end_to_end(spark: SparkSession, source: str, lookup: str, reports: str)
 
     Each run replaces the summaries of the days it covers, so after a stop it is simply run again.
     """
-    report = stored(report_raw_log(scan_log_text(spark, source), scan_lookup_csv(spark, lookup)))
+    report = stored(report_raw_log(scan_log_text(spark, source), *load_lookup(spark, lookup)))
     ReportFolder(spark, reports).write_summaries(report)
     return report

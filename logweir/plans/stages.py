@@ -1,11 +1,10 @@
 """The five jobs that carry a log to its reports: split, parse, enrich, clean and report.
 
-All but the split skip the days they have finished, and redo the days given as `force`. However many
+All but the split skip the days they have finished, unless their `DayChoice` forces those. However many
 days are pending, each job is one Spark plan and a fixed number of actions.
 """
 
 import logging
-from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -19,7 +18,7 @@ from logweir.operators.report import daily_report
 from logweir.operators.split import extract_log_date, filter_dated_lines, scrub_invalid_utf8
 from logweir.sources.days import days_frame
 from logweir.sources.landing import LandingZone, scan_log_text
-from logweir.sources.ledger import Ledger
+from logweir.sources.ledger import UNFINISHED, DayChoice, Ledger
 from logweir.sources.lookup import load_lookup
 from logweir.sources.reports import ReportFolder
 from logweir.sources.scratch import stored, temporary_folder
@@ -73,29 +72,32 @@ def run_split(spark: SparkSession, source: str, landing: str, overwrite: bool =
     return run
 
 
-def run_parse(spark: SparkSession, landing: str, parsed: str, force: Iterable[date] = ()) -> ParseRun:
+def run_parse(spark: SparkSession, landing: str, parsed: str, choice: DayChoice = UNFINISHED) -> ParseRun:
     """Parse the landed days into the parsed stage, dropping malformed lines."""
     zone, output = LandingZone(spark, landing), parsed_stage(spark, parsed)
-    days = zone.days(ignoring=output.ledger.finished_days().difference(force))
+    days = output.ledger.pending(zone.days(ignoring=output.ledger.finished_days().difference(choice.force)), choice)
     misnamed = zone.misnamed_files()
     for name in misnamed:
         log.warning("parse: %s is not read, because its label is no date", name)
     return ParseRun(output.write_days(parse_requests(zone.read(days)), days, regroup=False), misnamed)
 
 
-def run_enrich(spark: SparkSession, parsed: str, lookup: str, enriched: str, force: Iterable[date] = ()) -> EnrichRun:
+def run_enrich(
+    spark: SparkSession, parsed: str, lookup: str, enriched: str, choice: DayChoice = UNFINISHED
+) -> EnrichRun:
     """Add hostnames to the parsed days. The lookup is read anew, but finished days keep their names."""
     source, output = parsed_stage(spark, parsed), enriched_stage(spark, enriched)
-    days = output.ledger.pending(source.complete_days(), force)
+    days = output.ledger.pending(source.complete_days(), choice)
     names, size = load_lookup(spark, lookup)
     rows = join_hostname(source.table.read(days), names, size)
-    return EnrichRun(output.write_days(rows, days, regroup=not size.fits_broadcast and len(days) > _FEW_DAYS), size.rows)
+    shuffled = not size.fits_broadcast
+    return EnrichRun(output.write_days(rows, days, regroup=shuffled and len(days) > _FEW_DAYS), size.rows)
 
 
-def run_clean(spark: SparkSession, enriched: str, cleaned: str, force: Iterable[date] = ()) -> CleanRun:
+def run_clean(spark: SparkSession, enriched: str, cleaned: str, choice: DayChoice = UNFINISHED) -> CleanRun:
     """Validate and deduplicate the enriched days. The audit has each day's rows in, out and removed."""
     source, output = enriched_stage(spark, enriched), cleaned_stage(spark, cleaned)
-    days = output.ledger.pending(source.complete_days(), force)
+    days = output.ledger.pending(source.complete_days(), choice)
     retried = output.ledger.attempted_days().intersection(days)
     rows_in = source.table.row_counts(days)
     rows_out = output.write_days(clean_requests(source.table.read(days)), days, regroup=len(days) > _FEW_DAYS)
@@ -105,10 +107,11 @@ def run_clean(spark: SparkSession, enriched: str, cleaned: str, force: Iterable[
     return CleanRun(rows_out, retried, audit)
 
 
-def run_report(spark: SparkSession, cleaned: str, reports: str, force: Iterable[date] = ()) -> ReportRun:
+def run_report(spark: SparkSession, cleaned: str, reports: str, choice: DayChoice = UNFINISHED) -> ReportRun:
     """Write each cleaned day's JSON summary, and its top hostnames as a table beside the summaries."""
-    source, output, ledger = cleaned_stage(spark, cleaned), ReportFolder(spark, reports), Ledger(spark, reports, "report")
-    days = ledger.pending(source.complete_days(), force)
+    source, output = cleaned_stage(spark, cleaned), ReportFolder(spark, reports)
+    ledger = Ledger(spark, reports, "report")
+    days = ledger.pending(source.complete_days(), choice)
 
     def write() -> dict[date, int]:
         with temporary_folder(spark) as work:

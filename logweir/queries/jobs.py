@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.operators.clean import clean_requests
 from logweir.plans.end_to_end import run_end_to_end
 from logweir.plans.stages import run_clean, run_enrich, run_parse, run_report, run_split
 from logweir.queries import sql
 from logweir.queries.replay import replay
-from logweir.sources.days import distinct_days
+from logweir.sources.archive import table_path
 from logweir.sources.landing import LandingZone
 from logweir.sources.reports import ReportFolder
-from logweir.sources.scratch import scratch_path
+from logweir.sources.scratch import scratch_path, temporary_folder
 from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage
 
 
@@ -37,15 +36,14 @@ def job_enrich(spark: SparkSession, archive: str) -> DataFrame:
     """Add hostnames from the CSV lookup to the parsed stage."""
     enriched = scratch_path(spark, "enriched")
     with replay(spark, archive) as inputs:
-        run_enrich(spark, inputs.stage("parsed"), inputs.lookup(), enriched)
+        run_enrich(spark, table_path(archive, "parsed_requests"), inputs.lookup(), enriched)
     return enriched_stage(spark, enriched).table.read()
 
 
 def job_clean(spark: SparkSession, archive: str) -> DataFrame:
     """Validate and deduplicate the enriched stage."""
     cleaned = scratch_path(spark, "cleaned")
-    with replay(spark, archive) as inputs:
-        run_clean(spark, inputs.stage("enriched"), cleaned)
+    run_clean(spark, table_path(archive, "enriched_requests"), cleaned)
     return cleaned_stage(spark, cleaned).table.read()
 
 
@@ -53,11 +51,10 @@ CLEANED_REQUESTS_SQL = f"SELECT * FROM {sql.cleaned('enriched_requests')}"
 
 
 def job_report(spark: SparkSession, archive: str) -> DataFrame:
-    """Write a JSON summary for each day of the cleaned stage."""
+    """Clean the enriched stage, and write a JSON summary for each of its days."""
     reports = scratch_path(spark, "reports")
-    with replay(spark, archive) as inputs:
-        enriched, cleaned = inputs.table("enriched_requests"), f"{inputs.folder}/cleaned"
-        cleaned_stage(spark, cleaned).write_days(clean_requests(enriched), distinct_days(enriched))
+    with temporary_folder(spark) as cleaned:
+        run_clean(spark, table_path(archive, "enriched_requests"), cleaned)
         run_report(spark, cleaned, reports)
     return ReportFolder(spark, reports).read_summaries()
 

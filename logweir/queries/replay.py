@@ -3,6 +3,7 @@
 Every row is restored exactly once and unchanged.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,17 +25,17 @@ DELIVERIES = 3
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Files that wait in numbered deliveries, to be moved into the folder `inbox`."""
+    """Files or folders that wait to be moved into `inbox`: for each delivery, their paths by their names there."""
 
     spark: SparkSession
-    outbox: str
     inbox: str
+    waiting: list[dict[str, str]]
 
     def deliver(self, number: int) -> None:
+        """Move one delivery in. A folder that is there already gains the new parts."""
         files.make_folder(self.spark, self.inbox)
-        delivery = f"{self.outbox}/delivery={number}"
-        for folder in files.list_names(self.spark, delivery):
-            source, target = f"{delivery}/{folder}", f"{self.inbox}/{folder.removeprefix('file_name=')}"
+        for name, source in self.waiting[number].items():
+            target = f"{self.inbox}/{name}"
             if files.exists(self.spark, target):
                 for part in files.list_names(self.spark, source):
                     files.move(self.spark, f"{source}/{part}", f"{target}/part-{number}-{part}")
@@ -43,7 +44,7 @@ class Deliveries:
 
     def feed(self, start_stream: Callable[[], StreamingQuery]) -> None:
         """After each delivery, start a draining stream anew and wait for it."""
-        for number in range(DELIVERIES):
+        for number in range(len(self.waiting)):
             self.deliver(number)
             start_stream().awaitTermination()
 
@@ -71,38 +72,50 @@ class Replay:
         return path
 
     def stage(self, name: str) -> str:
-        """The `parsed` or `enriched` stage."""
-        table = PartitionedTable(self.spark, f"{self.folder}/{name}", TABLES[f"{name}_requests"])
+        """The `parsed` or `enriched` stage, partitioned by day."""
+        table = self._stage_table(name)
         table.append(self.table(f"{name}_requests"))
         return table.path
 
+    def appended_stage(self, name: str) -> PartitionedTable:
+        """`stage`, as it is after several appends that each added to every day."""
+        table, rows = self._stage_table(name), self.table(f"{name}_requests")
+        for number in range(DELIVERIES):
+            table.append(rows.where(hash_bucket("timestamp", DELIVERIES) == number), regroup=False)
+        return table
+
     def landing(self) -> str:
-        deliveries = self.landing_deliveries(F.lit(0))
+        deliveries = self.landing_deliveries(F.lit(0), count=1)
         deliveries.deliver(0)
         return deliveries.inbox
 
-    def landing_deliveries(self, delivery: Column) -> Deliveries:
-        """The landing zone, with each line in the delivery given.
+    def landing_deliveries(self, delivery: Column, count: int = DELIVERIES) -> Deliveries:
+        """The landing zone, with each line in the delivery given, from 0 to `count - 1`.
 
         Each log becomes a folder of parts under its own name, so that no one task has to write it.
         Logs whose name is unsafe as a path, and thus no daily log's, go together under `misnamed`.
         """
-        deliveries = self._deliveries("landing")
-        name = F.when(matches_in_full("file_name", r"[A-Za-z0-9][\w.-]{0,99}"), F.col("file_name")).otherwise("misnamed")
-        lines = self.table("landing_lines").select("value", delivery.alias("delivery"), name.alias("file_name"))
-        lines.write.partitionBy("delivery", "file_name").text(deliveries.outbox)
-        return deliveries
+        outbox = f"{self.folder}/outbox/landing"
+        is_safe = matches_in_full("file_name", r"[A-Za-z0-9][\w.-]{0,99}")
+        name = F.when(is_safe, F.col("file_name")).otherwise("misnamed")
+        lines = self.table("landing_lines").select("value", delivery.alias("delivery"), name.alias("log"))
+        lines.write.partitionBy("delivery", "log").text(outbox)
+        waiting = [
+            {entry.removeprefix("log="): f"{folder}/{entry}" for entry in files.list_names(self.spark, folder)}
+            for folder in (f"{outbox}/delivery={number}" for number in range(count))
+        ]
+        return Deliveries(self.spark, f"{self.folder}/landing", waiting)
 
     def stage_deliveries(self, name: str) -> Deliveries:
-        """The `parsed` or `enriched` stage, with its days out of order and half of every day late."""
-        deliveries = self._deliveries(name)
-        delivery = F.pmod(F.unix_date("log_date") + hash_bucket(F.struct("*"), 2), DELIVERIES)
-        rows = self.table(f"{name}_requests").withColumn("delivery", delivery)
-        rows.hint("rebalance", "delivery", "log_date").write.partitionBy("delivery", "log_date").parquet(deliveries.outbox)
-        return deliveries
-
-    def _deliveries(self, name: str) -> Deliveries:
-        return Deliveries(self.spark, f"{self.folder}/outbox/{name}", f"{self.folder}/{name}")
+        """The `parsed` or `enriched` stage as flat Parquet files, which arrive out of order."""
+        outbox, rows = f"{self.folder}/outbox/{name}", self.table(f"{name}_requests")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / DELIVERIES)).parquet(outbox)
+        parts = files.list_names(self.spark, outbox)[::-1]
+        waiting = [{part: f"{outbox}/{part}" for part in parts[number::DELIVERIES]} for number in range(DELIVERIES)]
+        return Deliveries(self.spark, f"{self.folder}/{name}", waiting)
+
+    def _stage_table(self, name: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", TABLES[f"{name}_requests"])
 
 
 @contextmanager

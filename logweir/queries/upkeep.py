@@ -15,12 +15,12 @@ from logweir.plans.refresh import run_refresh
 from logweir.plans.stages import run_enrich, run_parse
 from logweir.plans.warehouse import Warehouse, run_backfill, run_pending
 from logweir.queries import sql
-from logweir.queries.replay import DELIVERIES, Replay, replay
+from logweir.queries.replay import Replay, replay
 from logweir.schemas import CLEANED
-from logweir.sources import files
-from logweir.sources.archive import read_table
+from logweir.sources.archive import read_table, table_path
 from logweir.sources.days import days_frame, distinct_days
 from logweir.sources.landing import lines_of_daily_files
+from logweir.sources.ledger import DayChoice
 from logweir.sources.reports import ReportFolder
 from logweir.sources.scratch import scratch_path
 from logweir.sources.stage import enriched_stage, parsed_stage
@@ -109,7 +109,7 @@ def merge_late_requests(spark: SparkSession, archive: str) -> DataFrame:
     """Merge the landed lines into a cleaned table load by load. A request keeps its earliest load's values."""
     lines, lookup = read_table(spark, archive, "landing_lines"), read_table(spark, archive, "host_lookup")
     table = merged_table(spark, scratch_path(spark, "merged"))
-    files.make_folder(spark, table.path)
+    table.create()
     for (load_no,) in sorted(lines.select("load_no").distinct().collect()):
         merge_load(table, lines_of_daily_files(lines.where(F.col("load_no") == load_no)), lookup, load_no)
     return table.read().select(*CLEANED.names, "load_no")
@@ -136,16 +136,12 @@ UNION ALL SELECT client, name, NULL FROM {sql.CURRENT_NAMES} ANTI JOIN deciding
 
 def enrich_after_lookup_change(spark: SparkSession, archive: str, change_day: date = _LOOKUP_CHANGE_DAY) -> DataFrame:
     """Enrich the days before `change_day`, update the lookup, and enrich the rest: rows per day and hostname."""
-    enriched = scratch_path(spark, "enriched")
+    parsed, enriched = table_path(archive, "parsed_requests"), scratch_path(spark, "enriched")
     with replay(spark, archive) as inputs:
-        requests, parsed = inputs.table("parsed_requests"), parsed_stage(spark, f"{inputs.folder}/parsed").table
-        parsed.append(requests.where(F.col("log_date") < change_day))
-        run_enrich(spark, parsed.path, inputs.lookup(), enriched)
-
+        run_enrich(spark, parsed, inputs.lookup(), enriched, DayChoice(before=change_day))
         new_lookup = f"{inputs.folder}/new_lookup"
         _updated_lookup(spark, archive, new_lookup)
-        parsed.append(requests.where(F.col("log_date") >= change_day))
-        run_enrich(spark, parsed.path, new_lookup, enriched)
+        run_enrich(spark, parsed, new_lookup, enriched)
     return count_by_key(enriched_stage(spark, enriched).table.read(), "hostname", "enriched_rows")
 
 
@@ -175,10 +171,7 @@ FROM enriched_requests r LEFT JOIN {sql.CURRENT_NAMES} ON ip = client
 def compact_stage_files(spark: SparkSession, archive: str) -> DataFrame:
     """Compact a parsed stage that grew by several appends: each day's rows, and its files before and after."""
     with replay(spark, archive) as inputs:
-        appends = inputs.stage_deliveries("parsed")
-        for number in range(DELIVERIES):
-            appends.deliver(number)
-        return run_compaction(parsed_stage(spark, appends.inbox).table)
+        return run_compaction(inputs.appended_stage("parsed"))
 
 
 def _arrival() -> Column:

@@ -17,5 +17,9 @@ TABLES = {
 }
 
 
+def table_path(archive: str, name: str) -> str:
+    return f"{archive}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{archive}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(archive, name))

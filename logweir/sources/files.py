@@ -4,8 +4,10 @@ This is the only module that reaches into the JVM, because PySpark has no public
 """
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def locate(spark: SparkSession, path: str):
@@ -28,11 +30,18 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, in order, less those that Spark hides (`_*`, `.*`). A missing folder has none."""
-    system, location = locate(spark, path)
-    if not system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, path))
+
+
+def any_name(spark: SparkSession, path: str) -> str | None:
+    """One of `list_names`, without fetching the others from the JVM."""
+    return next(_visible_names(spark, path), None)
+
+
+def watch(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of new files, whatever their age. By default Spark skips those modified over a week before the rest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def is_empty_file(spark: SparkSession, path: str) -> bool:
@@ -77,5 +86,12 @@ def read_note(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def _visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+    system, location = locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def _hadoop(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")

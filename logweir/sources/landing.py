@@ -76,10 +76,7 @@ class LandingZone:
         """`read` as a stream. Each file is taken once, so files have to land complete."""
         files.require(self.spark, self.path, "landing zone")
         names = ",".join(form.format(_ISO_DAY) for form in (DAILY_FILE, DAILY_FOLDER))
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        lines = reader.text(f"{self.path}/{{{names}}}", recursiveFileLookup=True)
+        lines = files.watch(self.spark, files_per_batch).text(f"{self.path}/{{{names}}}", recursiveFileLookup=True)
         return _with_real_day(lines, _label_of_source_file())
 
     def write(self, lines: DataFrame, overwrite: bool = False) -> None:

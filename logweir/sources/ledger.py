@@ -26,6 +26,19 @@ from logweir.sources.table import bookkeeping_path
 log = logging.getLogger(__name__)
 
 
+class DayChoice(NamedTuple):
+    """Which days a job takes: the unfinished ones and those to `force`, but only `before` a day, if given.
+
+    Set `before` to today to leave alone a log that is still being written.
+    """
+
+    force: Collection[date] = ()
+    before: date | None = None
+
+
+UNFINISHED = DayChoice()
+
+
 class _DayState(NamedTuple):
     finished: bool
     last_microsecond: int
@@ -48,9 +61,10 @@ class Ledger:
     def finished_days(self) -> set[date]:
         return {day for day, state in self._states.items() if state.finished}
 
-    def pending(self, available: Iterable[date], force: Iterable[date] = ()) -> list[date]:
-        """The available days that are unfinished or forced."""
-        return sorted(set(available) - (self.finished_days() - set(force)))
+    def pending(self, available: Iterable[date], choice: DayChoice = UNFINISHED) -> list[date]:
+        """The available days that a run has to work on."""
+        skipped = self.finished_days().difference(choice.force)
+        return sorted(day for day in set(available) - skipped if choice.before is None or day < choice.before)
 
     def attempt(self, days: Collection[date], work: Callable[[], dict[date, int]]) -> dict[date, int]:
         """Run `work`, which writes the days and returns their row counts, and record how it went."""

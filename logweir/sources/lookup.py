@@ -6,7 +6,7 @@ from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.text import empty_as_null
@@ -28,23 +28,19 @@ class Lookup(NamedTuple):
 
 
 def load_lookup(spark: SparkSession, path: str) -> Lookup:
-    """`scan_lookup_csv` with its measured size, which is reported and decides how it is joined."""
-    rows = scan_lookup_csv(spark, path)
-    size = measure(rows)
-    log.info("lookup: loaded %d rows from %s", size.rows, path)
-    return Lookup(rows, size)
-
+    """The `client` and `hostname` of every row in a CSV file or folder, and the size that decides how it is joined.
 
-def scan_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The `client` and `hostname` of every row in a CSV file or folder. An empty value is null.
-
-    Columns are found by each file's own header, so files may order them differently and have others.
+    An empty value is null. Columns are found by each file's own header, so files may order them
+    differently and have others; Spark alone would apply one file's header to all of them.
     """
     files.require(spark, path, "lookup")
-    layouts = [_read_layout(spark, header, paths) for header, paths in _files_by_header(spark, path).items()]
+    layouts = _layouts(spark, path)
     if not layouts:
         raise ValueError(f"lookup has no header: {path}")
-    return reduce(DataFrame.unionByName, layouts)
+    parts = [_read_layout(spark, layout.header, [unquote(file) for file in layout.files]) for layout in layouts]
+    size = TableSize(sum(layout.rows for layout in layouts), sum(layout.bytes for layout in layouts))
+    log.info("lookup: loaded %d rows from %s", size.rows, path)
+    return Lookup(reduce(DataFrame.unionByName, parts), size)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
@@ -52,18 +48,21 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
     rows.write.mode(mode).options(**_DIALECT).csv(path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Group the files by their first line. Spark alone would apply one file's header to all of them."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    headers = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(F.first("value").alias("header"))
+def _layouts(spark: SparkSession, path: str) -> list[Row]:
+    """Each distinct `header`, with the `files` that start with it and their `rows` and `bytes`, from one pass."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
+    in_first_block = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    per_file = (
+        lines.select("value", F.col("_metadata.file_path").alias("file"), in_first_block.alias("position"))
+        .groupBy("file")
+        .agg(
+            F.min_by("value", "position").alias("header"),
+            (F.count("*") - 1).alias("rows"),
+            F.sum(F.octet_length("value")).alias("bytes"),
+        )
     )
-    layouts: dict[str, list[str]] = {}
-    for file, header in headers.collect():
-        layouts.setdefault(header, []).append(unquote(file))
-    return layouts
+    totals = [F.collect_list("file").alias("files"), F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")]
+    return per_file.groupBy("header").agg(*totals).collect()
 
 
 def _read_layout(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from logweir.operators.joins import TableSize, size_aggregates
 from logweir.sources import files
 
 
@@ -23,8 +24,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there stays, as lazy results may still read it."""
-    return f"{shared_folder(spark)}/logweir/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, under the application's id.
+
+    What is written there stays, as lazy results may read it for as long as the application runs.
+    """
+    return f"{shared_folder(spark)}/logweir/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -49,8 +53,13 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stored_with(rows: DataFrame, path: str | None = None, **aggregates: Column) -> tuple[DataFrame, dict]:
+def stored_with(rows: DataFrame, path: str | None = None, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`stored`, and some aggregates of the rows that are taken during the write."""
     observation = Observation()
     watched = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
     return stored(watched, path), observation.get
+
+
+def stored_with_size(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, TableSize]:
+    rows, size = stored_with(rows, path, **size_aggregates(rows))
+    return rows, TableSize(**size)

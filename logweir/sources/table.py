@@ -36,6 +36,8 @@ class _SavedRewrite(NamedTuple):
 class PartitionedTable:
     """A table partitioned by the last column of `schema`. One job at a time may write to it.
 
+    Flat Parquet and the output of a streaming file sink can be read through this class, but not written.
+
     The writers take `regroup`, which shuffles the rows into few, even files per partition and splits
     large partitions among tasks. Turn it off if each task holds only a few partitions already.
     """
@@ -53,12 +55,20 @@ class PartitionedTable:
         """Whether a streaming file sink owns the folder. Its own log then says which files count."""
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
 
+    @property
+    def is_flat(self) -> bool:
+        """Whether this is plain Parquet that holds the partition column like any other, as exports do."""
+        first = files.any_name(self.spark, self.path)
+        return first is not None and not first.startswith(f"{self.partition_column}=") and not self._folder_labels()
+
     def partitions(self) -> list[Partition]:
-        """The partitions that have a folder."""
-        prefix = f"{self.partition_column}="
-        names = files.list_names(self.spark, self.path)
-        labels = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-        return sorted(self._partition_named(label) for label in labels if label != _NULL_PARTITION)
+        """The partitions that have a folder or, in a flat table, rows."""
+        if not self.is_flat:
+            return sorted(self._partition_named(label) for label in self._folder_labels() if label != _NULL_PARTITION)
+        values = [row[0] for row in self.read().select(self.partition_column).distinct().collect()]
+        if None in values:
+            raise ValueError(f"{self.path} has rows without a {self.partition_column}")
+        return sorted(values)
 
     def unsettled_partitions(self) -> set[Partition]:
         """The partitions of a `rewrite` that has not ended. Their folders may be missing for now."""
@@ -66,18 +76,19 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. Other folders are not even listed; absent ones add nothing."""
-        reader = self.spark.read.schema(self.schema)
+        flat = self.is_flat
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", flat)
         if partitions is None:
             return reader.parquet(self.path)
-        if self.is_stream_output:
+        if flat or self.is_stream_output:
             return reader.parquet(self.path).where(is_one_of(self.partition_column, partitions))
         folders = [self._folder(partition) for partition in self._present(partitions)]
         return reader.option("basePath", self.path).parquet(*folders) if folders else self._no_rows()
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of each new file, as a stream."""
-        reader = self.spark.readStream.schema(self.schema)
-        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(self.path)
+        reader = files.watch(self.spark, files_per_batch).schema(self.schema)
+        return reader.parquet(self.path, recursiveFileLookup=self.is_flat)
 
     def row_counts(self, partitions: Collection[Partition]) -> dict[Partition, int]:
         """The rows of each partition. Spark answers this from the Parquet footers."""
@@ -131,6 +142,8 @@ class PartitionedTable:
         """Complete a `rewrite` that stopped after saving its rows. Every write begins with this."""
         if self.is_stream_output:
             raise ValueError(f"{self.path} belongs to a stream; its readers would not see a batch write")
+        if self.is_flat:
+            raise ValueError(f"{self.path} holds files that are not partitioned by {self.partition_column}")
         for change, partitions, rows_path in self._unapplied_rewrites():
             self._overwrite(self.spark.read.schema(self.schema).parquet(rows_path), partitions, regroup=True)
             files.write_note(self.spark, self._receipt(change))
@@ -161,6 +174,11 @@ class PartitionedTable:
     def _receipt(self, change: str) -> str:
         return bookkeeping_path(self.path, f"applied/{change}")
 
+    def _folder_labels(self) -> list[str]:
+        prefix = f"{self.partition_column}="
+        names = files.list_names(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def _present(self, partitions: Collection[Partition]) -> list[Partition]:
         return sorted(set(partitions).intersection(self.partitions())) if partitions else []
 

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.analytics.reliability import RETRY_SECONDS, failure_recoveries, is_error_burst, request_outcomes
+from logweir.analytics import reliability
 from logweir.functions.responses import is_server_error
 from logweir.functions.times import partition_day
 from logweir.operators.timeline import timed, timed_counts
 from logweir.schemas import BOOLEAN, DATE, DOUBLE, INSTANT, LONG, TEXT, record
-from logweir.sources.days import distinct_days, is_one_of
+from logweir.sources.days import distinct_days
+from logweir.sources.scratch import stored_with_size, temporary_folder
 from logweir.sources.stage import parsed_stage
 from logweir.sources.table import PartitionedTable, bookkeeping_path
 from logweir.streaming.running import KEEP_RUNNING, StreamOptions, merge_batches
 
-ERROR_WINDOWS = record(window_start=INSTANT, requests=LONG, errors=LONG, error_rate=DOUBLE, alert=BOOLEAN, utc_date=DATE)
+ERROR_WINDOWS = record(
+    window_start=INSTANT, requests=LONG, errors=LONG, error_rate=DOUBLE, alert=BOOLEAN, utc_date=DATE
+)
 FAILURES = record(ip=TEXT, url=TEXT, failed_at=INSTANT, recovered_at=INSTANT, utc_date=DATE)
 _OUTCOMES = record(ip=TEXT, url=TEXT, second=LONG, failed=BOOLEAN, utc_date=DATE)
 
@@ -53,16 +56,19 @@ def stream_failure_recovery(
     Repeats change no match, so a replayed batch is harmless.
     """
     failures = failures_table(spark, output)
+    failures.create()
     history = PartitionedTable(spark, bookkeeping_path(output, "outcomes"), _OUTCOMES)
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        own_day, day_of_failure = partition_day(F.col("second")), partition_day(F.col("second") - RETRY_SECONDS)
-        history.append(request_outcomes(batch).withColumn("utc_date", own_day))
+        own_day = partition_day(F.col("second"))
+        day_of_failure = partition_day(F.col("second") - reliability.RETRY_SECONDS)
+        history.append(reliability.request_outcomes(batch).withColumn("utc_date", own_day))
         days = distinct_days(timed_counts(batch), F.explode(F.array(own_day, day_of_failure)))
         with_retries = {*days, *(day + timedelta(days=1) for day in days if day < date.max)}
-        matched = failure_recoveries(history.read(with_retries))
-        matched = matched.withColumn("utc_date", partition_day(F.unix_seconds("failed_at")))
-        failures.replace(matched.where(is_one_of("utc_date", days)))
+        with temporary_folder(spark) as work:
+            failed, size = stored_with_size(reliability.distinct_failures(history.read(days)), f"{work}/failures")
+            matched = reliability.failure_recoveries(failed, size, history.read(with_retries))
+            failures.replace(matched.withColumn("utc_date", partition_day(F.unix_seconds("failed_at"))))
 
     requests = parsed_stage(spark, parsed).table.read_stream(options.files_per_batch)
     return options.start(requests.writeStream.foreachBatch(update), output)
@@ -74,7 +80,7 @@ def _rated_windows(totals: DataFrame) -> DataFrame:
         "requests",
         "errors",
         (F.col("errors") / F.col("requests")).alias("error_rate"),
-        is_error_burst(F.col("errors"), F.col("requests")).alias("alert"),
+        reliability.is_error_burst(F.col("errors"), F.col("requests")).alias("alert"),
         partition_day(F.unix_seconds("window.start")).alias("utc_date"),
     )
 
