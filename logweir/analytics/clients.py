@@ -22,7 +22,8 @@ def active_clients(requests: DataFrame) -> DataFrame:
     visits = _client_days(requests).select(
         "log_date", F.lag("log_date").over(history).isNull().alias("is_new"), vouches_for.alias("days")
     )
-    spans = visits.groupBy(*visits.columns).count().withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+    every_age = F.explode(F.sequence(F.lit(0), F.col("days") - 1))
+    spans = visits.groupBy(*visits.columns).count().withColumn("age", every_age)
 
     today = F.col("age") == 0
     daily = spans.groupBy(F.date_add("log_date", "age").alias("log_date")).agg(

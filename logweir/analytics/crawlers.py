@@ -11,7 +11,7 @@ from logweir.functions.urls import url_path
 from logweir.operators.enrich import lookup_entries
 from logweir.operators.joins import salted_join
 from logweir.operators.quantiles import values_at
-from logweir.operators.reuse import shared, with_costly_column
+from logweir.operators.reuse import shared, where_costly, with_costly_column
 from logweir.operators.timeline import timed, with_neighbours
 
 
@@ -36,10 +36,10 @@ def crawler_verification(requests: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def crawl_revisits(requests: DataFrame) -> DataFrame:
     """Per bot agent: its distinct fetches and paths, and how long it waits before fetching a path again."""
-    by_bots = timed(requests.where(is_declared_bot("user_agent")))
+    by_bots = timed(where_costly(requests, is_declared_bot("user_agent")))
     fetches = by_bots.select("user_agent", url_path("url").alias("path"), "second").distinct()
-    wait = F.col("second") - F.col("previous.second")
-    waits = shared(with_neighbours(fetches, ["user_agent", "path"], [], DAY).groupBy("user_agent", wait.alias("wait")).count())
+    wait = (F.col("second") - F.col("previous.second")).alias("wait")
+    waits = shared(with_neighbours(fetches, ["user_agent", "path"], [], DAY).groupBy("user_agent", wait).count())
 
     counts = waits.groupBy("user_agent").agg(
         F.sum("count").alias("fetches"),

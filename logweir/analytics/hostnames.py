@@ -22,7 +22,9 @@ _BEFORE_ALL_TIME = -(2**50)
 
 def lookup_coverage(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per day, the requests that the lookup names, lists without a name or lacks, and the rows it would add."""
-    listed = lookup_entries(lookup).groupBy("ip").agg(F.count("*").alias("listings"), F.count("hostname").alias("names"))
+    listed = lookup_entries(lookup).groupBy("ip").agg(
+        F.count("*").alias("listings"), F.count("hostname").alias("names")
+    )
     count = F.col("requests")
     return (
         count_by_key(requests, "ip")

@@ -120,7 +120,8 @@ def _co_viewed_among(pairs: DataFrame, stays: DataFrame) -> DataFrame:
 def _smallest_partners(stays: DataFrame, k: int) -> DataFrame:
     """For each product of one visitor, at least the `k` smallest others that it viewed close to it."""
     views = stays.select("product", F.explode(F.array_distinct(F.array("first", "last"))).alias("second"))
-    per_second = top_k(views, ["second"], ["product"], k + 1).groupBy("second").agg(F.collect_list("product").alias("few"))
+    first_few = top_k(views, ["second"], ["product"], k + 1)
+    per_second = first_few.groupBy("second").agg(F.collect_list("product").alias("few"))
     close = Window.partitionBy("slice").orderBy("second").rangeBetween(-CO_VIEW_SECONDS, CO_VIEW_SECONDS)
     smallest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("few").over(close)))), 1, k + 1)
     sliced = overlapping_slices(per_second, HOUR, CO_VIEW_SECONDS, CO_VIEW_SECONDS)

@@ -3,16 +3,17 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.keys import sortable_key
-from logweir.functions.numbers import total
-from logweir.functions.times import DAY, HOUR, MINUTE, slot_of
-from logweir.operators.clean import REQUEST_KEY, count_cleaned
+from logweir.functions.numbers import percent, total
+from logweir.functions.times import DATE_FORMAT, DAY, HOUR, MINUTE, slot_of, written_day
+from logweir.operators.clean import REQUEST_KEY, count_cleaned, is_valid_request
 from logweir.operators.enrich import lookup_entries
 from logweir.operators.joins import lookup_join, measure
 from logweir.operators.parse import parse_access_log, parse_requests
+from logweir.operators.report import count_by_key
 from logweir.operators.split import extract_log_date, scrub_invalid_utf8
 from logweir.operators.timeline import along_calendar, running_max, timed, timed_counts
 from logweir.sources.scratch import stored, stored_with
@@ -94,6 +95,49 @@ def logging_gaps(requests: DataFrame, longer_than: int = 30 * MINUTE) -> DataFra
     return gaps.where(F.col("gap_seconds") > longer_than)
 
 
+def column_profile(stage: DataFrame) -> DataFrame:
+    """Per day and text column: the values that are null, empty or padded with spaces, and the longest.
+
+    A jump from one day to the next is the first sign that a server's log format has changed.
+    """
+    profiles = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("total_records"),
+            F.count_if(F.col(name).isNull()).alias("null_values"),
+            F.count_if(F.col(name) == "").alias("empty_values"),
+            F.count_if(F.col(name).startswith(" ") | F.col(name).endswith(" ")).alias("padded_values"),
+            F.max(F.octet_length(name)).alias("longest_bytes"),
+        )
+        for name, kind in stage.dtypes
+        if kind == "string"
+    ]
+    return stage.groupBy("log_date").agg(F.array(*profiles).alias("columns")).select("log_date", F.inline("columns"))
+
+
+def misfiled_requests(requests: DataFrame) -> DataFrame:
+    """The requests that are filed under another day than their timestamp names, and their share of that day.
+
+    Reports go by the file's day, so this is how far each is off. `written_date` is null if it is no date.
+    """
+    per_text = requests.groupBy("log_date", F.substring_index("timestamp", ":", 1).alias("text")).count()
+    named_day = F.when(F.length("text") == len(DATE_FORMAT), written_day(F.concat(F.lit("["), "text")))
+    per_day = per_text.groupBy("log_date", named_day.alias("written_date")).agg(F.sum("count").alias("requests"))
+    share = percent("requests", F.sum("requests").over(Window.partitionBy("log_date")))
+    return per_day.withColumn("day_pct", share).where(~F.col("written_date").eqNullSafe(F.col("log_date")))
+
+
+def cross_day_duplicates(requests: DataFrame) -> DataFrame:
+    """Per day, its valid requests that an earlier day holds too, by the `first_date` that does.
+
+    Cleaning removes duplicates within a day only, so these are counted in more than one report.
+    """
+    days = F.sort_array(F.collect_set("log_date")).alias("days")
+    filed = requests.where(is_valid_request()).groupBy(*sortable_key("ip", "timestamp", "url")).agg(days)
+    repeats = filed.select(F.explode("days").alias("log_date"), F.col("days")[0].alias("first_date"))
+    return count_by_key(repeats.where(F.col("log_date") > F.col("first_date")), "first_date", "repeated_requests")
+
+
 def _has_several_values(name: str) -> Column:
     """Whether a group has more than one value in a column, null being a value."""
     return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

@@ -59,6 +59,26 @@ def error_incidents(requests: DataFrame) -> DataFrame:
     return incidents.drop("run")
 
 
+def error_budget(requests: DataFrame, allowed_error_rate: float = 0.005, days: int = 7) -> DataFrame:
+    """Each day's availability, and how fast it and its trailing `days` use up the allowed server errors.
+
+    A burn rate above 1 means more errors than the objective allows.
+    """
+    daily = requests.groupBy("log_date").agg(
+        F.count("*").alias("requests"), F.count_if(is_server_error()).alias("server_errors")
+    )
+    trailing = along_calendar(F.unix_date("log_date")).rangeBetween(1 - days, 0)
+    rate = F.col("server_errors") / F.col("requests")
+    trailing_rate = F.sum("server_errors").over(trailing) / F.sum("requests").over(trailing)
+    return daily.withColumns(
+        {
+            "availability_pct": (1 - rate) * 100,
+            "burn_rate": rate / allowed_error_rate,
+            "trailing_burn_rate": trailing_rate / allowed_error_rate,
+        }
+    )
+
+
 def request_outcomes(requests: DataFrame) -> DataFrame:
     """The `ip`, `url` and `second` of requests that `failed` (5xx) or succeeded (2xx, 3xx)."""
     decided = requests.where(status_class().isin("2xx", "3xx", "5xx"))

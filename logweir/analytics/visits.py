@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from logweir.functions.clients import is_declared_bot
 from logweir.functions.numbers import total
 from logweir.functions.responses import response_bytes
-from logweir.functions.times import MINUTE
-from logweir.functions.urls import url_kind, url_path
+from logweir.functions.times import HOUR, MINUTE, WEEK
+from logweir.functions.urls import referrer_source, url_kind, url_path
 from logweir.operators.joins import salted_join
-from logweir.operators.reuse import shared
+from logweir.operators.parse import parse_requests
+from logweir.operators.reuse import shared, where_costly, with_costly_column
 from logweir.operators.sessions import SESSION_GAP, VISITOR, join_fragments, session_fragments
-from logweir.operators.timeline import timed, with_neighbours
+from logweir.operators.timeline import running_max, timed, with_neighbours
+from logweir.sources.scratch import stored
 
 _VIEW_SLICE_SECONDS = 10 * MINUTE
 
@@ -40,7 +42,7 @@ def client_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 def served_to_people(requests: DataFrame) -> DataFrame:
     """The requests with status 200 and a valid time (as `second`) that come from no self-declared bot."""
-    return timed(requests.where((F.col("status_code") == "200") & ~is_declared_bot("user_agent")))
+    return timed(where_costly(requests.where(F.col("status_code") == "200"), ~is_declared_bot("user_agent")))
 
 
 def page_views(requests: DataFrame) -> DataFrame:
@@ -77,8 +79,9 @@ def page_transitions(requests: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("moves"), F.avg(F.col("next.second") - F.col("second")).alias("mean_seconds"))
     )
     departures = moves.groupBy("from_path").agg(F.sum("moves").alias("departures"))
-    probability = (F.col("moves") / F.col("departures")).alias("probability")
-    return salted_join(moves, departures, ["from_path"]).select("from_path", "to_path", "moves", probability, "mean_seconds")
+    return salted_join(moves, departures, ["from_path"]).select(
+        "from_path", "to_path", "moves", (F.col("moves") / F.col("departures")).alias("probability"), "mean_seconds"
+    )
 
 
 def checkout_funnel(requests: DataFrame) -> DataFrame:
@@ -102,3 +105,24 @@ def checkout_funnel(requests: DataFrame) -> DataFrame:
         in_turn = F.col("second") >= F.col(name)
         arrivals.append(F.count_if(is_step & (F.col("second") == F.col(name))).alias(name))
     return progress.groupBy("log_date").agg(*arrivals).where(F.col("viewed") > 0)
+
+
+def order_sources(lines: DataFrame, own_host: str, within: int = WEEK) -> DataFrame:
+    """Credit each order to the outside site that last sent its visitor, at most `within` seconds before.
+
+    An order is a distinct second in which a visitor was served the order page; `(none)` gets those that
+    no site led to. `mean_hours` is the time from the referral. Takes log lines, for their referrers.
+    """
+    requests = parse_requests(lines, [*VISITOR, "timestamp", "url", "status_code", "referrer"])
+    sourced = with_costly_column(requests, "source", referrer_source(F.col("referrer")))
+    referred = ~F.col("source").isin(own_host, "(direct)", "(other)")
+    ordered = (F.col("status_code") == "200") & (url_path("url") == _CHECKOUT_STEPS["ordered"])
+    moments = timed(sourced.where(referred | ordered)).groupBy(*VISITOR, "second").agg(
+        F.max(F.when(referred, F.struct("second", "source"))).alias("referral"), F.bool_or(ordered).alias("ordered")
+    )
+    orders = running_max(stored(moments), VISITOR, "second", "referral", "latest").where("ordered")
+    wait = F.col("second") - F.col("latest.second")
+    credited = F.when(wait <= within, F.col("latest.source")).otherwise("(none)")
+    return orders.groupBy(credited.alias("source")).agg(
+        F.count("*").alias("orders"), (F.avg(F.when(wait <= within, wait)) / HOUR).alias("mean_hours")
+    )

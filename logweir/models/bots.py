@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 _SCORE_DECIMALS = 5
 _EXAMPLES_PER_TASK = 20_000
 
+# Tells Spark ML that both verdicts exist, even if the examples show only one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 class Quality(NamedTuple):
     """How well the scores separate the held-out clients. The area is None unless both kinds occur."""
@@ -63,6 +66,7 @@ def train_bot_classifier(requests: DataFrame, labels: DataFrame, test_from: date
         )
         _fit(clients.where(F.col("split") == "train"), counts["examples"]).save(model_path)
         scores = stored(_scored(PipelineModel.load(model_path), clients).select("ip", "split", "bot_score", "is_bot"))
+    log.info("bot classifier: learned from %d clients, saved to %s", counts["examples"], model_path)
     quality = _quality(scores.where(F.col("split") == "test"))
     log.info("bot classifier: %d bots and %d people held out, area under the ROC curve %s", *quality)
     return BotScores(scores.drop("is_bot"), quality)
@@ -105,8 +109,8 @@ def _fit(examples: DataFrame, count: int) -> PipelineModel:
         stages.append(RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=1))
     # The forest's draws follow the layout of the rows, so that is made to depend on the examples alone.
     laid_out = examples.repartition(count // _EXAMPLES_PER_TASK + 1, "ip").sortWithinPartitions("ip")
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return Pipeline(stages=stages).fit(laid_out.select("*", F.col("is_bot").cast("double").alias("label", metadata=two_classes)))
+    label = F.col("is_bot").cast("double").alias("label", metadata=_TWO_CLASSES)
+    return Pipeline(stages=stages).fit(laid_out.select("*", label))
 
 
 def _scored(model: PipelineModel, clients: DataFrame) -> DataFrame:
@@ -121,7 +125,6 @@ def _quality(held_out: DataFrame) -> Quality:
         F.count_if("is_bot").alias("bots"), F.count_if(~F.col("is_bot")).alias("people")
     )
     outscored = F.sum("people").over(Window.orderBy("bot_score")) - F.col("people") / 2
-    bots, people, wins = (
-        per_score.withColumn("wins", F.col("bots") * outscored).agg(total("bots"), total("people"), F.sum("wins")).first()
-    )
+    contests = per_score.withColumn("wins", F.col("bots") * outscored)
+    bots, people, wins = contests.agg(total("bots"), total("people"), F.sum("wins")).first()
     return Quality(bots, people, wins / (bots * people) if bots and people else None)

@@ -38,17 +38,19 @@ def client_segments(requests: DataFrame, segments: int = 5, seed: int = 1) -> Se
     )
     with temporary_folder(requests.sparkSession) as work:
         clients = stored(_clustered(stored(behaviour, f"{work}/clients"), segments, seed))
-    profiles = clients.groupBy("segment").agg(F.count("*").alias("clients"), *[F.avg(name).alias(name) for name in FEATURES])
+    means = [F.avg(name).alias(name) for name in FEATURES]
+    profiles = clients.groupBy("segment").agg(F.count("*").alias("clients"), *means)
     for profile in sorted(profiles.collect()):
         log.info("client segments: %s", profile.asDict())
     return Segments(clients.select("ip", "requests", "segment"), profiles)
 
 
 def _clustered(clients: DataFrame, segments: int, seed: int) -> DataFrame:
-    count, *moments = clients.agg(F.count("*"), *[F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
+    means_and_spreads = [F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]
+    count, *moments = clients.agg(F.count("*"), *means_and_spreads).first()
     if count < 2:
         return clients.withColumn("segment", F.lit(0))
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)]
+    scaled = [(F.col(name) - mean) / (spread or 1) for name, (mean, spread) in zip(FEATURES, moments)]
     points = clients.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -1,6 +1,6 @@
 """Ways to have Spark do costly work once, without caching anything.
 
-Both helpers wrap values in a one-element array and unpack it again. That costs next to nothing
+The helpers wrap values in a one-element array and unpack it again. That costs next to nothing
 and stays inside generated code, but filters and column pruning are not pushed through it.
 """
 
@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but a later filter on the column reads it instead of computing it again."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    # Only a projection evaluates repeated parts of an expression once, so the value is computed in one.
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def where_costly(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like `where`, but a part that occurs several times in the condition is computed once."""
+    return with_costly_column(rows, "_keep", condition).where("_keep").drop("_keep")
 
 
 def shared(aggregate: DataFrame) -> DataFrame:

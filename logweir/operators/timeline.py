@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from logweir.functions import ColumnOrName
 from logweir.functions.keys import sortable_key
 from logweir.functions.times import epoch_second, slot_of
 from logweir.operators.reuse import with_costly_column
@@ -31,7 +32,7 @@ def timed_counts(requests: DataFrame, *keys: Column) -> DataFrame:
     return timed(requests.groupBy("timestamp", *keys).count())
 
 
-def along_calendar(period: str) -> WindowSpec:
+def along_calendar(period: ColumnOrName) -> WindowSpec:
     """One ordered window over a series with a row per calendar period.
 
     Only for series whose length is set by the calendar and not by the traffic: the finest one

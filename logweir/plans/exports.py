@@ -12,6 +12,7 @@ from logweir.analytics.hostnames import unresolved_clients
 from logweir.analytics.visits import client_sessions
 from logweir.operators.clean import rejected_requests
 from logweir.operators.parse import bad_lines, typed_requests
+from logweir.operators.redact import redact_requests
 from logweir.sources.lookup import write_csv
 from logweir.sources.scratch import stored
 
@@ -34,9 +35,15 @@ def write_typed_requests(lines: DataFrame, path: str, mode: str = "error") -> Da
 
 
 def write_sessions(requests: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Store the visitors' sessions."""
     return _write(client_sessions(requests), path, mode)
 
 
+def write_redacted_requests(requests: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Store a copy of the requests, by day, without whole addresses and secrets."""
+    return _write(redact_requests(requests), path, mode, "log_date")
+
+
 def export_unresolved_clients(requests: DataFrame, lookup: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write the addresses that still need a reverse lookup as CSV, for the resolver to work through."""
     clients = stored(unresolved_clients(requests, lookup))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import percent
-from logweir.plans.warehouse import Warehouse
+from logweir.sources.layout import Warehouse
 from logweir.sources.sizes import day_sizes
 
 

@@ -12,6 +12,7 @@ from logweir.operators.joins import absent_from
 from logweir.operators.parse import parse_requests
 from logweir.schemas import MERGED
 from logweir.sources.days import distinct_days
+from logweir.sources.lookup import Lookup
 from logweir.sources.table import PartitionedTable
 
 
@@ -31,7 +32,7 @@ def merged_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, MERGED)
 
 
-def merge_load(table: PartitionedTable, lines: DataFrame, lookup: DataFrame, load_no: int) -> None:
+def merge_load(table: PartitionedTable, lines: DataFrame, lookup: Lookup, load_no: int) -> None:
     """Parse, enrich and clean one load of lines (`value`, `log_date`), and insert its new requests."""
-    cleaned = clean_requests(join_hostname(parse_requests(lines.select("value", "log_date")), lookup))
+    cleaned = clean_requests(join_hostname(parse_requests(lines.select("value", "log_date")), lookup.rows, lookup.size))
     insert_new_requests(table, cleaned.withColumn("load_no", F.lit(load_no)), distinct_days(lines))

@@ -1,49 +1,55 @@
-"""All stages under one folder, and running the jobs over them in order."""
+"""Running the jobs over all stages in order, and seeing how far each day has come."""
 
 from collections.abc import Iterable
 from datetime import date
-from typing import NamedTuple
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir.plans.stages import ReportRun, run_clean, run_enrich, run_parse, run_report
+from logweir.sources.days import distinct_days
 from logweir.sources.landing import LandingZone
-from logweir.sources.ledger import Ledger
+from logweir.sources.layout import Warehouse
+from logweir.sources.ledger import DayChoice, Ledger
+from logweir.sources.sizes import data_files
 
 
-class Warehouse(NamedTuple):
-    """The paths that the jobs read and write."""
+def run_pending(spark: SparkSession, paths: Warehouse, before: date | None = None) -> ReportRun:
+    """Carry every unfinished day, or those `before` a day, from the landing zone through to its report."""
+    choice = DayChoice(before=before)
+    run_parse(spark, paths.landing, paths.parsed, choice)
+    run_enrich(spark, paths.parsed, paths.lookup, paths.enriched, choice)
+    run_clean(spark, paths.enriched, paths.cleaned, choice)
+    return run_report(spark, paths.cleaned, paths.reports, choice)
 
-    landing: str
-    lookup: str
-    parsed: str
-    enriched: str
-    cleaned: str
-    reports: str
 
-    @classmethod
-    def under(cls, root: str) -> "Warehouse":
-        """The usual layout: a subfolder of `root` named after each field."""
-        return cls(*(f"{root}/{name}" for name in cls._fields))
-
-
-def run_pending(spark: SparkSession, paths: Warehouse) -> ReportRun:
-    """Carry every unfinished day from the landing zone through to its report."""
-    run_parse(spark, paths.landing, paths.parsed)
-    run_enrich(spark, paths.parsed, paths.lookup, paths.enriched)
-    run_clean(spark, paths.enriched, paths.cleaned)
-    return run_report(spark, paths.cleaned, paths.reports)
-
-
-def run_backfill(spark: SparkSession, paths: Warehouse, days: Iterable[date]) -> ReportRun:
+def run_backfill(spark: SparkSession, paths: Warehouse, days: Iterable[date], before: date | None = None) -> ReportRun:
     """Redo `days` from their whole landed logs in every stage, for example after late lines came in.
 
     The days are reopened in all four ledgers first. If the backfill stops later on, the ordinary
     jobs complete it, and no stage stays marked finished with rows that its input no longer has.
     """
     days = set(days).intersection(LandingZone(spark, paths.landing).days())
-    outputs = {"parse": paths.parsed, "enrich": paths.enriched, "clean": paths.cleaned, "report": paths.reports}
-    for stage, output in outputs.items():
-        ledger = Ledger(spark, output, stage)
+    for ledger in _ledgers(spark, paths):
         ledger.record("started", days & ledger.finished_days())
-    return run_pending(spark, paths)
+    return run_pending(spark, paths, before)
+
+
+def days_with_late_lines(spark: SparkSession, paths: Warehouse) -> list[date]:
+    """The days with a log that was modified after their last parse began. These are the ones to backfill."""
+    starts = Ledger(spark, paths.parsed, "parse").entries().where(F.col("outcome") == "started")
+    parsed = starts.groupBy("log_date").agg(F.max("recorded_at").alias("started_at"))
+    landed = data_files(spark, paths.landing).groupBy("log_date").agg(F.max("modified_at").alias("modified_at"))
+    return distinct_days(landed.join(parsed, "log_date").where(F.col("modified_at") > F.col("started_at")))
+
+
+def day_status(spark: SparkSession, paths: Warehouse) -> DataFrame:
+    """Per day and job that has worked on it: the latest `outcome`, its time, and the rows that were written."""
+    entries = reduce(DataFrame.unionByName, [ledger.entries() for ledger in _ledgers(spark, paths)])
+    latest = F.max(F.struct("recorded_at", "outcome", "row_count")).alias("latest")
+    return entries.groupBy("log_date", "stage").agg(latest).select("log_date", "stage", "latest.*")
+
+
+def _ledgers(spark: SparkSession, paths: Warehouse) -> list[Ledger]:
+    return [Ledger(spark, output, stage) for stage, output in paths.outputs.items()]

@@ -38,7 +38,8 @@ GROUP BY cohort_date, days_later, cohort_size
 
 def network_traffic(spark: SparkSession, archive: str) -> DataFrame:
     """Each day's traffic by network, using the most specific address block."""
-    return clients.network_traffic(read_table(spark, archive, "parsed_requests"), read_table(spark, archive, "ip_blocks"))
+    requests, blocks = read_table(spark, archive, "parsed_requests"), read_table(spark, archive, "ip_blocks")
+    return clients.network_traffic(requests, blocks)
 
 
 def _address_bits(text: str) -> str:

@@ -52,17 +52,9 @@ def referrer_sources(spark: SparkSession, archive: str, host: str = SITE_HOST) -
     return content.referrer_sources(read_table(spark, archive, "landing_lines"), host)
 
 
-REFERRER_SOURCES_SQL = rf"""
-WITH hosts AS (
-    SELECT *, regexp_extract({sql.ascii_lower("referrer")}, '^https?://([^/:?#]*)', 1) AS host
-    FROM {sql.parsed("landing_lines")}),
-sourced AS (
-    SELECT ip, {sql.PATH} AS path,
-           if(referrer IN ('', '-'), '(direct)', coalesce(nullif(regexp_replace(host, '^www\.', ''), ''), '(other)'))
-               AS source
-    FROM hosts)
+REFERRER_SOURCES_SQL = f"""
 SELECT source, count(*) AS requests, count(DISTINCT ip) AS client_count, first(path ORDER BY n DESC, path) AS top_path
-FROM (SELECT *, count(*) OVER (PARTITION BY source, path) AS n FROM sourced)
+FROM (SELECT *, count(*) OVER (PARTITION BY source, path) AS n FROM {sql.SOURCED_LINES})
 WHERE source <> '{SITE_HOST}' GROUP BY source
 """
 

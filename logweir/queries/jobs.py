@@ -36,14 +36,14 @@ def job_enrich(spark: SparkSession, archive: str) -> DataFrame:
     """Add hostnames from the CSV lookup to the parsed stage."""
     enriched = scratch_path(spark, "enriched")
     with replay(spark, archive) as inputs:
-        run_enrich(spark, table_path(archive, "parsed_requests"), inputs.lookup(), enriched)
+        run_enrich(spark, table_path(spark, archive, "parsed_requests"), inputs.lookup(), enriched)
     return enriched_stage(spark, enriched).table.read()
 
 
 def job_clean(spark: SparkSession, archive: str) -> DataFrame:
     """Validate and deduplicate the enriched stage."""
     cleaned = scratch_path(spark, "cleaned")
-    run_clean(spark, table_path(archive, "enriched_requests"), cleaned)
+    run_clean(spark, table_path(spark, archive, "enriched_requests"), cleaned)
     return cleaned_stage(spark, cleaned).table.read()
 
 
@@ -54,7 +54,7 @@ def job_report(spark: SparkSession, archive: str) -> DataFrame:
     """Clean the enriched stage, and write a JSON summary for each of its days."""
     reports = scratch_path(spark, "reports")
     with temporary_folder(spark) as cleaned:
-        run_clean(spark, table_path(archive, "enriched_requests"), cleaned)
+        run_clean(spark, table_path(spark, archive, "enriched_requests"), cleaned)
         run_report(spark, cleaned, reports)
     return ReportFolder(spark, reports).read_summaries()
 

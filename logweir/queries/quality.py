@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.analytics import hostnames, quality
 from logweir.operators import clean
+from logweir.operators.parse import parse_requests
 from logweir.operators.report import count_by_key
 from logweir.plans import exports
 from logweir.queries import sql
 from logweir.sources.archive import read_table
+from logweir.sources.landing import lines_of_daily_files
 from logweir.sources.scratch import scratch_path
 
 
@@ -58,7 +60,8 @@ FROM {sql.LINES_WITH_DAY} WHERE reason IS NOT NULL
 
 def cleaning_rejects(spark: SparkSession, archive: str) -> DataFrame:
     """Set aside the rows that cleaning removes, and count them by day and by the rule they broke."""
-    rejects = exports.quarantine_rejects(read_table(spark, archive, "enriched_requests"), scratch_path(spark, "rejects"))
+    enriched = read_table(spark, archive, "enriched_requests")
+    rejects = exports.quarantine_rejects(enriched, scratch_path(spark, "rejects"))
     return count_by_key(rejects, "reason", "rejected_rows")
 
 
@@ -89,6 +92,64 @@ FROM enriched_requests GROUP BY log_date, ip, timestamp, url HAVING variants > 1
 """
 
 
+def cross_day_duplicates(spark: SparkSession, archive: str) -> DataFrame:
+    """The requests that landed in the logs of several days, and that cleaning therefore keeps more than once."""
+    lines = lines_of_daily_files(read_table(spark, archive, "landing_lines"))
+    return quality.cross_day_duplicates(parse_requests(lines, ["ip", "timestamp", "url", "status_code"]))
+
+
+CROSS_DAY_DUPLICATES_SQL = f"""
+SELECT log_date, first_date, count(*) AS repeated_requests
+FROM (SELECT DISTINCT log_date, ip, timestamp, url, min(log_date) OVER (PARTITION BY ip, timestamp, url) AS first_date
+      FROM {sql.parsed(sql.DAILY_LINES)} WHERE {sql.IS_VALID})
+WHERE first_date < log_date GROUP BY ALL
+"""
+
+
+def misfiled_requests(spark: SparkSession, archive: str) -> DataFrame:
+    """How many of each day's parsed requests belong to another day by their own timestamp."""
+    return quality.misfiled_requests(read_table(spark, archive, "parsed_requests"))
+
+
+MISFILED_REQUESTS_SQL = r"""
+SELECT log_date, written_date, count(*) AS requests,
+       count(*) / sum(count(*)) OVER (PARTITION BY log_date) * 100 AS day_pct
+FROM (SELECT log_date, regexp_extract(timestamp, '^(\d\d/[A-Z][a-z]{2}/\d{4})(:|$)', 1) AS text,
+             if(text LIKE '%/0000', NULL, try_strptime(text, '%d/%b/%Y')::DATE) AS written_date
+      FROM parsed_requests)
+GROUP BY log_date, written_date QUALIFY written_date IS DISTINCT FROM log_date
+"""
+
+
+def column_profile(spark: SparkSession, archive: str) -> DataFrame:
+    """Each day's null, empty, padded and longest values in every column of the enriched stage."""
+    return quality.column_profile(read_table(spark, archive, "enriched_requests"))
+
+
+COLUMN_PROFILE_SQL = f"""
+SELECT log_date, column_name, count(*) AS total_records, count(*) - count(value) AS null_values,
+       count(*) FILTER (value = '') AS empty_values, count(*) FILTER (value <> trim(value, ' ')) AS padded_values,
+       max(strlen(value))::INT AS longest_bytes
+FROM enriched_requests UNPIVOT INCLUDE NULLS (value FOR column_name IN ({sql.REQUEST_COLUMNS}, hostname)) GROUP BY ALL
+"""
+
+
+def redacted_requests(spark: SparkSession, archive: str) -> DataFrame:
+    """Store a copy of the parsed requests for sharing, with addresses cut to networks and tokens blanked."""
+    requests = read_table(spark, archive, "parsed_requests")
+    return exports.write_redacted_requests(requests, scratch_path(spark, "redacted"))
+
+
+REDACTED_REQUESTS_SQL = rf"""
+SELECT * REPLACE (
+    CASE WHEN {sql.HAS_IPV4_SHAPE} THEN regexp_replace(ip, '\d+$', '0')
+         ELSE coalesce(nullif(regexp_extract(ip, '^(([[:xdigit:]]{{1,4}}:){{1,3}})[[:xdigit:].]*:[[:xdigit:]:.]*$', 1),
+                              '') || ':', 'REDACTED') END AS ip,
+    regexp_replace(url, '([?&;](sid|session|token|key|password|email)=)[^&]*', '\1REDACTED', 'gi') AS url)
+FROM parsed_requests
+"""
+
+
 def typed_request_table(spark: SparkSession, archive: str) -> DataFrame:
     """Store the landed lines as typed requests by UTC day, with protocol and referrer."""
     return exports.write_typed_requests(read_table(spark, archive, "landing_lines"), scratch_path(spark, "typed"))

@@ -52,6 +52,14 @@ def parsed(lines: str) -> str:
     return f"(SELECT * FROM {line_fields(lines)} WHERE regexp_matches(value, {WELL_FORMED}))"
 
 
+SOURCED_LINES = rf"""(
+    SELECT *, {PATH} AS path,
+           if(referrer IN ('', '-'), '(direct)', coalesce(nullif(regexp_replace(host, '^www\.', ''), ''), '(other)'))
+               AS source
+    FROM (SELECT *, regexp_extract({ascii_lower("referrer")}, '^https?://([^/:?#]*)', 1) AS host
+          FROM {parsed("landing_lines")}))"""
+
+
 def enriched(requests: str, lookup: str = "host_lookup") -> str:
     return f"""(
         SELECT r.*, nullif(l.hostname, '') AS hostname

@@ -49,7 +49,8 @@ PARSED_LINES_SQL = f"SELECT {sql.REQUEST_COLUMNS}, file_name, load_no FROM {sql.
 
 def join_hostname(spark: SparkSession, archive: str) -> DataFrame:
     """The parsed requests, once for each hostname that the lookup lists for their client."""
-    return enrich.join_hostname(read_table(spark, archive, "parsed_requests"), read_table(spark, archive, "host_lookup"))
+    requests, lookup = read_table(spark, archive, "parsed_requests"), read_table(spark, archive, "host_lookup")
+    return enrich.join_hostname(requests, lookup)
 
 
 ENRICHED_REQUESTS_SQL = f"SELECT {sql.REQUEST_COLUMNS}, hostname, log_date FROM {sql.enriched('parsed_requests')}"

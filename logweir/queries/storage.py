@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.operators.split import scrub_invalid_utf8, split_lines
 from logweir.plans.footprint import storage_footprint
 from logweir.plans.stages import run_clean, run_enrich, run_parse, run_split
-from logweir.plans.warehouse import Warehouse
 from logweir.queries import reports, sql
 from logweir.queries.replay import Replay, replay
 from logweir.sources import landing, lookup
 from logweir.sources.archive import read_table
+from logweir.sources.layout import Warehouse
 from logweir.sources.reports import ReportFolder
 from logweir.sources.scratch import scratch_path, stored
 from logweir.sources.stage import enriched_stage, parsed_stage

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.analytics import reliability, traffic
+from logweir.analytics import capacity, reliability, traffic
 from logweir.queries import sql
 from logweir.sources.archive import read_table
 
@@ -125,3 +125,50 @@ SELECT started_at, max(slot) + INTERVAL 5 MINUTE AS ended_at, count(*) AS reques
        count(DISTINCT ip) FILTER (failed) AS affected_clients
 FROM slotted JOIN bad USING (slot) ASOF JOIN starts ON slot >= started_at GROUP BY started_at
 """
+
+
+def error_budget(spark: SparkSession, archive: str) -> DataFrame:
+    """Each day's availability, and how fast it and its trailing week burn the errors that 99.5% allows."""
+    return reliability.error_budget(read_table(spark, archive, "parsed_requests"))
+
+
+ERROR_BUDGET_SQL = """
+SELECT log_date, count(*) AS requests, count(*) FILTER (status_code LIKE '5%') AS server_errors,
+       (1 - server_errors / requests) * 100 AS availability_pct, server_errors / requests / 0.005 AS burn_rate,
+       (SELECT count(*) FILTER (status_code LIKE '5%') / count(*) / 0.005 FROM parsed_requests
+        WHERE log_date BETWEEN today.log_date - 6 AND today.log_date) AS trailing_burn_rate
+FROM parsed_requests today GROUP BY log_date
+"""
+
+
+def peak_concurrent_sessions(spark: SparkSession, archive: str) -> DataFrame:
+    """The most sessions that were open at once on each UTC day, for sizing the site."""
+    return capacity.peak_concurrent_sessions(read_table(spark, archive, "parsed_requests"))
+
+
+PEAK_CONCURRENT_SESSIONS_SQL = f"""
+WITH spans AS (
+    SELECT min(instant) AS started_at, max(instant) AS ended_at
+    FROM {sql.REQUESTS_IN_SESSIONS} GROUP BY ip, user_agent, session),
+openings AS (
+    SELECT greatest(started_at, unnest(generate_series(started_at::DATE, ended_at::DATE, INTERVAL 1 DAY))) AS moment
+    FROM spans)
+SELECT moment::DATE AS utc_date, count(*) AS sessions, max(open) AS peak_sessions,
+       first(moment ORDER BY open DESC, moment) AS peak_at
+FROM (SELECT moment, (SELECT count(*) FROM spans WHERE moment BETWEEN started_at AND ended_at) AS open FROM openings)
+GROUP BY ALL
+"""
+
+
+def cache_potential(spark: SparkSession, archive: str) -> DataFrame:
+    """The requests and bytes that a shared cache, emptied every hour, would have spared the servers."""
+    return capacity.cache_potential(read_table(spark, archive, "parsed_requests"))
+
+
+CACHE_POTENTIAL_SQL = f"""
+SELECT instant::DATE AS utc_date, {sql.KIND} AS kind, count(*) AS cacheable, count(*) FILTER (hit) AS hits,
+       coalesce(sum({sql.BYTES}) FILTER (hit), 0)::BIGINT AS saved_bytes, hits / cacheable * 100 AS hit_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY url, date_trunc('hour', instant) ORDER BY {sql.BYTES} DESC) > 1 AS hit
+      FROM {sql.TIMED_REQUESTS} WHERE method = 'GET' AND status_code = '200')
+GROUP BY utc_date, kind
+"""

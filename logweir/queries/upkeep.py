@@ -7,20 +7,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators import progress
+from logweir.operators.joins import measure
 from logweir.operators.report import count_by_key
 from logweir.plans.compact import run_compaction
 from logweir.plans.lookup_store import LookupStore
 from logweir.plans.merge import merge_load, merged_table
 from logweir.plans.refresh import run_refresh
 from logweir.plans.stages import run_enrich, run_parse
-from logweir.plans.warehouse import Warehouse, run_backfill, run_pending
+from logweir.plans.warehouse import run_backfill, run_pending
 from logweir.queries import sql
 from logweir.queries.replay import Replay, replay
 from logweir.schemas import CLEANED
 from logweir.sources.archive import read_table, table_path
 from logweir.sources.days import days_frame, distinct_days
 from logweir.sources.landing import lines_of_daily_files
+from logweir.sources.layout import Warehouse
 from logweir.sources.ledger import DayChoice
+from logweir.sources.lookup import Lookup
 from logweir.sources.reports import ReportFolder
 from logweir.sources.scratch import scratch_path
 from logweir.sources.stage import enriched_stage, parsed_stage
@@ -82,7 +85,7 @@ def backfill_late_days(spark: SparkSession, archive: str) -> DataFrame:
     """Report on the first load, then redo the days that later loads added to: each day's total before and after."""
     with replay(spark, archive) as inputs:
         loads = inputs.landing_deliveries(_arrival())
-        paths = Warehouse.under(scratch_path(spark, "warehouse"))._replace(landing=loads.inbox, lookup=inputs.lookup())
+        paths = Warehouse.under(scratch_path(spark, "warehouse"), inputs.lookup())._replace(landing=loads.inbox)
         loads.deliver(_EARLY)
         run_pending(spark, paths)
         before = ReportFolder(spark, paths.reports).totals()
@@ -107,7 +110,8 @@ FROM {sql.line_fields(sql.DAILY_LINES)} GROUP BY log_date
 
 def merge_late_requests(spark: SparkSession, archive: str) -> DataFrame:
     """Merge the landed lines into a cleaned table load by load. A request keeps its earliest load's values."""
-    lines, lookup = read_table(spark, archive, "landing_lines"), read_table(spark, archive, "host_lookup")
+    lines, listed = read_table(spark, archive, "landing_lines"), read_table(spark, archive, "host_lookup")
+    lookup = Lookup(listed, measure(listed))
     table = merged_table(spark, scratch_path(spark, "merged"))
     table.create()
     for (load_no,) in sorted(lines.select("load_no").distinct().collect()):
@@ -136,7 +140,7 @@ UNION ALL SELECT client, name, NULL FROM {sql.CURRENT_NAMES} ANTI JOIN deciding
 
 def enrich_after_lookup_change(spark: SparkSession, archive: str, change_day: date = _LOOKUP_CHANGE_DAY) -> DataFrame:
     """Enrich the days before `change_day`, update the lookup, and enrich the rest: rows per day and hostname."""
-    parsed, enriched = table_path(archive, "parsed_requests"), scratch_path(spark, "enriched")
+    parsed, enriched = table_path(spark, archive, "parsed_requests"), scratch_path(spark, "enriched")
     with replay(spark, archive) as inputs:
         run_enrich(spark, parsed, inputs.lookup(), enriched, DayChoice(before=change_day))
         new_lookup = f"{inputs.folder}/new_lookup"

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.analytics import products, visits
 from logweir.plans.exports import write_sessions
 from logweir.queries import sql
+from logweir.queries.content import SITE_HOST
 from logweir.sources.archive import read_table
 from logweir.sources.scratch import scratch_path
 
@@ -77,6 +78,24 @@ LEFT JOIN done USING (log_date, ip, user_agent) GROUP BY log_date
 """
 
 
+def order_sources(spark: SparkSession, archive: str, host: str = SITE_HOST) -> DataFrame:
+    """The orders that each outside site led to, crediting the last one that sent the visitor within a week."""
+    return visits.order_sources(read_table(spark, archive, "landing_lines"), host)
+
+
+ORDER_SOURCES_SQL = f"""
+WITH timed AS (SELECT *, epoch({sql.INSTANT}) AS t FROM {sql.SOURCED_LINES} WHERE t IS NOT NULL),
+orders AS (SELECT DISTINCT ip, user_agent, t FROM timed WHERE status_code = '200' AND path = '/checkout/done'),
+credited AS (
+    SELECT first(source ORDER BY r.t DESC, source DESC) AS source, o.t - max(r.t) AS wait
+    FROM orders o LEFT JOIN (FROM timed WHERE source NOT IN ('{SITE_HOST}', '(direct)', '(other)')) r
+        ON r.ip = o.ip AND r.user_agent = o.user_agent AND r.t BETWEEN o.t - 7 * 86400 AND o.t
+    GROUP BY o.ip, o.user_agent, o.t)
+SELECT coalesce(source, '(none)') AS source, count(*) AS orders, avg(wait) / 3600 AS mean_hours
+FROM credited GROUP BY ALL
+"""
+
+
 def co_viewed_products(spark: SparkSession, archive: str) -> DataFrame:
     """For each product, the ten that visitors most often look at along with it."""
     return products.co_viewed_products(read_table(spark, archive, "parsed_requests"))

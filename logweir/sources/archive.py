@@ -1,8 +1,17 @@
-"""An archive: a folder that holds logs, stages and their side tables as `<name>.parquet`."""
+"""An archive: a folder that holds logs, stages and their side tables as `<name>.parquet`.
+
+The root of a `Warehouse` is an archive too. Where there is no such file, its landing zone, lookup
+and stages stand in, so that the queries also run on what the jobs have written.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir import schemas
+from logweir.sources import files
+from logweir.sources.landing import DAILY_FILE, LandingZone
+from logweir.sources.layout import Warehouse
+from logweir.sources.lookup import load_lookup
 
 TABLES = {
     "raw_log": schemas.RAW_LOG,
@@ -17,9 +26,25 @@ TABLES = {
 }
 
 
-def table_path(archive: str, name: str) -> str:
-    return f"{archive}/{name}.parquet"
+def table_path(spark: SparkSession, archive: str, name: str) -> str:
+    live = Warehouse.under(archive)
+    stand_ins = {
+        "landing_lines": live.landing,
+        "host_lookup": live.lookup,
+        "parsed_requests": live.parsed,
+        "enriched_requests": live.enriched,
+    }
+    for path in (f"{archive}/{name}.parquet", stand_ins.get(name)):
+        if path and files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"table {name} not found in {archive}")
 
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(archive, name))
+    path, live = table_path(spark, archive, name), Warehouse.under(archive)
+    if path == live.lookup:
+        return load_lookup(spark, path).rows
+    if path == live.landing:
+        file_name = F.format_string(DAILY_FILE.format("%s"), F.col("log_date").cast("string"))
+        return LandingZone(spark, path).read().select(file_name.alias("file_name"), F.lit(1).alias("load_no"), "value")
+    return spark.read.schema(TABLES[name]).parquet(path)

@@ -1,5 +1,6 @@
 """Lists of days, the unit of work of every job. They grow with the calendar, never with the traffic."""
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -9,6 +10,18 @@ from pyspark.sql import functions as F
 
 from logweir.functions import ColumnOrName
 
+# A `yyyy-MM-dd` label, written so that it serves both as a pattern and as a glob.
+ISO_DAY = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+
+
+def day_in_name(name: str, pattern: str) -> date | None:
+    """The day that a file or folder is named for, if it matches in full and the captured label is a real date."""
+    match = re.fullmatch(pattern, name)
+    try:
+        return date.fromisoformat(match[match.lastindex]) if match else None
+    except ValueError:
+        return None
+
 
 def distinct_days(rows: DataFrame, day: ColumnOrName = "log_date") -> list[date]:
     return sorted(row[0] for row in rows.select(day).distinct().collect())

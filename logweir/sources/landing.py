@@ -7,7 +7,6 @@ A day in the landing zone is any of
 The name decides the day, whatever the lines say.
 """
 
-import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -19,14 +18,14 @@ from pyspark.sql import functions as F
 from logweir.functions.text import empty_as_null
 from logweir.operators.reuse import with_costly_column
 from logweir.sources import files
+from logweir.sources.days import ISO_DAY, day_in_name
 
 # The names of daily logs.
 DAILY_FILE = "access_log_{}.log"
 DAILY_FOLDER = "log_date={}"
 
-_ISO_DAY = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-_DAILY_FILE_PATTERN = rf"access_log_({_ISO_DAY})\.log"
-_DAILY_NAME = re.compile(f"{_DAILY_FILE_PATTERN}|log_date=({_ISO_DAY})")
+_DAILY_FILE_PATTERN = rf"access_log_({ISO_DAY})\.log"
+_DAILY_NAME = f"{_DAILY_FILE_PATTERN}|log_date=({ISO_DAY})"
 
 
 def scan_log_text(spark: SparkSession, path: str) -> DataFrame:
@@ -35,15 +34,6 @@ def scan_log_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
 
 
-def day_of_name(name: str) -> date | None:
-    """The day that a file or folder name stands for, if any."""
-    match = _DAILY_NAME.fullmatch(name)
-    try:
-        return date.fromisoformat(match[1] or match[2]) if match else None
-    except ValueError:
-        return None
-
-
 def lines_of_daily_files(lines: DataFrame) -> DataFrame:
     """Of rows that carry a `file_name`, those from daily files, with `log_date` in place of the name."""
     label = empty_as_null(F.regexp_extract("file_name", rf"\A{_DAILY_FILE_PATTERN}\z", 1))
@@ -63,8 +53,8 @@ class LandingZone:
 
     def misnamed_files(self) -> list[str]:
         """Files that look like daily logs but are never read, because their label is no date."""
-        names = files.list_names(self.spark, self.path)
-        return [name for name in names if fnmatchcase(name, DAILY_FILE.format("*")) and not day_of_name(name)]
+        logs = (name for name in files.list_names(self.spark, self.path) if fnmatchcase(name, DAILY_FILE.format("*")))
+        return [name for name in logs if not day_in_name(name, _DAILY_NAME)]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The `value` and `log_date` of every line of all days, or of some."""
@@ -75,7 +65,7 @@ class LandingZone:
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """`read` as a stream. Each file is taken once, so files have to land complete."""
         files.require(self.spark, self.path, "landing zone")
-        names = ",".join(form.format(_ISO_DAY) for form in (DAILY_FILE, DAILY_FOLDER))
+        names = ",".join(form.format(ISO_DAY) for form in (DAILY_FILE, DAILY_FOLDER))
         lines = files.watch(self.spark, files_per_batch).text(f"{self.path}/{{{names}}}", recursiveFileLookup=True)
         return _with_real_day(lines, _label_of_source_file())
 
@@ -89,7 +79,7 @@ class LandingZone:
 
     def _daily_logs(self) -> dict[str, date]:
         names = files.list_names(self.spark, self.path)
-        return {f"{self.path}/{name}": day for name in names if (day := day_of_name(name))}
+        return {f"{self.path}/{name}": day for name in names if (day := day_in_name(name, _DAILY_NAME))}
 
 
 def _label_of_source_file() -> Column:

@@ -53,7 +53,8 @@ class Ledger:
         self.stage = stage
 
     def entries(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER).parquet(self.path).where(F.col("stage") == self.stage)
+        paths = [self.path] if files.exists(self.spark, self.path) else []
+        return self.spark.read.schema(LEDGER).parquet(*paths).where(F.col("stage") == self.stage)
 
     def attempted_days(self) -> set[date]:
         return set(self._states)

@@ -12,21 +12,19 @@ from logweir.sources.table import Partition, PartitionedTable, bookkeeping_path
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """When a stream runs, and where it keeps its progress.
+    """When a stream runs, and how much it takes at a time.
 
     `drain` processes what has arrived and stops; otherwise the stream looks for files at every
-    `interval`. The checkpoint lies inside the output folder by default: the two only make sense together.
+    `interval`. The checkpoint lies inside the output folder, because the two only make sense together.
     """
 
     drain: bool = False
     interval: str | None = None
     files_per_batch: int | None = None
-    checkpoint: str | None = None
 
     def start(self, writer: DataStreamWriter, output: str, usual_interval: str = "5 minutes") -> StreamingQuery:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval or usual_interval}
-        checkpoint = self.checkpoint or bookkeeping_path(output, "checkpoint")
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        return writer.trigger(**trigger).option("checkpointLocation", bookkeeping_path(output, "checkpoint")).start()
 
 
 KEEP_RUNNING = StreamOptions()

@@ -43,7 +43,8 @@ def stream_daily_summary(
 def _ranked_lists(batch_counts: DataFrame) -> DataFrame:
     counts = batch_counts.groupBy("log_date", "key_name", "key_value").agg(F.sum("requests").alias("requests"))
     status_requests = F.when(F.col("key_name") == "status_code", F.col("requests"))
-    listed = listed_counts(counts).withColumn("total_records", F.sum(status_requests).over(Window.partitionBy("log_date")))
+    day_total = F.sum(status_requests).over(Window.partitionBy("log_date"))
+    listed = listed_counts(counts).withColumn("total_records", day_total)
     in_list = Window.partitionBy("log_date", "key_name").orderBy(F.desc("requests"), F.asc_nulls_last("key_value"))
     ranked = listed.withColumn("rank", F.row_number().over(in_list))
     return ranked.withColumnsRenamed({"key_name": "list_name", "key_value": "item"})

@@ -81,7 +81,8 @@ def _contacts(requests: DataFrame) -> DataFrame:
         F.count("*").alias("requests"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
     )
     agent = F.when(F.col("last_seen").isNotNull(), F.col("user_agent"))
-    return per_agent.withColumns({"last_user_agent": agent, "bucket": hash_bucket("ip", REGISTRY_BUCKETS)}).drop("user_agent")
+    bucket = hash_bucket("ip", REGISTRY_BUCKETS)
+    return per_agent.withColumns({"last_user_agent": agent, "bucket": bucket}).drop("user_agent")
 
 
 def _per_client(contacts: DataFrame) -> DataFrame:

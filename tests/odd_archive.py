@@ -15,7 +15,9 @@ from logweir.sources.archive import TABLES
 
 HOT_CLIENT = "10.0.0.1"
 CLIENTS = [f"10.0.{block}.{host}" for block in (0, 1, 200) for host in (2, 3, 130)]
-ODD_CLIENTS = ["010.0.0.1", "999.1.1.1", "255.255.255.255", "2001:db8::1", "1.2.3", "host.example", "١.٢.٣.٤", "😀", "￮"]
+ODD_CLIENTS = [
+    "010.0.0.1", "999.1.1.1", "255.255.255.255", "2001:db8::1", "1.2.3", "host.example", "١.٢.٣.٤", "😀", "￮",
+]
 AGENTS = ["Mozilla/5.0 (A)"] * 12 + [
     "Mozilla/5.0 (B)", "", "-", "FindBOT/1 (+HTTP://Find.Example/about)", "Spider (+https://example)",
     "crawler +http:// +http://find.example", "spİder", "+http://\u212aelvin.example",
@@ -49,6 +51,7 @@ HOSTNAMES = [
 # Waits that lie on either side of every limit that the analyses use.
 WAITS = [0] * 8 + [1] * 8 + [5] * 12 + [59, 60, 61, 299, 300, 301, 600, 601, 1800, 1801, 3600, 3601]
 EVENINGS = [datetime(2024, *day, 23, 30, tzinfo=timezone.utc) for day in ((2, 18), (2, 25), (2, 28), (2, 29), (3, 3))]
+LABEL_TIMES = [datetime(2024, 3, day, tzinfo=timezone.utc) for day in (20, 25)]
 
 
 def write_archive(folder: Path, **tables: list[tuple]) -> str:
@@ -76,13 +79,14 @@ def write_odd_archive(folder: Path, seed: int = 1) -> str:
         ],
         host_updates=_updates(chance),
         bot_labels=[
-            (client, chance.choice([True, False, None]), datetime(2024, 3, chance.choice([20, 25]), tzinfo=timezone.utc))
+            (client, chance.choice([True, False, None]), chance.choice(LABEL_TIMES))
             for client in chance.choices(CLIENTS + ODD_CLIENTS, k=25)
         ],
         ip_blocks=[
-            (9, "10.0.0.0/8", "wide"), (8, "10.0.0.77/24", None), (7, "010.0.0.0/24", "first"), (6, "10.0.1.128/25", "half"),
-            (5, "10.0.0.1/32", "one"), (4, "10.0.200.0/33", "bad"), (3, "256.0.0.0/1", "bad"), (2, None, "bad"),
-            (1, "2001:db8::/32", "bad"), (10, "128.0.0.0/01", "upper"), (11, "10.0.200.0/024", "bad"),
+            (9, "10.0.0.0/8", "wide"), (8, "10.0.0.77/24", None), (7, "010.0.0.0/24", "first"),
+            (6, "10.0.1.128/25", "half"), (5, "10.0.0.1/32", "one"), (4, "10.0.200.0/33", "bad"),
+            (3, "256.0.0.0/1", "bad"), (2, None, "bad"), (1, "2001:db8::/32", "bad"),
+            (10, "128.0.0.0/01", "upper"), (11, "10.0.200.0/024", "bad"),
         ],
         run_ledger=[
             (stage, evening.date() + timedelta(days=later), outcome, evening + timedelta(hours=chance.randrange(2)))
@@ -124,9 +128,11 @@ def _abuse(chance: random.Random) -> list[tuple]:
             ("10.8.8.8", "GET", "/flaky", ["500"] * 6 + ["200"]),
             ("10.8.8.7", "GET", "/down", ["503"]),
         ):
-            rows.append((ip, _written(chance, instant), method, url, chance.choice(statuses), "1", AGENTS[0], instant.date()))
+            time = _written(chance, instant)
+            rows.append((ip, time, method, url, chance.choice(statuses), "1", AGENTS[0], instant.date()))
     blank = ("", "", "", "", "", "", "", date(2024, 12, 31))
-    return [*rows, blank, ("10.0.0.2\n", "28/Feb/2024:10:00:00 +0000\n", "GET", "/a/1\n", "200", "5\n", "", date(2024, 2, 28))]
+    unended = ("10.0.0.2\n", "28/Feb/2024:10:00:00 +0000\n", "GET", "/a/1\n", "200", "5\n", "", date(2024, 2, 28))
+    return [*rows, blank, unended]
 
 
 def _enriched(chance: random.Random) -> list[tuple]:
