@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweir.functions import ColumnOrName
 from logweir.functions.text import matches_in_full
 
 
-def response_bytes(size: str = "size") -> Column:
+def response_bytes(size: ColumnOrName = "size") -> Column:
     """The size as a number if it is 1 to 12 digits. Null for `-` and for junk."""
-    return F.when(matches_in_full(size, r"\d{1,12}"), F.col(size).cast("bigint"))
+    return F.when(matches_in_full(size, r"\d{1,12}"), F.call_function("bigint", size))
 
 
 def is_client_error(status: str = "status_code") -> Column:

@@ -46,9 +46,9 @@ def client_segments(requests: DataFrame, segments: int = 5, seed: int = 1) -> Se
 
 
 def _clustered(clients: DataFrame, segments: int, seed: int) -> DataFrame:
-    means_and_spreads = [F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]
-    count, *moments = clients.agg(F.count("*"), *means_and_spreads).first()
-    if count < 2:
+    moments = clients.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
+    # Spark's k-means fails unless there are two different points.
+    if not any(spread for _, spread in moments):
         return clients.withColumn("segment", F.lit(0))
     scaled = [(F.col(name) - mean) / (spread or 1) for name, (mean, spread) in zip(FEATURES, moments)]
     points = clients.withColumn("features", array_to_vector(F.array(*scaled)))

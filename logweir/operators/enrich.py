@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.text import empty_as_null
-from logweir.operators.joins import TableSize, lookup_join
+from logweir.operators.clean import fill_unknown_hostname
+from logweir.operators.joins import TableSize, lookup_join, measure
 
 
 def lookup_entries(lookup: DataFrame) -> DataFrame:
@@ -33,3 +34,12 @@ def join_hostname(
     joined = lookup_join(requests, lookup_entries(lookup), ["ip"], size, key_counts)
     day_last = sorted([*requests.columns, "hostname"], key=lambda name: name == "log_date")
     return joined.select(*day_last)
+
+
+def join_cleaned_hostname(requests: DataFrame, lookup: DataFrame, size: TableSize | None = None) -> DataFrame:
+    """Add the one `hostname` that enriching and then cleaning would leave, without multiplying any request.
+
+    That is the client's smallest, with `Unknown` standing for a missing one.
+    """
+    names = fill_unknown_hostname(lookup_entries(lookup)).groupBy("ip").agg(F.min("hostname").alias("hostname"))
+    return fill_unknown_hostname(lookup_join(requests, names, ["ip"], size or measure(lookup)))

@@ -19,10 +19,10 @@ def where_costly(rows: DataFrame, condition: Column) -> DataFrame:
     return with_costly_column(rows, "_keep", condition).where("_keep").drop("_keep")
 
 
-def shared(aggregate: DataFrame) -> DataFrame:
-    """Let several branches of one query read the same aggregate, so that its input is scanned once.
+def shared(shuffled: DataFrame) -> DataFrame:
+    """Let several branches of one query read the same shuffled rows, so that their input is scanned once.
 
     Spark reuses a shuffle only between identical plans. Without this, each branch would push its
     own filters and columns down to the scan, and the plans would differ.
     """
-    return aggregate.select(F.inline(F.array(F.struct("*"))))
+    return shuffled.select(F.inline(F.array(F.struct("*"))))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.clean import UNKNOWN_HOST, fill_unknown_hostname, is_valid_request
-from logweir.operators.enrich import lookup_entries
-from logweir.operators.joins import TableSize, lookup_join, measure
+from logweir.operators.clean import is_valid_request
+from logweir.operators.enrich import join_cleaned_hostname
+from logweir.operators.joins import TableSize
 from logweir.operators.parse import parse_access_log
 from logweir.operators.report import REPORT_KEYS, count_by_keys, report_from_counts
 from logweir.operators.split import split_lines
@@ -30,11 +30,8 @@ def report_raw_log(lines: DataFrame, lookup: DataFrame, lookup_size: TableSize |
         F.min(F.col("status_code").cast("int")).cast("string").alias("status_code")
     )
 
-    names = lookup_entries(lookup).transform(fill_unknown_hostname).groupBy("ip").agg(F.min("hostname").alias("name"))
-    hostname = F.when(F.col("ip").isNotNull(), F.coalesce("name", F.lit(UNKNOWN_HOST)))
-    named = lookup_join(requests, names, ["ip"], lookup_size or measure(lookup)).withColumn("hostname", hostname)
-
-    counts = count_by_keys(named, REPORT_KEYS)
+    named = join_cleaned_hostname(requests, lookup, lookup_size)
+    counts = count_by_keys(named.withColumn("hostname", F.when(F.col("ip").isNotNull(), named.hostname)), REPORT_KEYS)
     return report_from_counts(counts.withColumn("requests", F.when(F.col("key_value").isNotNull(), F.col("requests"))))
 
 

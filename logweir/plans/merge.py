@@ -6,25 +6,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.clean import REQUEST_KEY, clean_requests
-from logweir.operators.enrich import join_hostname
+from logweir.functions.keys import hash_bucket
+from logweir.operators.clean import REQUEST_KEY, dedup_requests, is_valid_request
+from logweir.operators.enrich import join_cleaned_hostname
 from logweir.operators.joins import absent_from
 from logweir.operators.parse import parse_requests
+from logweir.operators.reuse import shared
 from logweir.schemas import MERGED
 from logweir.sources.days import distinct_days
 from logweir.sources.lookup import Lookup
 from logweir.sources.table import PartitionedTable
 
+# Timestamps are hashed to this many numbers, which bounds the list that is broadcast.
+_TIME_BUCKETS = 1 << 20
+
 
 def insert_new_requests(table: PartitionedTable, cleaned: DataFrame, days: Collection[date]) -> None:
     """Append the cleaned requests, all from `days`, whose key the table does not hold yet.
 
-    Only the keys of those days are read, and no stored file changes. Whatever part of the rows a
-    stopped attempt got in, the next attempt adds exactly the rest. Both sides of the join have each
-    key once, so it cannot be skewed.
+    No stored file changes. Whatever part of the rows a stopped attempt got in, the next attempt adds
+    exactly the rest. Of the stored keys, only those with the timestamp of a new request are shuffled,
+    so a small load costs little however large its day. Both sides have each key once and cannot be skewed.
     """
     table.recover()
-    table.append(absent_from(cleaned, table.read(days), REQUEST_KEY))
+    cleaned, bucket = shared(cleaned), hash_bucket("timestamp", _TIME_BUCKETS)
+    new_times = F.broadcast(cleaned.select(bucket.alias("bucket")).distinct())
+    rivals = table.read(days).withColumn("bucket", bucket).join(new_times, "bucket", "left_semi")
+    table.append(absent_from(cleaned, rivals, REQUEST_KEY))
 
 
 def merged_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -34,5 +42,6 @@ def merged_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def merge_load(table: PartitionedTable, lines: DataFrame, lookup: Lookup, load_no: int) -> None:
     """Parse, enrich and clean one load of lines (`value`, `log_date`), and insert its new requests."""
-    cleaned = clean_requests(join_hostname(parse_requests(lines.select("value", "log_date")), lookup.rows, lookup.size))
+    requests = dedup_requests(parse_requests(lines.select("value", "log_date")).where(is_valid_request()))
+    cleaned = join_cleaned_hostname(requests, lookup.rows, lookup.size)
     insert_new_requests(table, cleaned.withColumn("load_no", F.lit(load_no)), distinct_days(lines))

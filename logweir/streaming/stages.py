@@ -10,7 +10,9 @@ from logweir.plans.merge import insert_new_requests
 from logweir.sources.days import distinct_days
 from logweir.sources.landing import LandingZone
 from logweir.sources.lookup import load_lookup
+from logweir.sources.scratch import stored
 from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage
+from logweir.sources.table import PartitionedTable
 from logweir.streaming.running import KEEP_RUNNING, StreamOptions
 
 # How often the streams look for new files unless told otherwise.
@@ -31,12 +33,14 @@ def stream_parse(
 def stream_enrich(
     spark: SparkSession, parsed: str, lookup: str, enriched: str, options: StreamOptions = KEEP_RUNNING
 ) -> StreamingQuery:
-    """Add hostnames to newly parsed files exactly once. The lookup is read anew at each start."""
-    source = parsed_stage(spark, parsed).table
-    recent = source.read(source.partitions()[-_DAYS_THAT_SHOW_HOT_CLIENTS:])
-    requests = source.read_stream(options.files_per_batch)
-    names, size = load_lookup(spark, lookup)
-    named = join_hostname(requests, names, size, key_counts=recent.groupBy("ip").count())
+    """Add hostnames to newly parsed files exactly once.
+
+    The lookup is read anew at each start and copied, so its file may be replaced while the stream runs.
+    If it is too large to broadcast, the latest days tell which clients have to be spread over tasks.
+    """
+    source, (names, size) = parsed_stage(spark, parsed).table, load_lookup(spark, lookup)
+    traffic = None if size.fits_broadcast else stored(_recent_requests_per_client(source))
+    named = join_hostname(source.read_stream(options.files_per_batch), stored(names), size, key_counts=traffic)
     return options.start(_appending(named, enriched), enriched, ENRICH_INTERVAL)
 
 
@@ -56,5 +60,9 @@ def stream_clean(
     return options.start(requests.writeStream.foreachBatch(insert), cleaned)
 
 
+def _recent_requests_per_client(parsed: PartitionedTable) -> DataFrame:
+    return parsed.read(parsed.partitions()[-_DAYS_THAT_SHOW_HOT_CLIENTS:]).groupBy("ip").count()
+
+
 def _appending(rows: DataFrame, stage: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").partitionBy("log_date").option("path", stage)

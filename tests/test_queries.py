@@ -104,6 +104,7 @@ STATEMENTS = {
 ADAPTIVE = [
     "job_enrich",
     "raw_log_report",
+    "merge_late_requests",
     "refresh_stale_hostnames",
     "stream_enrich",
     "stream_failure_recovery",
