@@ -1,4 +1,4 @@
-"""Spark sessions for the command line and for trying things out on one machine.
+"""Spark sessions for the command line and for working on one machine.
 
 The library itself works with any session: results never depend on these settings, only speed does.
 """
@@ -12,6 +12,17 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
+# For small inputs on one machine, where planning and compiling take more time than the rows do.
+LOCAL_TUNING = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def cluster_session(app_name: str = "logweir") -> SparkSession:
     """The session that `spark-submit` configured."""
@@ -20,15 +31,9 @@ def cluster_session(app_name: str = "logweir") -> SparkSession:
 
 def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, sized for `cores` threads."""
-    defaults = {
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    size = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("logweir")
-    return _tuned(builder.config(map=defaults | (settings or {})).getOrCreate())
+    return _tuned(builder.config(map=LOCAL_TUNING | size | (settings or {})).getOrCreate())
 
 
 def _tuned(spark: SparkSession) -> SparkSession:

@@ -83,13 +83,11 @@ class LandingZone:
 
 
 def _label_of_source_file() -> Column:
-    """The day in the name of a line's file or folder. This runs per line, so it avoids patterns."""
-    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-    from_label = F.when(
-        folder_and_file.contains("log_date=") & ~folder_and_file.contains("/access_log_"),
-        F.substring_index(folder_and_file, "log_date=", -1),
-    ).otherwise(F.substring_index(folder_and_file, "access_log_", -1))
-    return F.substring(from_label, 1, len("yyyy-MM-dd"))
+    """The day in the innermost daily name on a line's path. This runs per line, so it avoids patterns."""
+    rest = F.col("_metadata.file_path")
+    for form in (DAILY_FILE, DAILY_FOLDER):
+        rest = F.substring_index(rest, f"/{form.partition('{}')[0]}", -1)
+    return F.substring(rest, 1, len("yyyy-MM-dd"))
 
 
 def _with_real_day(lines: DataFrame, label: Column) -> DataFrame:
