@@ -65,6 +65,7 @@ def train_bot_classifier(requests: DataFrame, labels: DataFrame, test_from: date
             examples=F.count_if(F.col("split") == "train"),
         )
         _fit(clients.where(F.col("split") == "train"), counts["examples"]).save(model_path)
+        # A model fresh from training holds on to the session and cannot be sent to executors; the saved one can.
         scores = stored(_scored(PipelineModel.load(model_path), clients).select("ip", "split", "bot_score", "is_bot"))
     log.info("bot classifier: learned from %d clients, saved to %s", counts["examples"], model_path)
     quality = _quality(scores.where(F.col("split") == "test"))

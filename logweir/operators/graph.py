@@ -3,6 +3,7 @@
 Each keeps its state as tables in the shared folder, so a lost executor costs one step at most.
 """
 
+import math
 from collections.abc import Callable
 from itertools import count
 
@@ -21,8 +22,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """Each `node`, its `out_links` and its `score`. Scores sum to 1; each is within `tolerance` of itself.
 
     Nodes without outgoing links share their score evenly, which only scales the solution. So this
-    solves `weight = 1 + damping * inflow` and normalises at the end. If a step moves no weight by
-    more than e, every weight is within a factor 1 +- e of the solution, which is the test for stopping.
+    solves `weight = 1 + damping * inflow` and normalises at the end, which can double the error.
     """
     with temporary_folder(links.sparkSession) as work:
         links, size = stored_with(links, f"{work}/links", links=F.count("*"))
@@ -38,9 +38,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
                 nodes=F.count("*"),
                 total=F.sum("weight"),
                 passed_on=F.sum(F.when(F.col("out_links") > 0, F.col("weight") * damping)),
-                movement=F.max(F.abs(F.col("weight") - F.col("previous"))),
+                error=_error_bound(2 * size["links"], damping),
             )
-            if not sums["nodes"] or sums["movement"] <= tolerance / (2 + tolerance):
+            if not sums["nodes"] or sums["error"] <= tolerance / (2 + tolerance):
                 return stored(weights.select("node", "out_links", (F.col("weight") / sums["total"]).alias("score")))
             # In the solution, as much weight leaks away as is added. Scaling to that saves many steps.
             balance = sums["nodes"] / (sums["total"] - sums["passed_on"])
@@ -75,15 +75,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` and its `component`, which is named after an arbitrary member. Direction is ignored.
 
     Every node merges into the neighbour with the smallest hash, and the same is done to the shrunken
-    graph with a new hash (randomised contraction; Boegeholz, Brand and Todor, 2020). Each pass removes
-    a fixed share of the nodes on average, so even a long chain needs only logarithmically many.
+    graph (randomised contraction; Boegeholz, Brand and Todor, 2020). Each new hash removes a fixed share
+    of the nodes on average, so even a long chain needs only logarithmically many passes. A hash serves
+    for two of them, in which a hub gathers all its neighbours.
     """
     with temporary_folder(links.sparkSession) as work:
         merges = []
         for number in count():
             links = links.where(F.col("source") != F.col("target"))
             links, size = stored_with(links, f"{work}/links-{number}", links=F.count("*"))
-            merged_into = _smallest_neighbour(links, seed=number)
+            merged_into = _smallest_neighbour(links, seed=number // 2)
             if not size["links"]:
                 break
             merges.append((merged_into, size["links"]))
@@ -122,6 +123,17 @@ def _flows(links: DataFrame, nodes: DataFrame, link_count: int) -> DataFrame:
     return pieces.unionByName(nodes.select("node", F.lit(0).alias("piece")), allowMissingColumns=True)
 
 
+def _error_bound(max_nodes: int, damping: float) -> Column:
+    """How far any weight can still be from the solution, relatively, judging by how the last step moved them.
+
+    If no weight moved by more than e, none is off by more than a share e. If none moved by more than a
+    share e, the same holds with e times the mean number of hops that weight has come, which damping
+    limits. The first test suits small weights and the second suits hubs, so each gets half the allowance.
+    """
+    hops = math.log((max_nodes + 1) / (1 - damping), 1 / damping) + 1 / (1 - damping)
+    return 2 * F.max(F.abs(F.col("weight") - F.col("previous")) / (1 + F.col("previous") / hops))
+
+
 def _spreading(flows: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
     """One step from weights to weights. It reads them only once, so chained steps do not double the plan."""
     stays, weight, out_links = F.col("target").isNull(), F.col("weight"), F.col("out_links")

@@ -1,24 +1,31 @@
-"""Pairs of nearly equal sets, found by MinHash and then checked exactly."""
+"""Pairs of nearly equal sets, found by MinHash and then checked exactly.
 
-from pyspark.sql import DataFrame
+Sets meet only if they share a bucket. Two things keep buckets from growing with the data: owners of
+equal sets are represented by one of them, and a bucket that is crowded all the same, because many sets
+have a popular core in common, is divided by the sets' rarest items.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.operators.joins import pairing_join
+from logweir.operators.joins import lookup_join, pairing_join, salted_join
 from logweir.operators.reuse import shared
-from logweir.sources.scratch import stored, temporary_folder
+from logweir.sources.scratch import stored, stored_with_size, temporary_folder
+
+MIN_SIMILARITY = 0.8
+CROWDED_BUCKET = 200
 
 # A pair with similarity s is missed with chance (1 - s^6)^24: 0.07% at 0.8, one in 80 million at 0.9.
 _BANDS = 24
 _HASHES_PER_BAND = 6
 _BANDS_PER_PART = 6
-MIN_SIMILARITY = 0.8
 
 
 def similar_sets(memberships: DataFrame, min_size: int) -> DataFrame:
     """Pairs of owners whose sets have a Jaccard similarity of at least 0.8.
 
     Takes distinct `owner` and `item` rows, and gives `owner_a` < `owner_b`, `shared` and `similarity`.
-    No set is ever gathered in one row, and owners of equal sets are compared once for all of them.
+    No set is ever gathered in one row.
     """
     with temporary_folder(memberships.sparkSession) as work:
         memberships = stored(memberships.hint("rebalance", "owner"), f"{work}/memberships")
@@ -30,7 +37,7 @@ def similar_sets(memberships: DataFrame, min_size: int) -> DataFrame:
         equal = sets.where(F.col("owners") > 1).selectExpr(
             "set_id AS set_id_a", "set_id AS set_id_b", "size AS shared", "1D AS similarity"
         )
-        candidates = stored(_candidates(sets), f"{work}/candidates")
+        candidates = stored(_candidates(_buckets(sets, memberships, work)), f"{work}/candidates")
         involved = shared(candidates.select(F.explode(F.array("owner_a", "owner_b")).alias("owner")).distinct())
         close = _verified(candidates, stored(memberships.join(involved, "owner", "left_semi"), f"{work}/involved"))
         return stored(_owner_pairs(stored(equal.unionByName(close), f"{work}/pairs"), owners))
@@ -59,18 +66,43 @@ def _signatures(memberships: DataFrame) -> DataFrame:
     return per_part.groupBy("owner", "size", "set_id", "parity").agg(all_bands.alias("bands"))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Sets that agree in a band, less those that two exact lower bounds on their difference rule out."""
-    banded = sets.select("set_id", "owner", "size", "parity", F.explode("bands").alias("band"))
-    side_a, side_b = (banded.toDF(*[f"{name}_{side}" for name in banded.columns[:-1]], "band") for side in "ab")
+def _buckets(sets: DataFrame, memberships: DataFrame, work: str) -> DataFrame:
+    """Each set in a `bucket` per band; in place of a crowded one, in a bucket for each of its rarest items."""
+    banded = sets.select("set_id", "owner", "size", "parity", F.explode("bands").alias("bucket"))
+    crowds = banded.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET)
+    crowds, size = stored_with_size(crowds, f"{work}/crowds")
+    if not size.rows:
+        return banded
+    marked = lookup_join(banded, crowds, ["bucket"], size, key_counts=crowds)
+    roomy, crowded = marked.where(F.col("count").isNull()), marked.where(F.col("count").isNotNull())
+    rarest = _rarest_items(memberships.join(crowded.select("owner", "size").distinct(), "owner"))
+    divided = crowded.join(rarest, "owner").withColumn("bucket", F.xxhash64("bucket", "item")).drop("item")
+    return stored(roomy.unionByName(divided).select(*banded.columns), f"{work}/buckets")
+
+
+def _rarest_items(memberships: DataFrame) -> DataFrame:
+    """Of each set, one item more than a similar set can lack, rarest first.
+
+    The rarest item that two similar sets share is then among those of both, so no pair is lost.
+    """
+    counts = shared(memberships.groupBy("item").count())
+    rank = F.row_number().over(Window.partitionBy("owner").orderBy("count", "item"))
+    ranked = salted_join(memberships, counts, ["item"], key_counts=counts).withColumn("rank", rank)
+    from_here_on = (F.col("size") - F.col("rank") + 1) / F.col("size")
+    return ranked.where(from_here_on >= MIN_SIMILARITY).select("owner", "item")
+
+
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """Sets that share a bucket, less those that two exact lower bounds on their difference rule out."""
+    side_a, side_b = (buckets.toDF(*[f"{name}_{side}" for name in buckets.columns[:-1]], "bucket") for side in "ab")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     # Every parity bit that differs takes at least one item that only one of the sets has.
     differing = F.greatest(F.abs(size_a - size_b), F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))))
     best_case = (size_a + size_b - differing) / (size_a + size_b + differing)
     return (
-        pairing_join(side_a, side_b, ["band"])
+        pairing_join(side_a, side_b, ["bucket"])
         .where((F.col("owner_a") < F.col("owner_b")) & (best_case >= MIN_SIMILARITY))
-        .drop("band", "parity_a", "parity_b")
+        .drop("bucket", "parity_a", "parity_b")
         .distinct()
     )
 

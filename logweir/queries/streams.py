@@ -58,7 +58,7 @@ FROM counts WINDOW list AS (PARTITION BY log_date, list_name) QUALIFY rank <= 10
 def stream_error_windows(spark: SparkSession, archive: str) -> DataFrame:
     """Track the server-error rate in sliding ten-minute windows, and flag those that need an alert."""
     output = _output_of(errors.stream_error_windows, spark, archive)
-    return errors.error_windows_table(spark, output).read().drop("utc_date")
+    return errors.error_windows_table(spark, output).read().drop("month")
 
 
 ERROR_WINDOWS_SQL = f"""

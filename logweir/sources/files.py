@@ -6,7 +6,7 @@ This is the only module that reaches into the JVM, because PySpark has no public
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -44,6 +44,16 @@ def watch(spark: SparkSession, files_per_batch: int | None = None) -> DataStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Add files to a folder. Without a number of its own, a write would also publish what a killed one left behind."""
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+
+
+def replacing_partitions(writer: DataFrameWriter) -> DataFrameWriter:
+    """Replace the partitions that get rows, and no others."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
 def is_empty_file(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     status = system.getFileStatus(location)

@@ -74,8 +74,8 @@ class LandingZone:
 
         Logs are written in time order, so a task holds few days and no shuffle is needed.
         """
-        writer = lines.select("value", "log_date").write.partitionBy("log_date")
-        writer.mode("overwrite" if overwrite else "append").option("partitionOverwriteMode", "dynamic").text(self.path)
+        mode = files.replacing_partitions if overwrite else files.appending
+        mode(lines.select("value", "log_date").write.partitionBy("log_date")).text(self.path)
 
     def _daily_logs(self) -> dict[str, date]:
         names = files.list_names(self.spark, self.path)

@@ -28,8 +28,8 @@ class ReportFolder:
     def write_summaries(self, summaries: DataFrame) -> None:
         """Write each row as one indented UTF-8 document, in place of that day's earlier one."""
         documents = summaries.select(*SUMMARY.names, F.col("date").alias("log_date"))
-        writer = documents.write.partitionBy("log_date").mode("overwrite")
-        writer.options(partitionOverwriteMode="dynamic", pretty=True, ignoreNullFields=False).json(self.summaries_path)
+        writer = files.replacing_partitions(documents.write.partitionBy("log_date"))
+        writer.options(pretty=True, ignoreNullFields=False).json(self.summaries_path)
 
     def read_summaries(self) -> DataFrame:
         """One row per stored document."""

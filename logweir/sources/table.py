@@ -101,7 +101,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
         self.recover()
-        self._writer(rows, regroup).mode("append").parquet(self.path)
+        files.appending(self._writer(rows, regroup)).parquet(self.path)
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = (), regroup: bool = True) -> None:
         """Overwrite the partitions that occur in `rows`, which come from elsewhere, and leave the others alone.
@@ -151,7 +151,7 @@ class PartitionedTable:
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition], regroup: bool) -> None:
         folders = [self._folder(partition) for partition in self._present(partitions)]
         earlier_files = {folder: files.list_names(self.spark, folder) for folder in folders}
-        self._writer(rows, regroup).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        files.replacing_partitions(self._writer(rows, regroup)).parquet(self.path)
         for folder, names in earlier_files.items():
             if names and files.exists(self.spark, f"{folder}/{names[0]}"):
                 self._no_rows().drop(self.partition_column).write.mode("overwrite").parquet(folder)

@@ -15,14 +15,14 @@ from logweir.sources.days import distinct_days
 from logweir.sources.scratch import stored_with_size, temporary_folder
 from logweir.sources.stage import parsed_stage
 from logweir.sources.table import PartitionedTable, bookkeeping_path
-from logweir.streaming.running import KEEP_RUNNING, StreamOptions, merge_batches
+from logweir.streaming.running import KEEP_RUNNING, StreamOptions, merge_batches, state_partitions
 
-ERROR_WINDOWS = record(
-    window_start=INSTANT, requests=LONG, errors=LONG, error_rate=DOUBLE, alert=BOOLEAN, utc_date=DATE
-)
+ERROR_WINDOWS = record(window_start=INSTANT, requests=LONG, errors=LONG, error_rate=DOUBLE, alert=BOOLEAN, month=DATE)
 FAILURES = record(ip=TEXT, url=TEXT, failed_at=INSTANT, recovered_at=INSTANT, utc_date=DATE)
 _OUTCOMES = record(ip=TEXT, url=TEXT, second=LONG, failed=BOOLEAN, utc_date=DATE)
 
+_WINDOW_STATE_PARTITIONS = 4
+
 
 def error_windows_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, ERROR_WINDOWS)
@@ -44,7 +44,8 @@ def stream_error_windows(
         F.count("*").alias("requests"), F.count_if(is_server_error()).alias("errors")
     )
     upsert = merge_batches(error_windows_table(spark, output), _rated_windows, _fullest_windows)
-    return options.start(totals.writeStream.outputMode("update").foreachBatch(upsert), output)
+    with state_partitions(spark, _WINDOW_STATE_PARTITIONS):
+        return options.start(totals.writeStream.outputMode("update").foreachBatch(upsert), output)
 
 
 def stream_failure_recovery(
@@ -81,11 +82,11 @@ def _rated_windows(totals: DataFrame) -> DataFrame:
         "errors",
         (F.col("errors") / F.col("requests")).alias("error_rate"),
         reliability.is_error_burst(F.col("errors"), F.col("requests")).alias("alert"),
-        partition_day(F.unix_seconds("window.start")).alias("utc_date"),
+        F.trunc(partition_day(F.unix_seconds("window.start")), "month").alias("month"),
     )
 
 
 def _fullest_windows(versions: DataFrame) -> DataFrame:
     """A window's totals only grow, so its version with the most requests is the latest."""
     latest = F.max(F.struct("requests", "errors", "error_rate", "alert")).alias("latest")
-    return versions.groupBy("utc_date", "window_start").agg(latest).select("window_start", "latest.*", "utc_date")
+    return versions.groupBy("month", "window_start").agg(latest).select("window_start", "latest.*", "month")

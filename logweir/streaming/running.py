@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.sources.table import Partition, PartitionedTable, bookkeeping_path
@@ -31,6 +31,18 @@ KEEP_RUNNING = StreamOptions()
 DRAIN = StreamOptions(drain=True)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream started in this block divides its state into `count` parts, for good. Each costs files per batch."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows while several actions use them. Lost blocks are recomputed from its files."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.operators.report import SUMMARY_KEYS, count_by_keys, listed_counts
 from logweir.schemas import DATE, INT, LONG, TEXT, record
+from logweir.sources import files
 from logweir.sources.days import distinct_days
 from logweir.sources.stage import parsed_stage
 from logweir.sources.table import PartitionedTable, bookkeeping_path
@@ -33,7 +34,7 @@ def stream_daily_summary(
     def update(batch: DataFrame, batch_id: int) -> None:
         own_counts = count_by_keys(batch, SUMMARY_KEYS).withColumn("batch", F.lit(batch_id))
         writer = own_counts.hint("rebalance", "log_date").write.partitionBy("log_date", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(counts.path)
+        files.replacing_partitions(writer).parquet(counts.path)
         lists.replace(_ranked_lists(counts.read(distinct_days(batch))), regroup=False)
 
     requests = parsed_stage(spark, parsed).table.read_stream(options.files_per_batch)

@@ -38,5 +38,6 @@ def large_scale_plans(monkeypatch) -> None:
     monkeypatch.setattr("logweir.operators.joins.ROWS_PER_TASK", 3)
     monkeypatch.setattr("logweir.operators.joins.PAIRING_ROWS_PER_TASK", 3)
     monkeypatch.setattr("logweir.operators.graph.LINKS_PER_TASK", 3)
+    monkeypatch.setattr("logweir.operators.similarity.CROWDED_BUCKET", 2)
     monkeypatch.setattr("logweir.analytics.hostnames.SHORT_HISTORY", 1)
     monkeypatch.setattr("logweir.analytics.products.CROWDED_PARTNERS", 1)

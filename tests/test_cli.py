@@ -8,7 +8,7 @@ from logweir.cli import main
 from logweir.functions.times import DAY
 from logweir.queries.catalog import QUERIES
 from logweir.sources.reports import ReportFolder
-from tests.builders import MONDAY, TUESDAY, append_lines, land, line
+from tests.builders import MONDAY, TUESDAY, append_lines, land, line, named
 from tests.comparing import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -38,6 +38,21 @@ def test_daily_run_and_backfill(spark, root, capsys):
     assert capsys.readouterr().out.count("done") == 8
 
 
+def test_single_jobs_and_upkeep(spark, root):
+    landing, parsed, enriched, cleaned = (root / name for name in ("landing", "parsed", "enriched", "cleaned"))
+    command("parse", landing, parsed)
+    command("enrich", parsed, root / "lookup", enriched)
+    renamed = append_lines(root / "renamed.csv", "client,hostname", "10.0.0.1,two.example")
+    command("update-lookup", root / "store", root / "published", "--lookup", renamed)
+    command("refresh", enriched, root / "published")
+    command("compact", "enriched", enriched)
+    command("clean", enriched, cleaned, "--force", MONDAY, TUESDAY)
+    command("merge", landing, root / "published", root / "merged", 1)
+    expected = [named("two.example"), named("two.example", second=DAY, day=TUESDAY)]
+    for table in (cleaned, root / "merged"):
+        assert_same_rows(spark.read.parquet(str(table)).drop("load_no"), expected)
+
+
 def test_queries_run_on_what_the_jobs_wrote(spark, root):
     command("stream", "parse", root / "landing", root / "parsed", "--drain")
     expected = {

@@ -95,6 +95,13 @@ def test_recovery_never_undoes_a_later_write(spark, table):
     assert table.row_counts([MONDAY]) == {MONDAY: 3}
 
 
+def test_appending_does_not_publish_what_a_killed_append_left(spark, table):
+    leftover = f"{table.path}/_temporary/0/task_1_m_000000/log_date={MONDAY}"
+    parsed(spark, [request()]).drop("log_date").write.parquet(leftover)
+    table.append(parsed(spark, [request(day=TUESDAY)]))
+    assert table.row_counts([MONDAY, TUESDAY]) == {MONDAY: 1, TUESDAY: 2}
+
+
 def test_a_named_rewrite_takes_effect_once(table):
     for _ in range(2):
         table.rewrite([MONDAY], doubled, change="doubling")

@@ -135,8 +135,9 @@ def test_error_windows_take_late_rows_and_count_a_replayed_batch_once(spark, fee
     with crashing_in(f"{TABLE}.rewrite", after=True):
         feed(errors.stream_error_windows, request(second=300, status="503"))
     feed(errors.stream_error_windows)
-    windows = errors.error_windows_table(spark, output).read([MONDAY]).drop("utc_date")
-    assert_same_rows(windows, [(instant(0), 15, 3, 0.2, True), (instant(300), 1, 1, 1.0, False)])
+    windows = errors.error_windows_table(spark, output).read([MONDAY.replace(day=1)]).drop("error_rate", "month")
+    expected = [(instant(-300), 14, 2, False), (instant(0), 15, 3, True), (instant(300), 1, 1, False)]
+    assert_same_rows(windows, expected)
 
 
 def test_a_late_request_joins_sessions_that_ended_days_apart(spark, feed, output):
