@@ -28,7 +28,12 @@ def run_refresh(spark: SparkSession, enriched: str, lookup: str) -> dict[date, i
 
     named = lookup_join(stage.table.read(stage.complete_days()), names, ["ip"], size)
     changed = dict(sorted(named.where(~new_name.eqNullSafe(F.col("hostname"))).groupBy("log_date").count().collect()))
-    stage.table.rewrite(changed, lambda rows: lookup_join(rows, names, ["ip"], size).withColumn("hostname", new_name))
+    stage.table.rewrite(
+        changed,
+        lambda rows: lookup_join(rows, names, ["ip"], size).withColumn("hostname", new_name),
+        # After a broadcast join the rows are still grouped by day.
+        layout=(lambda rows: rows) if size.fits_broadcast else None,
+    )
     for day, rows in changed.items():
         log.info("refresh: %s had %d stale hostnames", day, rows)
     return changed

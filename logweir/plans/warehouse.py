@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.plans.stages import ReportRun, run_clean, run_enrich, run_parse, run_report
+from logweir.sources.archive import ledger_entries
 from logweir.sources.days import distinct_days
 from logweir.sources.landing import LandingZone
 from logweir.sources.layout import Warehouse
@@ -31,7 +31,7 @@ def run_backfill(spark: SparkSession, paths: Warehouse, days: Iterable[date], be
     jobs complete it, and no stage stays marked finished with rows that its input no longer has.
     """
     days = set(days).intersection(LandingZone(spark, paths.landing).days())
-    for ledger in _ledgers(spark, paths):
+    for ledger in paths.ledgers(spark):
         ledger.record("started", days & ledger.finished_days())
     return run_pending(spark, paths, before)
 
@@ -46,10 +46,5 @@ def days_with_late_lines(spark: SparkSession, paths: Warehouse) -> list[date]:
 
 def day_status(spark: SparkSession, paths: Warehouse) -> DataFrame:
     """Per day and job that has worked on it: the latest `outcome`, its time, and the rows that were written."""
-    entries = reduce(DataFrame.unionByName, [ledger.entries() for ledger in _ledgers(spark, paths)])
     latest = F.max(F.struct("recorded_at", "outcome", "row_count")).alias("latest")
-    return entries.groupBy("log_date", "stage").agg(latest).select("log_date", "stage", "latest.*")
-
-
-def _ledgers(spark: SparkSession, paths: Warehouse) -> list[Ledger]:
-    return [Ledger(spark, output, stage) for stage, output in paths.outputs.items()]
+    return ledger_entries(spark, paths).groupBy("log_date", "stage").agg(latest).select("log_date", "stage", "latest.*")

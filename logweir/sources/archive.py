@@ -1,15 +1,17 @@
 """An archive: a folder that holds logs, stages and their side tables as `<name>.parquet`.
 
-The root of a `Warehouse` is an archive too. Where there is no such file, its landing zone, lookup
-and stages stand in, so that the queries also run on what the jobs have written.
+The root of a `Warehouse` is an archive too. Where there is no such file, its logs, lookup, stages and
+ledgers stand in, so that the queries also run on what the jobs read and write.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir import schemas
 from logweir.sources import files
-from logweir.sources.landing import DAILY_FILE, LandingZone
+from logweir.sources.landing import DAILY_FILE, LandingZone, scan_numbered_lines
 from logweir.sources.layout import Warehouse
 from logweir.sources.lookup import load_lookup
 
@@ -27,24 +29,35 @@ TABLES = {
 
 
 def table_path(spark: SparkSession, archive: str, name: str) -> str:
+    """Where a table is stored as Parquet."""
     live = Warehouse.under(archive)
-    stand_ins = {
-        "landing_lines": live.landing,
-        "host_lookup": live.lookup,
-        "parsed_requests": live.parsed,
-        "enriched_requests": live.enriched,
-    }
-    for path in (f"{archive}/{name}.parquet", stand_ins.get(name)):
+    stages = {"parsed_requests": live.parsed, "enriched_requests": live.enriched}
+    for path in (f"{archive}/{name}.parquet", stages.get(name)):
         if path and files.exists(spark, path):
             return path
     raise FileNotFoundError(f"table {name} not found in {archive}")
 
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
-    path, live = table_path(spark, archive, name), Warehouse.under(archive)
-    if path == live.lookup:
-        return load_lookup(spark, path).rows
-    if path == live.landing:
-        file_name = F.format_string(DAILY_FILE.format("%s"), F.col("log_date").cast("string"))
-        return LandingZone(spark, path).read().select(file_name.alias("file_name"), F.lit(1).alias("load_no"), "value")
-    return spark.read.schema(TABLES[name]).parquet(path)
+    if name in _STAND_INS and not files.exists(spark, f"{archive}/{name}.parquet"):
+        return _STAND_INS[name](spark, Warehouse.under(archive))
+    return spark.read.schema(TABLES[name]).parquet(table_path(spark, archive, name))
+
+
+def ledger_entries(spark: SparkSession, paths: Warehouse) -> DataFrame:
+    """What all jobs have recorded."""
+    return reduce(DataFrame.unionByName, [ledger.entries() for ledger in paths.ledgers(spark)])
+
+
+def _landed_lines(spark: SparkSession, paths: Warehouse) -> DataFrame:
+    """The files do not tell their deliveries apart, so all lines count as the first load."""
+    file_name = F.format_string(DAILY_FILE.format("%s"), F.col("log_date").cast("string")).alias("file_name")
+    return LandingZone(spark, paths.landing).read().select(file_name, F.lit(1).alias("load_no"), "value")
+
+
+_STAND_INS = {
+    "raw_log": lambda spark, paths: scan_numbered_lines(spark, paths.raw),
+    "landing_lines": _landed_lines,
+    "host_lookup": lambda spark, paths: load_lookup(spark, paths.lookup).rows,
+    "run_ledger": ledger_entries,
+}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import empty_as_null
 from logweir.operators.reuse import with_costly_column
+from logweir.schemas import RAW_LOG
 from logweir.sources import files
 from logweir.sources.days import ISO_DAY, day_in_name
 
@@ -34,6 +35,14 @@ def scan_log_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
 
 
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's bytes as `value`, with its file as `server` and a `line_id` that rises within that file."""
+    row_in_task = F.monotonically_increasing_id() % 2**32
+    line_id = F.shiftleft(F.floor(F.col("_metadata.file_block_start") / 1024), 32) + row_in_task
+    lines = scan_log_text(spark, path).select(line_id, "_metadata.file_path", F.col("value").cast("binary"))
+    return lines.toDF(*RAW_LOG.names)
+
+
 def lines_of_daily_files(lines: DataFrame) -> DataFrame:
     """Of rows that carry a `file_name`, those from daily files, with `log_date` in place of the name."""
     label = empty_as_null(F.regexp_extract("file_name", rf"\A{_DAILY_FILE_PATTERN}\z", 1))

@@ -2,10 +2,15 @@
 
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+
+from logweir.sources.ledger import Ledger
+
 
 class Warehouse(NamedTuple):
     """The paths that the jobs read and write."""
 
+    raw: str
     landing: str
     lookup: str
     parsed: str
@@ -19,7 +24,7 @@ class Warehouse(NamedTuple):
         paths = cls(*(f"{root}/{name}" for name in cls._fields))
         return paths._replace(lookup=lookup or paths.lookup)
 
-    @property
-    def outputs(self) -> dict[str, str]:
-        """The output folder of each job that works day by day, in their order."""
-        return {"parse": self.parsed, "enrich": self.enriched, "clean": self.cleaned, "report": self.reports}
+    def ledgers(self, spark: SparkSession) -> list[Ledger]:
+        """The ledger of each job that works day by day, in their order."""
+        outputs = {"parse": self.parsed, "enrich": self.enriched, "clean": self.cleaned, "report": self.reports}
+        return [Ledger(spark, output, stage) for stage, output in outputs.items()]

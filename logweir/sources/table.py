@@ -150,10 +150,11 @@ class PartitionedTable:
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition], regroup: bool) -> None:
         folders = [self._folder(partition) for partition in self._present(partitions)]
-        earlier_files = {folder: files.list_names(self.spark, folder) for folder in folders}
+        earlier_file = {folder: files.any_name(self.spark, folder) for folder in folders}
         files.replacing_partitions(self._writer(rows, regroup)).parquet(self.path)
-        for folder, names in earlier_files.items():
-            if names and files.exists(self.spark, f"{folder}/{names[0]}"):
+        # A folder that still has an earlier file got no rows.
+        for folder, name in earlier_file.items():
+            if name and files.exists(self.spark, f"{folder}/{name}"):
                 self._no_rows().drop(self.partition_column).write.mode("overwrite").parquet(folder)
 
     def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:

@@ -21,9 +21,9 @@ def command(*arguments) -> None:
 @pytest.fixture
 def root(tmp_path) -> Path:
     """A landing zone with one request on each of two days, and a lookup."""
-    append_lines(tmp_path / "access.log", line("https://find.example/"), line(second=DAY))
+    append_lines(tmp_path / "raw" / "access.log", line("https://find.example/"), line(second=DAY))
     append_lines(tmp_path / "lookup" / "names.csv", "client,hostname", "10.0.0.1,one.example")
-    command("split", tmp_path / "access.log", tmp_path / "landing")
+    command("split", tmp_path / "raw", tmp_path / "landing")
     return tmp_path
 
 
@@ -31,6 +31,7 @@ def test_daily_run_and_backfill(spark, root, capsys):
     reports = ReportFolder(spark, str(root / "reports"))
     command("run", root, "--before", TUESDAY)
     assert reports.totals() == {MONDAY: 1}
+    assert_same_rows(QUERIES["pending_days"](spark, str(root)), [("parse", TUESDAY, None)])
     land(root / "landing", MONDAY, line(url="/late"))
     command("backfill", root)
     assert reports.totals() == {MONDAY: 2, TUESDAY: 1}
@@ -57,6 +58,7 @@ def test_queries_run_on_what_the_jobs_wrote(spark, root):
     command("stream", "parse", root / "landing", root / "parsed", "--drain")
     expected = {
         "lookup_coverage": [(day, 1, 1, 0, 0, 0) for day in (MONDAY, TUESDAY)],
+        "stage_record_counts": [(day, 1, 1, 1, 1) for day in (MONDAY, TUESDAY)],
         "referrer_sources": [("find.example", 1, 1, "/"), ("(direct)", 1, 1, "/")],
     }
     for name, rows in expected.items():

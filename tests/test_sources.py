@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.sources.landing import LandingZone, scan_log_text
+from logweir.sources.landing import LandingZone, scan_log_text, scan_numbered_lines
 from logweir.sources.ledger import DayChoice, Ledger
 from logweir.sources.lookup import load_lookup
 from logweir.sources.scratch import shared_folder, stored, temporary_folder
@@ -35,6 +35,13 @@ def test_compressed_logs_are_read(spark, tmp_path):
     assert_same_rows(scan_log_text(spark, str(tmp_path)), [("a",), ("b",), ("c",)])
 
 
+def test_line_numbers_rise_across_the_splits_of_a_file(spark, tmp_path):
+    written = [f"{number:0100}" for number in range(20_000)]
+    lines = scan_numbered_lines(spark, append_lines(tmp_path / "web1.log", *written))
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
+    assert [value.decode() for _, _, value in lines.orderBy("line_id").collect()] == written
+
+
 def test_landing_zone_goes_by_names(spark, tmp_path):
     land(tmp_path, MONDAY, "in a file")
     land(tmp_path, WEDNESDAY)
