@@ -1,9 +1,12 @@
 """Signs of abuse: bursts, probing, password guessing, and one actor behind many addresses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.times import DAY, MINUTE
+from logweir.functions.clients import is_declared_bot
+from logweir.functions.times import DAY, MINUTE, slot_of
 from logweir.functions.urls import query_parameter, url_path
 from logweir.operators.graph import connected_components
 from logweir.operators.joins import salted_join
@@ -34,6 +37,27 @@ def client_peak_rates(requests: DataFrame, seconds: int = MINUTE) -> DataFrame:
     )
 
 
+def rate_limit_impact(requests: DataFrame, limits: Sequence[int] = (10, 30, 60, 120, 300)) -> DataFrame:
+    """For each limit of requests per client and clock minute, the requests and clients that it would have hit.
+
+    `throttled_people` are those of the clients that never called themselves a bot.
+    """
+    minutes = timed(requests).groupBy("ip", slot_of(F.col("second"), MINUTE)).agg(
+        F.count("*").alias("requests"), F.bool_or(is_declared_bot("user_agent")).alias("is_bot")
+    )
+    excesses = [
+        F.struct(F.lit(limit).alias("per_minute"), F.sum(F.greatest("requests", F.lit(limit)) - limit).alias("excess"))
+        for limit in limits
+    ]
+    clients = minutes.groupBy("ip").agg(F.bool_or("is_bot").alias("is_bot"), F.array(*excesses).alias("excesses"))
+    hit = F.col("excess") > 0
+    return clients.select("is_bot", F.inline("excesses")).groupBy("per_minute").agg(
+        F.sum("excess").alias("throttled_requests"),
+        F.count_if(hit).alias("throttled_clients"),
+        F.count_if(hit & ~F.col("is_bot")).alias("throttled_people"),
+    )
+
+
 def probing_clients(requests: DataFrame, min_paths: int = 10) -> DataFrame:
     """Client-days with at least `min_paths` refused paths (403, 404), where most requests were refused."""
     by_path = requests.withColumn("path", url_path("url"))

@@ -1,4 +1,4 @@
-"""Crawlers: whether they are who they say, and how often they come back."""
+"""Crawlers: whether they are who they say, what they fetch, and how often they come back."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from logweir.functions.clients import claimed_domain, is_declared_bot
 from logweir.functions.numbers import total
 from logweir.functions.text import ascii_lower
 from logweir.functions.times import DAY, HOUR
-from logweir.functions.urls import url_path
+from logweir.functions.urls import endpoint, url_kind, url_path
 from logweir.operators.enrich import lookup_entries
 from logweir.operators.joins import salted_join
 from logweir.operators.quantiles import values_at
@@ -53,6 +53,21 @@ def crawl_revisits(requests: DataFrame) -> DataFrame:
     return counts.join(medians, "user_agent", "left")
 
 
+def crawl_coverage(requests: DataFrame) -> DataFrame:
+    """Per endpoint: its served pages, those that only bots fetched and how often, and those that no bot fetched."""
+    served = requests.where((F.col("status_code") == "200") & (url_kind(F.col("url")) == "page"))
+    pages = served.groupBy(url_path("url").alias("path")).agg(
+        F.count("*").alias("requests"), F.count_if(is_declared_bot("user_agent")).alias("by_bots")
+    )
+    only_crawled = F.col("by_bots") == F.col("requests")
+    return pages.groupBy(endpoint("path").alias("endpoint")).agg(
+        F.count("*").alias("pages"),
+        F.count_if(only_crawled).alias("only_crawled"),
+        F.count_if(F.col("by_bots") == 0).alias("never_crawled"),
+        total(F.when(only_crawled, F.col("by_bots"))).alias("wasted_fetches"),
+    )
+
+
 def _domains_of(hostname: str) -> Column:
     """A name and all the domains above it, in lower case and less one final dot."""
     name = ascii_lower(F.regexp_replace(hostname, r"\.\z", ""))

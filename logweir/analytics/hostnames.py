@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from logweir.functions.numbers import total
 from logweir.functions.text import empty_as_null
-from logweir.functions.times import MINUTE, epoch_second, slot_of
+from logweir.functions.times import DAY, MINUTE, epoch_second, slot_of
 from logweir.operators.enrich import current_names, lookup_entries
 from logweir.operators.joins import lookup_join, salted_join
 from logweir.operators.report import count_by_key
 from logweir.operators.reuse import shared
+from logweir.operators.timeline import with_neighbours
 from logweir.schemas import ENRICHED
-from logweir.sources.scratch import stored_with_size
+from logweir.sources.scratch import stored, stored_with_size
 
 # The most changes of name that are searched one by one for each request of a client.
 SHORT_HISTORY = 64
@@ -70,6 +71,23 @@ def hostname_at_request_time(requests: DataFrame, lookup: DataFrame, updates: Da
     return answered.withColumn("hostname", F.try_element_at(so_far, F.lit(-1)).hostname).select(*ENRICHED.names)
 
 
+def hostname_history(lookup: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per period in which a client had one name, from `valid_from` up to `valid_to`, in whole seconds.
+
+    An open end is null. An update that repeats the name starts no new period.
+    """
+    changes = _name_changes(lookup, updates).withColumnRenamed("since", "second")
+    compared = with_neighbours(changes, ["ip"], ["hostname"], DAY)
+    turns = stored(compared.where(~F.col("hostname").eqNullSafe(F.col("previous.hostname"))).select(*changes.columns))
+    periods = with_neighbours(turns, ["ip"], [], DAY).dropna(subset="hostname")
+    return periods.select(
+        F.col("ip").alias("client"),
+        "hostname",
+        F.timestamp_seconds(F.nullif("second", F.lit(_BEFORE_ALL_TIME))).alias("valid_from"),
+        F.timestamp_seconds("next.second").alias("valid_to"),
+    )
+
+
 def _name_changes(lookup: DataFrame, updates: DataFrame) -> DataFrame:
     """The `hostname` of an `ip` from the whole second `since` on. The lookup's names hold from the start."""
     whole_second = F.unix_seconds("resolved_at")

@@ -78,6 +78,32 @@ def traffic_anomalies(requests: DataFrame, threshold: float = 5) -> DataFrame:
     )
 
 
+def traffic_drift(requests: DataFrame, days: int = 7) -> DataFrame:
+    """Per day and dimension, the percent of requests that would have to change to match the `days` before.
+
+    That is the total variation distance of the two mixes; `top_gainer` is the value whose share rose most.
+    A day without any traffic in the `days` before it has no rows.
+    """
+    dimensions = {
+        "status_class": status_class(),
+        "url_kind": url_kind(F.col("url")),
+        "sender": F.when(is_declared_bot("user_agent"), "bot").otherwise("person"),
+    }
+    mixes = requests.withColumns(dimensions).groupBy("log_date", *dimensions).count()
+    counts = mixes.unpivot(["log_date", "count"], list(dimensions), "dimension", "value")
+    aged = counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    compared = aged.groupBy(F.date_add("log_date", "age").alias("log_date"), "dimension", "value").agg(
+        total(F.when(F.col("age") == 0, F.col("count"))).alias("today"),
+        total(F.when(F.col("age") > 0, F.col("count"))).alias("before"),
+    )
+    mix = Window.partitionBy("log_date", "dimension")
+    shift = percent("today", F.sum("today").over(mix)) - percent("before", F.sum("before").over(mix))
+    shifts = compared.withColumn("shift", shift).dropna(subset="shift")
+    return shifts.groupBy("log_date", "dimension").agg(
+        (F.sum(F.abs("shift")) / 2).alias("drift_pct"), F.max(F.struct("shift", "value")).value.alias("top_gainer")
+    )
+
+
 def bot_share(requests: DataFrame) -> DataFrame:
     """Per day, the requests, addresses and bytes of self-declared bots, and their share of all requests."""
     bot_ip = F.when(is_declared_bot("user_agent"), F.col("ip"))

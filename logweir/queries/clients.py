@@ -100,6 +100,20 @@ GROUP BY user_agent
 """
 
 
+def crawl_coverage(spark: SparkSession, archive: str) -> DataFrame:
+    """Per endpoint, the pages that only crawlers fetch and the pages that people view but crawlers miss."""
+    return crawlers.crawl_coverage(read_table(spark, archive, "parsed_requests"))
+
+
+CRAWL_COVERAGE_SQL = f"""
+SELECT endpoint, count(DISTINCT path) AS pages, count(DISTINCT path) FILTER (NOT viewed) AS only_crawled,
+       count(DISTINCT path) FILTER (NOT crawled) AS never_crawled, count(*) FILTER (NOT viewed) AS wasted_fetches
+FROM (SELECT *, bool_or({sql.IS_BOT}) OVER page AS crawled, bool_or(NOT {sql.IS_BOT}) OVER page AS viewed
+      FROM {sql.ENDPOINT_REQUESTS} WHERE status_code = '200' AND {sql.KIND} = 'page' WINDOW page AS (PARTITION BY path))
+GROUP BY endpoint
+"""
+
+
 def client_peak_rates(spark: SparkSession, archive: str) -> DataFrame:
     """Each client's busiest 60 seconds, for choosing a rate limit."""
     return abuse.client_peak_rates(read_table(spark, archive, "parsed_requests"))
@@ -112,6 +126,22 @@ GROUP BY ip
 """
 
 
+def rate_limit_impact(spark: SparkSession, archive: str) -> DataFrame:
+    """How many requests, clients and people each of five rate limits would have throttled."""
+    return abuse.rate_limit_impact(read_table(spark, archive, "parsed_requests"))
+
+
+RATE_LIMIT_IMPACT_SQL = f"""
+SELECT per_minute, count(*) FILTER (number > per_minute) AS throttled_requests,
+       count(DISTINCT ip) FILTER (number > per_minute) AS throttled_clients,
+       count(DISTINCT ip) FILTER (number > per_minute AND NOT is_bot) AS throttled_people
+FROM (SELECT ip, row_number() OVER (PARTITION BY ip, date_trunc('minute', instant)) AS number,
+             bool_or({sql.IS_BOT}) OVER (PARTITION BY ip) AS is_bot, unnest([10, 30, 60, 120, 300]) AS per_minute
+      FROM {sql.TIMED_REQUESTS})
+GROUP BY per_minute
+"""
+
+
 def probing_clients(spark: SparkSession, archive: str) -> DataFrame:
     """The clients that scan the site for hidden or forbidden paths."""
     return abuse.probing_clients(read_table(spark, archive, "parsed_requests"))

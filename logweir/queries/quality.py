@@ -234,3 +234,24 @@ SELECT {sql.REQUEST_COLUMNS},
        log_date
 FROM (SELECT *, {sql.INSTANT} AS instant FROM parsed_requests) r LEFT JOIN {sql.CURRENT_NAMES} ON ip = client
 """
+
+
+def hostname_history(spark: SparkSession, archive: str) -> DataFrame:
+    """Every name that each client has had, and from when until when."""
+    lookup, updates = read_table(spark, archive, "host_lookup"), read_table(spark, archive, "host_updates")
+    return hostnames.hostname_history(lookup, updates)
+
+
+HOSTNAME_HISTORY_SQL = f"""
+WITH changes AS (
+    SELECT client, date_trunc('second', timezone('UTC', resolved_at) + INTERVAL 999999 MICROSECOND) AS valid_from,
+           last(nullif(hostname, '') ORDER BY resolved_at, update_id) AS hostname
+    FROM host_updates WHERE client <> '' GROUP BY ALL
+    UNION ALL SELECT client, NULL, name FROM {sql.CURRENT_NAMES}),
+turns AS (
+    FROM changes
+    QUALIFY hostname IS DISTINCT FROM lag(hostname) OVER (PARTITION BY client ORDER BY valid_from NULLS FIRST))
+SELECT client, hostname, valid_from,
+       lead(valid_from) OVER (PARTITION BY client ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM turns QUALIFY hostname IS NOT NULL
+"""

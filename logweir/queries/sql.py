@@ -22,6 +22,11 @@ TIMED_REQUESTS = f"""(
 REQUESTS_IN_SESSIONS = f"""(
     SELECT *, count(*) FILTER (silence > 1800) OVER (PARTITION BY ip, user_agent ORDER BY t) AS session
     FROM (SELECT *, t - lag(t) OVER (PARTITION BY ip, user_agent ORDER BY t) AS silence FROM {TIMED_REQUESTS}))"""
+ENDPOINT_REQUESTS = rf"""(
+    SELECT *, {PATH} AS path, split(path, '/') AS segments,
+           list_position([regexp_full_match(segment, '\d+') FOR segment IN segments], true) AS id_at,
+           array_to_string(if(id_at IS NULL, segments, segments[:id_at - 1] || ['{{id}}']), '/') AS endpoint
+    FROM parsed_requests)"""
 
 REPAIRED_LINES = "(SELECT line_id, server, decode(value, 'ignore') AS value, raw_log.value AS written FROM raw_log)"
 LINES_WITH_DAY = f"""(

@@ -64,6 +64,27 @@ FROM spread WHERE abs(requests - usual) > 5 * greatest(spread, 1)
 """
 
 
+def traffic_drift(spark: SparkSession, archive: str) -> DataFrame:
+    """How far each day's mix of statuses, kinds of URL and bots has moved from that of the week before."""
+    return traffic.traffic_drift(read_table(spark, archive, "parsed_requests"))
+
+
+TRAFFIC_DRIFT_SQL = f"""
+WITH facts AS (
+    FROM (SELECT log_date AS day, left(status_code, 1) || 'xx' AS status_class, {sql.KIND} AS url_kind,
+                 if({sql.IS_BOT}, 'bot', 'person') AS sender FROM parsed_requests)
+    UNPIVOT (value FOR dimension IN (status_class, url_kind, sender))),
+shifts AS (
+    SELECT log_date, dimension, value,
+           count(*) FILTER (day = log_date) / sum(count(*) FILTER (day = log_date)) OVER mix * 100
+           - count(*) FILTER (day < log_date) / nullif(sum(count(*) FILTER (day < log_date)) OVER mix, 0) * 100 AS shift
+    FROM (SELECT DISTINCT log_date FROM parsed_requests) JOIN facts ON day BETWEEN log_date - 7 AND log_date
+    GROUP BY log_date, dimension, value WINDOW mix AS (PARTITION BY log_date, dimension))
+SELECT log_date, dimension, sum(abs(shift)) / 2 AS drift_pct, last(value ORDER BY shift, value) AS top_gainer
+FROM shifts WHERE shift IS NOT NULL GROUP BY ALL
+"""
+
+
 def bot_share(spark: SparkSession, archive: str) -> DataFrame:
     """Each day's share of traffic from self-declared bots."""
     return traffic.bot_share(read_table(spark, archive, "parsed_requests"))
@@ -96,17 +117,12 @@ def endpoint_health(spark: SparkSession, archive: str) -> DataFrame:
     return reliability.endpoint_health(read_table(spark, archive, "parsed_requests"))
 
 
-ENDPOINT_HEALTH_SQL = rf"""
-WITH parts AS (
-    SELECT *, {sql.BYTES} AS bytes, split({sql.PATH}, '/') AS segments,
-           list_position([regexp_full_match(segment, '\d+') FOR segment IN segments], true) AS id_at
-    FROM parsed_requests)
-SELECT method, array_to_string(if(id_at IS NULL, segments, segments[:id_at - 1] || ['{{id}}']), '/') AS endpoint,
-       count(*) AS requests, count(*) FILTER (status_code LIKE '4%') AS client_errors,
+ENDPOINT_HEALTH_SQL = f"""
+SELECT method, endpoint, count(*) AS requests, count(*) FILTER (status_code LIKE '4%') AS client_errors,
        count(*) FILTER (status_code LIKE '5%') AS server_errors,
        list(bytes ORDER BY bytes)[(count(bytes) * 50 + 99) // 100] AS p50_bytes,
        list(bytes ORDER BY bytes)[(count(bytes) * 95 + 99) // 100] AS p95_bytes
-FROM parts GROUP BY method, endpoint
+FROM (SELECT *, {sql.BYTES} AS bytes FROM {sql.ENDPOINT_REQUESTS}) GROUP BY method, endpoint
 """
 
 

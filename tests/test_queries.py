@@ -70,10 +70,12 @@ STATEMENTS = {
     "lookup_coverage": quality.LOOKUP_COVERAGE_SQL,
     "unresolved_clients": quality.UNRESOLVED_CLIENTS_SQL,
     "hostname_at_request_time": quality.HOSTNAME_AT_REQUEST_TIME_SQL,
+    "hostname_history": quality.HOSTNAME_HISTORY_SQL,
     "weekly_top_lists": traffic.WEEKLY_TOP_LISTS_SQL,
     "traffic_cube": traffic.TRAFFIC_CUBE_SQL,
     "hourly_traffic": traffic.HOURLY_TRAFFIC_SQL,
     "traffic_anomalies": traffic.TRAFFIC_ANOMALIES_SQL,
+    "traffic_drift": traffic.TRAFFIC_DRIFT_SQL,
     "bot_share": traffic.BOT_SHARE_SQL,
     "url_kind_share": traffic.URL_KIND_SHARE_SQL,
     "endpoint_health": traffic.ENDPOINT_HEALTH_SQL,
@@ -89,7 +91,9 @@ STATEMENTS = {
     "network_traffic": clients.NETWORK_TRAFFIC_SQL,
     "crawler_verification": clients.CRAWLER_VERIFICATION_SQL,
     "crawl_revisits": clients.CRAWL_REVISITS_SQL,
+    "crawl_coverage": clients.CRAWL_COVERAGE_SQL,
     "client_peak_rates": clients.CLIENT_PEAK_RATES_SQL,
+    "rate_limit_impact": clients.RATE_LIMIT_IMPACT_SQL,
     "probing_clients": clients.PROBING_CLIENTS_SQL,
     "login_guessing": clients.LOGIN_GUESSING_SQL,
     "client_sessions": visits.CLIENT_SESSIONS_SQL,
