@@ -18,8 +18,14 @@ log = logging.getLogger(__name__)
 
 LOOKUP_COLUMNS = ("client", "hostname")
 
-# RFC 4180: a quote inside a field is doubled, and white space is part of the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180: a quote inside a field is doubled, no other character escapes, and white space is part of the value.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 class Lookup(NamedTuple):

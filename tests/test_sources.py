@@ -1,18 +1,32 @@
 """Landing zone, lookup, tables, ledger and scratch space, on real files."""
 
 import gzip
+from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from logweir.operators.report import daily_summary
 from logweir.sources.landing import LandingZone, scan_log_text, scan_numbered_lines
 from logweir.sources.ledger import DayChoice, Ledger
-from logweir.sources.lookup import load_lookup
+from logweir.sources.lookup import load_lookup, write_csv
+from logweir.sources.reports import ReportFolder
 from logweir.sources.scratch import shared_folder, stored, temporary_folder
 from logweir.sources.stage import parsed_stage
-from tests.builders import MONDAY, TUESDAY, WEDNESDAY, append_lines, crashing_in, file_stamps, land, parsed, request
+from tests.builders import (
+    MONDAY,
+    TUESDAY,
+    WEDNESDAY,
+    append_lines,
+    crashing_in,
+    file_stamps,
+    frame,
+    land,
+    parsed,
+    request,
+)
 from tests.comparing import assert_same_rows
 
 PUBLISHING = "logweir.sources.table.PartitionedTable._overwrite"
@@ -65,6 +79,19 @@ def test_each_lookup_file_is_read_by_its_own_header(spark, tmp_path):
     assert lookup.size.rows == 4
 
 
+def test_any_single_line_text_survives_csv_and_json(spark, tmp_path):
+    characters = ['"', ",", " ", "\t", "\\", "#", "\0", "\x85", "\u2028", "\ufeff", "😀", "a"]
+    values = ["".join(picked) for length in (1, 2, 3) for picked in product(characters, repeat=length)]
+    names = frame(spark, "client string, hostname string", list(zip(values, reversed(values))))
+    write_csv(names, str(tmp_path / "lookup"))
+    assert_same_rows(load_lookup(spark, str(tmp_path / "lookup")).rows, names)
+
+    summary = daily_summary(parsed(spark, [request(url=value) for value in values]), k=len(values))
+    reports = ReportFolder(spark, str(tmp_path))
+    reports.write_summaries(summary)
+    assert_same_rows(reports.read_summaries(), summary)
+
+
 def test_lookup_needs_both_columns(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks hostname"):
         load_lookup(spark, append_lines(tmp_path / "lookup.csv", "client,name", "1,a"))
