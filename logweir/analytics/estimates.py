@@ -40,6 +40,7 @@ def client_sketch_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def daily_client_sketches(requests: DataFrame) -> DataFrame:
+    """A mergeable sketch of each day's `clients`."""
     return requests.groupBy("log_date").agg(_sketch_of("ip").alias("clients"))
 
 

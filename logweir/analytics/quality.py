@@ -11,7 +11,6 @@ from logweir.functions.numbers import percent, total
 from logweir.functions.times import DATE_FORMAT, DAY, HOUR, MINUTE, slot_of, written_day
 from logweir.operators.clean import REQUEST_KEY, count_cleaned, is_valid_request
 from logweir.operators.enrich import lookup_entries
-from logweir.operators.joins import lookup_join, measure
 from logweir.operators.parse import parse_access_log, parse_requests
 from logweir.operators.report import count_by_key
 from logweir.operators.split import extract_log_date, scrub_invalid_utf8
@@ -25,27 +24,32 @@ _DETAILS = ("method", "status_code", "size", "user_agent", "hostname")
 
 
 class Reconciliation(NamedTuple):
+    """The counts per day, and the sizes of the two inputs. Lines without a day count only in `raw_lines`."""
+
     per_day: DataFrame
     raw_lines: int
     lookup_rows: int
 
 
 def stage_record_counts(raw_lines: DataFrame, lookup: DataFrame) -> Reconciliation:
-    """Each day's rows after splitting, parsing, enriching and cleaning, from one scan of the raw log."""
-    size = measure(lookup.select("client"))
-    listings = lookup_entries(lookup).groupBy("ip").agg(F.count("*").alias("listings"))
+    """Each day's rows after splitting, parsing, enriching and cleaning, from one scan of the raw log.
+
+    The lookup is joined to counts per day and client, so a hot client is one row a day.
+    """
     dated = raw_lines.select("value").transform(scrub_invalid_utf8).transform(extract_log_date)
-    lines = parse_access_log(dated, ["ip", "timestamp", "url", "status_code"])
-    parsed = (F.col("ip") != "").cast("int")
-    counts = count_cleaned(
-        lookup_join(lines, listings, ["ip"], size),
-        split_lines=F.lit(1),
-        parsed_rows=parsed,
-        enriched_rows=parsed * F.coalesce("listings", F.lit(1)),
+    clients = count_cleaned(parse_access_log(dated, ["ip", "timestamp", "url", "status_code"]), ["log_date", "ip"])
+    listings = lookup_entries(lookup).groupBy("ip").agg(F.count("*").alias("listings"))
+    parsed = F.when(F.col("ip") != "", F.col("initial_count"))
+    days = clients.join(listings, "ip", "left").groupBy("log_date").agg(
+        F.sum("initial_count").alias("split_lines"),
+        total(parsed).alias("parsed_rows"),
+        total(parsed * F.coalesce("listings", F.lit(1))).alias("enriched_rows"),
+        F.sum("final_count").alias("cleaned_rows"),
     )
-    counts, totals = stored_with(counts, lines=total("split_lines"))
-    log.info("the raw log has %d lines and the lookup %d rows", totals["lines"], size.rows)
-    return Reconciliation(counts.where(F.col("log_date").isNotNull()), totals["lines"], size.rows)
+    days, totals = stored_with(days, lines=total("split_lines"))
+    counted = Reconciliation(days.where(F.col("log_date").isNotNull()), totals["lines"], lookup.count())
+    log.info("the raw log has %d lines and the lookup %d rows", counted.raw_lines, counted.lookup_rows)
+    return counted
 
 
 def duplicate_conflicts(enriched: DataFrame) -> DataFrame:
@@ -139,5 +143,5 @@ def cross_day_duplicates(requests: DataFrame) -> DataFrame:
 
 
 def _has_several_values(name: str) -> Column:
-    """Whether a group has more than one value in a column, null being a value."""
-    return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+    """Whether a group has more than one value in a column, null being a value. Hashes spare Spark a sort."""
+    return F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))

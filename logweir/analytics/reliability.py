@@ -86,6 +86,7 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
 
 
 def distinct_failures(outcomes: DataFrame) -> DataFrame:
+    """Each `ip`, `url` and second of `failure` among the `request_outcomes`."""
     return outcomes.where("failed").select("ip", "url", F.col("second").alias("failure")).distinct()
 
 

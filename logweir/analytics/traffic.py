@@ -9,15 +9,16 @@ from logweir.functions.responses import is_server_error, response_bytes, status_
 from logweir.functions.times import HOUR, slot_of, slot_start, week_start
 from logweir.functions.urls import url_kind
 from logweir.operators.ranking import top_k
-from logweir.operators.report import TOP_LIST_LENGTH, count_by_keys
+from logweir.operators.report import TOP_LIST_LENGTH
 from logweir.operators.timeline import timed, timed_counts
 
 
 def weekly_top_lists(requests: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
     """Each week's busiest clients and URLs, which cannot be had by adding up daily top lists."""
-    daily = count_by_keys(requests, ["ip", "url"]).withColumnsRenamed({"key_name": "list_name", "key_value": "item"})
-    weekly = daily.groupBy(week_start("log_date").alias("week_start"), "list_name", "item").agg(
-        F.sum("requests").alias("requests"), F.count("*").alias("active_days")
+    items = requests.unpivot("log_date", ["ip", "url"], "list_name", "item")
+    weekdays = F.bit_or(F.expr("shiftleft(1, weekday(log_date))"))
+    weekly = items.groupBy(week_start("log_date").alias("week_start"), "list_name", "item").agg(
+        F.count("*").alias("requests"), F.bit_count(weekdays).cast("bigint").alias("active_days")
     )
     ranked = top_k(weekly, ["week_start", "list_name"], [F.desc("requests"), "item"], k)
     return ranked.select("week_start", "list_name", "rank", "item", "requests", "active_days")

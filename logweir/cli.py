@@ -48,6 +48,7 @@ _ARGUMENTS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each of the `COMMANDS`."""
     parser = argparse.ArgumentParser(prog="logweir", description="Access-log processing and analytics on Spark.")
     subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
     for command in commands.COMMANDS:

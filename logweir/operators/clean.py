@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from logweir.functions.clients import has_ipv4_shape
 from logweir.functions.keys import sortable_key
-from logweir.functions.numbers import total
 from logweir.operators.joins import with_salt
 from logweir.operators.ranking import top_k
 
@@ -90,20 +89,15 @@ def with_removed_share(counts: DataFrame) -> DataFrame:
 
 def cleaning_audit(enriched: DataFrame) -> DataFrame:
     """Per day, the rows before and after cleaning. Counts keys in one scan, without picking survivors."""
-    counts = count_cleaned(enriched, initial_count=F.lit(1))
-    return with_removed_share(counts.withColumnRenamed("cleaned_rows", "final_count"))
+    return with_removed_share(count_cleaned(enriched, ["log_date"]))
 
 
-def count_cleaned(requests: DataFrame, **amounts: Column) -> DataFrame:
-    """Per day, the sum of each of `amounts` over all rows, and `cleaned_rows`, the rows cleaning would leave."""
+def count_cleaned(requests: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `initial_count` of rows and the `final_count` that cleaning would leave, `by` part of the request key."""
     flagged = requests.withColumn("valid", is_valid_request())
-    valid_key = [F.when(F.col("valid"), F.col(name)) for name in REQUEST_KEY if name != "log_date"]
-    per_key = flagged.groupBy("log_date", "valid", *valid_key).agg(
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
-    )
-    return per_key.groupBy("log_date").agg(
-        *[total(name).alias(name) for name in amounts], F.count_if("valid").alias("cleaned_rows")
-    )
+    rest_of_key = [F.when(F.col("valid"), F.col(name)) for name in REQUEST_KEY if name not in by]
+    per_key = flagged.groupBy(*by, "valid", *rest_of_key).count()
+    return per_key.groupBy(*by).agg(F.sum("count").alias("initial_count"), F.count_if("valid").alias("final_count"))
 
 
 def _surplus_copies(valid: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def size_aggregates(table: DataFrame) -> dict[str, Column]:
 
 
 def measure(table: DataFrame) -> TableSize:
+    """Scan a table for its size."""
     return TableSize(*table.agg(*size_aggregates(table).values()).first())
 
 

@@ -42,14 +42,17 @@ def top_values(requests: DataFrame, key: str, count_name: str, k: int = TOP_LIST
 
 
 def top_ips(requests: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
+    """Each day's busiest clients."""
     return top_values(requests, "ip", "visits", k)
 
 
 def top_urls(requests: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
+    """Each day's most requested URLs, query string included."""
     return top_values(requests, "url", "hits", k)
 
 
 def top_hostnames(requests: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
+    """Each day's busiest hostnames."""
     return top_values(requests, "hostname", "visits", k)
 
 

@@ -83,7 +83,8 @@ def _buckets(sets: DataFrame, memberships: DataFrame, work: str) -> DataFrame:
 def _rarest_items(memberships: DataFrame) -> DataFrame:
     """Of each set, one item more than a similar set can lack, rarest first.
 
-    The rarest item that two similar sets share is then among those of both, so no pair is lost.
+    The rarest item that two similar sets share is then among those of both, so no pair is lost. Only sets
+    that resemble hundreds of others come here, so none of them has a large share of the rows.
     """
     counts = shared(memberships.groupBy("item").count())
     rank = F.row_number().over(Window.partitionBy("owner").orderBy("count", "item"))

@@ -19,6 +19,7 @@ def extract_log_date(lines: DataFrame) -> DataFrame:
 
 
 def filter_dated_lines(lines: DataFrame) -> DataFrame:
+    """Drop the lines to which `extract_log_date` gave no day."""
     return lines.where(F.col("log_date").isNotNull())
 
 

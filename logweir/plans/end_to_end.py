@@ -7,7 +7,8 @@ from logweir.operators.clean import is_valid_request
 from logweir.operators.enrich import join_cleaned_hostname
 from logweir.operators.joins import TableSize
 from logweir.operators.parse import parse_access_log
-from logweir.operators.report import REPORT_KEYS, count_by_keys, report_from_counts
+from logweir.operators.report import SUMMARY_KEYS, count_by_keys, report_from_counts
+from logweir.operators.reuse import shared
 from logweir.operators.split import split_lines
 from logweir.sources.landing import scan_log_text
 from logweir.sources.lookup import load_lookup
@@ -20,7 +21,7 @@ def report_raw_log(lines: DataFrame, lookup: DataFrame, lookup_size: TableSize |
 
     A report needs only two things of a request's surviving copy: its status, which is the smallest
     among the copies, and its hostname, which is the client's smallest. So user agents are never
-    shuffled, and a client that is listed twice doubles nothing.
+    shuffled, and the lookup is joined to each day's counts per client, not to the requests.
     """
     fields = ("ip", "timestamp", "url", "status_code")
     parsed = parse_access_log(split_lines(lines.select("value")), fields).withColumn("valid", is_valid_request())
@@ -30,9 +31,15 @@ def report_raw_log(lines: DataFrame, lookup: DataFrame, lookup_size: TableSize |
         F.min(F.col("status_code").cast("int")).cast("string").alias("status_code")
     )
 
-    named = join_cleaned_hostname(requests, lookup, lookup_size)
-    counts = count_by_keys(named.withColumn("hostname", F.when(F.col("ip").isNotNull(), named.hostname)), REPORT_KEYS)
-    return report_from_counts(counts.withColumn("requests", F.when(F.col("key_value").isNotNull(), F.col("requests"))))
+    counts = count_by_keys(requests, SUMMARY_KEYS)
+    counts = shared(counts.withColumn("requests", F.when(F.col("key_value").isNotNull(), F.col("requests"))))
+    clients = counts.where(F.col("key_name") == "ip").withColumnRenamed("key_value", "ip").dropna()
+    hosts = (
+        join_cleaned_hostname(clients, lookup, lookup_size)
+        .groupBy("log_date", F.lit("hostname").alias("key_name"), F.col("hostname").alias("key_value"))
+        .agg(F.sum("requests").alias("requests"))
+    )
+    return report_from_counts(counts.unionByName(hosts))
 
 
 def run_end_to_end(spark: SparkSession, source: str, lookup: str, reports: str) -> DataFrame:

@@ -26,8 +26,9 @@ def run_refresh(spark: SparkSession, enriched: str, lookup: str) -> dict[date, i
     names = current_names(listed).withColumnRenamed("hostname", "current")
     new_name = F.coalesce("current", "hostname")
 
-    named = lookup_join(stage.table.read(stage.complete_days()), names, ["ip"], size)
-    changed = dict(sorted(named.where(~new_name.eqNullSafe(F.col("hostname"))).groupBy("log_date").count().collect()))
+    uses = stage.table.read(stage.complete_days()).groupBy("log_date", "ip", "hostname").count()
+    stale = lookup_join(uses, names, ["ip"], size).where(~new_name.eqNullSafe(F.col("hostname")))
+    changed = dict(sorted(stale.groupBy("log_date").sum("count").collect()))
     stage.table.rewrite(
         changed,
         lambda rows: lookup_join(rows, names, ["ip"], size).withColumn("hostname", new_name),

@@ -32,27 +32,37 @@ _FEW_DAYS = 7
 
 
 class SplitRun(NamedTuple):
+    """The lines of the raw log, and those of them that name no day."""
+
     lines_read: int
     lines_dropped: int
 
 
 class ParseRun(NamedTuple):
+    """The rows written for each day of this run, and the logs that can never be read."""
+
     rows: dict[date, int]
     misnamed_files: list[str]
 
 
 class EnrichRun(NamedTuple):
+    """The rows written for each day of this run, and the rows of the lookup."""
+
     rows: dict[date, int]
     lookup_rows: int
 
 
 class CleanRun(NamedTuple):
+    """The rows written for each day of this run, the days that were tried before, and the audit."""
+
     rows: dict[date, int]
     retried_days: set[date]
     audit: DataFrame
 
 
 class ReportRun(NamedTuple):
+    """The total of each day that this run reported."""
+
     rows: dict[date, int]
 
 

@@ -27,11 +27,11 @@ def run_pending(spark: SparkSession, paths: Warehouse, before: date | None = Non
 def run_backfill(spark: SparkSession, paths: Warehouse, days: Iterable[date], before: date | None = None) -> ReportRun:
     """Redo `days` from their whole landed logs in every stage, for example after late lines came in.
 
-    The days are reopened in all four ledgers first. If the backfill stops later on, the ordinary
-    jobs complete it, and no stage stays marked finished with rows that its input no longer has.
+    The days are first reopened in all four ledgers, from the last to the first. Wherever the backfill
+    stops, no stage stays marked finished with rows that its input no longer has.
     """
     days = set(days).intersection(LandingZone(spark, paths.landing).days())
-    for ledger in paths.ledgers(spark):
+    for ledger in reversed(paths.ledgers(spark)):
         ledger.record("started", days & ledger.finished_days())
     return run_pending(spark, paths, before)
 

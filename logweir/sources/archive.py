@@ -39,6 +39,7 @@ def table_path(spark: SparkSession, archive: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
+    """One of the `TABLES`, or what stands in for it."""
     if name in _STAND_INS and not files.exists(spark, f"{archive}/{name}.parquet"):
         return _STAND_INS[name](spark, Warehouse.under(archive))
     return spark.read.schema(TABLES[name]).parquet(table_path(spark, archive, name))

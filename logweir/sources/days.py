@@ -24,6 +24,7 @@ def day_in_name(name: str, pattern: str) -> date | None:
 
 
 def distinct_days(rows: DataFrame, day: ColumnOrName = "log_date") -> list[date]:
+    """The days that occur in a column, in order."""
     return sorted(row[0] for row in rows.select(day).distinct().collect())
 
 

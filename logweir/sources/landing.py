@@ -51,6 +51,8 @@ def lines_of_daily_files(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandingZone:
+    """A folder of daily logs."""
+
     spark: SparkSession
     path: str
 

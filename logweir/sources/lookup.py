@@ -3,6 +3,7 @@
 import csv
 import logging
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.text import empty_as_null
-from logweir.operators.joins import TableSize, measure
+from logweir.operators.joins import TableSize
 from logweir.schemas import TEXT, record
 from logweir.sources import files
 
@@ -29,6 +30,8 @@ _DIALECT = {
 
 
 class Lookup(NamedTuple):
+    """The lookup's `client` and `hostname` rows, with their measured size."""
+
     rows: DataFrame
     size: TableSize
 
@@ -40,11 +43,14 @@ def load_lookup(spark: SparkSession, path: str) -> Lookup:
     differently and have others; Spark alone would apply one file's header to all of them.
     """
     files.require(spark, path, "lookup")
-    layouts = _layouts(spark, path)
-    if not layouts:
+    contents = sorted(_file_contents(spark, path))
+    if not contents:
         raise ValueError(f"lookup has no header: {path}")
-    parts = [_read_layout(spark, layout.header, [unquote(file) for file in layout.files]) for layout in layouts]
-    size = TableSize(sum(layout.rows for layout in layouts), sum(layout.bytes for layout in layouts))
+    parts = [
+        _read_layout(spark, header, [unquote(file.path) for file in alike])
+        for header, alike in groupby(contents, key=lambda file: file.header)
+    ]
+    size = TableSize(sum(file.rows for file in contents), sum(file.bytes for file in contents))
     log.info("lookup: loaded %d rows from %s", size.rows, path)
     return Lookup(reduce(DataFrame.unionByName, parts), size)
 
@@ -54,21 +60,21 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
     rows.write.mode(mode).options(**_DIALECT).csv(path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
-def _layouts(spark: SparkSession, path: str) -> list[Row]:
-    """Each distinct `header`, with the `files` that start with it and their `rows` and `bytes`, from one pass."""
+def _file_contents(spark: SparkSession, path: str) -> list[Row]:
+    """Each file's `header`, `path`, and number of `rows` and `bytes`, from one pass."""
     lines = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
     in_first_block = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    per_file = (
-        lines.select("value", F.col("_metadata.file_path").alias("file"), in_first_block.alias("position"))
-        .groupBy("file")
+    return (
+        lines.select("value", F.col("_metadata.file_path").alias("path"), in_first_block.alias("position"))
+        .groupBy("path")
         .agg(
             F.min_by("value", "position").alias("header"),
             (F.count("*") - 1).alias("rows"),
             F.sum(F.octet_length("value")).alias("bytes"),
         )
+        .select("header", "path", "rows", "bytes")
+        .collect()
     )
-    totals = [F.collect_list("file").alias("files"), F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")]
-    return per_file.groupBy("header").agg(*totals).collect()
 
 
 def _read_layout(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:

@@ -61,5 +61,6 @@ def stored_with(rows: DataFrame, path: str | None = None, /, **aggregates: Colum
 
 
 def stored_with_size(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, TableSize]:
+    """`stored`, and the size of the rows, which is taken during the write."""
     rows, size = stored_with(rows, path, **size_aggregates(rows))
     return rows, TableSize(**size)

@@ -14,6 +14,8 @@ from logweir.sources.table import PartitionedTable
 
 @dataclass(frozen=True)
 class Stage:
+    """A job's output. The ledger is read once, so open the stage anew for each run."""
+
     table: PartitionedTable
     ledger: Ledger
 

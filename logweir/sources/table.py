@@ -91,7 +91,7 @@ class PartitionedTable:
         return reader.parquet(self.path, recursiveFileLookup=self.is_flat)
 
     def row_counts(self, partitions: Collection[Partition]) -> dict[Partition, int]:
-        """The rows of each partition. Spark answers this from the Parquet footers."""
+        """The rows of each partition. No other column is read."""
         counted = dict(self.read(partitions).groupBy(self.partition_column).count().collect())
         return {partition: counted.get(partition, 0) for partition in sorted(partitions)}
 
@@ -190,4 +190,5 @@ class PartitionedTable:
         return f"{self.path}/{self.partition_column}={partition}"
 
     def _no_rows(self) -> DataFrame:
+        """Unlike `createDataFrame([])`, this starts no Python worker, and the optimizer knows that it is empty."""
         return self.spark.range(1).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)

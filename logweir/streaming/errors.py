@@ -25,10 +25,12 @@ _WINDOW_STATE_PARTITIONS = 4
 
 
 def error_windows_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The output of `stream_error_windows`."""
     return PartitionedTable(spark, path, ERROR_WINDOWS)
 
 
 def failures_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The output of `stream_failure_recovery`."""
     return PartitionedTable(spark, path, FAILURES)
 
 

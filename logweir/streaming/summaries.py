@@ -17,6 +17,7 @@ _BATCH_COUNTS = record(key_name=TEXT, key_value=TEXT, requests=LONG, log_date=DA
 
 
 def daily_lists_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The output of `stream_daily_summary`."""
     return PartitionedTable(spark, path, DAILY_LISTS)
 
 

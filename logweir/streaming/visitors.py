@@ -24,10 +24,12 @@ REGISTRY_BUCKETS = 16
 
 
 def sessions_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The output of `stream_sessions`."""
     return PartitionedTable(spark, path, SESSIONS)
 
 
 def registry_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The output of `stream_client_registry`."""
     return PartitionedTable(spark, path, REGISTRY)
 
 

@@ -112,7 +112,6 @@ ADAPTIVE = [
     "refresh_stale_hostnames",
     "stream_enrich",
     "stream_failure_recovery",
-    "stage_record_counts",
     "cleaning_rejects",
     "hostname_at_request_time",
     "error_incidents",

@@ -35,6 +35,10 @@ def test_a_large_lookup_is_joined_on_a_salted_key(plan_of, large_scale_plans):
     assert re.search(r"Join \[ip#\d+, salt#", plan_of("join_hostname"))
 
 
+def test_the_raw_log_is_read_once_even_with_a_large_lookup(plan_of, large_scale_plans):
+    assert len(re.findall(r"FileScan parquet \[value#", plan_of("raw_log_report"))) == 1
+
+
 @pytest.mark.parametrize("name", ["dedup_requests", "top_urls", "daily_summary", "weekly_top_lists"])
 def test_groups_are_cut_down_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(name))
