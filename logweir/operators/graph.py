@@ -26,9 +26,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     with temporary_folder(links.sparkSession) as work:
         links, size = stored_with(links, f"{work}/links", links=F.count("*"))
-        nodes = stored(_out_degrees(links), f"{work}/nodes")
+        nodes = stored(_out_degrees(links).withColumn("id", F.monotonically_increasing_id()), f"{work}/nodes")
         spread = _spreading(stored(_flows(links, nodes, size["links"]), f"{work}/flows"), damping)
-        weights = nodes.withColumn("weight", F.lit(1.0))
+        weights = nodes.select("id", "out_links", F.lit(1.0).alias("weight"))
         for number in count():
             for _ in range(_RANK_STEPS_PER_PASS):
                 weights = spread(weights)
@@ -41,7 +41,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
                 error=_error_bound(2 * size["links"], damping),
             )
             if not sums["nodes"] or sums["error"] <= tolerance / (2 + tolerance):
-                return stored(weights.select("node", "out_links", (F.col("weight") / sums["total"]).alias("score")))
+                scores = weights.select("id", (F.col("weight") / sums["total"]).alias("score"))
+                return stored(nodes.join(scores, "id").drop("id"))
             # In the solution, as much weight leaks away as is added. Scaling to that saves many steps.
             balance = sums["nodes"] / (sums["total"] - sums["passed_on"])
             weights = weights.withColumn("weight", F.col("weight") * balance)
@@ -117,10 +118,12 @@ def _last_piece() -> Column:
 
 
 def _flows(links: DataFrame, nodes: DataFrame, link_count: int) -> DataFrame:
-    """The links by source `node` and `piece`, plus a row without a target that carries each node along."""
-    outgoing = _join_on_node(links.withColumnRenamed("source", "node"), nodes, "node", link_count)
-    pieces = outgoing.select("node", F.pmod(F.xxhash64("target"), _last_piece() + 1).alias("piece"), "target")
-    return pieces.unionByName(nodes.select("node", F.lit(0).alias("piece")), allowMissingColumns=True)
+    """The links by source `id` and `piece`, plus a row without a `target_id` that carries each node along."""
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+    numbered = _join_on_node(links, targets, "target", link_count).withColumnRenamed("source", "node")
+    outgoing = _join_on_node(numbered, nodes, "node", link_count)
+    pieces = outgoing.select("id", F.pmod(F.xxhash64("target_id"), _last_piece() + 1).alias("piece"), "target_id")
+    return pieces.unionByName(nodes.select("id", F.lit(0).alias("piece")), allowMissingColumns=True)
 
 
 def _error_bound(max_nodes: int, damping: float) -> Column:
@@ -136,9 +139,9 @@ def _error_bound(max_nodes: int, damping: float) -> Column:
 
 def _spreading(flows: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
     """One step from weights to weights. It reads them only once, so chained steps do not double the plan."""
-    stays, weight, out_links = F.col("target").isNull(), F.col("weight"), F.col("out_links")
+    stays, weight, out_links = F.col("target_id").isNull(), F.col("weight"), F.col("out_links")
     every_piece = F.explode(F.sequence(F.lit(0), _last_piece()))
-    receiver = F.coalesce("target", "node").alias("node")
+    receiver = F.coalesce("target_id", "id").alias("id")
     received = [
         F.sum(F.when(stays, 1.0).otherwise(weight * damping / out_links)).alias("weight"),
         F.max(F.when(stays, weight)).alias("previous"),
@@ -146,7 +149,7 @@ def _spreading(flows: DataFrame, damping: float) -> Callable[[DataFrame], DataFr
     ]
 
     def spread(weights: DataFrame) -> DataFrame:
-        return weights.withColumn("piece", every_piece).join(flows, ["node", "piece"]).groupBy(receiver).agg(*received)
+        return weights.withColumn("piece", every_piece).join(flows, ["id", "piece"]).groupBy(receiver).agg(*received)
 
     return spread
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from logweir.functions.numbers import total
 
 BROADCAST_BYTES = 128 << 20
-ROWS_PER_TASK = 2_000_000
+
+# A hot key's pieces land in tasks at random, so they are kept much smaller than a task.
+ROWS_PER_PIECE = 100_000
 
 # For many-to-many joins, where each left row meets a whole group of right rows.
-PAIRING_ROWS_PER_TASK = 1_000
+PAIRING_ROWS_PER_PIECE = 1_000
 
 _ROW_OVERHEAD_BYTES = 64
 _MAX_SALTED_KEYS = 100_000
@@ -61,12 +63,12 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_task: int | None = None,
+    rows_per_piece: int | None = None,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join that spreads each hot key of `left` over many tasks.
 
-    A key with more than `rows_per_task` left rows is cut into pieces of that size, and only that
+    A key with more than `rows_per_piece` left rows is cut into pieces of that size, and only that
     key's right rows are copied to each piece. The list of hot keys is broadcast: it holds two
     numbers for each of the 100,000 hottest, so a key that misses it has under 0.001% of the rows
     and is joined in one piece. The result always equals the plain join's.
@@ -74,7 +76,7 @@ def salted_join(
     Finding the hot keys takes a pass over the key columns of `left`. Give `key_counts`, the keys with
     their `count`, if those are at hand, or from similar data if `left` is a stream.
     """
-    hot_keys = _hot_keys(left, keys, rows_per_task or ROWS_PER_TASK, key_counts)
+    hot_keys = _hot_keys(left, keys, rows_per_piece or ROWS_PER_PIECE, key_counts)
     own_piece = F.coalesce(_own_piece(left), F.lit(0))
     every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
     salted_left, salted_right = _salted(left, keys, hot_keys, own_piece), _salted(right, keys, hot_keys, every_piece)
@@ -82,13 +84,13 @@ def salted_join(
 
 
 def with_salt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `salt`, which cuts each hot key into task-sized pieces and is null for all other keys."""
-    return _salted(rows, keys, _hot_keys(rows, keys, ROWS_PER_TASK), _own_piece(rows))
+    """Add `salt`, which cuts each hot key into pieces and is null for all other keys."""
+    return _salted(rows, keys, _hot_keys(rows, keys, ROWS_PER_PIECE), _own_piece(rows))
 
 
 def pairing_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join in which a large group's matches are produced by many tasks."""
-    return salted_join(left, right, keys, rows_per_task=PAIRING_ROWS_PER_TASK)
+    return salted_join(left, right, keys, rows_per_piece=PAIRING_ROWS_PER_PIECE)
 
 
 def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,11 +99,11 @@ def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataF
     return rows.alias("candidate").join(known.alias("known"), same_key, "left_anti")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], per_task: int, key_counts: DataFrame | None = None) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], per_piece: int, key_counts: DataFrame | None = None) -> DataFrame:
     key_hash = F.xxhash64(*keys).alias("_hot_key")
     counts = rows.groupBy(key_hash).count() if key_counts is None else key_counts.select(key_hash, "count")
-    hottest = counts.where(F.col("count") > per_task).orderBy(F.desc("count"), "_hot_key").limit(_MAX_SALTED_KEYS)
-    return hottest.groupBy("_hot_key").agg(F.ceil(F.max("count") / per_task).alias("_pieces"))
+    hottest = counts.where(F.col("count") > per_piece).orderBy(F.desc("count"), "_hot_key").limit(_MAX_SALTED_KEYS)
+    return hottest.groupBy("_hot_key").agg(F.ceil(F.max("count") / per_piece).alias("_pieces"))
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, salt: Column) -> DataFrame:

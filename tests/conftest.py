@@ -35,8 +35,8 @@ def empty_archive(tmp_path_factory) -> str:
 def large_scale_plans(monkeypatch) -> None:
     """Lower the size limits, so that a few rows take the plans meant for hot keys and huge lookups."""
     monkeypatch.setattr("logweir.operators.joins.BROADCAST_BYTES", 0)
-    monkeypatch.setattr("logweir.operators.joins.ROWS_PER_TASK", 3)
-    monkeypatch.setattr("logweir.operators.joins.PAIRING_ROWS_PER_TASK", 3)
+    monkeypatch.setattr("logweir.operators.joins.ROWS_PER_PIECE", 3)
+    monkeypatch.setattr("logweir.operators.joins.PAIRING_ROWS_PER_PIECE", 3)
     monkeypatch.setattr("logweir.operators.graph.LINKS_PER_TASK", 3)
     monkeypatch.setattr("logweir.operators.similarity.CROWDED_BUCKET", 2)
     monkeypatch.setattr("logweir.analytics.hostnames.SHORT_HISTORY", 1)

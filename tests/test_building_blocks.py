@@ -19,11 +19,11 @@ from tests.comparing import assert_same_rows
 def test_salted_join_equals_the_plain_join(spark, how):
     left = frame(spark, "key string, n int", [("hot", n % 7) for n in range(200)] + [("a", 1), ("b", 2), (None, 3)])
     right = frame(spark, "key string, name string", [("hot", "x"), ("hot", "x"), ("a", None), (None, "y"), ("c", "z")])
-    assert_same_rows(salted_join(left, right, ["key"], how, rows_per_task=10), left.join(right, "key", how))
+    assert_same_rows(salted_join(left, right, ["key"], how, rows_per_piece=10), left.join(right, "key", how))
 
 
 def test_salt_spreads_a_hot_key_and_no_other(spark, monkeypatch):
-    monkeypatch.setattr("logweir.operators.joins.ROWS_PER_TASK", 100)
+    monkeypatch.setattr("logweir.operators.joins.ROWS_PER_PIECE", 100)
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 1000, -1).otherwise(F.col("id")))
     pieces = dict(with_salt(rows, ["key"]).groupBy("salt").count().collect())
     assert pieces.pop(None) == 2000
