@@ -4,6 +4,7 @@ Documents are ordered by a hash of their text and then of their id, which mixes
 keeps equal texts together.
 """
 
+from bisect import bisect_left, bisect_right
 from typing import NamedTuple
 
 import numpy as np
@@ -85,22 +86,43 @@ def find_splitters(keys: DataFrame, shards: int, ranges_per_shard: int, toleranc
         bins = _histogram(keys, sorted(probes))
         if not bins["rows"]:
             return []
-        bytes_below, rows_below = bounds_of(bins["bytes"]), bounds_of(bins["rows"])
-        edges, finer = [], set()
+        bytes_below, edges, finer = bounds_of(bins["bytes"]), [0], set()
         for border in range(1, range_count):
-            target = bytes_below[-1] * (border / range_count)
-            around = np.searchsorted(bytes_below, target, side="right") - 1
-            edges.append(min(around, around + 1, key=lambda edge: abs(bytes_below[edge] - target)))
             parts, allowed = (range_count, _RANGE_TOLERANCE) if border % ranges_per_shard else (shards, tolerance)
-            share, low, high = bytes_below[-1] / parts, bins["low"][around], bins["high"][around]
-            is_light_group = low[:_HASH_BYTES] == high[:_HASH_BYTES] and bins["bytes"][around] <= _HEAVY_GROUP * share
-            if abs(bytes_below[edges[-1]] - target) > allowed * share and low != high and not is_light_group:
-                finer.update(_spread(low, high, _PROBES_PER_REFINEMENT))
+            edge, more = _nearest_edge(bins, bytes_below, border / range_count, bytes_below[-1] / parts, allowed)
+            edges.append(edge)
+            finer.update(more)
         if not finer:
-            first_keys = [*bins["low"], b"\xff" * _KEY_BYTES]
-            return [Splitter(first_keys[edge], int(rows_below[edge])) for edge in edges]
+            break
         probes |= finer
 
+    # A shard's border may have moved to the end of a group, past borders of ranges that part that group.
+    shard_ends = np.repeat([*edges[ranges_per_shard::ranges_per_shard], len(bins["rows"])], ranges_per_shard)
+    edges = np.maximum.accumulate(np.minimum(edges, shard_ends))
+    first_keys, rows_below = [*bins["low"], b"\xff" * _KEY_BYTES], bounds_of(bins["rows"])
+    return [Splitter(first_keys[edge], int(rows_below[edge])) for edge in edges[1:]]
+
+
+def _nearest_edge(
+    bins: dict[str, list], bytes_below: np.ndarray, fraction: float, share: float, tolerance: float
+) -> tuple[int, list[bytes]]:
+    """The best edge between bins for a border at `fraction` of all bytes, and further probes if it is not good enough."""
+    target = bytes_below[-1] * fraction
+    around = np.searchsorted(bytes_below, target, side="right") - 1
+    low, high, sides = bins["low"][around], bins["high"][around], (around, around + 1)
+    divisible = low != high
+    if _text_hash(low) == _text_hash(high):
+        group = [search(bins["low"], _text_hash(low), key=_text_hash) for search in (bisect_left, bisect_right)]
+        if bytes_below[group[1]] - bytes_below[group[0]] <= _HEAVY_GROUP * share:
+            sides, divisible = group, False
+    edge = min(sides, key=lambda side: abs(bytes_below[side] - target))
+    is_final = not divisible or abs(bytes_below[edge] - target) <= tolerance * share
+    return edge, [] if is_final else _spread(low, high, _PROBES_PER_REFINEMENT)
+
+
+def _text_hash(key: bytes) -> bytes:
+    return key[:_HASH_BYTES]
+
 
 def _key() -> Column:
     hashes = F.xxhash64(F.coalesce("text", F.lit(""))), F.xxhash64("doc_id")
@@ -109,7 +131,7 @@ def _key() -> Column:
 
 def _spread(low: bytes, high: bytes, count: int) -> list[bytes]:
     """Evenly spaced probes above `low` and up to `high`. They part no equal texts, unless there are no others."""
-    width = _KEY_BYTES if low[:_HASH_BYTES] == high[:_HASH_BYTES] else _HASH_BYTES
+    width = _KEY_BYTES if _text_hash(low) == _text_hash(high) else _HASH_BYTES
     first, last = int.from_bytes(low[:width]), int.from_bytes(high[:width])
     return [(last - (last - first) * step // count).to_bytes(width).ljust(_KEY_BYTES, b"\0") for step in range(count)]
 
