@@ -58,5 +58,6 @@ def _draw_for_crowds(customers: np.ndarray, log_appeal: np.ndarray, discount: fl
     rest = np.exp(log_rest)
     mean = -np.exp(log_appeal) * np.expm1(discount * log_rest) / discount
     mean_less_variance = customers * rest / (rest + (1 - rest) * (1 - discount))
-    trials = np.ceil(mean**2 / np.maximum(mean_less_variance, 1e-100)).clip(1, customers - 1)
-    return 1 + rng.binomial(trials.astype(np.int64), np.minimum(mean * (1 - 1 / customers) / trials, 1))
+    trials = np.ceil(mean**2 / np.maximum(mean_less_variance, 1e-100)).clip(1, 1000 * customers)
+    further = rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    return np.minimum(1 + further, customers)
