@@ -1,11 +1,13 @@
 """Turning the raw scores of a two-class model into probabilities."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from logweir.llm.sampling import Examples
 
-_NEWTON_STEPS = 50
-_RIDGE = 1e-3
+# This share of a probability follows the raw score smoothly, so that calibration does not blur the ranking.
+_TIE_BREAK = 1e-6
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -18,21 +20,26 @@ def base_rate_logit(sample: dict[int, Examples]) -> float:
     return float(np.log((with_label + 1) / (without + 1)))
 
 
-def fit_logistic(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt scaling (Platt, 1999), whose soft targets keep separable classes finite."""
-    positives, negatives = labels.sum(), (1 - labels).sum()
-    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    centre, spread = scores.mean(), scores.std() or 1.0
-    inputs = np.column_stack([(scores - centre) / spread, np.ones(len(scores))])
-    weights, line = weights / weights.mean(), np.zeros(2)
-
-    def loss(candidate: np.ndarray) -> float:
-        logits = inputs @ candidate
-        return weights @ (np.logaddexp(0, logits) - targets * logits) + _RIDGE * candidate @ candidate / 2
-
-    for _ in range(_NEWTON_STEPS):
-        predicted = sigmoid(inputs @ line)
-        curvature = inputs.T * (weights * predicted * (1 - predicted)) @ inputs + _RIDGE * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (predicted - targets)) + _RIDGE * line)
-        line = min((line - step / 2**halvings for halvings in range(8)), key=loss)
-    return float(line[0] / spread), float(line[1] - line[0] * centre / spread)
+class Calibration(NamedTuple):
+    """A rising curve through the points given by `scores` and `probabilities`, level beyond them."""
+
+    scores: np.ndarray
+    probabilities: np.ndarray
+
+    @classmethod
+    def fit(cls, scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "Calibration":
+        """Isotonic regression by pooling adjacent violators, with Platt's soft targets so that nothing is certain."""
+        positives, negatives = labels.sum(), (1 - labels).sum()
+        targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+        points, point_of = np.unique(scores, return_inverse=True)
+        pools = []
+        for total, weight in zip(np.bincount(point_of, weights * targets), np.bincount(point_of, weights)):
+            pool = np.array([total, weight, 1])
+            while pools and pools[-1][0] / pools[-1][1] >= pool[0] / pool[1]:
+                pool += pools.pop()
+            pools.append(pool)
+        totals, pooled_weights, sizes = np.array(pools).T
+        return cls(points, np.repeat(totals / pooled_weights, sizes.astype(int)))
+
+    def __call__(self, scores: np.ndarray) -> np.ndarray:
+        return (1 - _TIE_BREAK) * np.interp(scores, self.scores, self.probabilities) + _TIE_BREAK * sigmoid(scores)

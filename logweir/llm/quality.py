@@ -7,12 +7,12 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 
-from logweir.llm.calibration import base_rate_logit, fit_logistic, sigmoid
+from logweir.llm.calibration import Calibration, base_rate_logit, sigmoid
 from logweir.llm.corpus import apply_to_text
 from logweir.llm.sampling import Examples, labelled_sample
 
 # Further into a frame, a text is its own dictionary. Frames this short keep ours in use to the end of any text.
-FRAME_BYTES = 1024
+FRAME_BYTES = 256
 
 # Added to each text's length, so that one lucky byte does not decide about a very short one.
 _PRIOR_BYTES = 64
@@ -24,25 +24,18 @@ _SLICE_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A dictionary of `good` and one of `bad` text, and the line that turns their contest into log-odds."""
+    """A dictionary of `good` and one of `bad` text, and the curve that turns their contest into a probability."""
 
     good: bytes
     bad: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    calibration: Calibration
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good. A null or empty text favours neither dictionary."""
         return apply_to_text(self.predict, text, "double", _SLICE_BYTES)
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        advantages = self.advantages(texts.cast(pa.binary()).to_pylist())
-        return pa.array(sigmoid(self.slope * advantages + self.intercept))
-
-    def advantages(self, texts: list[bytes]) -> np.ndarray:
-        """How much smaller each text gets with the good dictionary than with the bad, per byte of the text."""
-        with_good, with_bad = _compressed_sizes(texts, self.good), _compressed_sizes(texts, self.bad)
-        return (with_bad - with_good) / (np.array([len(text) for text in texts]) + _PRIOR_BYTES)
+        return pa.array(self.calibration(advantages(texts.cast(pa.binary()).to_pylist(), self.good, self.bad)))
 
 
 def fit_quality_classifier(
@@ -63,18 +56,24 @@ def fit_quality_classifier(
 def train(sample: dict[int, Examples], dictionary_bytes: int) -> QualityClassifier:
     """Build the dictionaries, and calibrate on texts that are scored by dictionaries built without them."""
     if not {0, 1} <= sample.keys():
-        return QualityClassifier(b"", b"", intercept=base_rate_logit(sample))
+        return QualityClassifier(b"", b"", Calibration(np.zeros(1), sigmoid(np.array([base_rate_logit(sample)]))))
     labels = np.repeat([0, 1], [len(sample[label].texts) for label in (0, 1)])
     texts = np.array([text.encode() for label in (0, 1) for text in sample[label].texts], object)
 
     def dictionaries(used: np.ndarray | bool) -> list[bytes]:
         return [_dictionary(texts[used & (labels == label)], dictionary_bytes) for label in (1, 0)]
 
-    folds, advantages = np.arange(len(texts)) % _FOLDS, np.zeros(len(texts))
+    folds, scores = np.arange(len(texts)) % _FOLDS, np.zeros(len(texts))
     for fold in range(_FOLDS):
-        advantages[folds == fold] = QualityClassifier(*dictionaries(folds != fold)).advantages(texts[folds == fold])
+        scores[folds == fold] = advantages(texts[folds == fold], *dictionaries(folds != fold))
     stands_for = np.array([sample[label].labelled / len(sample[label].texts) for label in (0, 1)])
-    return QualityClassifier(*dictionaries(True), *fit_logistic(advantages, labels, stands_for[labels]))
+    return QualityClassifier(*dictionaries(True), Calibration.fit(scores, labels, stands_for[labels]))
+
+
+def advantages(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
+    """How much smaller each text gets with the good dictionary than with the bad, per byte of the text."""
+    saved = _compressed_sizes(texts, bad) - _compressed_sizes(texts, good)
+    return saved / (np.array([len(text) for text in texts]) + _PRIOR_BYTES)
 
 
 def _frames(text: bytes) -> list[bytes]:
