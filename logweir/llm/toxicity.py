@@ -22,6 +22,11 @@ from logweir.llm.words import LEADING_BYTES, eight_bytes, plain_words
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 
+# A feature tells of toxicity if it is clearly more than this many times as frequent in toxic texts. "Clearly" is set
+# so that at most `_CHANCE_FEATURES` of all pass by chance.
+_HARMLESS_RATIO = 2
+_CHANCE_FEATURES = 100
+
 _GRAM_BYTES = (4, 6, 8)
 _VECTOR_SIZE = 6
 _HIDDEN_SIZE = 8
@@ -165,19 +170,15 @@ def _windows(features: Features, vocabulary: KeyIndex) -> Windows:
     return Windows(forms.astype(np.int32), bounds_of(counts), rows[np.argsort(slots, kind="stable")], slot_bounds)
 
 
-def _texts_with_feature(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The different features in ascending order, and how many of the texts have each."""
+def _feature_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The different features in ascending order, and how often they occur. A word counts once in each text."""
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for piece in text_slices(texts):
+    for piece in text_slices(texts, _SLICE_BYTES):
         features = _features(piece)
+        texts_with_form = np.bincount(distinct(features.words * len(piece) + owners(features.bounds)) // len(piece))
         own_keys, key_of = np.unique(features.keys, return_inverse=True)
-        by_form = key_of[np.argsort(features.slots, kind="stable")]
-        form_bounds = bounds_of(np.bincount(features.slots // 2))
-        form, text = np.divmod(distinct(features.words * len(piece) + owners(features.bounds)), len(piece))
-        sizes = np.diff(form_bounds)[form]
-        pairs = distinct(by_form[ranges(form_bounds[form], sizes)] * len(piece) + np.repeat(text, sizes))
-        keys, (counts, own_counts) = _aligned((keys, counts), (own_keys, np.bincount(pairs // len(piece))))
-        counts += own_counts
+        keys, both = _aligned((keys, counts), (own_keys, np.bincount(key_of, texts_with_form[features.slots // 2])))
+        counts = both.sum(axis=0)
     return keys, counts
 
 
@@ -194,21 +195,19 @@ def _choose_features(clean: list[str], toxic: list[str]) -> tuple[np.ndarray, np
     """The features that get an embedding, and a start for it that says how far each leans to toxic texts.
 
     With one for every rare word, the network would learn the sample by heart. So they go to the commonest features,
-    and to those that a likelihood-ratio test ties to the label although so many are tested.
+    and to those that a likelihood-ratio test ties to toxic texts.
     """
-    keys, having = _aligned(_texts_with_feature(clean), _texts_with_feature(toxic))
-    repeated = having.sum(axis=0) > 1
-    keys, having, sizes = keys[repeated], having[:, repeated], np.array([[len(clean)], [len(toxic)]])
-    evidence = 0
-    for cells in (having, sizes - having):
-        expected = cells.sum(axis=0) * sizes / sizes.sum()
-        evidence = evidence + (cells * np.log((cells + 1e-9) / (expected + 1e-9))).sum(axis=0)
+    keys, counts = _aligned(_feature_counts(clean), _feature_counts(toxic))
+    repeated, toxic_odds = counts.sum(axis=0) > 1, (counts[1].sum() + 1) / (counts[0].sum() + 1)
+    keys, counts = keys[repeated], counts[:, repeated]
+    by_chance = np.array([[1], [_HARMLESS_RATIO * toxic_odds]])
+    expected = counts.sum(axis=0) * by_chance / by_chance.sum()
+    evidence = (counts * np.log((counts + 1e-9) / expected)).sum(axis=0) * (counts[1] > expected[1])
     telling = np.argsort(-evidence, kind="stable")[:_TELLING_FEATURES]
-    telling = telling[evidence[telling] > np.log(1 + len(keys) / 10)]
-    rates = (having + sizes / sizes.sum()) / sizes
+    telling = telling[evidence[telling] > np.log(1 + len(keys) / _CHANCE_FEATURES)]
     leaning = np.zeros(len(keys))
-    leaning[telling] = 0.1 * np.log(rates[1, telling] / rates[0, telling]).clip(0)
-    chosen = np.union1d(telling, np.argsort(-having.sum(axis=0), kind="stable")[:_COMMON_FEATURES])
+    leaning[telling] = 0.1 * np.log((counts[1, telling] / toxic_odds + 1) / (counts[0, telling] + 1))
+    chosen = np.union1d(telling, np.argsort(-counts.sum(axis=0), kind="stable")[:_COMMON_FEATURES])
     return keys[chosen], leaning[chosen]
 
 
