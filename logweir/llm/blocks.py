@@ -99,6 +99,7 @@ def with_totals(
     receive: Callable[[Block, np.ndarray], pa.Table],
     answer_type: np.dtype,
     schema: str,
+    answers_path: str | None = None,
 ) -> DataFrame:
     """Sum counts by key over all blocks, and let each block work with the totals of its own keys.
 
@@ -106,6 +107,9 @@ def with_totals(
     gives a value of `answer_type` for each offer of a `Tally`. `receive` gets a block's answers in the order of its
     keys, and returns rows of `schema`. `offering` and `receiving` hold the same blocks, with the columns that
     `offer` and `receive` read.
+
+    Where the offers are large, give an `answers_path`. The answers are then stored first, and the offers' shuffle
+    files are freed before the blocks are shuffled.
     """
     range_starts = np.array([(number << 64) // key_ranges for number in range(key_ranges)], np.uint64)
 
@@ -130,6 +134,8 @@ def with_totals(
 
     offers = offering.mapInArrow(send, "block long, range long, keys binary, counts binary")
     answered = offers.groupBy("range").applyInArrow(add_up, "block long, range long, answers binary")
+    if answers_path:
+        answered, _ = settled(answered, answers_path)
     return receiving.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(deliver, schema)
 
 
