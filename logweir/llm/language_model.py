@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import bounds_of, sums
+from logweir.llm.arrays import bounds_of, distinct, sums
 from logweir.llm.blocks import Block, Tally, block_row, with_totals, word_blocks
 from logweir.llm.corpus import settled
 from logweir.llm.seating import draw_tables
@@ -30,9 +30,9 @@ SCORES = "doc_id long, trained_on boolean, n_tokens long, n_known long, unigram_
 _BOUNDARY = np.iinfo(np.uint64).max
 
 _COUNTED = np.dtype([("count", np.int64), ("elected", bool)])
-_SWEPT = np.dtype(
-    [(name, np.float32) for name in ("context_tables", "parent_mass", "parent_tables", "opening", "word_weight")]
-)
+_WORD_TOTALS = ("context_tables", "parent_customers", "parent_tables")
+_SWEPT = np.dtype([(name, np.float32) for name in (*_WORD_TOTALS, "elected", "opening", "word_weight")])
+_SEATING = "tables binary, word_tables binary, all_tables long"
 
 
 class Corpus(NamedTuple):
@@ -50,8 +50,8 @@ class Sweep(NamedTuple):
     """The outcome of a sweep.
 
     Per block, `state` has the seating that it drew (`tables` by dish and `word_tables`), and what predictions need
-    of the seating before: each word's `context_tables` and `parent_mass`. `tables` counts all tables of the new
-    seating, and `parent_tables` those of the parent under the one before.
+    of the seating before: the `word_totals`. `tables` counts all tables of the new seating, and `parent_tables` those
+    of the parent under the one before.
     """
 
     state: DataFrame
@@ -85,10 +85,14 @@ def score_documents(
     learned = F.lit(True) if trained_on is None else F.coalesce(trained_on, F.lit(False))
     with temporary_folder(documents.sparkSession) as work:
         corpus, first = _count(*word_blocks(documents, f"{work}/blocks", trained_on=learned), work)
-        sampler, sweeps = Sampler(discount, strength, parent_discount, seed), [first]
-        for number in range(burn_in + samples):
-            sweeps.append(sampler.sweep(corpus, sweeps[-1], number, f"{work}/sweep-{number}"))
-        scores, _ = settled(sampler.scores(corpus, sweeps[burn_in:]))
+        sampler = Sampler(discount, strength, parent_discount, seed)
+        with temporary_folder(documents.sparkSession) as discarded:
+            for number in range(burn_in):
+                first = sampler.sweep(corpus, first, number, f"{work if number + 1 == burn_in else discarded}/{number}")
+        sweeps = [first]
+        for number in range(burn_in, burn_in + samples):
+            sweeps.append(sampler.sweep(corpus, sweeps[-1], number, f"{work}/{number}"))
+        scores, _ = settled(sampler.scores(corpus, sweeps))
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return scores.withColumns({"train_tokens": F.lit(corpus.tokens).cast("long"), "perplexity": perplexity})
 
@@ -108,14 +112,13 @@ class Sampler:
 
         def answer(tally: Tally) -> np.ndarray:
             rng = self._random(number, 1, tally.key_range)
-            context_tables, parent_customers = tally.totals.T
-            parent_tables = draw_tables(parent_customers, np.full(len(tally.totals), from_base), self.parent_discount, rng)
-            mass = parent_customers - self.parent_discount * parent_tables
+            context_tables, customers = tally.totals.T
+            tables = draw_tables(customers, np.full(len(customers), from_base), self.parent_discount, rng)
             opening = self._opening(context_tables, self.discount, rng)
-            word_weight = (rng.standard_gamma(mass) + from_base) / parent_total
-            answers = np.column_stack([context_tables, mass, parent_tables, opening, word_weight]).astype(np.float32)
-            answers = answers[tally.key_of].view(_SWEPT)[:, 0]
-            answers["parent_tables"] *= tally.elected
+            weight = (rng.standard_gamma(customers - self.parent_discount * tables) + from_base) / parent_total
+            columns = [context_tables, customers, tables, np.zeros(len(tables)), opening, weight]
+            answers = np.stack(columns, axis=1, dtype=np.float32).take(tally.key_of, axis=0).view(_SWEPT)[:, 0]
+            answers["elected"] = tally.elected
             return answers
 
         def reseat(block: Block, words: np.ndarray) -> pa.Table:
@@ -125,9 +128,8 @@ class Sampler:
             return block_row(
                 block.number,
                 **_seating(context, word, tables, block["lone_tables"]),
-                context_tables=words["context_tables"],
-                parent_mass=words["parent_mass"],
-                parent_tables=int(words["parent_tables"].sum(dtype=np.float64)),
+                word_totals=np.array([words[name] for name in _WORD_TOTALS], np.int64),
+                parent_tables=int(words["parent_tables"].sum(where=words["elected"] > 0, dtype=np.float64)),
             )
 
         state = with_totals(
@@ -138,7 +140,7 @@ class Sampler:
             answer,
             reseat,
             _SWEPT,
-            f"block long, {_SEATING}, context_tables binary, parent_mass binary, parent_tables long",
+            f"block long, {_SEATING}, word_totals binary, parent_tables long",
         )
         state, found = settled(state, path, tables=F.sum("all_tables"), parent_tables=F.sum("parent_tables"))
         return Sweep(state, found["tables"] or 0, found["parent_tables"] or 0)
@@ -155,7 +157,7 @@ class Sampler:
         def offer_tables(block: Block) -> tuple[np.ndarray, np.ndarray]:
             tables = np.zeros(len(block["hosted"]), np.int64)
             tables[block["hosted"]] = sum(block[f"tables_{sample}"] for sample in range(len(parents)))
-            return np.unique(_bigram_keys(block, *_tokens(block)), return_counts=True)[0][block["bigram_counts"] > 1], tables
+            return distinct(_bigram_keys(block, *_tokens(block)))[block["bigram_counts"] > 1], tables
 
         def score(block: Block, shared_tables: np.ndarray) -> pa.Table:
             context, word = _tokens(block)
@@ -165,9 +167,9 @@ class Sampler:
             own_mass -= self.discount * tables
             mass = own_mass[np.unique(_bigram_keys(block, context, word), return_inverse=True)[1]]
             for sample, (from_base, parent_total) in enumerate(parents):
-                backing_off = self.strength + self.discount * block[f"context_tables_{sample}"].astype(np.float64)
-                in_parent = (block[f"parent_mass_{sample}"].astype(np.float64) + from_base) / parent_total
-                mass += backing_off[context] * (in_parent / len(parents))[word]
+                context_tables, customers, tables = block[f"word_totals_{sample}"]
+                in_parent = (customers - self.parent_discount * tables + from_base) / parent_total
+                mass += (self.strength + self.discount * context_tables)[context] * (in_parent / len(parents))[word]
             bounds = bounds_of(block["lengths"] + 1)
             return pa.table(
                 {
@@ -184,7 +186,7 @@ class Sampler:
         words = corpus.blocks.join(corpus.dishes.select("block", "bigram_counts", "hosted"), "block")
         return with_totals(
             _with_samples(words, seatings, "tables"),
-            _with_samples(words.join(corpus.word_counts, "block"), totals, "context_tables", "parent_mass"),
+            _with_samples(words.join(corpus.word_counts, "block"), totals, "word_totals"),
             corpus.key_ranges,
             offer_tables,
             lambda tally: tally.totals[tally.key_of, 0],
@@ -201,9 +203,6 @@ class Sampler:
         return np.random.default_rng([self.seed, *place])
 
 
-_SEATING = "tables binary, word_tables binary, all_tables long"
-
-
 def _seating(context: np.ndarray, word: np.ndarray, tables: np.ndarray, lone_tables: np.ndarray) -> dict:
     """The columns of `_SEATING`. `word_tables` counts each word's tables as a context, and then as a dish."""
     by_word = [np.bincount(side, tables, lone_tables.shape[1]) for side in (context, word)]
@@ -241,8 +240,10 @@ def _count(blocks: DataFrame, key_ranges: int, work: str) -> tuple[Corpus, Sweep
     words = with_totals(blocks, blocks.select("block"), key_ranges, _offer_words, _counted, _keep_words, _COUNTED, schema)
     words, size = settled(words, f"{work}/words", tokens=F.sum("tokens"), different=F.sum("different"))
     schema = f"block long, bigram_counts binary, hosted binary, dishes binary, customers binary, lone_tables binary, {_SEATING}"
-    dishes = with_totals(blocks, blocks, key_ranges, _offer_bigrams, _counted, _host_dishes, _COUNTED, schema)
-    dishes, seated = settled(dishes, f"{work}/dishes", tables=F.sum("all_tables"))
+    with temporary_folder(blocks.sparkSession) as counts:
+        steps = _offer_bigrams, _counted, _host_dishes
+        dishes = with_totals(blocks, blocks, key_ranges, *steps, _COUNTED, schema, f"{counts}/bigrams")
+        dishes, seated = settled(dishes, f"{work}/dishes", tables=F.sum("all_tables"))
     word_counts = words.select("block", "word_counts")
     corpus = Corpus(blocks, key_ranges, dishes, word_counts, size["tokens"] or 0, size["different"] or 0)
     return corpus, Sweep(dishes, seated["tables"] or 0, corpus.different)
