@@ -17,7 +17,9 @@ ROWS_PER_PIECE = 100_000
 PAIRING_ROWS_PER_PIECE = 1_000
 
 _ROW_OVERHEAD_BYTES = 64
-_MAX_SALTED_KEYS = 100_000
+
+# Lists of key hashes are cut down to this many leading bits before a broadcast, which bounds them to a million rows.
+_LISTED_HASH_BITS = 20
 
 
 class TableSize(NamedTuple):
@@ -69,12 +71,12 @@ def salted_join(
     """An inner or left shuffle join that spreads each hot key of `left` over many tasks.
 
     A key with more than `rows_per_piece` left rows is cut into pieces of that size, and only that
-    key's right rows are copied to each piece. The list of hot keys is broadcast: it holds two
-    numbers for each of the 100,000 hottest, so a key that misses it has under 0.001% of the rows
-    and is joined in one piece. The result always equals the plain join's.
+    key's right rows are copied to each piece. The list of hot keys is broadcast. It has a row for
+    each of at most a million ranges of hashes, so where hot keys are so many that they share a range,
+    the keys between them are cut as well. The result always equals the plain join's.
 
     Finding the hot keys takes a pass over the key columns of `left`. Give `key_counts`, the keys with
-    their `count`, if those are at hand, or from similar data if `left` is a stream.
+    their `count`, if those are at hand.
     """
     hot_keys = _hot_keys(left, keys, rows_per_piece or ROWS_PER_PIECE, key_counts)
     own_piece = F.coalesce(_own_piece(left), F.lit(0))
@@ -99,16 +101,31 @@ def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataF
     return rows.alias("candidate").join(known.alias("known"), same_key, "left_anti")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in `wanted`, and all those of some other keys, without shuffling the rows.
+
+    The fewer keys are wanted, the fewer others pass: one in a hundred for ten thousand.
+    """
+    ranges = wanted.select(_hash_range(keys).alias("_wanted")).distinct()
+    return rows.join(F.broadcast(ranges), _hash_range(keys) == F.col("_wanted"), "left_semi")
+
+
+def _hash_range(keys: Sequence[str]) -> Column:
+    return F.shiftright(F.xxhash64(*keys), 64 - _LISTED_HASH_BITS)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], per_piece: int, key_counts: DataFrame | None = None) -> DataFrame:
-    key_hash = F.xxhash64(*keys).alias("_hot_key")
+    key_hash = F.xxhash64(*keys).alias("_hash")
     counts = rows.groupBy(key_hash).count() if key_counts is None else key_counts.select(key_hash, "count")
-    hottest = counts.where(F.col("count") > per_piece).orderBy(F.desc("count"), "_hot_key").limit(_MAX_SALTED_KEYS)
-    return hottest.groupBy("_hot_key").agg(F.ceil(F.max("count") / per_piece).alias("_pieces"))
+    hash_range = F.shiftright("_hash", 64 - _LISTED_HASH_BITS).alias("_range")
+    hot = counts.where(F.col("count") > per_piece).groupBy(hash_range)
+    pieces = F.ceil(F.max("count") / per_piece)
+    return hot.agg(F.min("_hash").alias("_first_hot"), F.max("_hash").alias("_last_hot"), pieces.alias("_pieces"))
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, salt: Column) -> DataFrame:
-    marked = rows.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_hot_key"), "left")
-    return marked.select(*rows.columns, salt.alias("salt"))
+    is_hot = (_hash_range(keys) == F.col("_range")) & F.xxhash64(*keys).between(F.col("_first_hot"), F.col("_last_hot"))
+    return rows.join(F.broadcast(hot_keys), is_hot, "left").select(*rows.columns, salt.alias("salt"))
 
 
 def _own_piece(rows: DataFrame) -> Column:

@@ -30,6 +30,15 @@ def test_salt_spreads_a_hot_key_and_no_other(spark, monkeypatch):
     assert len(pieces) == 10 and max(pieces.values()) < 150
 
 
+def test_hot_keys_are_all_spread_when_they_outnumber_the_rows_of_their_list(spark, monkeypatch):
+    monkeypatch.setattr("logweir.operators.joins.ROWS_PER_PIECE", 10)
+    monkeypatch.setattr("logweir.operators.joins._LISTED_HASH_BITS", 2)
+    rows = spark.range(5000).withColumn("key", F.col("id") % 50)
+    pieces = with_salt(rows, ["key"]).groupBy("key").agg(F.count_distinct("salt")).collect()
+    assert min(count for _, count in pieces) > 5
+    assert salted_join(rows, spark.range(500).toDF("key"), ["key"]).count() == 5000
+
+
 def test_null_keys_count_as_known(spark):
     rows, known = (frame(spark, "a int, b int", keys) for keys in ([(1, None), (1, 2), (None, None)], [(1, None)]))
     assert_same_rows(absent_from(rows, known, ["a", "b"]), [(1, 2), (None, None)])
