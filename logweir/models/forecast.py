@@ -14,9 +14,14 @@ from logweir.sources.scratch import stored_with
 
 log = logging.getLogger(__name__)
 
-HISTORY_HOURS = 21 * 24
+# The baseline guesses the mean of this many hours before the forecast.
+BASELINE_HOURS = 21 * 24
 
-# Only this part of a weekday's departure from the usual level is believed: it was seen just three times.
+# A day with less than this share of the traffic of the day on which a typical request falls comes from a stray
+# clock or an outage, and says nothing about the rhythm.
+_STRAY_DAY_SHARE = 0.05
+
+# Only this part of a weekday's departure from the usual level is believed, as it rests on few days.
 _WEEKDAY_TRUST = 0.5
 
 
@@ -29,16 +34,16 @@ class Forecast(NamedTuple):
 
 
 def traffic_forecast(requests: DataFrame, start: datetime, hours: int = 6 * 24) -> Forecast:
-    """Forecast the `hours` from `start` (a whole hour) from the three weeks before, beside the actual counts.
+    """Forecast the `hours` from `start` (a whole hour) from all earlier days, beside the actual counts.
 
     An hour's forecast is the median for its time of day, scaled by the level of its weekday. Medians
     keep outages and bursts in the history from leaking into the forecast.
     """
     first_hour = int(start.timestamp()) // HOUR
-    in_history = F.col("hour").between(first_hour - HISTORY_HOURS, first_hour - 1)
-    series, sums = stored_with(hourly_requests(requests), history=total(F.when(in_history, F.col("requests"))))
+    in_baseline = F.col("hour").between(first_hour - BASELINE_HOURS, first_hour - 1)
+    series, sums = stored_with(hourly_requests(requests), recent=total(F.when(in_baseline, F.col("requests"))))
 
-    history = _with_calendar(series.where(in_history))
+    history = _without_stray_days(_with_calendar(series.where(F.col("hour") < first_hour)))
     rhythm = history.groupBy("time_of_day").agg(F.median("requests").alias("usual"))
     day_levels = history.join(rhythm, "time_of_day").groupBy("weekday", "day").agg(
         F.try_divide(F.sum("requests"), F.sum("usual")).alias("level")
@@ -54,7 +59,7 @@ def traffic_forecast(requests: DataFrame, start: datetime, hours: int = 6 * 24)
             (F.col("usual") * F.col("level")).alias("forecast"),
         ),
         error=F.avg(F.abs(F.col("actual") - F.col("forecast"))),
-        baseline_error=F.avg(F.abs(F.col("actual") - sums["history"] / HISTORY_HOURS)),
+        baseline_error=F.avg(F.abs(F.col("actual") - sums["recent"] / BASELINE_HOURS)),
     )
     log.info("traffic forecast: mean absolute error %(error).2f, against %(baseline_error).2f for the baseline", errors)
     return Forecast(forecast, **errors)
@@ -63,3 +68,9 @@ def traffic_forecast(requests: DataFrame, start: datetime, hours: int = 6 * 24)
 def _with_calendar(hours: DataFrame) -> DataFrame:
     day = F.floor(F.col("hour") / 24)
     return hours.withColumns({"day": day, "weekday": F.pmod(day, 7), "time_of_day": F.pmod("hour", 24)})
+
+
+def _without_stray_days(history: DataFrame) -> DataFrame:
+    days = history.groupBy("day").agg(F.sum("requests").alias("size"))
+    typical = days.agg(F.percentile("size", 0.5, F.col("size"))).first()[0] or 0
+    return history.join(days.where(F.col("size") >= typical * _STRAY_DAY_SHARE), "day", "left_semi")

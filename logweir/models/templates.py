@@ -1,81 +1,77 @@
 """Learning the site's URL templates, such as `/product/{number}/{text}`, from the log itself.
 
-Paths with the same first segment and the same depth form a family. Within a family, a word is part
-of the template if few words compete for its position, or if many of the family's paths have it
-there. Distinct paths vote, not requests, so one popular product does not become a template.
+Paths with the same first segment and the same depth form a family. Each word is judged at its place in its
+family by its own support, whatever other words stand there:
+
+- Before any number, a plain word is fixed once it has been requested a few times.
+- Behind a number, or with digits or several hyphens of its own, a word tends to be the name of one item. It is fixed
+  only if many different paths have it. Paths vote, not requests, so one popular product does not become a template.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.numbers import total
 from logweir.functions.text import matches_in_full
 from logweir.functions.urls import url_path
-from logweir.operators.joins import lookup_join
-from logweir.operators.ranking import top_k
-from logweir.operators.reuse import shared
-from logweir.sources.scratch import stored, stored_with
+from logweir.operators.joins import lookup_join, measure
+from logweir.sources.scratch import stored, stored_with_size
 
-# A position has at most this many fixed words, and a family needs this share of the requests.
-MAX_WORDS = 12
-MIN_FAMILY_SHARE = 1 / 2_000
+MIN_REQUESTS = 20
+MIN_PATHS = 10
 
-_FAMILY = ["section", "depth"]
+_PLACE = ["section", "depth", "position", "word"]
 
 
 def url_templates(requests: DataFrame) -> DataFrame:
     """The learned templates, each with its `requests`, distinct `paths` and most requested path."""
-    paths, vocabulary = _learn(requests)
+    paths = _requests_per_path(requests)
     busiest = F.min(F.struct((-F.col("requests")).alias("order"), "path"))
     return (
-        with_template(paths, vocabulary, "path")
+        _templates(paths, _vocabulary(paths))
         .groupBy("template")
         .agg(F.sum("requests").alias("requests"), F.count("*").alias("paths"), busiest.path.alias("example_path"))
     )
 
 
 def learn_vocabulary(requests: DataFrame) -> DataFrame:
-    """The fixed words of each family, for `with_template`. It has at most 2,000 rows."""
-    return _learn(requests)[1]
+    """The fixed words with their places, for `with_template`."""
+    return _vocabulary(_requests_per_path(requests))
 
 
 def with_template(rows: DataFrame, vocabulary: DataFrame, url: str = "url") -> DataFrame:
     """Add each URL's `template`. A segment that is no fixed word becomes `{number}` or `{text}`."""
+    paths = rows.select(url_path(url).alias("path")).distinct()
+    templates, size = stored_with_size(_templates(paths, vocabulary).toDF("_path", "template"))
+    return lookup_join(rows.withColumn("_path", url_path(url)), templates, ["_path"], size).drop("_path")
 
-    def generalised(word: Column, position: Column) -> Column:
-        fixed = F.array_contains("fixed_words", F.struct(position.alias("position"), word.alias("word")))
-        return F.when(fixed | (word == ""), word).when(_is_number(word), "{number}").otherwise("{text}")
 
-    known = lookup_join(_with_family(rows, url), vocabulary, _FAMILY)
-    return known.select(*rows.columns, F.array_join(F.transform("words", generalised), "/").alias("template"))
+def _requests_per_path(requests: DataFrame) -> DataFrame:
+    return stored(requests.groupBy(url_path("url").alias("path")).agg(F.count("*").alias("requests")))
 
 
-def _learn(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The requests per distinct path, and the vocabulary learned from them."""
-    per_path = requests.groupBy(url_path("url").alias("path")).agg(F.count("*").alias("requests"))
-    paths, sums = stored_with(per_path, requests=total("requests"))
-    words = shared(
-        _with_family(paths, "path")
-        .select(*_FAMILY, "requests", F.posexplode("words").alias("position", "word"))
-        .groupBy(*_FAMILY, "position", "word")
-        .agg(F.count("*").alias("paths"), F.sum("requests").alias("requests"))
-    )
-    place = [*_FAMILY, "position"]
-    contests = words.groupBy(*place).agg(
-        F.count("*").alias("rivals"), F.sum("paths").alias("family_paths"), F.sum("requests").alias("family_requests")
-    )
-    recurs = (F.col("paths") > 1) & (F.col("paths") * MAX_WORDS >= F.col("family_paths"))
-    fixed = (
-        top_k(words.where(~_is_number(F.col("word"))), place, [F.desc("paths"), "word"], MAX_WORDS)
-        .join(contests.where(F.col("family_requests") >= sums["requests"] * MIN_FAMILY_SHARE), place)
-        .where((F.col("rivals") <= MAX_WORDS) | recurs)
+def _vocabulary(paths: DataFrame) -> DataFrame:
+    behind_number = F.exists(F.slice("words", 1, F.col("position")), _is_number)
+    support = _words(paths).where(~_is_number(F.col("word"))).groupBy(*_PLACE).agg(
+        F.count("*").alias("paths"), F.sum(F.when(~behind_number, F.col("requests"))).alias("requests")
     )
-    return paths, stored(fixed.groupBy(*_FAMILY).agg(F.collect_list(F.struct("position", "word")).alias("fixed_words")))
+    is_plain = ~F.col("word").rlike(r"\d|-.*-")
+    fixed = support.where((F.col("paths") >= MIN_PATHS) | (is_plain & (F.col("requests") >= MIN_REQUESTS)))
+    return stored(fixed.select(*_PLACE, F.lit(True).alias("fixed")))
+
+
+def _templates(paths: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the `template` to rows with different paths."""
+    word = F.col("word")
+    generalised = F.when(F.col("fixed") | (word == ""), word).when(_is_number(word), "{number}").otherwise("{text}")
+    in_order = F.sort_array(F.collect_list(F.struct("position", generalised.alias("word")))).word
+    known = lookup_join(_words(paths).drop("words"), vocabulary, _PLACE, measure(vocabulary))
+    return known.groupBy(*paths.columns).agg(F.array_join(in_order, "/").alias("template"))
 
 
-def _with_family(rows: DataFrame, url: str) -> DataFrame:
-    split = rows.withColumn("words", F.split(url_path(url), "/"))
-    return split.withColumns({"section": F.coalesce(F.get("words", 1), F.lit("")), "depth": F.size("words")})
+def _words(paths: DataFrame) -> DataFrame:
+    split = paths.withColumn("words", F.split("path", "/"))
+    family = split.withColumns({"section": F.coalesce(F.get("words", 1), F.lit("")), "depth": F.size("words")})
+    return family.select("*", F.posexplode("words").alias("position", "word"))
 
 
 def _is_number(word: Column) -> Column:

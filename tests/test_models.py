@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from logweir.functions.times import HOUR
 from logweir.models.anomalies import client_anomaly_scores
 from logweir.models.bots import latest_verdicts, score_clients, train_bot_classifier
-from logweir.models.forecast import HISTORY_HOURS, traffic_forecast
+from logweir.models.forecast import BASELINE_HOURS, traffic_forecast
 from logweir.models.segments import client_segments
 from logweir.models.templates import learn_vocabulary, url_templates, with_template
 from logweir.queries.estimates import FORECAST_FROM, HELD_OUT_FROM
 from logweir.sources.archive import read_table
-from tests.builders import MIDNIGHT, parsed, request
+from tests.builders import MIDNIGHT, frame, parsed, request
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -75,21 +76,32 @@ def test_clients_that_behave_alike_share_one_segment(spark):
 
 
 def test_forecast_learns_the_rhythm_from_the_past_alone(spark):
-    chance, start, outage, burst = random.Random(1), MIDNIGHT + timedelta(hours=HISTORY_HOURS), 100, 200
-    counts = {hour: hour % 24 + chance.randrange(4) for hour in range(HISTORY_HOURS + 144)} | {outage: 0, burst: 900}
+    chance, start, outage, burst = random.Random(1), MIDNIGHT + timedelta(hours=BASELINE_HOURS), 100, 200
+    counts = {hour: hour % 24 + chance.randrange(4) for hour in range(BASELINE_HOURS + 144)} | {outage: 0, burst: 900}
     rows = {hour: [request(second=hour * HOUR + n) for n in range(count)] for hour, count in counts.items()}
     forecast = traffic_forecast(parsed(spark, [row for hour in rows for row in rows[hour]]), start)
     _, actual, expected = map(np.array, zip(*sorted(rows_of(forecast.hours))))
 
-    baseline = np.mean([counts[hour] for hour in range(HISTORY_HOURS)])
-    assert list(actual) == [counts[HISTORY_HOURS + hour] for hour in range(144)]
+    baseline = np.mean([counts[hour] for hour in range(BASELINE_HOURS)])
+    assert list(actual) == [counts[BASELINE_HOURS + hour] for hour in range(144)]
     assert forecast.error == pytest.approx(np.abs(actual - expected).mean())
     assert forecast.baseline_error == pytest.approx(np.abs(actual - baseline).mean())
     assert forecast.error < forecast.baseline_error / 4
-    blind = traffic_forecast(parsed(spark, [row for hour in range(HISTORY_HOURS) for row in rows[hour]]), start)
+    blind = traffic_forecast(parsed(spark, [row for hour in range(BASELINE_HOURS) for row in rows[hour]]), start)
     assert_same_rows(blind.hours.drop("actual"), forecast.hours.drop("actual"))
 
 
+def test_a_fourth_week_changes_the_forecast_but_stray_days_do_not(spark):
+    def forecast(weekly_levels: list[int], stray_days: int = 0) -> set[float]:
+        hours = range(-168 * len(weekly_levels), 0)
+        rows = [request(second=hour * HOUR) for hour in hours for _ in range(weekly_levels[hour // 168])]
+        strays = [request(second=-(9000 + day) * 24 * HOUR) for day in range(stray_days)]
+        return {row.forecast for row in traffic_forecast(parsed(spark, rows + strays), MIDNIGHT).hours.collect()}
+
+    assert forecast([2, 4, 6], stray_days=60) == {4}
+    assert forecast([8, 2, 4, 6]) == {5}
+
+
 def test_forecast_is_complete_for_awkward_times(spark, odd_archive):
     hours = traffic_forecast(read_table(spark, odd_archive, "parsed_requests"), FORECAST_FROM).hours
     assert hours.where("forecast >= 0 AND NOT isnan(forecast) AND actual >= 0").count() == 144
@@ -124,6 +136,17 @@ def test_templates_are_recovered_and_fit_unseen_urls(spark):
     assert dict(unseen.select("url", "template").collect()) == urls(999)
 
 
+@pytest.mark.parametrize("count", [13, 200])
+def test_busy_endpoints_and_rare_ones_keep_their_templates_however_many_there_are(spark, count):
+    names = ["".join(letters) for letters in product("abcdefghijklmnop", repeat=2)][:count]
+    expected = {f"/api/{name}": 1000 for name in names} | {"/checkout/done": 40}
+    slugs = {f"/product/{number}/{name}": 1000 for number, name in enumerate(names)}
+    urls = frame(spark, "url string, requests int", [*expected.items(), *slugs.items(), ("/api/probe", 1)])
+    learned = url_templates(urls.select(F.explode(F.array_repeat("url", F.col("requests"))).alias("url")))
+    generalised = {"/product/{number}/{text}": 1000 * count, "/api/{text}": 1}
+    assert {row.template: row.requests for row in learned.collect()} == expected | generalised
+
+
 def test_open_ended_models_account_for_every_awkward_request(spark, odd_archive):
     requests = read_table(spark, odd_archive, "parsed_requests")
     for result in (url_templates(requests), client_anomaly_scores(requests)):
