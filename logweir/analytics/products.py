@@ -1,23 +1,24 @@
 """Products that visitors look at together.
 
 Views are paired only with the same visitor's views in the adjacent time slots, never across a whole
-history. That is little work for people. But one visitor, say a gateway or a scraper that poses as a
+history. That is little work for people. But a crowded visitor, say a gateway or a scraper that poses as a
 browser, can view much of the catalogue every few minutes, and its pairs would dwarf all others.
-Since it adds at most 1 to any count, its pairs are not listed: it is asked only about those that
-could reach a top list. The result is exact either way.
+Since each such visitor adds at most 1 to a count, their pairs are listed only as far as they could
+reach a top list. The result is exact either way.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.analytics.visits import served_to_people
-from logweir.functions.numbers import total
-from logweir.functions.times import HOUR, MINUTE, slot_of
+from logweir.functions.times import MINUTE, slot_of
 from logweir.operators.joins import lookup_join, pairing_join, salted_join
 from logweir.operators.ranking import top_k
 from logweir.operators.report import TOP_LIST_LENGTH
-from logweir.operators.timeline import overlapping_slices
-from logweir.sources.scratch import stored
+from logweir.sources.scratch import stored, stored_with_size
 
 CO_VIEW_SECONDS = 5 * MINUTE
 
@@ -25,18 +26,21 @@ CO_VIEW_SECONDS = 5 * MINUTE
 CROWDED_PARTNERS = 100
 
 _PAIR = ["product", "other_product"]
+_WIDENING = 8
 
 
 def co_viewed_products(requests: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
     """For each product, the `k` that most visitors viewed within five minutes of it."""
     stays = stored(_stays(requests))
-    crowded = _most_crowded_visitor(stays)
-    if crowded is None:
-        counts = _visitors_per_pair(stays)
+    crowds, size = stored_with_size(_crowded_visitors(stays))
+    if size.rows:
+        marked = lookup_join(stays, crowds.withColumn("crowded", F.lit(True)), ["visitor"], size)
+        crowded = stored(marked.where("crowded").drop("crowded"))
+        counts = stored(_visitors_per_pair(marked.where(F.col("crowded").isNull()).drop("crowded")))
+        best = _with_crowded_visitors(counts, crowded, k)
     else:
-        apart = F.col("visitor") == F.lit(crowded)
-        counts = _add_one_visitor(stored(_visitors_per_pair(stays.where(~apart))), stays.where(apart), k)
-    return _best_partners(counts, k).select("product", "rank", "other_product", "visitors")
+        best = _best_partners(_visitors_per_pair(stays), k)
+    return best.select("product", "rank", "other_product", "visitors")
 
 
 def _stays(requests: DataFrame) -> DataFrame:
@@ -66,14 +70,14 @@ def _is_close() -> Column:
     return F.greatest(F.col("other_first") - F.col("last"), F.col("first") - F.col("other_last")) <= CO_VIEW_SECONDS
 
 
+def _counted(neighbours: DataFrame) -> DataFrame:
+    return neighbours.where(_is_close()).groupBy(*_PAIR).agg(F.count_distinct("visitor").alias("visitors"))
+
+
 def _visitors_per_pair(stays: DataFrame) -> DataFrame:
     """Pairs are counted in one order only, and mirrored afterwards."""
     neighbours = pairing_join(stays, _nearby(stays), ["visitor", "slot"])
-    co_views = neighbours.where(_is_close() & (F.col("product") < F.col("other_product")))
-    return _in_both_orders(co_views.groupBy(*_PAIR).agg(F.count_distinct("visitor").alias("visitors")))
-
-
-def _in_both_orders(counts: DataFrame) -> DataFrame:
+    counts = _counted(neighbours.where(F.col("product") < F.col("other_product")))
     mirrored = F.struct(F.col("other_product").alias("product"), F.col("product").alias("other_product"))
     return counts.select(F.inline(F.array(F.struct(*_PAIR), mirrored)), "visitors")
 
@@ -82,49 +86,60 @@ def _best_partners(counts: DataFrame, k: int) -> DataFrame:
     return top_k(counts, ["product"], [F.desc("visitors"), "other_product"], k)
 
 
-def _most_crowded_visitor(stays: DataFrame) -> bytes | None:
-    """The visitor with the most pairs, if it is crowded and has more than all the others together."""
+def _crowded_visitors(stays: DataFrame) -> DataFrame:
     slots = stays.groupBy("visitor", "slot").agg(F.count("*").cast("double").alias("products"))
-    work = slots.groupBy("visitor").agg(F.sum(F.col("products") ** 2).alias("pairs"), F.sum("products").alias("stays"))
-    worst, all_pairs = work.agg(F.max(F.struct("pairs", "stays", "visitor")), F.sum("pairs")).first()
-    dominates = worst and worst.pairs > max(worst.stays * CROWDED_PARTNERS, all_pairs / 2)
-    return worst.visitor if dominates else None
+    partners = (F.sum(F.col("products") ** 2) / F.sum("products")).alias("partners")
+    return slots.groupBy("visitor").agg(partners).where(F.col("partners") > CROWDED_PARTNERS).select("visitor")
 
 
-def _add_one_visitor(counts: DataFrame, stays: DataFrame, k: int) -> DataFrame:
-    """The pairs that can reach a top list, with one more visitor's co-views added to the others' `counts`.
+def _with_crowded_visitors(counts: DataFrame, stays: DataFrame, k: int) -> DataFrame:
+    """The top lists, from the other visitors' `counts` and the stays of the crowded ones.
 
-    A pair that others have is a contender only if it is at most 1 short of its product's k-th count.
-    A pair that no one else has counts 1, so it can only make the list as one of the k smallest partners.
+    Of a product's pairs, its `viewers` among the crowded are first asked about those that others have too and that
+    they could lift into the list. Their remaining partners are taken in ascending order, more in each pass, until no
+    later one could enter the list.
     """
-    cut_offs = _best_partners(counts, k).groupBy("product").agg(F.min("visitors").alias("cut_off"))
-    contenders = salted_join(counts, cut_offs, ["product"]).where(F.col("visitors") + 1 >= F.col("cut_off"))
-    contenders = stored(contenders.drop("cut_off"))
-
-    own = _co_viewed_among(contenders, stays).unionByName(_smallest_partners(stays, k)).withColumn("own", F.lit(1))
-    together = contenders.unionByName(own, allowMissingColumns=True).groupBy(*_PAIR)
-    return together.agg((total("visitors") + F.coalesce(F.max("own"), F.lit(0))).alias("visitors"))
-
-
-def _co_viewed_among(pairs: DataFrame, stays: DataFrame) -> DataFrame:
-    """Those of `pairs` that one visitor co-viewed, looked for around its stays on the less viewed product."""
+    viewed = stays.groupBy("product").agg(F.count_distinct("visitor").alias("viewers"), F.count("*").alias("stays"))
+    viewed, leaders = stored(viewed), stored(_best_partners(counts, k))
+    cut_offs = leaders.groupBy("product").agg(F.min("visitors").alias("cut_off")).join(viewed, "product")
+    can_be_lifted = F.col("visitors") + F.col("viewers") >= F.col("cut_off")
+    contenders = stored(salted_join(counts, cut_offs, ["product"]).where(can_be_lifted).select(*counts.columns))
+    together = contenders.unionByName(_co_viewed_among(contenders, stays, viewed)).groupBy(*_PAIR)
+    known = stored(_best_partners(together.agg(F.sum("visitors").alias("visitors")), k).drop("rank"))
+
+    lists, unsettled = [leaders.join(viewed, "product", "left_anti")], viewed
+    for number in count():
+        listed, horizons = _first_partners(stays, unsettled, 2 * k * _WIDENING**number)
+        # A pair that others have too is listed with a part of its count only, so the greater count is the right one.
+        found = known.join(unsettled, "product", "left_semi").unionByName(listed).groupBy(*_PAIR)
+        best = stored(_best_partners(found.agg(F.max("visitors").alias("visitors")), k))
+        last = unsettled.join(horizons, "product").join(best.where(F.col("rank") == k), "product", "left")
+        unbeatable = F.col("visitors") + (F.col("other_product") < F.col("horizon")).cast("int") > F.col("viewers")
+        unsettled, size = stored_with_size(last.where(~unbeatable.eqNullSafe(True)).select(*viewed.columns))
+        lists.append(best.join(unsettled, "product", "left_anti"))
+        if not size.rows:
+            return reduce(DataFrame.unionByName, lists)
+
+
+def _co_viewed_among(pairs: DataFrame, stays: DataFrame, viewed: DataFrame) -> DataFrame:
+    """The `visitors` of those `pairs` that have any, looked for around the stays on the less viewed product."""
     for side in _PAIR:
-        pairs = lookup_join(pairs, stays.groupBy("product").count().toDF(side, f"{side}_stays"), [side]).dropna()
+        pairs = lookup_join(pairs, viewed.select("product", "stays").toDF(side, f"{side}_stays"), [side]).dropna()
     swapped = F.col("product_stays") > F.col("other_product_stays")
     swap = {side: F.when(F.col("swapped"), F.col(other)).otherwise(F.col(side)) for side, other in (_PAIR, _PAIR[::-1])}
     questions = pairs.select(*_PAIR, swapped.alias("swapped")).withColumns(swap)
-    asked = pairing_join(stays.drop("visitor"), questions, ["product"])
-    return asked.join(_nearby(stays), ["slot", "other_product"]).where(_is_close()).withColumns(swap).select(*_PAIR)
-
-
-def _smallest_partners(stays: DataFrame, k: int) -> DataFrame:
-    """For each product of one visitor, at least the `k` smallest others that it viewed close to it."""
-    views = stays.select("product", F.explode(F.array_distinct(F.array("first", "last"))).alias("second"))
-    first_few = top_k(views, ["second"], ["product"], k + 1)
-    per_second = first_few.groupBy("second").agg(F.collect_list("product").alias("few"))
-    close = Window.partitionBy("slice").orderBy("second").rangeBetween(-CO_VIEW_SECONDS, CO_VIEW_SECONDS)
-    smallest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("few").over(close)))), 1, k + 1)
-    sliced = overlapping_slices(per_second, HOUR, CO_VIEW_SECONDS, CO_VIEW_SECONDS)
-    around = sliced.withColumn("few", smallest).where("own_slice").select("second", "few")
-    pairs = salted_join(views, around, ["second"]).select("product", F.explode("few").alias("other_product"))
-    return pairs.where(F.col("product") != F.col("other_product"))
+    asked = pairing_join(stays, questions, ["product"])
+    return _counted(asked.join(_nearby(stays), ["visitor", "slot", "other_product"]).withColumns(swap))
+
+
+def _first_partners(stays: DataFrame, products: DataFrame, per_slot: int) -> tuple[DataFrame, DataFrame]:
+    """The products' `visitors` with the smallest few partners of each slot, and the `horizon` of those that have more.
+
+    The counts are complete for all partners that are smaller than the horizon.
+    """
+    slot, own = ["visitor", "slot"], stays.join(products, "product", "left_semi")
+    smallest = stored(top_k(stays, slot, ["product"], per_slot + 1))
+    neighbours = pairing_join(own, _nearby(smallest.where(F.col("rank") <= per_slot)), slot)
+    left_out = own.join(_nearby(smallest.where(F.col("rank") > per_slot)), slot)
+    horizons = left_out.groupBy("product").agg(F.min("other_product").alias("horizon"))
+    return _counted(neighbours.where(F.col("product") != F.col("other_product"))), horizons

@@ -5,17 +5,21 @@ Each keeps its state as tables in the shared folder, so a lost executor costs on
 
 import math
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.joins import salted_join
+from logweir.operators.ranking import top_k
 from logweir.sources.scratch import stored, stored_with, temporary_folder
 
 LINKS_PER_TASK = 2_000_000
 
 _RANK_STEPS_PER_PASS = 8
+_HOPS_PER_PASS = 4
+_SHORTCUTS_PER_NODE = 2
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -51,25 +55,27 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 def shortest_hops(links: DataFrame, start: str) -> DataFrame:
     """Each `node`, its `depth` from `start`, and `reached_from`, its smallest parent one level up.
 
-    Both are null for a node that cannot be reached. Each level is written once and never rewritten.
+    Both are null for a node that cannot be reached. Each pass follows several moves, sets aside the nodes whose depth
+    is certain, and drops their moves. It also gives each node a few shortcuts twice as long as the last. These are
+    real paths, so depths stay exact, and a long chain of pages takes logarithmically many passes.
     """
-    spark = links.sparkSession
-    with temporary_folder(spark) as work:
-        links = stored(links, f"{work}/links")
-        nodes = _out_degrees(links).select("node")
-        frontier = nodes.where(F.col("node") == start).withColumn("reached_from", F.lit(None).cast("string"))
-        for depth in count():
-            frontier, size = stored_with(frontier, f"{work}/levels/depth={depth}", nodes=F.count("*"))
-            reached = spark.read.schema("node string, reached_from string, depth int").parquet(f"{work}/levels")
-            if not size["nodes"]:
-                return stored(nodes.join(reached, "node", "left").select("node", "depth", "reached_from"))
-            # Both sides are stored tables: Spark broadcasts a small frontier, and splits a hub's links otherwise.
-            frontier = (
-                links.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.min("source").alias("reached_from"))
-                .join(reached, "node", "left_anti")
-            )
+    with temporary_folder(links.sparkSession) as work:
+        links, size = stored_with(links, f"{work}/links", links=F.count("*"))
+        nodes = stored(_out_degrees(links).withColumn("id", F.monotonically_increasing_id()), f"{work}/nodes")
+        moves = stored(_flows(links, nodes, size["links"]).withColumn("hops", F.lit(1)), f"{work}/moves")
+        uncertain, certain = nodes.select("id", "out_links", F.when(F.col("node") == start, 0).alias("depth")), []
+        for number in count():
+            for _ in range(_HOPS_PER_PASS):
+                uncertain = _after_one_move(uncertain, moves)
+            changing = F.when(~F.col("depth").eqNullSafe(F.col("previous")), F.col("depth"))
+            uncertain, found = stored_with(uncertain, f"{work}/depths-{number}", front=F.min(changing))
+            if found["front"] is None:
+                depths = nodes.join(reduce(DataFrame.unionByName, certain, uncertain), "id").select("node", "depth")
+                return stored(_with_parents(stored(depths, f"{work}/depths"), links, size["links"]))
+            is_certain = (F.col("depth") < found["front"]).eqNullSafe(True)
+            certain.append(uncertain.where(is_certain))
+            uncertain = uncertain.where(~is_certain)
+            moves = stored(_further_moves(moves, uncertain, 2**number, size["links"]), f"{work}/moves-{number}")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -154,6 +160,43 @@ def _spreading(flows: DataFrame, damping: float) -> Callable[[DataFrame], DataFr
     return spread
 
 
+def _after_one_move(depths: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's least known `depth` after one more move, and the `previous` one. It reads the depths only once."""
+    stays = F.col("target_id").isNull()
+    offers = depths.withColumn("piece", F.explode(F.sequence(F.lit(0), _last_piece()))).join(moves, ["id", "piece"])
+    return offers.where(stays | F.col("depth").isNotNull()).groupBy(F.coalesce("target_id", "id").alias("id")).agg(
+        F.min(F.col("depth") + F.when(stays, 0).otherwise(F.col("hops"))).alias("depth"),
+        F.max(F.when(stays, F.col("depth"))).alias("previous"),
+        F.max(F.when(stays, F.col("out_links"))).alias("out_links"),
+    )
+
+
+def _further_moves(moves: DataFrame, uncertain: DataFrame, longest: int, link_count: int) -> DataFrame:
+    """The moves among uncertain nodes, with new shortcuts that join two of the `longest`."""
+    if longest < link_count:
+        latest = _few_per_node(moves.where(F.col("hops") == longest).dropna())
+        twice = _join_on_node(latest.toDF("id", "via"), latest.toDF("via", "target_id"), "via", link_count)
+        shortcuts = _few_per_node(twice.where(F.col("id") != F.col("target_id")))
+        moves = moves.unionByName(shortcuts.withColumns({"piece": F.lit(0), "hops": F.lit(2 * longest)}))
+    for end in (F.col("id"), F.coalesce("target_id", "id")):
+        flags = uncertain.select(F.col("id").alias("end"), F.lit(True).alias("uncertain"))
+        flagged = _join_on_node(moves.withColumn("end", end), flags, "end", link_count)
+        moves = flagged.where("uncertain").select(moves.columns)
+    return moves
+
+
+def _few_per_node(moves: DataFrame) -> DataFrame:
+    return top_k(moves, ["id"], [F.xxhash64("id", "target_id")], _SHORTCUTS_PER_NODE).select("id", "target_id")
+
+
+def _with_parents(depths: DataFrame, links: DataFrame, link_count: int) -> DataFrame:
+    offers = _join_on_node(links, depths.toDF("source", "depth"), "source", link_count).dropna()
+    nearest = F.min(F.struct("depth", "source")).source.alias("parent")
+    parents = offers.groupBy(F.col("target").alias("node")).agg(nearest)
+    reached_from = F.when(F.col("depth") > 0, F.col("parent")).alias("reached_from")
+    return depths.join(parents, "node", "left").select("node", "depth", reached_from)
+
+
 def _smallest_neighbour(links: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("id")) for end in links.columns]
     offers = links.select(F.explode(F.array(*links.columns)).alias("node"), F.least(*ends).alias("offer"))

@@ -1,11 +1,15 @@
 """Pairs of nearly equal sets, found by MinHash and then checked exactly.
 
-Sets meet only if they share a bucket. Two things keep buckets from growing with the data: owners of
-equal sets are represented by one of them, and a bucket that is crowded all the same, because many sets
-have a popular core in common, is divided by the sets' rarest items.
+Sets meet only if they share a bucket. Three things keep buckets from growing with the data, and none loses a pair.
+Owners of equal sets are represented by one of them. A bucket that is crowded because many sets have a popular core
+in common is divided by the sets' rarest items. One that is still crowded, because its sets are drawn from few
+items, is divided by size and by parts of the sets, again and again while that saves comparisons.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.operators.joins import lookup_join, pairing_join, salted_join
@@ -20,6 +24,8 @@ _BANDS = 24
 _HASHES_PER_BAND = 6
 _BANDS_PER_PART = 6
 
+_IN_BUCKET = ["set_id", "owner", "size", "parity", "bucket"]
+
 
 def similar_sets(memberships: DataFrame, min_size: int) -> DataFrame:
     """Pairs of owners whose sets have a Jaccard similarity of at least 0.8.
@@ -67,17 +73,55 @@ def _signatures(memberships: DataFrame) -> DataFrame:
 
 
 def _buckets(sets: DataFrame, memberships: DataFrame, work: str) -> DataFrame:
-    """Each set in a `bucket` per band; in place of a crowded one, in a bucket for each of its rarest items."""
-    banded = sets.select("set_id", "owner", "size", "parity", F.explode("bands").alias("bucket"))
-    crowds = banded.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET)
-    crowds, size = stored_with_size(crowds, f"{work}/crowds")
-    if not size.rows:
-        return banded
-    marked = lookup_join(banded, crowds, ["bucket"], size, key_counts=crowds)
-    roomy, crowded = marked.where(F.col("count").isNull()), marked.where(F.col("count").isNotNull())
+    """Each set in a `bucket` per band, or in several smaller ones in place of a crowded one."""
+    members, finished = sets.withColumn("bucket", F.explode("bands")).select(*_IN_BUCKET), []
+    for level in count():
+        crowds = members.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET)
+        crowds, size = stored_with_size(crowds, f"{work}/crowds-{level}")
+        if not size.rows:
+            break
+        marked = lookup_join(members, crowds, ["bucket"], size, key_counts=crowds)
+        crowded = marked.where(F.col("count").isNotNull()).drop("count")
+        divided = _by_parts(crowded, memberships, level) if level else _by_rarest_items(crowded, memberships)
+        divided = stored(divided, f"{work}/buckets-{level}")
+        if _cost(divided.groupBy("bucket").count()) < _cost(crowds):
+            finished.append(marked.where(F.col("count").isNull()))
+            members = divided
+        elif level:
+            break
+    return reduce(DataFrame.union, [part.select(*_IN_BUCKET) for part in (*finished, members)])
+
+
+def _cost(bucket_sizes: DataFrame) -> float:
+    """The comparisons in some buckets. Being in a bucket at all costs as much as comparing with a crowded one."""
+    return bucket_sizes.agg(F.sum(F.col("count").cast("double") * (F.col("count") + CROWDED_BUCKET))).first()[0]
+
+
+def _by_rarest_items(crowded: DataFrame, memberships: DataFrame) -> DataFrame:
     rarest = _rarest_items(memberships.join(crowded.select("owner", "size").distinct(), "owner"))
-    divided = crowded.join(rarest, "owner").withColumn("bucket", F.xxhash64("bucket", "item")).drop("item")
-    return stored(roomy.unionByName(divided).select(*banded.columns), f"{work}/buckets")
+    return crowded.join(rarest, "owner").withColumn("bucket", F.xxhash64("bucket", "item")).drop("item")
+
+
+def _by_parts(crowded: DataFrame, memberships: DataFrame, seed: int) -> DataFrame:
+    """Deal all items into more parts than two similar sets can differ in. Such sets then have one part in common.
+
+    The number of parts depends on the `size_band`. Two sets meet in that of the larger one.
+    """
+    if "size_band" not in crowded.columns:
+        bands = F.sequence(_size_band(F.col("size")), _size_band(F.ceil(F.col("size") / MIN_SIMILARITY)))
+        crowded = crowded.withColumn("size_band", F.explode(bands))
+    most_differing = 2 * F.pow(2, F.col("size_band") / 2) * (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
+    owners = crowded.select("owner", "size_band").distinct().withColumn("parts", F.floor(most_differing) + 1)
+    every_part = owners.select("owner", "size_band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), F.lit(0))
+    code = F.xxhash64(F.lit(seed), "item")
+    items = memberships.join(owners, "owner").select("owner", "size_band", F.pmod(code, "parts"), code)
+    parts = items.union(every_part).toDF("owner", "size_band", "part", "code").groupBy("owner", "size_band", "part")
+    divided = crowded.join(parts.agg(F.bit_xor("code").alias("content")), ["owner", "size_band"])
+    return divided.withColumn("bucket", F.xxhash64("bucket", "size_band", "part", "content")).drop("part", "content")
+
+
+def _size_band(size: Column) -> Column:
+    return F.ceil(2 * F.log2(size))
 
 
 def _rarest_items(memberships: DataFrame) -> DataFrame:

@@ -8,13 +8,16 @@ from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from logweir.analytics import products
 from logweir.analytics.abuse import linked_clients, similar_clients
 from logweir.analytics.content import search_terms
 from logweir.analytics.products import co_viewed_products
 from logweir.analytics.site_graph import click_depth, page_importance
+from logweir.operators import graph, similarity
 from logweir.sources.archive import read_table
-from tests.builders import line, parsed, request, text
+from tests.builders import frame, line, parsed, request, text
 from tests.comparing import assert_same_rows, rows_of
 
 SITE = "https://shop.example"
@@ -40,6 +43,13 @@ def clicks(spark):
     return text(spark, followed * 2 + ignored)
 
 
+def calls_of(monkeypatch, module, name: str) -> list[tuple]:
+    """The arguments of every call that a module's function gets from now on."""
+    calls, original = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *given, **named: calls.append(given) or original(*given, **named))
+    return calls
+
+
 def first_parameter(url: str, name: str) -> str | None:
     pieces = url.partition("?")[2].split("&")
     return next((piece.removeprefix(f"{name}=") for piece in pieces if piece.startswith(f"{name}=")), None)
@@ -58,15 +68,27 @@ def test_page_importance_solves_the_equations(clicks, either_plan):
     assert sum(row[2] for row in found) == pytest.approx(1)
 
 
-def test_click_depth_equals_a_breadth_first_search(clicks):
+def breadth_first(links: set[tuple[str, str]]) -> list[tuple]:
     reached, frontier, depth = {"/": (0, None)}, {"/"}, 0
     while frontier:
         depth += 1
-        steps = sorted((link for link in LINKS if link[0] in frontier and link[1] not in reached), reverse=True)
+        steps = sorted((link for link in links if link[0] in frontier and link[1] not in reached), reverse=True)
         reached |= {target: (depth, source) for source, target in steps}
         frontier = {target for _, target in steps}
-    pages = {page for link in LINKS for page in link}
-    assert_same_rows(click_depth(clicks, SITE), [(page, *reached.get(page, (None, None))) for page in pages])
+    return [(page, *reached.get(page, (None, None))) for page in {page for link in links for page in link}]
+
+
+def test_click_depth_equals_a_breadth_first_search(clicks, either_plan):
+    assert_same_rows(click_depth(clicks, SITE), breadth_first(LINKS))
+
+
+def test_a_long_chain_of_pages_takes_few_writes(spark, monkeypatch):
+    chance, writes = random.Random(1), [calls_of(monkeypatch, graph, name) for name in ("stored", "stored_with")]
+    links = {("/", "/0")} | {link for page in range(500) for link in permutations([f"/{page}", f"/{page + 1}"])}
+    links |= {(f"/{page}", f"/{page + chance.choice([-7, 2, 3])}") for page in chance.sample(range(10, 490), 12)}
+    depths = graph.shortest_hops(frame(spark, "source string, target string", list(links)), "/")
+    assert_same_rows(depths, breadth_first(links))
+    assert sum(map(len, writes)) < 50
 
 
 def test_nothing_is_reached_without_a_home_page(spark):
@@ -109,6 +131,42 @@ def test_similar_clients_equal_a_comparison_of_all_pairs(spark, either_plan):
     assert {row[:2]: row[2:] for row in found} == expected
 
 
+def test_many_different_sets_of_few_paths_are_not_all_compared(spark, monkeypatch):
+    chance, compared = random.Random(2), []
+    paths = {f"{n:04}": frozenset(chance.sample(range(22), 11)) for n in range(2500)}
+    # MinHash is made to put all of them in one bucket, as it would if they were millions.
+    signatures = similarity._signatures
+    monkeypatch.setattr(similarity, "_signatures", lambda rows: signatures(rows).withColumn("bands", F.lit([2**40])))
+
+    def candidates(buckets, original=similarity._candidates):
+        compared.append(buckets.groupBy("bucket").count().selectExpr("sum(count * (count - 1) / 2)").first()[0])
+        return original(buckets)
+
+    monkeypatch.setattr(similarity, "_candidates", candidates)
+    found = similar_clients(parsed(spark, [request(ip, url=f"/{path}") for ip in paths for path in paths[ip]]))
+    expected = {(a, b) for a, b in combinations(paths, 2) if len(paths[a] & paths[b]) >= 10}
+    assert {row[:2] for row in found.collect()} == expected and len(expected) > 100
+    assert compared[0] < len(paths) ** 2 / 2 / 3
+
+
+def top_co_views(views: dict[str, list[tuple[str, int]]]) -> list[tuple]:
+    visitors, partners = Counter(), defaultdict(list)
+    for own in views.values():
+        visitors.update({(a, b) for (a, at), (b, bt) in permutations(own, 2) if a != b and abs(at - bt) <= 300})
+    for (product, other), count in visitors.items():
+        partners[product].append((-count, other))
+    return [
+        (product, rank, other, -count)
+        for product, own in partners.items()
+        for rank, (count, other) in enumerate(sorted(own)[:10], start=1)
+    ]
+
+
+def co_views_of(spark, views: dict[str, list[tuple[str, int]]]):
+    requests = [request(ip, second, f"/product/{product}/x") for ip in views for product, second in views[ip]]
+    return co_viewed_products(parsed(spark, requests))
+
+
 def test_co_viewed_products_stay_exact_beside_crowded_visitors(spark, either_plan):
     chance = random.Random(1)
     views_of = {"gateway": 500, "proxy": 120} | {f"person {n}": 6 for n in range(40)}
@@ -116,16 +174,22 @@ def test_co_viewed_products_stay_exact_beside_crowded_visitors(spark, either_pla
         ip: [(str(int(chance.expovariate(1 / 25))), chance.randrange(0, count * 40 + 600, 20)) for _ in range(count)]
         for ip, count in views_of.items()
     }
-    visitors = Counter()
-    for own in views.values():
-        visitors.update({(a, b) for (a, at), (b, bt) in permutations(own, 2) if a != b and abs(at - bt) <= 300})
-    expected = []
-    for product in {pair[0] for pair in visitors}:
-        partners = sorted((-count, other) for (own, other), count in visitors.items() if own == product)
-        expected += [(product, rank, other, -count) for rank, (count, other) in enumerate(partners[:10], start=1)]
+    assert_same_rows(co_views_of(spark, views), top_co_views(views))
 
-    requests = [request(ip, second, f"/product/{product}/x") for ip in views for product, second in views[ip]]
-    assert_same_rows(co_viewed_products(parsed(spark, requests)), expected)
+
+@pytest.mark.parametrize("gateways", [2, 10])
+def test_co_viewed_products_stay_exact_when_crowded_visitors_overlap_in_part(spark, gateways):
+    chance = random.Random(gateways)
+    views_of = {f"gateway {n}": 450 for n in range(gateways)} | {f"person {n}": 8 for n in range(60)}
+    views = {ip: [(str(chance.randrange(900)), chance.randrange(900)) for _ in range(n)] for ip, n in views_of.items()}
+    assert_same_rows(co_views_of(spark, views), top_co_views(views))
+
+
+def test_the_pairs_of_several_crowded_visitors_grow_only_with_their_views(spark, monkeypatch):
+    paired = calls_of(monkeypatch, products, "_counted")
+    views = {f"gateway {n}": [(str(product), 0) for product in range(4000)] for n in range(3)}
+    assert rows_of(co_views_of(spark, views).groupBy("visitors").count()) == [(3, 40_000)]
+    assert sum(neighbours.count() for (neighbours,) in paired) <= 20 * 12_000
 
 
 def search_term(url: str) -> str:
