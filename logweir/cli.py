@@ -27,7 +27,10 @@ _ARGUMENTS = {
     "reports": {"help": "folder of the reports"},
     "root": {"help": "folder that holds landing, lookup, parsed, enriched, cleaned and reports"},
     "table": {"help": "folder of the table to write"},
-    "overwrite": {"action": "store_true", "help": "replace the days that the log covers instead of adding to them"},
+    "label": {"help": "name of the source, by which a retry finds its lines; by default its path"},
+    "retry": {"action": "store_true", "help": "replace what this source has landed before instead of adding to it"},
+    "overwrite": {"action": "store_true", "help": "replace the lines of all sources in the days that the log covers"},
+    "days": {"type": date.fromisoformat, "nargs": "+", "metavar": "DAY", "help": "read only these days"},
     "force": {"type": date.fromisoformat, "nargs": "+", "metavar": "DAY", "help": "redo these days even if finished"},
     "before": {"type": date.fromisoformat, "metavar": "DAY", "help": "leave this day and later ones alone"},
     "load_no": {"type": int, "help": "number to store with the inserted requests"},
@@ -37,7 +40,7 @@ _ARGUMENTS = {
     "stage": {"choices": commands.STAGES, "help": "which stage the table is"},
     "datasets": {"help": "folder of logs_<day>.parquet datasets"},
     "job": {"choices": commands.STREAMS, "help": "what to keep current"},
-    "watched": {"help": "the landing zone for parse, the enriched stage for clean, otherwise the parsed stage"},
+    "watched": {"help": "landing zone for parse and reports, enriched stage for clean, otherwise parsed stage"},
     "drain": {"action": "store_true", "help": "process what has arrived and stop"},
     "interval": {"help": "how often to look for files, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most files to take at a time"},

@@ -1,6 +1,6 @@
 """What each command of the command line does. Parameters become its arguments, and the docstring its help."""
 
-import logging
+import inspect
 from collections.abc import Sequence
 from datetime import date
 
@@ -23,18 +23,18 @@ from logweir.sources.ledger import DayChoice
 from logweir.sources.lookup import load_lookup
 from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage
 from logweir.streaming.errors import stream_error_windows, stream_failure_recovery
+from logweir.streaming.reports import stream_reports
 from logweir.streaming.running import StreamOptions
 from logweir.streaming.stages import stream_clean, stream_enrich, stream_parse
 from logweir.streaming.summaries import stream_daily_summary
 from logweir.streaming.visitors import stream_client_registry, stream_sessions
 
-log = logging.getLogger(__name__)
-
 STAGES = {"parsed": parsed_stage, "enriched": enriched_stage, "cleaned": cleaned_stage}
 STREAMS = {
     "parse": stream_parse,
     "enrich": stream_enrich,
     "clean": stream_clean,
+    "reports": stream_reports,
     "daily-summary": stream_daily_summary,
     "error-windows": stream_error_windows,
     "failure-recovery": stream_failure_recovery,
@@ -45,9 +45,16 @@ STREAMS = {
 Days = Sequence[date]
 
 
-def split(spark: SparkSession, source: str, landing: str, overwrite: bool = False) -> None:
+def split(
+    spark: SparkSession,
+    source: str,
+    landing: str,
+    label: str | None = None,
+    retry: bool = False,
+    overwrite: bool = False,
+) -> None:
     """Sort the lines of a raw log into the landing zone by day."""
-    stages.run_split(spark, source, landing, overwrite)
+    stages.run_split(spark, {label: source} if label else source, landing, overwrite, retry)
 
 
 def parse(spark: SparkSession, landing: str, parsed: str, force: Days = (), before: date | None = None) -> None:
@@ -55,6 +62,11 @@ def parse(spark: SparkSession, landing: str, parsed: str, force: Days = (), befo
     stages.run_parse(spark, landing, parsed, DayChoice(force, before))
 
 
+def parse_timed(spark: SparkSession, landing: str, parsed: str) -> None:
+    """Add the days of another landing zone, whose logs hold response times, to the parsed stage."""
+    stages.run_parse_timed(spark, landing, parsed)
+
+
 def enrich(
     spark: SparkSession, parsed: str, lookup: str, enriched: str, force: Days = (), before: date | None = None
 ) -> None:
@@ -73,7 +85,7 @@ def report(spark: SparkSession, cleaned: str, reports: str, force: Days = (), be
 
 
 def run(spark: SparkSession, root: str, lookup: str | None = None, before: date | None = None) -> None:
-    """Parse, enrich, clean and report every unfinished day."""
+    """Parse, enrich, clean and report every day that is unfinished or whose input has changed."""
     warehouse.run_pending(spark, Warehouse.under(root, lookup), before)
 
 
@@ -91,11 +103,11 @@ def status(spark: SparkSession, root: str) -> DataFrame:
 def backfill(
     spark: SparkSession, root: str, force: Days = (), lookup: str | None = None, before: date | None = None
 ) -> None:
-    """Redo days in every stage: those to force, or else those whose logs changed after they were parsed."""
-    paths = Warehouse.under(root, lookup)
-    days = force or warehouse.days_with_late_lines(spark, paths)
-    log.info("backfill: redoing %s", ", ".join(map(str, days)) or "no day")
-    warehouse.run_backfill(spark, paths, days, before)
+    """Redo days in every stage: those to force, or else all that are stale."""
+    if force:
+        warehouse.run_backfill(spark, Warehouse.under(root, lookup), force, before)
+    else:
+        run(spark, root, lookup, before)
 
 
 def merge(spark: SparkSession, landing: str, lookup: str, table: str, load_no: int) -> None:
@@ -146,8 +158,8 @@ def stream(
     files_per_batch: int | None = None,
 ) -> None:
     """Watch a folder and keep a table current."""
-    if (job == "enrich") != (lookup is not None):
-        raise ValueError("the enrich stream, and only that one, needs --lookup")
+    if (job in ("enrich", "reports")) != (lookup is not None):
+        raise ValueError("the enrich and reports streams, and only those, need --lookup")
     inputs = [watched, lookup] if lookup else [watched]
     STREAMS[job](spark, *inputs, table, StreamOptions(drain, interval, files_per_batch)).awaitTermination()
 
@@ -157,14 +169,19 @@ def score_bots(spark: SparkSession, parsed: str, model: str) -> DataFrame:
     return score_clients(parsed_stage(spark, parsed).table.read(), model)
 
 
-def query(spark: SparkSession, name: str, archive: str) -> DataFrame:
+def query(spark: SparkSession, name: str, archive: str, days: Days = ()) -> DataFrame:
     """Run one of the ready-made queries."""
-    return QUERIES[name](spark, archive)
+    if not days:
+        return QUERIES[name](spark, archive)
+    if "days" not in inspect.signature(QUERIES[name]).parameters:
+        raise ValueError(f"{name} cannot be limited to days")
+    return QUERIES[name](spark, archive, days=days)
 
 
 COMMANDS = (
     split,
     parse,
+    parse_timed,
     enrich,
     clean,
     report,

@@ -33,3 +33,17 @@ def is_declared_bot(user_agent: ColumnOrName) -> Column:
 def claimed_domain(user_agent: ColumnOrName) -> Column:
     """The domain of the `+http://...` contact address that crawlers put in their agent, or null."""
     return ascii_lower(empty_as_null(F.regexp_extract(user_agent, r"\+(?i)https?://([a-z0-9.-]*)", 1)))
+
+
+def device(user_agent: ColumnOrName) -> Column:
+    """`tablet`, `mobile`, `desktop` or `other`, by what the agent says in any ASCII case."""
+    agent = ascii_lower(user_agent)
+    kind = F.when(agent.contains("tablet") | agent.contains("ipad"), "tablet").when(agent.contains("mobi"), "mobile")
+    return kind.when(agent.startswith("mozilla/"), "desktop").otherwise("other")
+
+
+def browser(user_agent: ColumnOrName) -> tuple[Column, Column]:
+    """The name and major version of the agent's last `Name/1.2` that is not one that all browsers claim, or nulls."""
+    last_product = r"(?s)\A(?:.* )?(?!Safari/|Mobile/)([A-Za-z-]+)/(\d+)"
+    name, major_version = (empty_as_null(F.regexp_extract(user_agent, last_product, group)) for group in (1, 2))
+    return F.when(name == "Version", "Safari").otherwise(name), major_version

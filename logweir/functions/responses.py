@@ -12,6 +12,12 @@ def response_bytes(size: ColumnOrName = "size") -> Column:
     return F.when(matches_in_full(size, r"\d{1,12}"), F.call_function("bigint", size))
 
 
+def response_milliseconds(trailer: ColumnOrName) -> Column:
+    """The first `rt=` among the fields after the user agent, if it is seconds with three decimals. Otherwise null."""
+    seconds = F.regexp_extract(trailer, "(?<![^ ])rt=([^ ]*)", 1)
+    return F.when(matches_in_full(seconds, r"\d{1,6}\.\d{3}"), F.replace(seconds, F.lit(".")).cast("bigint"))
+
+
 def is_client_error(status: str = "status_code") -> Column:
     return F.col(status).startswith("4")
 

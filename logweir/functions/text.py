@@ -7,6 +7,23 @@ from pyspark.sql import functions as F
 
 from logweir.functions import ColumnOrName
 
+# A byte-order mark behind a byte that valid UTF-8 never has.
+_GUARDED_MARK = "CAST(X'FFEFBBBF' AS STRING)"
+
+
+def guarded(line: Column) -> Column:
+    """A line in the form in which to write it to a text file.
+
+    Readers drop a U+FEFF that opens a file, and any line may come first in a part file. So one that starts with
+    it gets an invalid byte in front, which `unguarded` and `without_invalid_utf8` both take away again.
+    """
+    return F.when(line.startswith("\ufeff"), F.concat(F.expr(_GUARDED_MARK), F.substr(line, F.lit(2)))).otherwise(line)
+
+
+def unguarded(line: Column) -> Column:
+    after_guard = F.substr(line.cast("binary"), F.lit(2)).cast("string")
+    return F.when(line.startswith(F.expr(_GUARDED_MARK)), after_guard).otherwise(line)
+
 
 def without_invalid_utf8(line: Column) -> Column:
     """A line (text or bytes) as text, with every byte that is not valid UTF-8 deleted.

@@ -24,7 +24,7 @@ SURVIVOR_ORDER = ("status_code", "method", "size", "user_agent", "hostname")
 
 
 def has_required_fields(columns: Sequence[str] = REQUIRED_FIELDS) -> Column:
-    return reduce(and_, [F.coalesce(name, F.lit("")) != "" for name in columns])
+    return reduce(and_, [F.col(name).isNotNull() & (F.col(name) != "") for name in columns])
 
 
 def has_status_in_range(lowest: str = LOWEST_STATUS, limit: str = STATUS_LIMIT) -> Column:
@@ -65,6 +65,11 @@ def dedup_requests(requests: DataFrame, key: Sequence[str] = REQUEST_KEY) -> Dat
     return top_k(requests, sortable_key(*key), order or key, 1).drop("rank")
 
 
+def surviving_statuses(enriched: DataFrame) -> DataFrame:
+    """The key and `status_code` of each row that `clean_requests` leaves. No other column is read or shuffled."""
+    return dedup_requests(enriched.where(is_valid_request()).select(*REQUEST_KEY, "status_code"))
+
+
 def clean_requests(enriched: DataFrame) -> DataFrame:
     """Apply all cleaning rules. Validation comes first, so an invalid copy never displaces a valid one."""
     return enriched.where(is_valid_request()).transform(fill_unknown_hostname).transform(dedup_requests)

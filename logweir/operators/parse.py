@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.responses import response_bytes
+from logweir.functions.responses import response_bytes, response_milliseconds
 from logweir.functions.text import without_invalid_utf8
 from logweir.functions.times import date_token, epoch_second, utc_date, written_day
 from logweir.functions.urls import stated_referrer, url_path, url_query
@@ -19,6 +19,9 @@ LINE_PATTERN = (
 )
 LINE_FIELDS = ("ip", "timestamp", "method", "url", "protocol", "status_code", "size", "referrer", "user_agent")
 
+# The field for what follows the match, where newer log formats have their additions. It can only be chosen last.
+TRAILER = "trailer"
+
 
 def parse_access_log(lines: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
     """Replace `value` by the chosen `LINE_FIELDS`, as written. A malformed line gives empty strings.
@@ -26,9 +29,9 @@ def parse_access_log(lines: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) -
     The pattern runs once per line, not once per field: the match is rewritten as the wanted groups,
     each ended by a line feed, which no line contains, and is then cut apart.
     """
-    groups = "".join(f"${LINE_FIELDS.index(name) + 1}\n" for name in fields)
+    groups = "".join(f"${LINE_FIELDS.index(name) + 1}\n" for name in fields if name != TRAILER)
     cut = with_costly_column(lines, "value", F.split(F.regexp_replace("value", LINE_PATTERN, groups), "\n"))
-    matched = F.size("value") > len(fields)
+    matched = F.size("value") > groups.count("\n")
     return cut.select(
         *[F.when(matched, F.col("value")[index]).otherwise("").alias(name) for index, name in enumerate(fields)],
         *[name for name in lines.columns if name != "value"],
@@ -45,6 +48,12 @@ def parse_requests(lines: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) ->
     return filter_parsed_lines(parse_access_log(lines, fields))
 
 
+def parse_timed_requests(lines: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
+    """`parse_requests` with `response_ms`, which is null for a line without a proper response time."""
+    requests = parse_requests(lines, [*fields, TRAILER])
+    return with_costly_column(requests, "response_ms", response_milliseconds(TRAILER)).drop(TRAILER)
+
+
 def typed_requests(lines: DataFrame) -> DataFrame:
     """Well-formed lines with real types, protocol and referrer. A bad time or size becomes null."""
     requests = parse_requests(lines, LINE_FIELDS).withColumn("second", epoch_second("timestamp"))

@@ -1,15 +1,15 @@
 """Which days a stage has finished, according to its ledger entries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def day_states(entries: DataFrame) -> DataFrame:
-    """Per `stage` and `log_date`: `last_attempt_at`, and `finished` if no entry is later than a `done`."""
+def day_states(entries: DataFrame, *extra: Column) -> DataFrame:
+    """Per `stage` and `log_date`: `last_attempt_at`, `finished` if no entry is later than a `done`, and `extra`."""
     latest = F.max("recorded_at")
     latest_done = F.max(F.when(F.col("outcome") == "done", F.col("recorded_at")))
     return entries.groupBy("stage", "log_date").agg(
-        latest.alias("last_attempt_at"), latest_done.eqNullSafe(latest).alias("finished")
+        latest.alias("last_attempt_at"), latest_done.eqNullSafe(latest).alias("finished"), *extra
     )
 
 

@@ -1,14 +1,14 @@
 """Merging the small files that frequent appends leave in a table."""
 
 import logging
+import math
 from datetime import date
 from functools import partial
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from logweir.sources.days import days_frame
+from logweir.sources.days import days_frame, dealt_by_day
 from logweir.sources.sizes import data_files
 from logweir.sources.table import PartitionedTable
 
@@ -18,45 +18,35 @@ TARGET_FILE_BYTES = 128 << 20
 
 
 def run_compaction(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the days that have several files of under half the target size. No row changes.
+    """Merge the files of under half the target size, in the days that have several. No row and no other file changes.
 
     Returns `total_records`, `files_before` and `files_after` for every day. Merged files can compress
     so much better that a day qualifies again, so this goes on until none does; a rerun then finds
-    nothing to do.
+    nothing to do. A table that a stream watches is refused.
     """
     table.recover()
-    before, wanted = _file_counts(table, target_bytes)
-    after = before
-    while wanted:
-        log.info("compact: merging %d files into %d", sum(after[day] for day in wanted), sum(wanted.values()))
-        table.rewrite(wanted, lambda rows: rows, layout=partial(_into_files, wanted=wanted))
-        previous = after
-        after, wanted = _file_counts(table, target_bytes)
-        wanted = {day: count for day, count in wanted.items() if after[day] < previous[day]}
+    before = after = _listing(table, target_bytes)
+    fragmented = [listed for listed in before.values() if len(listed.small) > 1]
+    while fragmented:
+        wanted = {listed.log_date: math.ceil(listed.small_bytes / target_bytes) for listed in fragmented}
+        small = {listed.log_date: listed.small for listed in fragmented}
+        log.info("compact: merging %d files into %d", sum(map(len, small.values())), sum(wanted.values()))
+        layout = partial(dealt_by_day, tasks=wanted, by=F.monotonically_increasing_id())
+        table.rewrite(wanted, lambda rows: rows, layout=layout, only_files=small)
+        after = _listing(table, target_bytes)
+        shrunk = [after[listed.log_date] for listed in fragmented if after[listed.log_date].files < listed.files]
+        fragmented = [listed for listed in shrunk if len(listed.small) > 1]
+    files_before, files_after = ({day: listed.files for day, listed in days.items()} for days in (before, after))
     rows = table.row_counts(after)
-    return days_frame(table.spark, after, total_records=rows, files_before=before, files_after=after)
-
-
-def _file_counts(table: PartitionedTable, target_bytes: int) -> tuple[dict[date, int], dict[date, int]]:
-    """The files that every day has, and the smaller number that each fragmented day should have."""
-    days = (
-        data_files(table.spark, table.path)
-        .groupBy("log_date")
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if(F.col("bytes") < target_bytes / 2).alias("small"),
-            F.ceil(F.sum("bytes") / target_bytes).alias("wanted"),
-        )
-        .collect()
-    )
-    fragmented = (day for day in days if day.small > 1 and day.files > day.wanted)
-    return {day.log_date: day.files for day in days}, {day.log_date: day.wanted for day in fragmented}
+    return days_frame(table.spark, after, total_records=rows, files_before=files_before, files_after=files_after)
 
 
-def _into_files(rows: DataFrame, wanted: dict[date, int]) -> DataFrame:
-    """Deal each day's rows out evenly to tasks of its own, one per wanted file."""
-    first_tasks = dict(zip(wanted, accumulate(wanted.values(), initial=0)))
-    per_day = days_frame(rows.sparkSession, wanted, _first_task=first_tasks, _tasks=wanted)
-    task = F.col("_first_task") + F.pmod(F.monotonically_increasing_id(), F.col("_tasks"))
-    dealt = rows.join(F.broadcast(per_day), "log_date").withColumn("_task", task.cast("int"))
-    return dealt.repartitionById(sum(wanted.values()), "_task").select(*rows.columns)
+def _listing(table: PartitionedTable, target_bytes: int) -> dict[date, Row]:
+    """Each day's number of `files`, the names of the `small` ones, and their `small_bytes`."""
+    is_small = F.col("bytes") < target_bytes / 2
+    days = data_files(table.spark, table.path).groupBy("log_date").agg(
+        F.count("*").alias("files"),
+        F.collect_list(F.when(is_small, F.col("name"))).alias("small"),
+        F.sum(F.when(is_small, F.col("bytes"))).alias("small_bytes"),
+    )
+    return {listed.log_date: listed for listed in days.collect()}

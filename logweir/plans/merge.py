@@ -6,33 +6,46 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.keys import hash_bucket
+from logweir.functions.times import epoch_second
 from logweir.operators.clean import REQUEST_KEY, dedup_requests, is_valid_request
 from logweir.operators.enrich import join_cleaned_hostname
-from logweir.operators.joins import absent_from
+from logweir.operators.joins import absent_from, narrowed_to
 from logweir.operators.parse import parse_requests
-from logweir.operators.reuse import shared
+from logweir.operators.spans import within_spans
 from logweir.schemas import MERGED
 from logweir.sources.days import distinct_days
 from logweir.sources.lookup import Lookup
+from logweir.sources.scratch import stored, temporary_folder
 from logweir.sources.table import PartitionedTable
 
-# Timestamps are hashed to this many numbers, which bounds the list that is broadcast.
-_TIME_BUCKETS = 1 << 20
+_MINUTE_TEXT = len("dd/Mon/yyyy:HH:mm")
+
+
+def cleaned_lines(lines: DataFrame, lookup: Lookup) -> DataFrame:
+    """What parsing, enriching and cleaning make of lines (`value`, `log_date`)."""
+    requests = dedup_requests(parse_requests(lines.select("value", "log_date")).where(is_valid_request()))
+    return join_cleaned_hostname(requests, lookup.rows, lookup.size)
+
+
+def possible_copies(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The known requests that may have the timestamp of a new one. Files of other minutes are not even read."""
+    written_minute = epoch_second(F.concat(F.substring("timestamp", 1, _MINUTE_TEXT), F.lit(":00 +0000")))
+    times = new.select("timestamp").distinct()
+    return narrowed_to(known.where(within_spans(times, "timestamp", written_minute)), times, ["timestamp"])
 
 
 def insert_new_requests(table: PartitionedTable, cleaned: DataFrame, days: Collection[date]) -> None:
     """Append the cleaned requests, all from `days`, whose key the table does not hold yet.
 
     No stored file changes. Whatever part of the rows a stopped attempt got in, the next attempt adds
-    exactly the rest. Of the stored keys, only those with the timestamp of a new request are shuffled,
-    so a small load costs little however large its day. Both sides have each key once and cannot be skewed.
+    exactly the rest. Files are ordered by time, so a small load reads and shuffles little however large its day.
+    Both sides have each key once and cannot be skewed.
     """
     table.recover()
-    cleaned, bucket = shared(cleaned), hash_bucket("timestamp", _TIME_BUCKETS)
-    new_times = F.broadcast(cleaned.select(bucket.alias("bucket")).distinct())
-    rivals = table.read(days).withColumn("bucket", bucket).join(new_times, "bucket", "left_semi")
-    table.append(absent_from(cleaned, rivals, REQUEST_KEY))
+    with temporary_folder(table.spark) as work:
+        cleaned = stored(cleaned, f"{work}/new")
+        rivals = possible_copies(table.read(days), cleaned)
+        table.append(absent_from(cleaned, rivals, REQUEST_KEY), ordered_by="timestamp")
 
 
 def merged_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -42,6 +55,4 @@ def merged_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def merge_load(table: PartitionedTable, lines: DataFrame, lookup: Lookup, load_no: int) -> None:
     """Parse, enrich and clean one load of lines (`value`, `log_date`), and insert its new requests."""
-    requests = dedup_requests(parse_requests(lines.select("value", "log_date")).where(is_valid_request()))
-    cleaned = join_cleaned_hostname(requests, lookup.rows, lookup.size)
-    insert_new_requests(table, cleaned.withColumn("load_no", F.lit(load_no)), distinct_days(lines))
+    insert_new_requests(table, cleaned_lines(lines, lookup).withColumn("load_no", F.lit(load_no)), distinct_days(lines))

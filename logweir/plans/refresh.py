@@ -18,7 +18,7 @@ def run_refresh(spark: SparkSession, enriched: str, lookup: str) -> dict[date, i
     """Give enriched rows their client's current name, and return the changed rows of each day.
 
     A row whose client has no name keeps what it had, and no row is added or lost. A first pass over
-    two columns finds the days with a change; only those are rewritten.
+    two columns finds the days with a change; only those are rewritten, and their later stages become stale.
     """
     stage = enriched_stage(spark, enriched)
     stage.table.recover()
@@ -29,6 +29,8 @@ def run_refresh(spark: SparkSession, enriched: str, lookup: str) -> dict[date, i
     uses = stage.table.read(stage.complete_days()).groupBy("log_date", "ip", "hostname").count()
     stale = lookup_join(uses, names, ["ip"], size).where(~new_name.eqNullSafe(F.col("hostname")))
     changed = dict(sorted(stale.groupBy("log_date").sum("count").collect()))
+    stage.table.require_replaceable(changed)
+    stage.ledger.announce_change(changed)
     stage.table.rewrite(
         changed,
         lambda rows: lookup_join(rows, names, ["ip"], size).withColumn("hostname", new_name),

@@ -1,28 +1,37 @@
 """The five jobs that carry a log to its reports: split, parse, enrich, clean and report.
 
-All but the split skip the days they have finished, unless their `DayChoice` forces those. However many
-days are pending, each job is one Spark plan and a fixed number of actions.
+All but the split skip the days they have finished, unless those are stale or their `DayChoice` forces
+them. However many days are pending, each job is one Spark plan and a fixed number of actions.
 """
 
 import logging
+import uuid
+from collections.abc import Collection, Mapping
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.clean import clean_requests, with_removed_share
+from logweir.operators.clean import (
+    REQUEST_KEY,
+    dedup_requests,
+    fill_unknown_hostname,
+    is_valid_request,
+    with_removed_share,
+)
 from logweir.operators.enrich import join_hostname
-from logweir.operators.parse import parse_requests
+from logweir.operators.parse import parse_requests, parse_timed_requests
 from logweir.operators.report import daily_report
 from logweir.operators.split import extract_log_date, filter_dated_lines, scrub_invalid_utf8
-from logweir.sources.days import days_frame
-from logweir.sources.landing import LandingZone, scan_log_text
+from logweir.sources import files
+from logweir.sources.days import days_frame, dealt_by_day
+from logweir.sources.landing import LandingZone, scan_log_text, source_label
 from logweir.sources.ledger import UNFINISHED, DayChoice, Ledger
 from logweir.sources.lookup import load_lookup
 from logweir.sources.reports import ReportFolder
-from logweir.sources.scratch import stored, temporary_folder
-from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage
+from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage, timed_stage
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +39,11 @@ log = logging.getLogger(__name__)
 # regroups the rows by day is cheaper than all those small files.
 _FEW_DAYS = 7
 
+ROWS_PER_CLEANING_TASK = 2_000_000
+
+# A flood of copies that would overfill a task leaves about this many rows in the sample that looks for one.
+_SAMPLED_ROWS_PER_TASK = 50
+
 
 class SplitRun(NamedTuple):
     """The lines of the raw log, and those of them that name no day."""
@@ -66,17 +80,28 @@ class ReportRun(NamedTuple):
     rows: dict[date, int]
 
 
-def run_split(spark: SparkSession, source: str, landing: str, overwrite: bool = False) -> SplitRun:
-    """Sort the lines of a raw log into the landing zone by day, dropping lines that name no day.
+def run_split(
+    spark: SparkSession, source: str | Mapping[str, str], landing: str, overwrite: bool = False, retry: bool = False
+) -> SplitRun:
+    """Sort the lines of raw logs into the landing zone by day, dropping lines that name no day.
 
-    A rerun adds the lines again, unless `overwrite` makes it replace the days that the log covers.
+    `source` gives the path of each log by its name, or is one path that is its own name. A rerun adds the lines
+    again. With `retry` it replaces whatever those names have landed before, and nothing else. With `overwrite` it
+    replaces the lines of all sources in the days that the logs cover.
     """
-    lines = scan_log_text(spark, source).transform(scrub_invalid_utf8).transform(extract_log_date)
+    paths = {files.full_name(spark, source): source} if isinstance(source, str) else source
+    if not paths or overwrite and retry:
+        raise ValueError("a split needs a source, and either retries it or overwrites its days")
+    logs = [scan_log_text(spark, path).withColumn("source", F.lit(source_label(name))) for name, path in paths.items()]
+    lines = reduce(DataFrame.unionByName, logs).transform(scrub_invalid_utf8).transform(extract_log_date)
     counts = Observation()
     counted = lines.observe(
         counts, F.count("*").alias("lines_read"), F.count_if(F.col("log_date").isNull()).alias("lines_dropped")
     )
-    LandingZone(spark, landing).write(filter_dated_lines(counted), overwrite)
+    if retry:
+        LandingZone(spark, landing).replace_sources(filter_dated_lines(counted), list(map(source_label, paths)))
+    else:
+        LandingZone(spark, landing).write(filter_dated_lines(counted), overwrite)
     run = SplitRun(**counts.get)
     log.info("split: %d lines read, %d dropped", *run)
     return run
@@ -85,11 +110,38 @@ def run_split(spark: SparkSession, source: str, landing: str, overwrite: bool =
 def run_parse(spark: SparkSession, landing: str, parsed: str, choice: DayChoice = UNFINISHED) -> ParseRun:
     """Parse the landed days into the parsed stage, dropping malformed lines."""
     zone, output = LandingZone(spark, landing), parsed_stage(spark, parsed)
-    days = output.ledger.pending(zone.days(ignoring=output.ledger.finished_days().difference(choice.force)), choice)
+    settled = () if choice.late_lines else output.ledger.finished_days().difference(choice.force)
+    landed, versions = zone.days(ignoring=settled), zone.versions()
+    days = output.ledger.pending(landed, choice, versions)
     misnamed = zone.misnamed_files()
     for name in misnamed:
         log.warning("parse: %s is not read, because its label is no date", name)
-    return ParseRun(output.write_days(parse_requests(zone.read(days)), days, regroup=False), misnamed)
+    requests = parse_requests(zone.read(days))
+    return ParseRun(output.write_days(requests, days, regroup=False, made_from=versions), misnamed)
+
+
+def run_parse_timed(spark: SparkSession, landing: str, parsed: str) -> list[date]:
+    """Add the logs of a second landing zone, with their response times, to the parsed stage. Returns the days added.
+
+    No earlier file is touched, also in a day that both zones have. Each day is added once, and again only after
+    the parse job has replaced it.
+    """
+    zone, output, ledger = LandingZone(spark, landing), timed_stage(spark, parsed), Ledger(spark, parsed, "parse_timed")
+    output.table.create()
+    output.table.recover()
+    starts = output.ledger.entries().where(F.col("outcome") == "started")
+    replaced_at = dict(starts.groupBy("log_date").agg(F.unix_micros(F.max("recorded_at"))).collect())
+    # An entry names the append that brings its day in, and counts from the moment that has taken effect.
+    appends = ledger.made_from()
+    applied = set(filter(output.table.has_applied, set(appends.values())))
+    current = [day for day in appends if ledger.last_microsecond(day) > replaced_at.get(day, 0)]
+    added = {day for day in current if appends[day] in applied}
+    days, change = zone.days(ignoring=added), f"timed-{uuid.uuid4().hex}"
+    if days:
+        ledger.record("done", days, made_from=dict.fromkeys(days, change))
+        output.ledger.announce_change(output.ledger.finished_days().intersection(days))
+        output.table.append(parse_timed_requests(zone.read(days)), regroup=False, change=change)
+    return days
 
 
 def run_enrich(
@@ -97,20 +149,23 @@ def run_enrich(
 ) -> EnrichRun:
     """Add hostnames to the parsed days. The lookup is read anew, but finished days keep their names."""
     source, output = parsed_stage(spark, parsed), enriched_stage(spark, enriched)
-    days = output.ledger.pending(source.complete_days(), choice)
+    versions = source.versions()
+    days = output.ledger.pending(versions, choice, versions)
     names, size = load_lookup(spark, lookup)
     rows = join_hostname(source.table.read(days), names, size)
-    shuffled = not size.fits_broadcast
-    return EnrichRun(output.write_days(rows, days, regroup=shuffled and len(days) > _FEW_DAYS), size.rows)
+    regroup = not size.fits_broadcast and len(days) > _FEW_DAYS
+    return EnrichRun(output.write_days(rows, days, regroup, made_from=versions), size.rows)
 
 
 def run_clean(spark: SparkSession, enriched: str, cleaned: str, choice: DayChoice = UNFINISHED) -> CleanRun:
     """Validate and deduplicate the enriched days. The audit has each day's rows in, out and removed."""
     source, output = enriched_stage(spark, enriched), cleaned_stage(spark, cleaned)
-    days = output.ledger.pending(source.complete_days(), choice)
+    rows_in = source.row_counts()
+    versions = source.versions(rows_in)
+    days = output.ledger.pending(versions, choice, versions)
     retried = output.ledger.attempted_days().intersection(days)
-    rows_in = source.table.row_counts(days)
-    rows_out = output.write_days(clean_requests(source.table.read(days)), days, regroup=len(days) > _FEW_DAYS)
+    rows = cleaned_by_day(source.table.read(days), {day: rows_in[day] for day in days})
+    rows_out = output.write_days(rows, days, regroup=False, made_from=versions)
     audit = with_removed_share(days_frame(spark, days, initial_count=rows_in, final_count=rows_out))
     for day in audit.collect():
         log.info("clean: %s had %d rows and keeps %d; %d removed (%s%%)", *day)
@@ -121,13 +176,33 @@ def run_report(spark: SparkSession, cleaned: str, reports: str, choice: DayChoic
     """Write each cleaned day's JSON summary, and its top hostnames as a table beside the summaries."""
     source, output = cleaned_stage(spark, cleaned), ReportFolder(spark, reports)
     ledger = Ledger(spark, reports, "report")
-    days = ledger.pending(source.complete_days(), choice)
+    versions = source.versions()
+    days = ledger.pending(versions, choice, versions)
+    report = daily_report(source.table.read(days), days=days_frame(spark, days))
+    return ReportRun(ledger.attempt(days, lambda: output.write(report), made_from=versions))
+
+
+def report_days(spark: SparkSession, cleaned: str, days: Collection[date] | None = None) -> DataFrame:
+    """The daily reports of chosen days, or of all, straight from the cleaned stage. Unfinished days are left out."""
+    stage = cleaned_stage(spark, cleaned)
+    days = stage.complete_days(days)
+    return daily_report(stage.table.read(days), days=days_frame(spark, days))
 
-    def write() -> dict[date, int]:
-        with temporary_folder(spark) as work:
-            report = stored(daily_report(source.table.read(days), days=days_frame(spark, days)), f"{work}/report")
-            output.write_summaries(report)
-            output.write_top_hostnames(report, days)
-            return dict(sorted(report.select(F.to_date("date"), "total_records").collect()))
 
-    return ReportRun(ledger.attempt(days, write))
+def cleaned_by_day(enriched: DataFrame, row_counts: Mapping[date, int]) -> DataFrame:
+    """`clean_requests` with one shuffle, after which each task holds a single day and so writes a single file.
+
+    If a sample shows a request with so many copies that they would overfill a task, copies are first removed where
+    they lie, at the price of a second shuffle.
+    """
+    valid = fill_unknown_hostname(enriched.where(is_valid_request()))
+    tasks = {day: rows // ROWS_PER_CLEANING_TASK + 1 for day, rows in row_counts.items()}
+    if len(tasks) <= _FEW_DAYS:
+        return dedup_requests(valid)
+    if max(tasks.values()) > 1:
+        share = min(_SAMPLED_ROWS_PER_TASK / ROWS_PER_CLEANING_TASK, 1.0)
+        copies = enriched.sample(share, seed=0).groupBy(*REQUEST_KEY).count()
+        if not copies.where(F.col("count") > share * ROWS_PER_CLEANING_TASK).isEmpty():
+            valid = dedup_requests(valid)
+    dealt = dealt_by_day(valid, tasks, by=F.xxhash64(*REQUEST_KEY))
+    return dedup_requests(dealt, ["task", *REQUEST_KEY]).drop("task")

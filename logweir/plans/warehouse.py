@@ -2,49 +2,63 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.plans.stages import ReportRun, run_clean, run_enrich, run_parse, run_report
+from logweir.sources import files
 from logweir.sources.archive import ledger_entries
-from logweir.sources.days import distinct_days
+from logweir.sources.days import is_one_of
 from logweir.sources.landing import LandingZone
 from logweir.sources.layout import Warehouse
-from logweir.sources.ledger import DayChoice, Ledger
-from logweir.sources.sizes import data_files
+from logweir.sources.ledger import DayChoice
+from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage
+
+
+def run_stages(spark: SparkSession, paths: Warehouse, choice: DayChoice) -> dict[str, dict[date, int]]:
+    """Parse the chosen days, then make every later stage that is missing or stale. Gives each job's rows by day.
+
+    Staleness follows from the ledgers and the files alone, so wherever this stops, the next run goes on from there.
+    """
+    later = DayChoice(before=choice.before)
+    return {
+        "parse": run_parse(spark, paths.landing, paths.parsed, choice).rows,
+        "enrich": run_enrich(spark, paths.parsed, paths.lookup, paths.enriched, later).rows,
+        "clean": run_clean(spark, paths.enriched, paths.cleaned, later).rows,
+        "report": run_report(spark, paths.cleaned, paths.reports, later).rows,
+    }
 
 
 def run_pending(spark: SparkSession, paths: Warehouse, before: date | None = None) -> ReportRun:
-    """Carry every unfinished day, or those `before` a day, from the landing zone through to its report."""
-    choice = DayChoice(before=before)
-    run_parse(spark, paths.landing, paths.parsed, choice)
-    run_enrich(spark, paths.parsed, paths.lookup, paths.enriched, choice)
-    run_clean(spark, paths.enriched, paths.cleaned, choice)
-    return run_report(spark, paths.cleaned, paths.reports, choice)
+    """Bring every day, or those `before` a day, up to date: new days, and those whose input changed at any stage."""
+    return ReportRun(run_stages(spark, paths, DayChoice(before=before, late_lines=True))["report"])
 
 
 def run_backfill(spark: SparkSession, paths: Warehouse, days: Iterable[date], before: date | None = None) -> ReportRun:
-    """Redo `days` from their whole landed logs in every stage, for example after late lines came in.
-
-    The days are first reopened in all four ledgers, from the last to the first. Wherever the backfill
-    stops, no stage stays marked finished with rows that its input no longer has.
-    """
-    days = set(days).intersection(LandingZone(spark, paths.landing).days())
-    for ledger in reversed(paths.ledgers(spark)):
-        ledger.record("started", days & ledger.finished_days())
-    return run_pending(spark, paths, before)
+    """Redo `days` from their whole landed logs in every stage. Late lines of other finished days are left waiting."""
+    return ReportRun(run_stages(spark, paths, DayChoice(set(days), before))["report"])
 
 
-def days_with_late_lines(spark: SparkSession, paths: Warehouse) -> list[date]:
-    """The days with a log that was modified after their last parse began. These are the ones to backfill."""
-    starts = Ledger(spark, paths.parsed, "parse").entries().where(F.col("outcome") == "started")
-    parsed = starts.groupBy("log_date").agg(F.max("recorded_at").alias("started_at"))
-    landed = data_files(spark, paths.landing).groupBy("log_date").agg(F.max("modified_at").alias("modified_at"))
-    return distinct_days(landed.join(parsed, "log_date").where(F.col("modified_at") > F.col("started_at")))
+def stale_days(spark: SparkSession, paths: Warehouse) -> dict[str, list[date]]:
+    """For each job, the days that it finished from an input which has changed since."""
+    inputs = {
+        paths.landing: LandingZone,
+        paths.parsed: parsed_stage,
+        paths.enriched: enriched_stage,
+        paths.cleaned: cleaned_stage,
+    }
+    return {
+        ledger.stage: sorted(ledger.stale_days(source(spark, path).versions())) if files.exists(spark, path) else []
+        for ledger, (path, source) in zip(paths.ledgers(spark), inputs.items())
+    }
 
 
 def day_status(spark: SparkSession, paths: Warehouse) -> DataFrame:
-    """Per day and job that has worked on it: the latest `outcome`, its time, and the rows that were written."""
+    """Per day and job that has worked on it: the latest `outcome`, its time, the rows written, and if it is `stale`."""
     latest = F.max(F.struct("recorded_at", "outcome", "row_count")).alias("latest")
-    return ledger_entries(spark, paths).groupBy("log_date", "stage").agg(latest).select("log_date", "stage", "latest.*")
+    stale = [(F.col("stage") == job) & is_one_of("log_date", days) for job, days in stale_days(spark, paths).items()]
+    days = ledger_entries(spark, paths).groupBy("log_date", "stage").agg(latest)
+    return days.select("log_date", "stage", "latest.*", reduce(or_, stale).alias("stale"))

@@ -37,6 +37,7 @@ REQUEST_FIELDS = ("ip", "timestamp", "method", "url", "status_code", "size", "us
 _REQUEST = dict.fromkeys(REQUEST_FIELDS, TEXT)
 
 PARSED = record(**_REQUEST, log_date=DATE)
+TIMED = record(**_REQUEST, response_ms=LONG, log_date=DATE)
 ENRICHED = record(**_REQUEST, hostname=TEXT, log_date=DATE)
 CLEANED = ENRICHED
 MERGED = record(**_REQUEST, hostname=TEXT, load_no=INT, log_date=DATE)
@@ -49,10 +50,11 @@ SUMMARY = record(
     status_codes=ArrayType(record(code=TEXT, count=LONG, percentage=DOUBLE)),
 )
 TOP_HOSTNAMES = record(rank=INT, hostname=TEXT, visits=LONG, log_date=DATE)
-LEDGER = record(stage=TEXT, log_date=DATE, outcome=TEXT, recorded_at=INSTANT, row_count=LONG)
+LEDGER = record(stage=TEXT, log_date=DATE, outcome=TEXT, recorded_at=INSTANT, row_count=LONG, made_from=TEXT)
 
 RAW_LOG = record(line_id=LONG, server=TEXT, value=BinaryType())
 LANDING_LINES = record(file_name=TEXT, load_no=INT, value=TEXT)
+TIMED_LINES = record(log_date=DATE, server=TEXT, value=TEXT)
 HOST_LOOKUP = record(client=TEXT, aliases=TEXT, hostname=TEXT, ttl_seconds=TEXT)
 HOST_UPDATES = record(update_id=LONG, client=TEXT, hostname=TEXT, resolved_at=INSTANT)
 BOT_LABELS = record(ip=TEXT, is_bot=BOOLEAN, labeled_at=INSTANT)

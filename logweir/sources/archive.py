@@ -4,6 +4,8 @@ The root of a `Warehouse` is an archive too. Where there is no such file, its lo
 ledgers stand in, so that the queries also run on what the jobs read and write.
 """
 
+from collections.abc import Collection
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +13,16 @@ from pyspark.sql import functions as F
 
 from logweir import schemas
 from logweir.sources import files
+from logweir.sources.days import is_one_of
 from logweir.sources.landing import DAILY_FILE, LandingZone, scan_numbered_lines
 from logweir.sources.layout import Warehouse
 from logweir.sources.lookup import load_lookup
+from logweir.sources.stage import Stage, cleaned_stage, enriched_stage, parsed_stage
 
 TABLES = {
     "raw_log": schemas.RAW_LOG,
     "landing_lines": schemas.LANDING_LINES,
+    "timed_lines": schemas.TIMED_LINES,
     "parsed_requests": schemas.PARSED,
     "enriched_requests": schemas.ENRICHED,
     "host_lookup": schemas.HOST_LOOKUP,
@@ -38,11 +43,18 @@ def table_path(spark: SparkSession, archive: str, name: str) -> str:
     raise FileNotFoundError(f"table {name} not found in {archive}")
 
 
-def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
-    """One of the `TABLES`, or what stands in for it."""
+def read_table(spark: SparkSession, archive: str, name: str, days: Collection[date] | None = None) -> DataFrame:
+    """One of the `TABLES`, or what stands in for it. Of a table with a `log_date`, some `days` can be chosen."""
     if name in _STAND_INS and not files.exists(spark, f"{archive}/{name}.parquet"):
-        return _STAND_INS[name](spark, Warehouse.under(archive))
-    return spark.read.schema(TABLES[name]).parquet(table_path(spark, archive, name))
+        return _STAND_INS[name](spark, Warehouse.under(archive), days)
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(spark, archive, name))
+    return rows if days is None else rows.where(is_one_of("log_date", days))
+
+
+def stored_cleaned_stage(spark: SparkSession, archive: str) -> Stage | None:
+    """The cleaned stage, if the archive has one."""
+    path = Warehouse.under(archive).cleaned
+    return cleaned_stage(spark, path) if files.exists(spark, path) else None
 
 
 def ledger_entries(spark: SparkSession, paths: Warehouse) -> DataFrame:
@@ -50,15 +62,23 @@ def ledger_entries(spark: SparkSession, paths: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, [ledger.entries() for ledger in paths.ledgers(spark)])
 
 
-def _landed_lines(spark: SparkSession, paths: Warehouse) -> DataFrame:
+def _landed_lines(spark: SparkSession, paths: Warehouse, days: Collection[date] | None) -> DataFrame:
     """The files do not tell their deliveries apart, so all lines count as the first load."""
     file_name = F.format_string(DAILY_FILE.format("%s"), F.col("log_date").cast("string")).alias("file_name")
-    return LandingZone(spark, paths.landing).read().select(file_name, F.lit(1).alias("load_no"), "value")
+    return LandingZone(spark, paths.landing).read(days).select(file_name, F.lit(1).alias("load_no"), "value")
+
+
+def _timed_lines(spark: SparkSession, paths: Warehouse, days: Collection[date] | None) -> DataFrame:
+    """Every landed line may hold a response time. Its server is not known."""
+    return LandingZone(spark, paths.landing).read(days).select("log_date", F.lit("").alias("server"), "value")
 
 
 _STAND_INS = {
-    "raw_log": lambda spark, paths: scan_numbered_lines(spark, paths.raw),
+    "raw_log": lambda spark, paths, _: scan_numbered_lines(spark, paths.raw),
     "landing_lines": _landed_lines,
-    "host_lookup": lambda spark, paths: load_lookup(spark, paths.lookup).rows,
-    "run_ledger": ledger_entries,
+    "timed_lines": _timed_lines,
+    "parsed_requests": lambda spark, paths, days: parsed_stage(spark, paths.parsed).read(days),
+    "enriched_requests": lambda spark, paths, days: enriched_stage(spark, paths.enriched).read(days),
+    "host_lookup": lambda spark, paths, _: load_lookup(spark, paths.lookup).rows,
+    "run_ledger": lambda spark, paths, _: ledger_entries(spark, paths),
 }

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Mapping
 from datetime import date
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,3 +39,12 @@ def days_frame(spark: SparkSession, days: Iterable[date], **numbers: Mapping[dat
     days = sorted(days)
     columns = {name: pa.array([values.get(day) for day in days], pa.int64()) for name, values in numbers.items()}
     return spark.createDataFrame(pa.table({"log_date": pa.array(days, pa.date32()), **columns}))
+
+
+def dealt_by_day(rows: DataFrame, tasks: Mapping[date, int], by: Column) -> DataFrame:
+    """Shuffle each day's rows to so many tasks of its own, `by` a number. Adds each row's `task`."""
+    first_tasks = dict(zip(tasks, accumulate(tasks.values(), initial=0)))
+    per_day = days_frame(rows.sparkSession, tasks, _first_task=first_tasks, _tasks=tasks)
+    task = (F.col("_first_task") + F.pmod(by, F.col("_tasks"))).cast("int")
+    numbered = rows.join(F.broadcast(per_day), "log_date").select(*rows.columns, task.alias("task"))
+    return numbered.repartitionById(sum(tasks.values()), "task")

@@ -16,6 +16,17 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def bookkeeping_path(folder: str, name: str) -> str:
+    """Where a job keeps notes about a folder. Spark's readers skip it, because of the underscore."""
+    return f"{folder}/_meta/{name}"
+
+
+def full_name(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same to every application."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -75,8 +86,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Create a small file that appears whole or not at all. Never replaces anything."""
+def write_note(spark: SparkSession, path: str, content: bytes = b"", replacing: bool = False) -> None:
+    """Create a small file that appears whole or not at all. Only with `replacing` may it be a new version of one."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     system, location = locate(spark, draft)
     stream = system.create(location, False)
@@ -84,7 +95,14 @@ def write_note(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(bytearray(content))
     finally:
         stream.close()
-    move(spark, draft, path)
+    if replacing and exists(spark, path):
+        rename = _hadoop(spark, "fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = _hadoop(spark, "fs.FileContext").getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(system.makeQualified(location), system.makeQualified(locate(spark, path)[1]), options)
+    else:
+        move(spark, draft, path)
 
 
 def read_note(spark: SparkSession, path: str) -> bytes:

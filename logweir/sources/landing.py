@@ -3,23 +3,26 @@
 A day in the landing zone is any of
   - a file `access_log_<yyyy-MM-dd>.log`,
   - a folder of that name with `part-*` files, for logs too large for one writer,
-  - a folder `log_date=<yyyy-MM-dd>`, as the split job writes it.
+  - a folder `log_date=<yyyy-MM-dd>`, as the split job writes it, with a subfolder for each source.
 The name decides the day, whatever the lines say.
 """
 
+import hashlib
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.text import empty_as_null
+from logweir.functions.text import empty_as_null, guarded, unguarded
 from logweir.operators.reuse import with_costly_column
 from logweir.schemas import RAW_LOG
-from logweir.sources import files
+from logweir.sources import files, watchers
 from logweir.sources.days import ISO_DAY, day_in_name
+from logweir.sources.sizes import data_files
 
 # The names of daily logs.
 DAILY_FILE = "access_log_{}.log"
@@ -49,6 +52,11 @@ def lines_of_daily_files(lines: DataFrame) -> DataFrame:
     return _with_real_day(lines, label).drop("file_name")
 
 
+def source_label(name: str) -> str:
+    """How a source is called in folder names: by what is safe of its name's end, and a digest that tells it apart."""
+    return f"{re.sub('[^A-Za-z0-9.]+', '_', name)[-40:]}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+
+
 @dataclass(frozen=True)
 class LandingZone:
     """A folder of daily logs."""
@@ -62,6 +70,13 @@ class LandingZone:
         logs = ((path, day) for path, day in self._daily_logs().items() if day not in ignoring)
         return sorted({day for path, day in logs if not files.is_empty_file(self.spark, path)})
 
+    def versions(self) -> dict[date, str]:
+        """For each day, a text that changes when any of its files is added, extended or replaced."""
+        digest = F.hex(F.bit_xor(F.xxhash64("name", "bytes", "modified_at")))
+        version = F.format_string("%d files, %d bytes, %s", F.count("*"), F.sum("bytes"), digest)
+        listed = data_files(self.spark, self.path).where(F.col("log_date") >= date.min.isoformat())
+        return dict(listed.groupBy("log_date").agg(version).collect())
+
     def misnamed_files(self) -> list[str]:
         """Files that look like daily logs but are never read, because their label is no date."""
         logs = (name for name in files.list_names(self.spark, self.path) if fnmatchcase(name, DAILY_FILE.format("*")))
@@ -69,24 +84,77 @@ class LandingZone:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The `value` and `log_date` of every line of all days, or of some."""
-        files.require(self.spark, self.path, "landing zone")
-        paths = [path for path, day in self._daily_logs().items() if days is None or day in days]
-        return _with_real_day(self.spark.read.text(paths, recursiveFileLookup=True), _label_of_source_file())
+        return _with_real_day(self._lines(days), _label_of_source_file())
+
+    def read_with_source(self) -> DataFrame:
+        """`read`, with the `source_label` of each line's `source`. It is empty for logs that no split has landed."""
+        source = F.regexp_extract("_metadata.file_path", r"/source=([^/]*)/[^/]*\z", 1)
+        return _with_real_day(self._lines().withColumn("source", source), _label_of_source_file())
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """`read` as a stream. Each file is taken once, so files have to land complete."""
         files.require(self.spark, self.path, "landing zone")
         names = ",".join(form.format(ISO_DAY) for form in (DAILY_FILE, DAILY_FOLDER))
         lines = files.watch(self.spark, files_per_batch).text(f"{self.path}/{{{names}}}", recursiveFileLookup=True)
-        return _with_real_day(lines, _label_of_source_file())
+        return _with_real_day(lines.withColumn("value", unguarded(F.col("value"))), _label_of_source_file())
+
+    def note_watcher(self, checkpoint: str) -> None:
+        """From now on, refuse to write lines again that the stream with this checkpoint may have taken."""
+        files.require(self.spark, self.path, "landing zone")
+        watchers.register(self.spark, self.path, checkpoint)
 
     def write(self, lines: DataFrame, overwrite: bool = False) -> None:
-        """Add each line to its day, or with `overwrite` replace what earlier splits wrote for those days.
+        """Add each line to its day, or with `overwrite` replace what all earlier splits wrote for those days.
 
-        Logs are written in time order, so a task holds few days and no shuffle is needed.
+        Lines with a `source_label` as their `source` are kept apart by it. Logs are written in time order, so a
+        task holds few days and no shuffle is needed.
         """
-        mode = files.replacing_partitions if overwrite else files.appending
-        mode(lines.select("value", "log_date").write.partitionBy("log_date")).text(self.path)
+        if not overwrite:
+            files.appending(self._writer(lines)).text(self.path)
+            return
+        earlier = self._split_files()
+        self._replace(lines)
+        written_days = {day for day, _ in (self._split_files() - earlier)}
+        self._empty_unchanged({path for day, path in earlier if day in written_days})
+
+    def replace_sources(self, lines: DataFrame, labels: Collection[str]) -> None:
+        """Make `lines` all that these sources have in the zone. No file of another source is touched."""
+        folders = tuple(f"/source={label}" for label in labels)
+        earlier = {path for _, path in self._split_files() if path.rpartition("/")[0].endswith(folders)}
+        self._replace(lines)
+        self._empty_unchanged(earlier)
+
+    def _lines(self, days: Collection[date] | None = None) -> DataFrame:
+        files.require(self.spark, self.path, "landing zone")
+        paths = [path for path, day in self._daily_logs().items() if days is None or day in days]
+        return self.spark.read.text(paths, recursiveFileLookup=True).withColumn("value", unguarded(F.col("value")))
+
+    def _writer(self, lines: DataFrame) -> DataFrameWriter:
+        source = F.col("source") if "source" in lines.columns else F.lit("unnamed")
+        rows = lines.select(guarded(F.col("value")).alias("value"), "log_date", source.alias("source"))
+        return rows.write.partitionBy("log_date", "source")
+
+    def _replace(self, lines: DataFrame) -> None:
+        watchers.require_unwatched(self.spark, self.path)
+        files.replacing_partitions(self._writer(lines)).text(self.path)
+
+    def _split_files(self) -> set[tuple[date, str]]:
+        """The day and the first file of each folder that a split has written for a source."""
+        split_days = {path: day for path, day in self._daily_logs().items() if path.endswith(DAILY_FOLDER.format(day))}
+        return {
+            (day, f"{path}/{source}/{name}")
+            for path, day in split_days.items()
+            for source in files.list_names(self.spark, path)
+            if source.startswith("source=")
+            for name in files.list_names(self.spark, f"{path}/{source}")[:1]
+        }
+
+    def _empty_unchanged(self, earlier_files: Collection[str]) -> None:
+        """A folder that still has an earlier file got no lines, which Spark's overwrite does not see to."""
+        no_lines = self.spark.range(0).select(F.lit("").alias("value"))
+        for path in earlier_files:
+            if files.exists(self.spark, path):
+                no_lines.write.mode("overwrite").text(path.rpartition("/")[0])
 
     def _daily_logs(self) -> dict[str, date]:
         names = files.list_names(self.spark, self.path)

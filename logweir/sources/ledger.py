@@ -2,6 +2,7 @@
 
 That a day's folder exists proves nothing: a failed write can leave one, and a day without rows has
 none. So every job appends `started`, then `done` or `failed`, to a small table beside its output.
+A `done` also tells which version of its input the day was made from; once that has changed, the day is stale.
 """
 
 import logging
@@ -27,13 +28,15 @@ log = logging.getLogger(__name__)
 
 
 class DayChoice(NamedTuple):
-    """Which days a job takes: the unfinished ones and those to `force`, but only `before` a day, if given.
+    """Which days a job takes: the unfinished and stale ones and those to `force`, but only `before` a day, if given.
 
-    Set `before` to today to leave alone a log that is still being written.
+    Set `before` to today to leave alone a log that is still being written. The parse job looks at a
+    finished day's log again only if told to take `late_lines`.
     """
 
     force: Collection[date] = ()
     before: date | None = None
+    late_lines: bool = False
 
 
 UNFINISHED = DayChoice()
@@ -42,6 +45,8 @@ UNFINISHED = DayChoice()
 class _DayState(NamedTuple):
     finished: bool
     last_microsecond: int
+    row_count: int | None
+    made_from: str | None
 
 
 class Ledger:
@@ -62,12 +67,36 @@ class Ledger:
     def finished_days(self) -> set[date]:
         return {day for day, state in self._states.items() if state.finished}
 
-    def pending(self, available: Iterable[date], choice: DayChoice = UNFINISHED) -> list[date]:
-        """The available days that a run has to work on."""
-        skipped = self.finished_days().difference(choice.force)
+    def row_counts(self) -> dict[date, int]:
+        """The rows of the finished days whose entry tells."""
+        return {day: state.row_count for day, state in self._states.items() if state.row_count is not None}
+
+    def last_microsecond(self, day: date) -> int | None:
+        return self._states[day].last_microsecond if day in self._states else None
+
+    def made_from(self) -> dict[date, str]:
+        """The version of the input of each finished day whose entry tells."""
+        return {day: state.made_from for day, state in self._states.items() if state.made_from}
+
+    def stale_days(self, versions: Mapping[date, str]) -> set[date]:
+        """The days that are known to be made from another version of their input than the one given."""
+        recorded = self.made_from()
+        return {day for day, version in versions.items() if recorded.get(day, version) != version}
+
+    def pending(
+        self, available: Iterable[date], choice: DayChoice = UNFINISHED, versions: Mapping[date, str] | None = None
+    ) -> list[date]:
+        """The available days that a run has to work on. Stale ones count if the input's `versions` are given."""
+        skipped = self.finished_days().difference(choice.force, self.stale_days(versions or {}))
         return sorted(day for day in set(available) - skipped if choice.before is None or day < choice.before)
 
-    def attempt(self, days: Collection[date], work: Callable[[], dict[date, int]]) -> dict[date, int]:
+    def announce_change(self, days: Collection[date]) -> None:
+        """Make stale whatever was made from these complete days. Call it before changing them in place."""
+        self.record("done", days, made_from=self.made_from())
+
+    def attempt(
+        self, days: Collection[date], work: Callable[[], dict[date, int]], made_from: Mapping[date, str] | None = None
+    ) -> dict[date, int]:
         """Run `work`, which writes the days and returns their row counts, and record how it went."""
         if not days:
             return {}
@@ -77,32 +106,39 @@ class Ledger:
         except Exception:
             self.record("failed", days)
             raise
-        self.record("done", days, row_counts)
+        self.record("done", days, row_counts, made_from)
         log.info("%s: finished %d days with %d rows", self.stage, len(days), sum(row_counts.values()))
         return row_counts
 
-    def record(self, outcome: str, days: Collection[date], row_counts: Mapping[date, int] | None = None) -> None:
+    def record(
+        self,
+        outcome: str,
+        days: Collection[date],
+        row_counts: Mapping[date, int] | None = None,
+        made_from: Mapping[date, str] | None = None,
+    ) -> None:
         """Append an entry per day. It is dated after the day's earlier ones even if the clock went back.
 
         The file is written without a Spark job, so a failure is recorded also when no executor is left.
         """
         if not days:
             return
-        now, states, row_counts = time.time_ns() // 1000, self._states, row_counts or {}
-        stamps = {day: max(now, states[day].last_microsecond + 1) if day in states else now for day in days}
-        entries = [
-            dict(stage=self.stage, log_date=day, outcome=outcome, recorded_at=stamp, row_count=row_counts.get(day))
-            for day, stamp in stamps.items()
-        ]
+        now, states = time.time_ns() // 1000, {}
+        for day in days:
+            stamp = max(now, (self.last_microsecond(day) or 0) + 1)
+            states[day] = _DayState(outcome == "done", stamp, (row_counts or {}).get(day), (made_from or {}).get(day))
+        entries = [dict(zip(LEDGER.names, (self.stage, day, outcome, *state[1:]))) for day, state in states.items()]
         content = pa.BufferOutputStream()
         pq.write_table(pa.Table.from_pylist(entries, to_arrow_schema(LEDGER)), content)
         files.write_note(self.spark, f"{self.path}/{now}-{uuid.uuid4().hex}.parquet", content.getvalue().to_pybytes())
-        states.update({day: _DayState(outcome == "done", stamp) for day, stamp in stamps.items()})
+        self._states.update(states)
 
     @cached_property
     def _states(self) -> dict[date, _DayState]:
         if not files.exists(self.spark, self.path):
             return {}
         # A few entries per day are not worth a shuffle.
-        states = day_states(self.entries().coalesce(1)).select("log_date", "finished", F.unix_micros("last_attempt_at"))
-        return {day: _DayState(finished, stamp) for day, finished, stamp in states.collect()}
+        details = F.max_by(F.struct("row_count", "made_from"), "recorded_at").alias("details")
+        states = day_states(self.entries().coalesce(1), details)
+        states = states.select("log_date", "finished", F.unix_micros("last_attempt_at"), "details.*")
+        return {day: _DayState(*state) for day, *state in states.collect()}

@@ -1,5 +1,6 @@
 """The report folder: a JSON document per day under `summaries`, and the table `top_hostnames`."""
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -9,8 +10,12 @@ from pyspark.sql import functions as F
 
 from logweir.schemas import SUMMARY, TOP_HOSTNAMES
 from logweir.sources import files
+from logweir.sources.scratch import stored, temporary_folder
 from logweir.sources.table import PartitionedTable
 
+# The name under which consumers fetch a day's document.
+DOCUMENT_NAME = "daily_summary_{}.json"
+
 
 @dataclass(frozen=True)
 class ReportFolder:
@@ -25,16 +30,40 @@ class ReportFolder:
     def top_hostnames(self) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.path}/top_hostnames", TOP_HOSTNAMES)
 
-    def write_summaries(self, summaries: DataFrame) -> None:
-        """Write each row as one indented UTF-8 document, in place of that day's earlier one."""
-        documents = summaries.select(*SUMMARY.names, F.col("date").alias("log_date"))
-        writer = files.replacing_partitions(documents.write.partitionBy("log_date"))
-        writer.options(pretty=True, ignoreNullFields=False).json(self.summaries_path)
+    def write(self, reports: DataFrame) -> dict[date, int]:
+        """Store daily reports in place of those days' earlier ones, and return their totals."""
+        with temporary_folder(self.spark) as work:
+            reports = stored(reports, f"{work}/reports")
+            totals = self.write_summaries(reports)
+            self.write_top_hostnames(reports, totals)
+        return totals
+
+    def read(self) -> DataFrame:
+        """Each stored document with its `top_hostnames`."""
+        ranked = self.top_hostnames.read(self.top_hostnames.partitions())
+        entries = F.sort_array(F.collect_list(F.struct("rank", F.struct("hostname", "visits").alias("host")))).host
+        lists = ranked.groupBy(F.col("log_date").cast("string").alias("date")).agg(entries.alias("top_hostnames"))
+        reports = self.read_summaries().join(lists, "date", "left")
+        return reports.withColumn("top_hostnames", F.coalesce("top_hostnames", F.array()))
+
+    def write_summaries(self, summaries: DataFrame) -> dict[date, int]:
+        """Publish each row as an indented UTF-8 document under its day's fixed name, and return the totals.
+
+        Spark cannot name its files. But there is just one small row per day, so each is written from here, and
+        renamed into place once it is whole.
+        """
+        totals = {}
+        for summary in summaries.select(*SUMMARY.names).toArrow().sort_by("date").to_pylist():
+            document = json.dumps(summary, indent=2, ensure_ascii=False).encode()
+            path = f"{self.summaries_path}/{DOCUMENT_NAME.format(summary['date'])}"
+            files.write_note(self.spark, path, document, replacing=True)
+            totals[date.fromisoformat(summary["date"])] = summary["total_records"]
+        return totals
 
     def read_summaries(self) -> DataFrame:
         """One row per stored document."""
         paths = [self.summaries_path] if files.exists(self.spark, self.summaries_path) else []
-        return self.spark.read.schema(SUMMARY).json(paths, multiLine=True, encoding="UTF-8", recursiveFileLookup=True)
+        return self.spark.read.schema(SUMMARY).json(paths, multiLine=True, encoding="UTF-8")
 
     def totals(self) -> dict[date, int]:
         """The `total_records` of each stored document."""

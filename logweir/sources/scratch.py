@@ -1,5 +1,7 @@
 """Working space that every executor can reach and that outlives any of them."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,14 +14,19 @@ from logweir.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting.
+
+    It then gets a temporary folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logweir-"))
+    own_folder = tempfile.mkdtemp(prefix="logweir-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_DAY_IN_PATH = r"/(?:log_date=|access_log_)(\d{4}-\d{2}-\d{2})(?:\.log)?(?:/[^/]*)?\z"
+_DAY_IN_PATH = r"/(?:log_date=|access_log_)(\d{4}-\d{2}-\d{2})(?:\.log)?(?:/source=[^/]*)?(?:/[^/]*)?\z"
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `log_date`, `bytes` and `modified_at` of every data file of a stage or landing zone.
+    """The `log_date`, `name`, `bytes` and `modified_at` of every data file of a stage or landing zone.
 
     Only the listing is used, which Spark makes in parallel. No file is opened.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     day = F.regexp_extract("path", _DAY_IN_PATH, 1).try_cast("date")
-    return listing.select(day, "length", "modificationTime").toDF("log_date", "bytes", "modified_at").dropna()
+    columns = [day, F.substring_index("path", "/", -1), "length", "modificationTime"]
+    return listing.select(columns).toDF("log_date", "name", "bytes", "modified_at").dropna()
 
 
 def day_sizes(spark: SparkSession, path: str) -> DataFrame:

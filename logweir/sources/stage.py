@@ -1,6 +1,6 @@
 """The parsed, enriched and cleaned stages: a table partitioned by day, and the ledger of its job."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,31 +19,65 @@ class Stage:
     table: PartitionedTable
     ledger: Ledger
 
-    def complete_days(self) -> list[date]:
-        """The days that the next job may read.
+    def complete_days(self, chosen: Collection[date] | None = None) -> list[date]:
+        """The days that the next job or a query may read, of all or of some `chosen` ones.
 
         These are the finished days, even if empty, and the days that were put here without a ledger
         entry, as streams do. A day whose last attempt or rewrite did not finish is held back.
         """
-        files.require(self.table.spark, self.table.path, f"output of the {self.ledger.stage} job")
-        unrecorded = set(self.table.partitions()) - self.ledger.attempted_days()
-        return sorted((self.ledger.finished_days() | unrecorded) - self.table.unsettled_partitions())
-
-    def write_days(self, rows: DataFrame, days: Collection[date], regroup: bool = True) -> dict[date, int]:
-        """Make `rows` the content of `days`, then mark the days finished. Returns their row counts."""
+        self._require()
+        return [day for day in self._complete_among(self.table.partitions()) if chosen is None or day in chosen]
+
+    def read(self, chosen: Collection[date] | None = None) -> DataFrame:
+        """The rows of the `complete_days`."""
+        return self.table.read(self.complete_days(chosen))
+
+    def row_counts(self) -> dict[date, int]:
+        """The rows of each complete day. Only the days whose ledger entry does not tell are counted."""
+        self._require()
+        recorded = self.ledger.row_counts()
+        unrecorded = None if self.table.is_flat else set(self.complete_days()) - recorded.keys()
+        counts = recorded | self.table.row_counts(unrecorded)
+        return {day: counts.get(day, 0) for day in self._complete_among(counts)}
+
+    def versions(self, row_counts: Mapping[date, int] | None = None) -> dict[date, str]:
+        """For each complete day, a text that changes when it is written again or grows, but not by compaction."""
+        row_counts = self.row_counts() if row_counts is None else row_counts
+        return {day: f"{rows} rows, written at {self.ledger.last_microsecond(day)}" for day, rows in row_counts.items()}
+
+    def write_days(
+        self, rows: DataFrame, days: Collection[date], regroup: bool = True, made_from: Mapping[date, str] | None = None
+    ) -> dict[date, int]:
+        """Make `rows` the content of `days`, then mark the days finished. Returns their row counts.
+
+        `made_from` gives the version of each day's input, by which a later run can tell that the day is stale.
+        """
 
         def write() -> dict[date, int]:
             self.table.replace(rows, days, regroup)
             return self.table.row_counts(days)
 
         self.table.create()
-        return self.ledger.attempt(days, write)
+        self.table.require_replaceable(days)
+        return self.ledger.attempt(days, write, made_from)
+
+    def _require(self) -> None:
+        files.require(self.table.spark, self.table.path, f"output of the {self.ledger.stage} job")
+
+    def _complete_among(self, stored_days: Collection[date]) -> list[date]:
+        unrecorded = set(stored_days) - self.ledger.attempted_days()
+        return sorted((self.ledger.finished_days() | unrecorded) - self.table.unsettled_partitions())
 
 
 def parsed_stage(spark: SparkSession, path: str) -> Stage:
     return Stage(PartitionedTable(spark, path, schemas.PARSED), Ledger(spark, path, "parse"))
 
 
+def timed_stage(spark: SparkSession, path: str) -> Stage:
+    """The parsed stage with `response_ms`, which is null in the files that were written without it."""
+    return Stage(PartitionedTable(spark, path, schemas.TIMED), Ledger(spark, path, "parse"))
+
+
 def enriched_stage(spark: SparkSession, path: str) -> Stage:
     return Stage(PartitionedTable(spark, path, schemas.ENRICHED), Ledger(spark, path, "enrich"))
 

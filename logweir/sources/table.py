@@ -1,8 +1,9 @@
 """A Parquet folder with one `<column>=<value>` subfolder per partition, usually a day."""
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -12,24 +13,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.schemas import DATE
-from logweir.sources import files
+from logweir.sources import files, watchers
 from logweir.sources.days import is_one_of
+from logweir.sources.files import bookkeeping_path
 from logweir.sources.scratch import stored, temporary_folder
 
 Partition = date | int
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_APPENDED_FILE = re.compile(r"part-(.+)-part-.*")
 
 
-def bookkeeping_path(folder: str, name: str) -> str:
-    """Where a job keeps notes about an output folder. Spark's readers skip it, because of the underscore."""
-    return f"{folder}/_meta/{name}"
+class _SavedChange(NamedTuple):
+    """A change whose rows lie under `folder`, ready to be published.
 
+    An append has a folder of files for each partition. A rewrite names the files that are `spared` in each.
+    """
 
-class _SavedRewrite(NamedTuple):
     change: str
     partitions: list[Partition]
-    rows_path: str
+    folder: str
+    is_append: bool = False
+    spared: Mapping[str, list[str]] = {}
 
 
 @dataclass(frozen=True)
@@ -65,43 +70,78 @@ class PartitionedTable:
         """The partitions that have a folder or, in a flat table, rows."""
         if not self.is_flat:
             return sorted(self._partition_named(label) for label in self._folder_labels() if label != _NULL_PARTITION)
-        values = [row[0] for row in self.read().select(self.partition_column).distinct().collect()]
-        if None in values:
-            raise ValueError(f"{self.path} has rows without a {self.partition_column}")
-        return sorted(values)
+        return list(self.row_counts())
 
     def unsettled_partitions(self) -> set[Partition]:
-        """The partitions of a `rewrite` that has not ended. Their folders may be missing for now."""
-        return {partition for rewrite in self._unapplied_rewrites() for partition in rewrite.partitions}
+        """The partitions of a `rewrite` or named `append` that has not ended. Rows of theirs may be missing for now."""
+        return {partition for saved in self._unapplied_changes() for partition in saved.partitions}
+
+    def appends_in(self, partition: Partition) -> set[str]:
+        """The names of the appends whose files a partition still has."""
+        matches = map(_APPENDED_FILE.fullmatch, files.list_names(self.spark, self._folder(partition)))
+        return {match[1] for match in matches if match}
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None, with_file_name: bool = False) -> DataFrame:
         """All rows, or those of some partitions. Other folders are not even listed; absent ones add nothing."""
-        flat = self.is_flat
+        flat, file_name = self.is_flat, F.col("_metadata.file_name")
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", flat)
         if partitions is None:
-            return reader.parquet(self.path)
-        if flat or self.is_stream_output:
-            return reader.parquet(self.path).where(is_one_of(self.partition_column, partitions))
-        folders = [self._folder(partition) for partition in self._present(partitions)]
-        return reader.option("basePath", self.path).parquet(*folders) if folders else self._no_rows()
+            rows = reader.parquet(self.path)
+        elif flat or self.is_stream_output:
+            rows = reader.parquet(self.path).where(is_one_of(self.partition_column, partitions))
+        elif folders := [self._folder(partition) for partition in self._present(partitions)]:
+            rows = reader.option("basePath", self.path).parquet(*folders)
+        else:
+            rows, file_name = self._no_rows(), F.lit("")
+        return rows.withColumn("file_name", file_name) if with_file_name else rows
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of each new file, as a stream."""
         reader = files.watch(self.spark, files_per_batch).schema(self.schema)
         return reader.parquet(self.path, recursiveFileLookup=self.is_flat)
 
-    def row_counts(self, partitions: Collection[Partition]) -> dict[Partition, int]:
-        """The rows of each partition. No other column is read."""
+    def note_watcher(self, checkpoint: str) -> None:
+        """From now on, refuse to write rows again that the stream with this checkpoint may have taken."""
+        files.require(self.spark, self.path, "watched folder")
+        if not self.is_flat and not self.is_stream_output:
+            watchers.register(self.spark, self.path, checkpoint)
+
+    def require_replaceable(self, partitions: Collection[Partition]) -> None:
+        if self._present(partitions):
+            watchers.require_unwatched(self.spark, self.path)
+
+    def row_counts(self, partitions: Collection[Partition] | None = None) -> dict[Partition, int]:
+        """The rows of each of the partitions, or of all that have any. No other column is read."""
+        if partitions is not None and not partitions:
+            return {}
         counted = dict(self.read(partitions).groupBy(self.partition_column).count().collect())
-        return {partition: counted.get(partition, 0) for partition in sorted(partitions)}
+        if None in counted:
+            raise ValueError(f"{self.path} has rows without a {self.partition_column}")
+        return {partition: counted.get(partition, 0) for partition in sorted(partitions or counted)}
 
     def create(self) -> None:
         """Make the folder if it is missing, so that a table without rows can be read."""
         files.make_folder(self.spark, self.path)
 
-    def append(self, rows: DataFrame, regroup: bool = True) -> None:
+    def append(
+        self, rows: DataFrame, regroup: bool = True, change: str | None = None, ordered_by: str | None = None
+    ) -> None:
+        """Add rows as new files, each `ordered_by` a column if one is given, so that scans can skip parts of them.
+
+        An append that is named by `change` takes effect once, however often it is asked for or stopped. Its files
+        are written beside the table and then moved in.
+        """
         self.recover()
-        files.appending(self._writer(rows, regroup)).parquet(self.path)
+        if change is None:
+            files.appending(self._writer(rows, regroup, ordered_by)).parquet(self.path)
+        elif not self.has_applied(change):
+            with temporary_folder(self.spark, bookkeeping_path(self.path, "pending")) as folder:
+                self._writer(rows, regroup, ordered_by).parquet(f"{folder}/rows")
+                partitions = PartitionedTable(self.spark, f"{folder}/rows", self.schema).partitions()
+                self._commit(_SavedChange(change, partitions, folder, is_append=True))
+
+    def has_applied(self, change: str) -> bool:
+        return files.exists(self.spark, self._receipt(change))
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = (), regroup: bool = True) -> None:
         """Overwrite the partitions that occur in `rows`, which come from elsewhere, and leave the others alone.
@@ -109,6 +149,7 @@ class PartitionedTable:
         Those of `partitions` that get no row end up empty, which Spark's overwrite does not see to.
         """
         self.recover()
+        self.require_replaceable(partitions or self.partitions())
         self._overwrite(rows, partitions, regroup)
 
     def rewrite(
@@ -117,6 +158,7 @@ class PartitionedTable:
         new_rows: Callable[[DataFrame], DataFrame],
         change: str | None = None,
         layout: Callable[[DataFrame], DataFrame] | None = None,
+        only_files: Mapping[Partition, Collection[str]] | None = None,
     ) -> None:
         """Replace the rows of `partitions` by `new_rows` of them, losing and doubling none if stopped halfway.
 
@@ -125,28 +167,66 @@ class PartitionedTable:
         from where `recover` publishes them again.
 
         A rewrite that is named by `change` takes effect once, however often it is asked for.
-        `layout` divides the rows among files in place of regrouping.
+        `layout` divides the rows among files in place of regrouping. With `only_files`, just the rows of
+        those files of each partition are read and replaced, and its other files stay as they are.
         """
         self.recover()
         change = change or uuid.uuid4().hex
-        if not partitions or files.exists(self.spark, self._receipt(change)):
+        if not partitions or self.has_applied(change):
             return
+        self.require_replaceable(partitions)
+        rows, spared = self._part_of(only_files) if only_files else (self.read(partitions), {})
         with temporary_folder(self.spark, bookkeeping_path(self.path, "pending")) as folder:
-            saved = stored(new_rows(self.read(partitions)).select(*self.schema.names), f"{folder}/rows")
-            note = json.dumps({"change": change, "partitions": [str(partition) for partition in partitions]})
-            files.write_note(self.spark, f"{folder}/ready", note.encode())
-            self._overwrite(layout(saved) if layout else saved, partitions, regroup=layout is None)
-            files.write_note(self.spark, self._receipt(change))
+            stored(new_rows(rows).select(*self.schema.names), f"{folder}/rows")
+            self._commit(_SavedChange(change, list(partitions), folder, spared=spared), layout)
 
     def recover(self) -> None:
-        """Complete a `rewrite` that stopped after saving its rows. Every write begins with this."""
+        """Complete a change that stopped after saving its rows. Every write begins with this."""
         if self.is_stream_output:
             raise ValueError(f"{self.path} belongs to a stream; its readers would not see a batch write")
         if self.is_flat:
             raise ValueError(f"{self.path} holds files that are not partitioned by {self.partition_column}")
-        for change, partitions, rows_path in self._unapplied_rewrites():
-            self._overwrite(self.spark.read.schema(self.schema).parquet(rows_path), partitions, regroup=True)
-            files.write_note(self.spark, self._receipt(change))
+        for saved in self._unapplied_changes():
+            self._publish(saved)
+
+    def _part_of(self, chosen: Mapping[Partition, Collection[str]]) -> tuple[DataFrame, dict[str, list[str]]]:
+        """The rows of some files of each partition, and the names of its other files."""
+        paths = [f"{self._folder(partition)}/{name}" for partition, names in chosen.items() for name in names]
+        others = {
+            str(partition): sorted(set(files.list_names(self.spark, self._folder(partition))).difference(names))
+            for partition, names in chosen.items()
+        }
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths), others
+
+    def _commit(self, saved: _SavedChange, layout: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        files.write_note(self.spark, f"{saved.folder}/ready", json.dumps(saved._asdict(), default=str).encode())
+        self._publish(saved, layout)
+
+    def _publish(self, saved: _SavedChange, layout: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Bring saved rows into the table. After a stop at any point, this can be done again from the start."""
+        if saved.is_append:
+            for partition in saved.partitions:
+                self._move_files(f"{saved.folder}/rows", self.path, partition, prefix=f"part-{saved.change}-")
+        else:
+            # Spark replaces whole folders, so the spared files wait outside meanwhile.
+            shelter = bookkeeping_path(self.path, "spared")
+            for partition, names in saved.spared.items():
+                self._move_files(self.path, shelter, partition, only=set(names))
+            rows = self.spark.read.schema(self.schema).parquet(f"{saved.folder}/rows")
+            self._overwrite(layout(rows) if layout else rows, saved.partitions, regroup=layout is None)
+            for partition in saved.spared:
+                self._move_files(shelter, self.path, partition)
+        files.write_note(self.spark, self._receipt(saved.change))
+
+    def _move_files(
+        self, source: str, target: str, partition: Partition | str, only: set[str] | None = None, prefix: str = ""
+    ) -> None:
+        source, target = (f"{root}/{self.partition_column}={partition}" for root in (source, target))
+        names = [name for name in files.list_names(self.spark, source) if only is None or name in only]
+        if names:
+            files.make_folder(self.spark, target)
+        for name in names:
+            files.move(self.spark, f"{source}/{name}", f"{target}/{prefix}{name}")
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition], regroup: bool) -> None:
         folders = [self._folder(partition) for partition in self._present(partitions)]
@@ -157,20 +237,22 @@ class PartitionedTable:
             if name and files.exists(self.spark, f"{folder}/{name}"):
                 self._no_rows().drop(self.partition_column).write.mode("overwrite").parquet(folder)
 
-    def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, regroup: bool, ordered_by: str | None = None) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if regroup:
             rows = rows.hint("rebalance", self.partition_column)
+        if ordered_by:
+            rows = rows.sortWithinPartitions(self.partition_column, ordered_by)
         return rows.write.partitionBy(self.partition_column)
 
-    def _unapplied_rewrites(self) -> list[_SavedRewrite]:
-        pending, rewrites = bookkeeping_path(self.path, "pending"), []
-        for name in files.list_names(self.spark, pending):
-            if files.exists(self.spark, f"{pending}/{name}/ready"):
-                note = json.loads(files.read_note(self.spark, f"{pending}/{name}/ready"))
+    def _unapplied_changes(self) -> list[_SavedChange]:
+        pending, changes = bookkeeping_path(self.path, "pending"), []
+        for folder in (f"{pending}/{name}" for name in files.list_names(self.spark, pending)):
+            if files.exists(self.spark, f"{folder}/ready"):
+                note = json.loads(files.read_note(self.spark, f"{folder}/ready"))
                 partitions = [self._partition_named(label) for label in note["partitions"]]
-                rewrites.append(_SavedRewrite(note["change"], partitions, f"{pending}/{name}/rows"))
-        return [rewrite for rewrite in rewrites if not files.exists(self.spark, self._receipt(rewrite.change))]
+                changes.append(_SavedChange(**note | {"partitions": partitions, "folder": folder}))
+        return [saved for saved in changes if not self.has_applied(saved.change)]
 
     def _receipt(self, change: str) -> str:
         return bookkeeping_path(self.path, f"applied/{change}")

@@ -1,24 +1,25 @@
 """Server errors as they happen: their rate, and whether the failed requests recovered."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.analytics import reliability
 from logweir.functions.responses import is_server_error
-from logweir.functions.times import partition_day
-from logweir.operators.timeline import timed, timed_counts
+from logweir.functions.times import MINUTE, partition_day, slot_of
+from logweir.operators.spans import within_spans
+from logweir.operators.timeline import timed
 from logweir.schemas import BOOLEAN, DATE, DOUBLE, INSTANT, LONG, TEXT, record
 from logweir.sources.days import distinct_days
+from logweir.sources.files import bookkeeping_path
 from logweir.sources.scratch import stored_with_size, temporary_folder
 from logweir.sources.stage import parsed_stage
-from logweir.sources.table import PartitionedTable, bookkeeping_path
-from logweir.streaming.running import KEEP_RUNNING, StreamOptions, merge_batches, state_partitions
+from logweir.sources.table import PartitionedTable
+from logweir.streaming.layers import LayeredTable
+from logweir.streaming.running import KEEP_RUNNING, StreamOptions, cached, merge_batches, state_partitions
 
 ERROR_WINDOWS = record(window_start=INSTANT, requests=LONG, errors=LONG, error_rate=DOUBLE, alert=BOOLEAN, month=DATE)
-FAILURES = record(ip=TEXT, url=TEXT, failed_at=INSTANT, recovered_at=INSTANT, utc_date=DATE)
+FAILURES = record(ip=TEXT, url=TEXT, failed_at=INSTANT, recovered_at=INSTANT)
 _OUTCOMES = record(ip=TEXT, url=TEXT, second=LONG, failed=BOOLEAN, utc_date=DATE)
 
 _WINDOW_STATE_PARTITIONS = 4
@@ -29,9 +30,9 @@ def error_windows_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, ERROR_WINDOWS)
 
 
-def failures_table(spark: SparkSession, path: str) -> PartitionedTable:
+def failures_table(spark: SparkSession, path: str) -> LayeredTable:
     """The output of `stream_failure_recovery`."""
-    return PartitionedTable(spark, path, FAILURES)
+    return LayeredTable(spark, path, FAILURES, _earliest_recoveries)
 
 
 def stream_error_windows(
@@ -41,13 +42,14 @@ def stream_error_windows(
 
     The state is two counters per window, 288 windows a day, so Spark's state store can hold it for good.
     """
-    requests = timed(parsed_stage(spark, parsed).table.read_stream(options.files_per_batch))
+    watched = parsed_stage(spark, parsed).table
+    requests = timed(watched.read_stream(options.files_per_batch))
     totals = requests.groupBy(F.window(F.timestamp_seconds("second"), "10 minutes", "5 minutes")).agg(
         F.count("*").alias("requests"), F.count_if(is_server_error()).alias("errors")
     )
     upsert = merge_batches(error_windows_table(spark, output), _rated_windows, _fullest_windows)
     with state_partitions(spark, _WINDOW_STATE_PARTITIONS):
-        return options.start(totals.writeStream.outputMode("update").foreachBatch(upsert), output)
+        return options.start(watched, totals.writeStream.outputMode("update").foreachBatch(upsert), output)
 
 
 def stream_failure_recovery(
@@ -55,26 +57,28 @@ def stream_failure_recovery(
 ) -> StreamingQuery:
     """Keep every failed request with the time of its successful retry, whichever of them arrives first.
 
-    Outcomes are appended to a table by day, and the days a batch can affect are matched again.
-    Repeats change no match, so a replayed batch is harmless.
+    Outcomes are appended to a table in the order of their times. A batch reads and matches only those within a
+    minute of its own, which finds every pair of failure and retry when the later of the two arrives.
     """
     failures = failures_table(spark, output)
-    failures.create()
     history = PartitionedTable(spark, bookkeeping_path(output, "outcomes"), _OUTCOMES)
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        own_day = partition_day(F.col("second"))
-        day_of_failure = partition_day(F.col("second") - reliability.RETRY_SECONDS)
-        history.append(reliability.request_outcomes(batch).withColumn("utc_date", own_day))
-        days = distinct_days(timed_counts(batch), F.explode(F.array(own_day, day_of_failure)))
-        with_retries = {*days, *(day + timedelta(days=1) for day in days if day < date.max)}
+    second, wait = F.col("second"), reliability.RETRY_SECONDS
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(reliability.request_outcomes(batch).withColumn("utc_date", partition_day(second))) as outcomes:
+            history.append(outcomes, change=f"batch-{batch_id}", ordered_by="second")
+            reach = F.array(partition_day(second - wait), partition_day(second + wait))
+            days = distinct_days(outcomes, F.explode(reach))
+            nearby = history.read(days).where(within_spans(outcomes, "second", slot_of(second, MINUTE), wait))
         with temporary_folder(spark) as work:
-            failed, size = stored_with_size(reliability.distinct_failures(history.read(days)), f"{work}/failures")
-            matched = reliability.failure_recoveries(failed, size, history.read(with_retries))
-            failures.replace(matched.withColumn("utc_date", partition_day(F.unix_seconds("failed_at"))))
+            failed, size = stored_with_size(reliability.distinct_failures(nearby), f"{work}/failures")
+            failures.upsert(reliability.failure_recoveries(failed, size, nearby), batch_id)
+
+    return options.for_each_batch(parsed_stage(spark, parsed).table, update, output)
+
 
-    requests = parsed_stage(spark, parsed).table.read_stream(options.files_per_batch)
-    return options.start(requests.writeStream.foreachBatch(update), output)
+def _earliest_recoveries(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("ip", "url", "failed_at").agg(F.min("recovered_at").alias("recovered_at"))
 
 
 def _rated_windows(totals: DataFrame) -> DataFrame:

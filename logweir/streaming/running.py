@@ -7,7 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logweir.sources.table import Partition, PartitionedTable, bookkeeping_path
+from logweir.sources.files import bookkeeping_path
+from logweir.sources.landing import LandingZone
+from logweir.sources.table import PartitionedTable
+
+Watched = LandingZone | PartitionedTable
+
+USUAL_INTERVAL = "5 minutes"
 
 
 @dataclass(frozen=True)
@@ -22,9 +28,24 @@ class StreamOptions:
     interval: str | None = None
     files_per_batch: int | None = None
 
-    def start(self, writer: DataStreamWriter, output: str, usual_interval: str = "5 minutes") -> StreamingQuery:
+    def start(
+        self, watched: Watched, writer: DataStreamWriter, output: str, usual_interval: str = USUAL_INTERVAL
+    ) -> StreamingQuery:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval or usual_interval}
-        return writer.trigger(**trigger).option("checkpointLocation", bookkeeping_path(output, "checkpoint")).start()
+        checkpoint = bookkeeping_path(output, "checkpoint")
+        watched.note_watcher(checkpoint)
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+
+    def for_each_batch(
+        self,
+        watched: Watched,
+        update: Callable[[DataFrame, int], None],
+        output: str,
+        usual_interval: str = USUAL_INTERVAL,
+    ) -> StreamingQuery:
+        """Start a stream that calls `update` with the rows of the new files and the number of the batch."""
+        rows = watched.read_stream(self.files_per_batch)
+        return self.start(watched, rows.writeStream.foreachBatch(update), output, usual_interval)
 
 
 KEEP_RUNNING = StreamOptions()
@@ -44,7 +65,7 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
 
 
 @contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows while several actions use them. Lost blocks are recomputed from its files."""
     rows.persist()
     try:
@@ -57,24 +78,19 @@ def merge_batches(
     table: PartitionedTable,
     changes_of: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
-    affected_by: Callable[[DataFrame], list[Partition]] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function that merges each batch into a table once, even if it is replayed.
 
     `changes_of` reduces a batch to rows of the table's shape, and `combine` reduces those together
-    with the stored rows. Only the partitions of the changes are read and rewritten, or those that
-    `affected_by` names.
+    with the stored rows. Only the partitions of the changes are read and rewritten.
     """
     table.create()
 
-    def own_partitions(changes: DataFrame) -> list[Partition]:
-        return [row[0] for row in changes.select(table.partition_column).distinct().collect()]
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.recover()
-        with _cached(changes_of(batch)) as changes:
+        with cached(changes_of(batch)) as changes:
             # A stateful stream saves its state as the batch is read, so a replayed batch is read as well.
-            partitions = (affected_by or own_partitions)(changes)
+            partitions = [row[0] for row in changes.select(table.partition_column).distinct().collect()]
             table.rewrite(partitions, lambda rows: combine(rows.unionByName(changes)), change=f"batch-{batch_id}")
 
     return merge

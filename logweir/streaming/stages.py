@@ -1,33 +1,34 @@
 """The parse, enrich and clean stages as streams. They apply the same transforms as the batch jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logweir.operators.clean import clean_requests
 from logweir.operators.enrich import join_hostname
+from logweir.operators.joins import TableSize, narrowed_to
 from logweir.operators.parse import parse_requests
 from logweir.plans.merge import insert_new_requests
 from logweir.sources.days import distinct_days
 from logweir.sources.landing import LandingZone
 from logweir.sources.lookup import load_lookup
-from logweir.sources.scratch import stored
+from logweir.sources.scratch import stored, stored_with_size, temporary_folder
 from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage
-from logweir.sources.table import PartitionedTable
 from logweir.streaming.running import KEEP_RUNNING, StreamOptions
 
 # How often the streams look for new files unless told otherwise.
 PARSE_INTERVAL = "5 minutes"
 ENRICH_INTERVAL = "10 minutes"
 
-_DAYS_THAT_SHOW_HOT_CLIENTS = 7
-
 
 def stream_parse(
     spark: SparkSession, landing: str, parsed: str, options: StreamOptions = KEEP_RUNNING
 ) -> StreamingQuery:
     """Parse each file that lands exactly once, and append it to the parsed stage."""
-    requests = parse_requests(LandingZone(spark, landing).read_stream(options.files_per_batch))
-    return options.start(_appending(requests, parsed), parsed, PARSE_INTERVAL)
+    zone = LandingZone(spark, landing)
+    requests = parse_requests(zone.read_stream(options.files_per_batch))
+    writer = requests.writeStream.format("parquet").partitionBy("log_date").option("path", parsed)
+    return options.start(zone, writer, parsed, PARSE_INTERVAL)
 
 
 def stream_enrich(
@@ -36,12 +37,18 @@ def stream_enrich(
     """Add hostnames to newly parsed files exactly once.
 
     The lookup is read anew at each start and copied, so its file may be replaced while the stream runs.
-    If it is too large to broadcast, the latest days tell which clients have to be spread over tasks.
+    If it is too large to broadcast, each batch first cuts it down to its own clients. Should that still be
+    too large, the batch's own hot clients are spread over tasks.
     """
-    source, (names, size) = parsed_stage(spark, parsed).table, load_lookup(spark, lookup)
-    traffic = None if size.fits_broadcast else stored(_recent_requests_per_client(source))
-    named = join_hostname(source.read_stream(options.files_per_batch), stored(names), size, key_counts=traffic)
-    return options.start(_appending(named, enriched), enriched, ENRICH_INTERVAL)
+    names, size = load_lookup(spark, lookup)
+    names, table = stored(names).withColumn("ip", F.col("client")), enriched_stage(spark, enriched).table
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        with temporary_folder(spark) as work:
+            own = (names, size) if size.fits_broadcast else _names_in(batch, names, f"{work}/names")
+            table.append(join_hostname(batch, *own), regroup=False, change=f"batch-{batch_id}")
+
+    return options.for_each_batch(parsed_stage(spark, parsed).table, enrich, enriched, ENRICH_INTERVAL)
 
 
 def stream_clean(
@@ -56,13 +63,9 @@ def stream_clean(
     def insert(batch: DataFrame, _batch_id: int) -> None:
         insert_new_requests(table, clean_requests(batch), distinct_days(batch))
 
-    requests = enriched_stage(spark, enriched).table.read_stream(options.files_per_batch)
-    return options.start(requests.writeStream.foreachBatch(insert), cleaned)
-
-
-def _recent_requests_per_client(parsed: PartitionedTable) -> DataFrame:
-    return parsed.read(parsed.partitions()[-_DAYS_THAT_SHOW_HOT_CLIENTS:]).groupBy("ip").count()
+    return options.for_each_batch(enriched_stage(spark, enriched).table, insert, cleaned)
 
 
-def _appending(rows: DataFrame, stage: str) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").partitionBy("log_date").option("path", stage)
+def _names_in(batch: DataFrame, names: DataFrame, path: str) -> tuple[DataFrame, TableSize]:
+    clients = batch.select("ip").distinct()
+    return stored_with_size(narrowed_to(names, clients, ["ip"]).join(clients, "ip", "left_semi").drop("ip"), path)

@@ -1,19 +1,24 @@
 """Each day's total, top clients, top URLs and status counts, kept current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.operators.joins import narrowed_to
 from logweir.operators.report import SUMMARY_KEYS, count_by_keys, listed_counts
 from logweir.schemas import DATE, INT, LONG, TEXT, record
-from logweir.sources import files
 from logweir.sources.days import distinct_days
+from logweir.sources.files import bookkeeping_path
 from logweir.sources.stage import parsed_stage
-from logweir.sources.table import PartitionedTable, bookkeeping_path
-from logweir.streaming.running import KEEP_RUNNING, StreamOptions
+from logweir.sources.table import PartitionedTable
+from logweir.streaming.running import KEEP_RUNNING, StreamOptions, cached
 
 DAILY_LISTS = record(list_name=TEXT, rank=INT, item=TEXT, requests=LONG, total_records=LONG, log_date=DATE)
-_BATCH_COUNTS = record(key_name=TEXT, key_value=TEXT, requests=LONG, log_date=DATE)
+_COUNTS = record(key_name=TEXT, key_value=TEXT, requests=LONG, log_date=DATE)
+
+BATCHES_PER_FOLD = 24
 
 
 def daily_lists_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -24,29 +29,50 @@ def daily_lists_table(spark: SparkSession, path: str) -> PartitionedTable:
 def stream_daily_summary(
     spark: SparkSession, parsed: str, output: str, options: StreamOptions = KEEP_RUNNING
 ) -> StreamingQuery:
-    """After each batch, rank the days it touched again.
-
-    A top ten cannot be updated from itself, so every batch leaves its full counts in a folder per
-    day and batch. A replayed batch overwrites its own folders and is thus counted once.
-    """
+    """After each batch, update the lists of the days it touched."""
     lists = daily_lists_table(spark, output)
-    counts = PartitionedTable(spark, bookkeeping_path(output, "counts"), _BATCH_COUNTS)
+    lists.create()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        own_counts = count_by_keys(batch, SUMMARY_KEYS).withColumn("batch", F.lit(batch_id))
-        writer = own_counts.hint("rebalance", "log_date").write.partitionBy("log_date", "batch")
-        files.replacing_partitions(writer).parquet(counts.path)
-        lists.replace(_ranked_lists(counts.read(distinct_days(batch))), regroup=False)
+        add_to_lists(lists, count_by_keys(batch, SUMMARY_KEYS), batch_id)
+
+    return options.for_each_batch(parsed_stage(spark, parsed).table, update, output)
+
+
+def add_to_lists(lists: PartitionedTable, new_counts: DataFrame, batch_id: int) -> None:
+    """Add a batch's `count_by_keys` to the stored counts, once even if it is replayed, and rank its days again.
+
+    The counts behind a top list only grow, so only the batch's keys can displace one that is listed. The totals of
+    all others are neither summed nor shuffled.
+    """
+    counts = PartitionedTable(lists.spark, bookkeeping_path(lists.path, "counts"), _COUNTS)
+    with cached(new_counts):
+        days = distinct_days(new_counts)
+        counts.append(new_counts, change=f"batch-{batch_id}")
+
+        def ranked_again(listed: DataFrame) -> DataFrame:
+            contenders = new_counts.select("key_value").union(listed.select("item"))
+            return _ranked_lists(narrowed_to(counts.read(days), contenders, ["key_value"]))
+
+        lists.rewrite(days, ranked_again, change=f"batch-{batch_id}", layout=lambda rows: rows)
+    _fold(counts, days, batch_id)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("log_date", "key_name", "key_value").agg(F.sum("requests").alias("requests"))
+    return totals.where(F.col("requests") > 0)
+
 
-    requests = parsed_stage(spark, parsed).table.read_stream(options.files_per_batch)
-    return options.start(requests.writeStream.foreachBatch(update), output)
+def _fold(counts: PartitionedTable, days: list[date], batch_id: int) -> None:
+    """Sum up the days that many batches have added to."""
+    crowded = [day for day in days if len(counts.appends_in(day)) >= BATCHES_PER_FOLD]
+    counts.rewrite(crowded, _summed, change=f"fold-{batch_id}")
 
 
-def _ranked_lists(batch_counts: DataFrame) -> DataFrame:
-    counts = batch_counts.groupBy("log_date", "key_name", "key_value").agg(F.sum("requests").alias("requests"))
+def _ranked_lists(counts: DataFrame) -> DataFrame:
     status_requests = F.when(F.col("key_name") == "status_code", F.col("requests"))
     day_total = F.sum(status_requests).over(Window.partitionBy("log_date"))
-    listed = listed_counts(counts).withColumn("total_records", day_total)
+    listed = listed_counts(_summed(counts)).withColumn("total_records", day_total)
     in_list = Window.partitionBy("log_date", "key_name").orderBy(F.desc("requests"), F.asc_nulls_last("key_value"))
     ranked = listed.withColumn("rank", F.row_number().over(in_list))
     return ranked.withColumnsRenamed({"key_name": "list_name", "key_value": "item"})

@@ -1,79 +1,51 @@
 """Sessions and the registry of clients, kept current."""
 
-from datetime import date
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.keys import hash_bucket, sortable_key
-from logweir.functions.times import epoch_second, partition_day
-from logweir.operators.sessions import SESSION_GAP, join_fragments, session_fragments
-from logweir.schemas import DATE, INSTANT, INT, LONG, TEXT, record
-from logweir.sources.days import distinct_days
+from logweir.functions.keys import sortable_key
+from logweir.functions.times import epoch_second
+from logweir.operators.sessions import join_fragments, session_fragments
+from logweir.schemas import INSTANT, LONG, TEXT, record
 from logweir.sources.stage import parsed_stage
-from logweir.sources.table import PartitionedTable
-from logweir.streaming.running import KEEP_RUNNING, StreamOptions, merge_batches
-
-SESSIONS = record(ip=TEXT, user_agent=TEXT, started_at=INSTANT, ended_at=INSTANT, requests=LONG, end_date=DATE)
-REGISTRY = record(ip=TEXT, requests=LONG, first_seen=INSTANT, last_seen=INSTANT, last_user_agent=TEXT, bucket=INT)
+from logweir.streaming.layers import LayeredTable
+from logweir.streaming.running import KEEP_RUNNING, StreamOptions
 
-# The unit in which the registry is rewritten. A large bucket is still written by many tasks.
-REGISTRY_BUCKETS = 16
+SESSIONS = record(ip=TEXT, user_agent=TEXT, started_at=INSTANT, ended_at=INSTANT, requests=LONG)
+REGISTRY = record(ip=TEXT, requests=LONG, first_seen=INSTANT, last_seen=INSTANT, last_user_agent=TEXT)
 
 
-def sessions_table(spark: SparkSession, path: str) -> PartitionedTable:
+def sessions_table(spark: SparkSession, path: str) -> LayeredTable:
     """The output of `stream_sessions`."""
-    return PartitionedTable(spark, path, SESSIONS)
+    return LayeredTable(spark, path, SESSIONS, join_fragments)
 
 
-def registry_table(spark: SparkSession, path: str) -> PartitionedTable:
+def registry_table(spark: SparkSession, path: str) -> LayeredTable:
     """The output of `stream_client_registry`."""
-    return PartitionedTable(spark, path, REGISTRY)
+    return LayeredTable(spark, path, REGISTRY, _per_client)
 
 
 def stream_sessions(
     spark: SparkSession, parsed: str, output: str, options: StreamOptions = KEEP_RUNNING
 ) -> StreamingQuery:
     """Keep every visitor's sessions, extending and joining them as requests fill the gaps."""
-    table = sessions_table(spark, output)
-    merge = merge_batches(
-        table,
-        changes_of=lambda batch: _with_end_date(session_fragments(batch)),
-        combine=lambda fragments: _with_end_date(join_fragments(fragments)),
-        affected_by=partial(_days_of_nearby_sessions, table),
-    )
-    requests = parsed_stage(spark, parsed).table.read_stream(options.files_per_batch)
-    return options.start(requests.writeStream.foreachBatch(merge), output)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        sessions_table(spark, output).upsert(session_fragments(batch), batch_id)
+
+    return options.for_each_batch(parsed_stage(spark, parsed).table, update, output)
 
 
 def stream_client_registry(
     spark: SparkSession, parsed: str, output: str, options: StreamOptions = KEEP_RUNNING
 ) -> StreamingQuery:
     """Keep one row per client: its requests, first and last contact, and latest user agent."""
-    merge = merge_batches(registry_table(spark, output), _contacts, _per_client)
-    requests = parsed_stage(spark, parsed).table.read_stream(options.files_per_batch)
-    return options.start(requests.writeStream.foreachBatch(merge), output)
-
-
-def _day(instant: str, shift: int = 0) -> Column:
-    return partition_day(F.unix_seconds(instant) + shift)
-
-
-def _with_end_date(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("end_date", _day("ended_at"))
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        registry_table(spark, output).upsert(_contacts(batch), batch_id)
 
-def _days_of_nearby_sessions(table: PartitionedTable, fragments: DataFrame) -> list[date]:
-    """The days within a gap of a new fragment, and the end days of stored sessions that reach into those."""
-    near = F.explode(F.array(_day("started_at", -SESSION_GAP), _day("ended_at", SESSION_GAP)))
-    touched = distinct_days(fragments, near)
-    later = {day for day in table.partitions() if touched and day > touched[0]}.difference(touched)
-    if not later:
-        return touched
-    spans = table.read(later).groupBy("end_date").agg(F.min(_day("started_at"))).collect()
-    return touched + [end for end, start in spans if any(start <= day < end for day in touched)]
+    return options.for_each_batch(parsed_stage(spark, parsed).table, update, output)
 
 
 def _contacts(requests: DataFrame) -> DataFrame:
@@ -83,14 +55,13 @@ def _contacts(requests: DataFrame) -> DataFrame:
         F.count("*").alias("requests"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
     )
     agent = F.when(F.col("last_seen").isNotNull(), F.col("user_agent"))
-    bucket = hash_bucket("ip", REGISTRY_BUCKETS)
-    return per_agent.withColumns({"last_user_agent": agent, "bucket": bucket}).drop("user_agent")
+    return per_agent.withColumn("last_user_agent", agent).drop("user_agent")
 
 
 def _per_client(contacts: DataFrame) -> DataFrame:
-    clients = contacts.groupBy(*sortable_key("ip", "bucket")).agg(
+    clients = contacts.groupBy(*sortable_key("ip")).agg(
         F.sum("requests").alias("requests"),
         F.min("first_seen").alias("first_seen"),
         F.max(F.struct("last_seen", "last_user_agent")).alias("latest"),
     )
-    return clients.select("ip", "requests", "first_seen", "latest.*", "bucket")
+    return clients.select("ip", "requests", "first_seen", "latest.*")
