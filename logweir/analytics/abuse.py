@@ -10,7 +10,6 @@ from logweir.functions.times import DAY, MINUTE, slot_of
 from logweir.functions.urls import query_parameter, url_path
 from logweir.operators.graph import connected_components
 from logweir.operators.joins import salted_join
-from logweir.operators.report import count_by_key
 from logweir.operators.reuse import shared
 from logweir.operators.similarity import similar_sets
 from logweir.operators.timeline import overlapping_slices, timed
@@ -60,9 +59,15 @@ def rate_limit_impact(requests: DataFrame, limits: Sequence[int] = (10, 30, 60,
 
 def probing_clients(requests: DataFrame, min_paths: int = 10) -> DataFrame:
     """Client-days with at least `min_paths` refused paths (403, 404), where most requests were refused."""
-    by_path = requests.withColumn("path", url_path("url"))
-    refused = shared(by_path.where(F.col("status_code").isin("403", "404")).groupBy("log_date", "ip", "path").count())
-    served = by_path.where(F.col("status_code") == "200").select("path", F.lit(True).alias("served")).distinct()
+    is_refused, is_served = F.col("status_code").isin("403", "404"), F.col("status_code") == "200"
+    # One scan gives three tallies, told apart by what is null: of client-days, their refused paths, and served paths.
+    of_client = F.struct("log_date", "ip", F.lit(None).alias("path"))
+    by_whom = [F.when(is_refused, F.col(name)).alias(name) for name in ("log_date", "ip")]
+    of_path = F.when(is_refused | is_served, F.struct(*by_whom, url_path("url").alias("path")))
+    tally = shared(requests.select(F.inline(F.array(of_client, of_path))).groupBy("log_date", "ip", "path").count())
+    refused = tally.dropna()
+    served = tally.where(F.col("ip").isNull()).select("path", F.lit(True).alias("served"))
+    clients = tally.where(F.col("path").isNull()).select("log_date", "ip", F.col("count").alias("requests"))
     refusals = (
         salted_join(refused, served, ["path"], "left")
         .groupBy("log_date", "ip")
@@ -73,7 +78,7 @@ def probing_clients(requests: DataFrame, min_paths: int = 10) -> DataFrame:
         )
         .where(F.col("refused_paths") >= min_paths)
     )
-    suspects = count_by_key(requests, "ip").join(refusals, ["log_date", "ip"])
+    suspects = clients.join(refusals, ["log_date", "ip"])
     return suspects.where(F.col("refusals") * 2 >= F.col("requests"))
 
 

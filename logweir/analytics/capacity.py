@@ -10,6 +10,9 @@ from logweir.functions.urls import url_kind
 from logweir.operators.sessions import join_fragments, session_fragments
 from logweir.operators.timeline import timed
 
+# URLs whose answer is meant for one visitor: carts, checkouts and accounts, and any with a session or token.
+PRIVATE_URLS = r"(?i)/(cart|checkout|account)([/?;]|$)|[?&;](sid|\w*session\w*|\w*token)="
+
 
 def peak_concurrent_sessions(requests: DataFrame) -> DataFrame:
     """Per UTC day: the `sessions` that touch it, the most that were open at once, and when that first happened.
@@ -36,13 +39,15 @@ def peak_concurrent_sessions(requests: DataFrame) -> DataFrame:
     )
 
 
-def cache_potential(requests: DataFrame, lifetime: int = HOUR) -> DataFrame:
+def cache_potential(requests: DataFrame, lifetime: int = HOUR, private_urls: str = PRIVATE_URLS) -> DataFrame:
     """Per UTC day and kind of URL, what a shared cache that is emptied every `lifetime` seconds would have served.
 
-    Only GET requests with status 200 are cacheable. Of those for one URL in one period, the largest
-    response is taken to be the miss, so that `saved_bytes` never overstates.
+    Only GET requests with status 200 are cacheable, and none whose URL holds the pattern `private_urls`. Of those
+    for one URL in one period, the largest response is taken to be the miss. A log does not show caching headers, so
+    the result is only as good as that pattern.
     """
-    cacheable = timed(requests.where((F.col("method") == "GET") & (F.col("status_code") == "200")))
+    is_served = (F.col("method") == "GET") & (F.col("status_code") == "200")
+    cacheable = timed(requests.where(is_served & ~F.col("url").rlike(private_urls)))
     entries = cacheable.groupBy(slot_of(F.col("second"), lifetime).alias("period"), "url").agg(
         F.count("*").alias("requests"), (F.sum(response_bytes()) - F.max(response_bytes())).alias("saved_bytes")
     )

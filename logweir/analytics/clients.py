@@ -3,14 +3,30 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.clients import IPV4_ADDRESS, ipv4_number
-from logweir.functions.numbers import total
+from logweir.functions.clients import IPV4_ADDRESS, browser, device, ipv4_number, is_declared_bot
+from logweir.functions.numbers import percent, total
 from logweir.functions.responses import response_bytes
 from logweir.functions.text import matches_in_full
 from logweir.operators.joins import lookup_join
+from logweir.operators.reuse import shared
 from logweir.operators.timeline import along_calendar
 
 
+def browser_device_share(requests: DataFrame) -> DataFrame:
+    """Each day's requests and clients by device, browser and major version, without declared bots.
+
+    Requests are first counted per client and agent, so each agent is taken apart once per client and day.
+    """
+    visitors = shared(requests.groupBy("log_date", "ip", "user_agent").count()).where(~is_declared_bot("user_agent"))
+    name, major_version = browser("user_agent")
+    kind = [device("user_agent").alias("device"), name.alias("browser"), major_version.alias("major_version")]
+    counts = [F.sum("count").alias("requests"), F.count_distinct("ip").alias("client_count")]
+    kinds = shared(visitors.groupBy("log_date", *kind).agg(*counts))
+    days = kinds.groupBy("log_date").agg(F.sum("requests").alias("day_total"))
+    share = percent("requests", "day_total").alias("request_pct")
+    return kinds.join(F.broadcast(days), "log_date").select(*kinds.columns, share)
+
+
 def active_clients(requests: DataFrame) -> DataFrame:
     """Per day, the exact numbers of clients that are active, new, active in the trailing week, and known.
 

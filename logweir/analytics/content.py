@@ -1,14 +1,48 @@
 """What people look for, where they come from, and which pages gain or lose them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.keys import sortable_key
 from logweir.functions.numbers import total
-from logweir.functions.urls import form_decoded, query_parameter, referrer_source, url_path
+from logweir.functions.responses import response_bytes
+from logweir.functions.times import DAY
+from logweir.functions.urls import form_decoded, query_parameter, referrer_source, url_kind, url_path
 from logweir.operators.parse import parse_requests
 from logweir.operators.ranking import top_k
 from logweir.operators.report import TOP_LIST_LENGTH, count_by_key
 from logweir.operators.reuse import with_costly_column
+from logweir.operators.timeline import overlapping_slices, timed
+
+
+def page_weight(lines: DataFrame, origin: str, load_seconds: int = 30) -> DataFrame:
+    """Per viewed path: its views, the assets and API calls that those loaded, their bytes, and the heaviest view.
+
+    A resource belongs to its visitor's latest view of the page that it names as referrer, if that is at most
+    `load_seconds` earlier. Takes log lines. Both are counted per second first, and ordered a day at a time.
+    """
+    is_resource = url_kind(F.col("url")) != "page"
+    requests = parse_requests(lines, ["ip", "timestamp", "url", "status_code", "size", "referrer", "user_agent"])
+    relevant = F.when(is_resource, F.col("referrer").startswith(origin)).otherwise(F.col("status_code") == "200")
+    page = F.when(is_resource, F.substr("referrer", F.lit(len(origin) + 1))).otherwise(F.col("url"))
+    visit = ["ip", "user_agent", "page"]
+    seconds = timed(requests.where(relevant)).withColumn("page", page).groupBy(*visit, "second").agg(
+        F.bool_or(~is_resource).alias("viewed"),
+        F.count_if(is_resource).alias("resources"),
+        total(F.when(is_resource, response_bytes())).alias("bytes"),
+    )
+    recent = Window.partitionBy(*sortable_key(*visit, "slice")).orderBy("second").rangeBetween(-load_seconds, 0)
+    latest_view = F.max(F.when(F.col("viewed"), F.col("second"))).over(recent)
+    traced = overlapping_slices(seconds, DAY, load_seconds).withColumn("view", latest_view)
+    views = traced.where(F.col("own_slice") & F.col("view").isNotNull()).groupBy(*visit, "view").agg(
+        F.sum("resources").alias("resources"), F.sum("bytes").alias("bytes")
+    )
+    return views.groupBy(url_path("page").alias("path")).agg(
+        F.count("*").alias("views"),
+        F.sum("resources").alias("resources"),
+        F.sum("bytes").alias("resource_bytes"),
+        F.max("bytes").alias("max_view_bytes"),
+    )
 
 
 def url_daily_movers(requests: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:

@@ -18,7 +18,8 @@ from logweir.sources.scratch import stored, stored_with_size
 SHORT_HISTORY = 64
 
 _SLOT_SECONDS = 5 * MINUTE
-_BEFORE_ALL_TIME = -(2**50)
+_BEFORE_ALL_TIME = -(2**62)
+_MICROSECONDS_A_DAY = DAY * 1_000_000
 
 
 def lookup_coverage(requests: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def hostname_at_request_time(requests: DataFrame, lookup: DataFrame, updates: Da
     That row holds a client's whole history if all histories are short. Otherwise there is a row per
     client and five-minute slot with requests: the name the slot opens with, and the changes inside it.
     """
-    changes, size = stored_with_size(_name_changes(lookup, updates))
+    changes, size = stored_with_size(_name_changes(lookup, updates, _next_whole_second("resolved_at")))
     longest_history = changes.groupBy("ip").count().agg(F.max("count")).first()[0] or 0
     asking = requests.withColumn("second", F.coalesce(epoch_second("timestamp"), F.lit(_BEFORE_ALL_TIME)))
     if longest_history <= SHORT_HISTORY:
@@ -72,26 +73,31 @@ def hostname_at_request_time(requests: DataFrame, lookup: DataFrame, updates: Da
 
 
 def hostname_history(lookup: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per period in which a client had one name, from `valid_from` up to `valid_to`, in whole seconds.
+    """One row per period in which a client had one name, from `valid_from` up to `valid_to`.
 
     An open end is null. An update that repeats the name starts no new period.
     """
-    changes = _name_changes(lookup, updates).withColumnRenamed("since", "second")
-    compared = with_neighbours(changes, ["ip"], ["hostname"], DAY)
+    # The timeline works in any whole unit of time. Here its seconds are microseconds.
+    changes = _name_changes(lookup, updates, F.unix_micros("resolved_at")).withColumnRenamed("since", "second")
+    compared = with_neighbours(changes, ["ip"], ["hostname"], _MICROSECONDS_A_DAY)
     turns = stored(compared.where(~F.col("hostname").eqNullSafe(F.col("previous.hostname"))).select(*changes.columns))
-    periods = with_neighbours(turns, ["ip"], [], DAY).dropna(subset="hostname")
+    periods = with_neighbours(turns, ["ip"], [], _MICROSECONDS_A_DAY).dropna(subset="hostname")
     return periods.select(
         F.col("ip").alias("client"),
         "hostname",
-        F.timestamp_seconds(F.nullif("second", F.lit(_BEFORE_ALL_TIME))).alias("valid_from"),
-        F.timestamp_seconds("next.second").alias("valid_to"),
+        F.timestamp_micros(F.nullif("second", F.lit(_BEFORE_ALL_TIME))).alias("valid_from"),
+        F.timestamp_micros("next.second").alias("valid_to"),
     )
 
 
-def _name_changes(lookup: DataFrame, updates: DataFrame) -> DataFrame:
-    """The `hostname` of an `ip` from the whole second `since` on. The lookup's names hold from the start."""
-    whole_second = F.unix_seconds("resolved_at")
-    since = whole_second + (F.col("resolved_at") > F.timestamp_seconds(whole_second)).cast("int")
+def _next_whole_second(instant: str) -> Column:
+    """The first second in which a request can be logged at or after an instant."""
+    whole_second = F.unix_seconds(instant)
+    return whole_second + (F.col(instant) > F.timestamp_seconds(whole_second)).cast("int")
+
+
+def _name_changes(lookup: DataFrame, updates: DataFrame, since: Column) -> DataFrame:
+    """The `hostname` of an `ip` from `since` on. The lookup's names hold from the start."""
     deciding = F.max(F.struct("resolved_at", "update_id", empty_as_null("hostname").alias("hostname")))
     changes = updates.where(F.col("client") != "").groupBy(F.col("client").alias("ip"), since.alias("since"))
     initial = current_names(lookup).withColumn("since", F.lit(_BEFORE_ALL_TIME))

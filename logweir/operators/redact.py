@@ -3,28 +3,38 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.clients import has_ipv4_shape
+from logweir.functions.text import matches_in_full
+from logweir.functions.urls import url_path, url_query
 
-# Query parameters whose values let someone act as, or identify, the visitor.
-SECRET_PARAMETERS = ("sid", "session", "token", "key", "password", "email")
+# Query parameters that only say how a page is shown. Any other may let someone act as, or identify, the visitor.
+HARMLESS_PARAMETERS = ("page", "sort", "order", "lang", "v")
 REDACTED = "REDACTED"
 
 _IPV6_NETWORK = r"\A((?:[0-9A-Fa-f]{1,4}:){1,3})[0-9A-Fa-f.]*:[0-9A-Fa-f:.]*\z"
 
 
-def redact_requests(requests: DataFrame, parameters: Sequence[str] = SECRET_PARAMETERS) -> DataFrame:
-    """Cut each `ip` down to its network, and blank the values of secret query parameters, in any ASCII case.
+def redact_requests(requests: DataFrame, harmless: Sequence[str] = HARMLESS_PARAMETERS) -> DataFrame:
+    """Cut each `ip` down to its network, and blank every value in its URL that is not known to be harmless.
 
-    IPv4 addresses keep 24 bits and IPv6 addresses at most 48. Any other client is blanked.
+    IPv4 addresses keep 24 bits and IPv6 addresses at most 48. Any other client is blanked. A query parameter keeps its
+    name, and its value only if it is one of the `harmless` and the value a short word. What follows a `;` in a path
+    segment, or a `#`, is blanked as well.
     """
     network = (
         F.when(has_ipv4_shape("ip"), F.concat(F.substring_index("ip", ".", 3), F.lit(".0")))
         .when(F.col("ip").rlike(_IPV6_NETWORK), F.regexp_replace("ip", _IPV6_NETWORK, "$1:"))
         .otherwise(REDACTED)
     )
-    secret = rf"(?i)([?&;](?:{'|'.join(map(re.escape, parameters))})=)[^&]*"
-    url = F.when(F.col("url").contains("="), F.regexp_replace("url", secret, f"$1{REDACTED}")).otherwise(F.col("url"))
-    return requests.withColumns({"ip": network, "url": url})
+    kept = rf"|(?:{'|'.join(map(re.escape, harmless))})=[\w.-]{{0,20}}"
+
+    def blanked(parameter: Column) -> Column:
+        name = F.regexp_extract(parameter, r"\A[\w.-]{1,30}=", 0)
+        return F.when(matches_in_full(parameter, kept), parameter).otherwise(F.concat(name, F.lit(REDACTED)))
+
+    path = F.regexp_replace(url_path("url"), r"(?s)(;)[^/#]*|(#).*", f"$1$2{REDACTED}")
+    query = F.array_join(F.transform(F.split(url_query("url"), "&"), blanked), "&")
+    return requests.withColumns({"ip": network, "url": F.coalesce(F.concat(path, F.lit("?"), query), path)})

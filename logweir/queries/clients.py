@@ -181,3 +181,23 @@ def similar_clients(spark: SparkSession, archive: str) -> DataFrame:
 def linked_clients(spark: SparkSession, archive: str) -> DataFrame:
     """The addresses that share session tokens, directly or through others, grouped into actors."""
     return abuse.linked_clients(read_table(spark, archive, "parsed_requests"))
+
+
+def browser_device_share(spark: SparkSession, archive: str) -> DataFrame:
+    """Each day's traffic of people by kind of device, browser and major version."""
+    return clients.browser_device_share(read_table(spark, archive, "parsed_requests"))
+
+
+BROWSER_SHARES_SQL = rf"""
+SELECT log_date, device, if(product.name = 'Version', 'Safari', product.name) AS browser,
+       product.major AS major_version, count(*) AS requests, count(DISTINCT ip) AS client_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY log_date) * 100 AS request_pct
+FROM (SELECT *, {sql.ascii_lower("user_agent")} AS agent,
+             CASE WHEN regexp_matches(agent, 'tablet|ipad') THEN 'tablet' WHEN agent LIKE '%mobi%' THEN 'mobile'
+                  WHEN agent LIKE 'mozilla/%' THEN 'desktop' ELSE 'other' END AS device,
+             [regexp_extract(piece, '^([A-Za-z-]+)/(\d+)', ['name', 'major'])
+              FOR piece IN split(user_agent, ' ')] AS named,
+             [one FOR one IN named IF one.name NOT IN ('', 'Safari', 'Mobile')][-1] AS product
+      FROM parsed_requests WHERE NOT {sql.IS_BOT})
+GROUP BY 1, 2, 3, 4
+"""

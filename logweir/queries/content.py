@@ -67,3 +67,24 @@ def page_importance(spark: SparkSession, archive: str, host: str = SITE_HOST) ->
 def click_depth(spark: SparkSession, archive: str, host: str = SITE_HOST) -> DataFrame:
     """How many clicks each page lies from the home page, and which pages cannot be reached from it."""
     return site_graph.click_depth(read_table(spark, archive, "landing_lines"), f"https://{host}")
+
+
+def page_weight(spark: SparkSession, archive: str, site_host: str = SITE_HOST) -> DataFrame:
+    """The assets and API calls that each page's views caused, and their bytes."""
+    return content.page_weight(read_table(spark, archive, "landing_lines"), f"https://{site_host}")
+
+
+PAGE_WEIGHT_SQL = f"""
+WITH lines AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS line, epoch({sql.INSTANT}) AS t, {sql.KIND} AS kind
+    FROM {sql.parsed("landing_lines")} WHERE t IS NOT NULL),
+viewed AS (SELECT DISTINCT ip, user_agent, url, t FROM lines WHERE kind = 'page' AND status_code = '200'),
+loaded AS (
+    SELECT DISTINCT ON (line) v.*, line, {sql.BYTES} AS bytes FROM lines r JOIN viewed v USING (ip, user_agent)
+    WHERE kind <> 'page' AND referrer = 'https://{SITE_HOST}' || v.url AND r.t - v.t BETWEEN 0 AND 30 ORDER BY v.t DESC)
+SELECT {sql.PATH} AS path, count(*) AS views, sum(resources)::BIGINT AS resources, sum(bytes)::BIGINT AS resource_bytes,
+       max(bytes)::BIGINT AS max_view_bytes
+FROM (SELECT url, count(line) AS resources, coalesce(sum(bytes), 0) AS bytes
+      FROM viewed LEFT JOIN loaded USING (ip, user_agent, url, t) GROUP BY ip, user_agent, url, t)
+GROUP BY path
+"""

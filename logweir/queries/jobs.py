@@ -1,16 +1,25 @@
 """The batch jobs, each run once on the archive's files. The result is what the job stored."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir.plans.end_to_end import run_end_to_end
-from logweir.plans.stages import run_clean, run_enrich, run_parse, run_report, run_split
-from logweir.queries import sql
+from logweir.plans.stages import report_days, run_clean, run_enrich, run_parse, run_parse_timed, run_report, run_split
+from logweir.queries import reports, sql
 from logweir.queries.replay import replay
-from logweir.sources.archive import table_path
+from logweir.sources.archive import stored_cleaned_stage, table_path
+from logweir.sources.days import is_one_of
 from logweir.sources.landing import LandingZone
+from logweir.sources.ledger import DayChoice
 from logweir.sources.reports import ReportFolder
 from logweir.sources.scratch import scratch_path, temporary_folder
-from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage
+from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage, timed_stage
+
+_CHOSEN_DAYS = (date(2024, 1, 26), date(2024, 2, 3), date(2024, 2, 4), date(2024, 2, 9), date(2024, 12, 31))
+_FIRST_LATE_REPORT, _REDONE_REPORT = date(2024, 2, 5), date(2024, 2, 1)
 
 
 def job_split(spark: SparkSession, archive: str) -> DataFrame:
@@ -52,14 +61,62 @@ CLEANED_REQUESTS_SQL = f"SELECT * FROM {sql.cleaned('enriched_requests')}"
 
 def job_report(spark: SparkSession, archive: str) -> DataFrame:
     """Clean the enriched stage, and write a JSON summary for each of its days."""
-    reports = scratch_path(spark, "reports")
+    output = scratch_path(spark, "reports")
     with temporary_folder(spark) as cleaned:
         run_clean(spark, table_path(spark, archive, "enriched_requests"), cleaned)
-        run_report(spark, cleaned, reports)
-    return ReportFolder(spark, reports).read_summaries()
+        run_report(spark, cleaned, output)
+    return ReportFolder(spark, output).read_summaries()
 
 
 def job_end_to_end(spark: SparkSession, archive: str) -> DataFrame:
     """Go from the raw log and the CSV lookup to JSON summaries in one job."""
     with replay(spark, archive) as inputs:
         return run_end_to_end(spark, inputs.raw_log(), inputs.lookup(), scratch_path(spark, "reports"))
+
+
+def report_chosen_days(spark: SparkSession, archive: str, days: Collection[date] = _CHOSEN_DAYS) -> DataFrame:
+    """The reports of a few days, straight from the cleaned stage, which is stored first if the archive has none."""
+    if stage := stored_cleaned_stage(spark, archive):
+        return report_days(spark, stage.table.path, days)
+    cleaned = scratch_path(spark, "cleaned")
+    run_clean(spark, table_path(spark, archive, "enriched_requests"), cleaned)
+    return report_days(spark, cleaned, days)
+
+
+CHOSEN_REPORTS_SQL = f"""
+SELECT * FROM {sql.daily_reports(sql.cleaned("enriched_requests"), "enriched_requests")}
+WHERE date IN {tuple(map(str, _CHOSEN_DAYS))}
+"""
+
+
+def publish_report_files(spark: SparkSession, archive: str) -> DataFrame:
+    """Publish the earlier days' summaries, then the rest and one day again: each file, and the run that wrote it."""
+    output = scratch_path(spark, "reports")
+    with temporary_folder(spark) as cleaned:
+        run_clean(spark, table_path(spark, archive, "enriched_requests"), cleaned)
+        run_report(spark, cleaned, output, DayChoice(before=_FIRST_LATE_REPORT))
+        second_run = run_report(spark, cleaned, output, DayChoice(force=[_REDONE_REPORT]))
+    written_by = F.when(is_one_of("date", second_run.rows), 2).otherwise(1).alias("written_by")
+    return ReportFolder(spark, output).read_summaries().select("_metadata.file_name", written_by, "*")
+
+
+PUBLISHED_FILES_SQL = f"""
+SELECT 'daily_summary_' || date || '.json' AS file_name,
+       if(date < '{_FIRST_LATE_REPORT}' AND date <> '{_REDONE_REPORT}', 1, 2) AS written_by, *
+FROM ({reports.DAILY_SUMMARY_SQL})
+"""
+
+
+def evolve_parsed_stage(spark: SparkSession, archive: str) -> DataFrame:
+    """Parse the daily logs, add the later ones that hold response times, and read all days as one table."""
+    parsed = scratch_path(spark, "parsed")
+    with replay(spark, archive) as inputs:
+        run_parse(spark, inputs.landing(), parsed)
+        run_parse_timed(spark, inputs.timed_landing(), parsed)
+    return timed_stage(spark, parsed).read()
+
+
+EVOLVED_STAGE_SQL = f"""
+SELECT {sql.REQUEST_COLUMNS}, response_ms, log_date FROM {sql.RESPONSE_TIMES}
+UNION ALL BY NAME {PARSED_DAILY_LINES_SQL}
+"""

@@ -145,7 +145,11 @@ SELECT * REPLACE (
     CASE WHEN {sql.HAS_IPV4_SHAPE} THEN regexp_replace(ip, '\d+$', '0')
          ELSE coalesce(nullif(regexp_extract(ip, '^(([[:xdigit:]]{{1,4}}:){{1,3}})[[:xdigit:].]*:[[:xdigit:]:.]*$', 1),
                               '') || ':', 'REDACTED') END AS ip,
-    regexp_replace(url, '([?&;](sid|session|token|key|password|email)=)[^&]*', '\1REDACTED', 'gi') AS url)
+    regexp_replace({sql.PATH}, '(?s)(;)[^/#]*|(#).*', '\1\2REDACTED', 'g')
+    || if('?' IN url, '?', '') || array_to_string(
+        [if(regexp_full_match(one, '|(page|sort|order|lang|v)=[\w.-]{{0,20}}'), one,
+            regexp_extract(one, '^[\w.-]{{1,30}}=') || 'REDACTED') FOR one IN split(url[length({sql.PATH}) + 2:], '&')],
+        '&') AS url)
 FROM parsed_requests
 """
 
@@ -244,7 +248,7 @@ def hostname_history(spark: SparkSession, archive: str) -> DataFrame:
 
 HOSTNAME_HISTORY_SQL = f"""
 WITH changes AS (
-    SELECT client, date_trunc('second', timezone('UTC', resolved_at) + INTERVAL 999999 MICROSECOND) AS valid_from,
+    SELECT client, timezone('UTC', resolved_at) AS valid_from,
            last(nullif(hostname, '') ORDER BY resolved_at, update_id) AS hostname
     FROM host_updates WHERE client <> '' GROUP BY ALL
     UNION ALL SELECT client, NULL, name FROM {sql.CURRENT_NAMES}),

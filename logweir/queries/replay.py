@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.keys import hash_bucket
-from logweir.functions.text import matches_in_full
+from logweir.functions.text import guarded, matches_in_full
 from logweir.sources import files
 from logweir.sources.archive import TABLES, read_table
+from logweir.sources.landing import LandingZone
 from logweir.sources.lookup import write_csv
 from logweir.sources.scratch import temporary_folder
 from logweir.sources.table import PartitionedTable
@@ -63,7 +64,7 @@ class Replay:
     def raw_log(self) -> str:
         """Text files with the lines' own bytes, valid or not."""
         path = f"{self.folder}/raw"
-        self.table("raw_log").select(F.col("value").cast("string")).write.text(path)
+        self.table("raw_log").select(guarded(F.col("value").cast("string"))).write.text(path)
         return path
 
     def lookup(self) -> str:
@@ -89,6 +90,12 @@ class Replay:
         deliveries.deliver(0)
         return deliveries.inbox
 
+    def timed_landing(self) -> str:
+        """A second landing zone, with the logs that hold response times."""
+        zone = LandingZone(self.spark, f"{self.folder}/timed_landing")
+        zone.write(self.table("timed_lines"))
+        return zone.path
+
     def landing_deliveries(self, delivery: Column, count: int = DELIVERIES) -> Deliveries:
         """The landing zone, with each line in the delivery given, from 0 to `count - 1`.
 
@@ -98,7 +105,8 @@ class Replay:
         outbox = f"{self.folder}/outbox/landing"
         is_safe = matches_in_full("file_name", r"[A-Za-z0-9][\w.-]{0,99}")
         name = F.when(is_safe, F.col("file_name")).otherwise("misnamed")
-        lines = self.table("landing_lines").select("value", delivery.alias("delivery"), name.alias("log"))
+        line = guarded(F.col("value")).alias("value")
+        lines = self.table("landing_lines").select(line, delivery.alias("delivery"), name.alias("log"))
         lines.write.partitionBy("delivery", "log").text(outbox)
         waiting = [
             {entry.removeprefix("log="): f"{folder}/{entry}" for entry in files.list_names(self.spark, folder)}

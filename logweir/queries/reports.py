@@ -1,27 +1,36 @@
-"""Daily counts, top lists and summaries, straight from the archive's tables."""
+"""Daily counts, top lists and summaries, straight from the archive's tables.
+
+Each can be limited to some `days`. Those about cleaned requests read the cleaned stage if the archive has one.
+"""
+
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators import report
-from logweir.operators.clean import clean_requests
+from logweir.operators.clean import clean_requests, surviving_statuses
 from logweir.plans.end_to_end import report_raw_log
 from logweir.queries import sql
-from logweir.sources.archive import read_table
+from logweir.sources.archive import read_table, stored_cleaned_stage
+from logweir.sources.days import days_frame
+
+Days = Collection[date] | None
 
 _COUNTED_COLUMNS = ("ip", "method", "user_agent", "hostname")
 
 
-def count_records(spark: SparkSession, archive: str) -> DataFrame:
+def count_records(spark: SparkSession, archive: str, days: Days = None) -> DataFrame:
     """The parsed requests of each day."""
-    return report.count_records(read_table(spark, archive, "parsed_requests"))
+    return report.count_records(read_table(spark, archive, "parsed_requests", days))
 
 
 DAILY_RECORDS_SQL = "SELECT log_date, count(*) AS total_records FROM parsed_requests GROUP BY log_date"
 
 
-def count_by_key(spark: SparkSession, archive: str) -> DataFrame:
+def count_by_key(spark: SparkSession, archive: str, days: Days = None) -> DataFrame:
     """Each day's enriched requests for every address, method, user agent and hostname."""
-    return report.count_by_keys(read_table(spark, archive, "enriched_requests"), _COUNTED_COLUMNS)
+    return report.count_by_keys(read_table(spark, archive, "enriched_requests", days), _COUNTED_COLUMNS)
 
 
 COUNTS_BY_KEY_SQL = " UNION ALL ".join(
@@ -31,33 +40,33 @@ COUNTS_BY_KEY_SQL = " UNION ALL ".join(
 )
 
 
-def top_ips(spark: SparkSession, archive: str) -> DataFrame:
+def top_ips(spark: SparkSession, archive: str, days: Days = None) -> DataFrame:
     """Each day's ten busiest clients before cleaning, so with the addresses that it would drop."""
-    return report.top_ips(read_table(spark, archive, "parsed_requests"))
+    return report.top_ips(read_table(spark, archive, "parsed_requests", days))
 
 
 TOP_IPS_SQL = f"SELECT * FROM {sql.daily_top_ten('parsed_requests', 'ip', 'visits')}"
 
 
-def top_urls(spark: SparkSession, archive: str) -> DataFrame:
+def top_urls(spark: SparkSession, archive: str, days: Days = None) -> DataFrame:
     """Each day's ten most requested URLs before cleaning."""
-    return report.top_urls(read_table(spark, archive, "parsed_requests"))
+    return report.top_urls(read_table(spark, archive, "parsed_requests", days))
 
 
 TOP_URLS_SQL = f"SELECT * FROM {sql.daily_top_ten('parsed_requests', 'url', 'hits')}"
 
 
-def top_hostnames(spark: SparkSession, archive: str) -> DataFrame:
+def top_hostnames(spark: SparkSession, archive: str, days: Days = None) -> DataFrame:
     """Each day's ten busiest hostnames after cleaning. `Unknown` counts as one host."""
-    return report.top_hostnames(clean_requests(read_table(spark, archive, "enriched_requests")))
+    return report.top_hostnames(_cleaned(spark, archive, days, clean_requests))
 
 
 TOP_HOSTNAMES_SQL = f"SELECT * FROM {sql.daily_top_ten(sql.cleaned('enriched_requests'), 'hostname', 'visits')}"
 
 
-def status_distribution(spark: SparkSession, archive: str) -> DataFrame:
+def status_distribution(spark: SparkSession, archive: str, days: Days = None) -> DataFrame:
     """Each day's cleaned requests per status, in order."""
-    return report.status_distribution(clean_requests(read_table(spark, archive, "enriched_requests")))
+    return report.status_distribution(_cleaned(spark, archive, days, surviving_statuses))
 
 
 STATUS_DISTRIBUTION_SQL = f"""
@@ -65,18 +74,21 @@ SELECT log_date, status_code, count(*) AS count FROM {sql.cleaned("enriched_requ
 """
 
 
-def status_share(spark: SparkSession, archive: str) -> DataFrame:
+def status_share(spark: SparkSession, archive: str, days: Days = None) -> DataFrame:
     """Each status's share of its day before cleaning, so with the codes that it would drop."""
-    return report.status_share(read_table(spark, archive, "parsed_requests"))
+    return report.status_share(read_table(spark, archive, "parsed_requests", days))
 
 
 STATUS_SHARE_SQL = f"SELECT * FROM {sql.status_shares('parsed_requests')}"
 
 
-def daily_summary(spark: SparkSession, archive: str) -> DataFrame:
+def daily_summary(spark: SparkSession, archive: str, days: Days = None) -> DataFrame:
     """The nested summary of each enriched day after cleaning, also if cleaning empties it."""
-    enriched = read_table(spark, archive, "enriched_requests")
-    return report.daily_summary(clean_requests(enriched), days=enriched.select("log_date").distinct())
+    if stage := stored_cleaned_stage(spark, archive):
+        reported = days_frame(spark, stage.complete_days(days))
+    else:
+        reported = read_table(spark, archive, "enriched_requests", days).select("log_date").distinct()
+    return report.daily_summary(_cleaned(spark, archive, days, surviving_statuses), days=reported)
 
 
 DAILY_SUMMARY_SQL = f"""
@@ -92,3 +104,9 @@ def raw_log_report(spark: SparkSession, archive: str) -> DataFrame:
 RAW_LOG_REPORT_SQL = f"""
 SELECT * FROM {sql.daily_reports(sql.cleaned(sql.enriched(sql.parsed(sql.SPLIT_LINES))), sql.SPLIT_LINES)}
 """
+
+
+def _cleaned(spark: SparkSession, archive: str, days: Days, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of the stored cleaned stage, or else what `clean` makes of the enriched ones."""
+    stage = stored_cleaned_stage(spark, archive)
+    return stage.read(days) if stage else clean(read_table(spark, archive, "enriched_requests", days))

@@ -22,11 +22,6 @@ TIMED_REQUESTS = f"""(
 REQUESTS_IN_SESSIONS = f"""(
     SELECT *, count(*) FILTER (silence > 1800) OVER (PARTITION BY ip, user_agent ORDER BY t) AS session
     FROM (SELECT *, t - lag(t) OVER (PARTITION BY ip, user_agent ORDER BY t) AS silence FROM {TIMED_REQUESTS}))"""
-ENDPOINT_REQUESTS = rf"""(
-    SELECT *, {PATH} AS path, split(path, '/') AS segments,
-           list_position([regexp_full_match(segment, '\d+') FOR segment IN segments], true) AS id_at,
-           array_to_string(if(id_at IS NULL, segments, segments[:id_at - 1] || ['{{id}}']), '/') AS endpoint
-    FROM parsed_requests)"""
 
 REPAIRED_LINES = "(SELECT line_id, server, decode(value, 'ignore') AS value, raw_log.value AS written FROM raw_log)"
 LINES_WITH_DAY = f"""(
@@ -57,6 +52,19 @@ def parsed(lines: str) -> str:
     return f"(SELECT * FROM {line_fields(lines)} WHERE regexp_matches(value, {WELL_FORMED}))"
 
 
+def with_endpoint(requests: str) -> str:
+    return rf"""(
+        SELECT *, {PATH} AS path, split(path, '/') AS segments,
+               list_position([regexp_full_match(segment, '\d+') FOR segment IN segments], true) AS id_at,
+               array_to_string(if(id_at IS NULL, segments, segments[:id_at - 1] || ['{{id}}']), '/') AS endpoint
+        FROM {requests})"""
+
+
+ENDPOINT_REQUESTS = with_endpoint("parsed_requests")
+RESPONSE_TIMES = rf"""(
+    SELECT *, [piece[4:] FOR piece IN split(regexp_replace(value, {WELL_FORMED}, ''), ' ') IF piece ^@ 'rt='][1] AS rt,
+           if(regexp_full_match(rt, '\d{{1,6}}\.\d{{3}}'), (rt::DECIMAL(12, 3) * 1000)::BIGINT, NULL) AS response_ms
+    FROM {with_endpoint(parsed("timed_lines"))})"""
 SOURCED_LINES = rf"""(
     SELECT *, {PATH} AS path,
            if(referrer IN ('', '-'), '(direct)', coalesce(nullif(regexp_replace(host, '^www\.', ''), ''), '(other)'))

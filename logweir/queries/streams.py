@@ -3,14 +3,17 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.keys import hash_bucket
 from logweir.queries import sql
 from logweir.queries.replay import DELIVERIES, replay
+from logweir.sources.layout import Warehouse
+from logweir.sources.reports import ReportFolder
 from logweir.sources.scratch import scratch_path
 from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage
-from logweir.streaming import errors, stages, summaries, visitors
+from logweir.streaming import errors, reports, stages, summaries, visitors
 from logweir.streaming.running import DRAIN, StreamOptions
 
 Stream = Callable[[SparkSession, str, str, StreamOptions], StreamingQuery]
@@ -39,6 +42,20 @@ def stream_clean(spark: SparkSession, archive: str) -> DataFrame:
     return cleaned_stage(spark, _output_of(stages.stream_clean, spark, archive, "enriched")).table.read()
 
 
+def stream_end_to_end(spark: SparkSession, archive: str) -> DataFrame:
+    """Carry each load of landed lines through to the daily reports, correcting days that were reported before."""
+    output = scratch_path(spark, "reported")
+    with replay(spark, archive) as inputs:
+        loads, lookup = inputs.landing_deliveries(F.pmod(F.col("load_no") - 1, DELIVERIES)), inputs.lookup()
+        loads.feed(lambda: reports.stream_reports(spark, loads.inbox, lookup, output, DRAIN))
+    return ReportFolder(spark, Warehouse.under(output).reports).read()
+
+
+LANDED_REPORTS_SQL = f"""
+SELECT * FROM {sql.daily_reports(sql.cleaned(sql.enriched(sql.parsed(sql.DAILY_LINES))), sql.DAILY_LINES)}
+"""
+
+
 def stream_daily_summary(spark: SparkSession, archive: str) -> DataFrame:
     """Keep each day's total, top clients, top URLs and status counts current."""
     lists = summaries.daily_lists_table(spark, _output_of(summaries.stream_daily_summary, spark, archive)).read()
@@ -72,7 +89,7 @@ FROM (SELECT *, unnest([0, 5]) AS earlier FROM {sql.TIMED_REQUESTS}) GROUP BY wi
 def stream_failure_recovery(spark: SparkSession, archive: str) -> DataFrame:
     """Match failed requests with their successful retries as both arrive."""
     output = _output_of(errors.stream_failure_recovery, spark, archive)
-    return errors.failures_table(spark, output).read().drop("utc_date")
+    return errors.failures_table(spark, output).read()
 
 
 FAILURE_RECOVERIES_SQL = f"""
@@ -86,7 +103,7 @@ WHERE f.status_code LIKE '5%' GROUP BY ALL
 
 def stream_sessions(spark: SparkSession, archive: str) -> DataFrame:
     """Keep the visitors' sessions current, joining those that a late request bridges."""
-    return visitors.sessions_table(spark, _output_of(visitors.stream_sessions, spark, archive)).read().drop("end_date")
+    return visitors.sessions_table(spark, _output_of(visitors.stream_sessions, spark, archive)).read()
 
 
 SESSION_SPANS_SQL = f"""
@@ -98,7 +115,7 @@ FROM {sql.REQUESTS_IN_SESSIONS} GROUP BY ip, user_agent, session
 def stream_client_registry(spark: SparkSession, archive: str) -> DataFrame:
     """Keep each client's requests, first and last contact and latest user agent current."""
     output = _output_of(visitors.stream_client_registry, spark, archive)
-    return visitors.registry_table(spark, output).read().drop("bucket")
+    return visitors.registry_table(spark, output).read()
 
 
 CLIENT_REGISTRY_SQL = f"""

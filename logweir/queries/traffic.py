@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.analytics import capacity, reliability, traffic
+from logweir.analytics import capacity, latency, reliability, traffic
 from logweir.queries import sql
 from logweir.sources.archive import read_table
 
@@ -185,6 +185,43 @@ CACHE_POTENTIAL_SQL = f"""
 SELECT instant::DATE AS utc_date, {sql.KIND} AS kind, count(*) AS cacheable, count(*) FILTER (hit) AS hits,
        coalesce(sum({sql.BYTES}) FILTER (hit), 0)::BIGINT AS saved_bytes, hits / cacheable * 100 AS hit_pct
 FROM (SELECT *, row_number() OVER (PARTITION BY url, date_trunc('hour', instant) ORDER BY {sql.BYTES} DESC) > 1 AS hit
-      FROM {sql.TIMED_REQUESTS} WHERE method = 'GET' AND status_code = '200')
+      FROM {sql.TIMED_REQUESTS} WHERE method = 'GET' AND status_code = '200'
+      AND NOT regexp_matches(url, '{capacity.PRIVATE_URLS}'))
 GROUP BY utc_date, kind
 """
+
+
+def endpoint_latency(spark: SparkSession, archive: str) -> DataFrame:
+    """Each day's response-time percentiles for the site and every endpoint, and where the time goes."""
+    return latency.endpoint_latency(read_table(spark, archive, "timed_lines"))
+
+
+ENDPOINT_LATENCY_SQL = f"""
+SELECT log_date, endpoint, requests, n AS timed_requests, times[(n * 50 + 99) // 100] AS p50_ms,
+       times[(n * 95 + 99) // 100] AS p95_ms, times[(n * 99 + 99) // 100] AS p99_ms, times[n] AS max_ms, total_ms,
+       total_ms / nullif(max(total_ms) OVER (PARTITION BY log_date), 0) AS time_share
+FROM (SELECT log_date, endpoint, count(*) AS requests, count(response_ms) AS n,
+             list(response_ms ORDER BY response_ms) AS times, coalesce(sum(response_ms), 0)::BIGINT AS total_ms
+      FROM {sql.RESPONSE_TIMES} GROUP BY log_date, ROLLUP (endpoint))
+"""
+
+
+def latency_regressions(spark: SparkSession, archive: str) -> DataFrame:
+    """The endpoints that answered markedly slower than in the week before, and how many clients felt it."""
+    return latency.latency_regressions(read_table(spark, archive, "timed_lines"))
+
+
+LATENCY_REGRESSIONS_SQL = f"""
+WITH timed AS MATERIALIZED (
+    SELECT log_date, endpoint, ip, response_ms FROM {sql.RESPONSE_TIMES} WHERE response_ms IS NOT NULL),
+baselines AS (
+    SELECT d.log_date, d.endpoint, count(*) AS baseline_requests,
+           list(response_ms ORDER BY response_ms)[(count(*) + 1) // 2] AS baseline_ms
+    FROM (SELECT DISTINCT log_date, endpoint FROM timed) d
+    JOIN timed t ON t.endpoint = d.endpoint AND d.log_date - t.log_date BETWEEN 1 AND 7 GROUP BY 1, 2)
+SELECT log_date, endpoint, count(*) AS requests, baseline_requests,
+       list(response_ms ORDER BY response_ms)[(count(*) + 1) // 2] AS median_ms, baseline_ms,
+       count(DISTINCT ip) FILTER (response_ms > greatest(1.5 * baseline_ms, baseline_ms + 50)) AS affected_clients
+FROM timed JOIN baselines USING (log_date, endpoint) GROUP BY log_date, endpoint, baseline_requests, baseline_ms
+HAVING least(requests, baseline_requests) >= 20 AND median_ms > greatest(1.5 * baseline_ms, baseline_ms + 50)
+"""

@@ -14,12 +14,12 @@ from logweir.plans.lookup_store import LookupStore
 from logweir.plans.merge import merge_load, merged_table
 from logweir.plans.refresh import run_refresh
 from logweir.plans.stages import run_enrich, run_parse
-from logweir.plans.warehouse import run_backfill, run_pending
+from logweir.plans.warehouse import run_backfill, run_pending, run_stages
 from logweir.queries import sql
 from logweir.queries.replay import Replay, replay
 from logweir.schemas import CLEANED
 from logweir.sources.archive import read_table, table_path
-from logweir.sources.days import days_frame, distinct_days
+from logweir.sources.days import days_frame, distinct_days, is_one_of
 from logweir.sources.landing import lines_of_daily_files
 from logweir.sources.layout import Warehouse
 from logweir.sources.ledger import DayChoice
@@ -30,6 +30,7 @@ from logweir.sources.stage import enriched_stage, parsed_stage
 
 _EARLY, _LATE = 0, 1
 _LOOKUP_CHANGE_DAY = date(2024, 2, 26)
+_REENRICHED_DAY = date(2024, 3, 13)
 
 
 def pending_days(spark: SparkSession, archive: str) -> DataFrame:
@@ -158,6 +159,39 @@ GROUP BY ALL
 """
 
 
+def redo_stale_days(spark: SparkSession, archive: str, reenriched: date = _REENRICHED_DAY) -> DataFrame:
+    """Report on two loads, enrich one day again and land the rest; then let one run find and redo what is stale."""
+    with replay(spark, archive) as inputs:
+        loads = inputs.landing_deliveries(_arrival(last_early_load=2))
+        paths = Warehouse.under(scratch_path(spark, "warehouse"), inputs.lookup())._replace(landing=loads.inbox)
+        loads.deliver(_EARLY)
+        run_pending(spark, paths)
+
+        paths = paths._replace(lookup=f"{inputs.folder}/new_lookup")
+        _updated_lookup(spark, archive, paths.lookup)
+        run_enrich(spark, paths.parsed, paths.lookup, paths.enriched, DayChoice(force=[reenriched]))
+        loads.deliver(_LATE)
+        made = run_stages(spark, paths, DayChoice(late_lines=True))
+    first_made = F.coalesce(*[F.when(is_one_of("date", days), job) for job, days in made.items()], F.lit("none"))
+    reports = ReportFolder(spark, paths.reports).read()
+    day = F.to_date("date").alias("log_date")
+    return reports.select(day, first_made.alias("redone_from"), "total_records", "top_hostnames")
+
+
+REDONE_REPORTS_SQL = f"""
+WITH days AS (
+    SELECT log_date, CASE WHEN max(load_no) > 2 THEN 'parse' WHEN log_date = '{_REENRICHED_DAY}' THEN 'clean'
+                          ELSE 'none' END AS redone_from
+    FROM {sql.DAILY_LINES} GROUP BY log_date),
+landed AS (FROM {sql.parsed(sql.DAILY_LINES)} JOIN days USING (log_date)),
+named AS (
+    FROM {sql.enriched("landed")} WHERE redone_from = 'none'
+    UNION ALL FROM {sql.enriched("landed", f"({UPDATED_LOOKUP_SQL})")} WHERE redone_from <> 'none')
+SELECT log_date, redone_from, total_records, top_hostnames
+FROM days JOIN {sql.daily_reports(sql.cleaned("named"), "days")} ON date = log_date::VARCHAR
+"""
+
+
 def refresh_stale_hostnames(spark: SparkSession, archive: str) -> DataFrame:
     """The enriched stage after updating its hostnames in place from the current lookup."""
     enriched = Replay(spark, archive, scratch_path(spark, "refreshed")).stage("enriched")
@@ -178,8 +212,8 @@ def compact_stage_files(spark: SparkSession, archive: str) -> DataFrame:
         return run_compaction(inputs.appended_stage("parsed"))
 
 
-def _arrival() -> Column:
-    return F.when(F.col("load_no") <= 1, _EARLY).otherwise(_LATE)
+def _arrival(last_early_load: int = 1) -> Column:
+    return F.when(F.col("load_no") <= last_early_load, _EARLY).otherwise(_LATE)
 
 
 def _late_lines(inputs: Replay) -> DataFrame:

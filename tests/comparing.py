@@ -32,8 +32,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tu
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, archive: str, statement: str) -> None:
+def assert_matches_sql(actual: DataFrame, archive: str, statement: str, may_be_empty: bool = False) -> None:
     expected = run_sql(archive, statement)
+    assert may_be_empty or len(expected), "no rows are expected, so the comparison would prove nothing"
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
 

@@ -18,6 +18,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample archive sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -37,6 +39,10 @@ def large_scale_plans(monkeypatch) -> None:
     monkeypatch.setattr("logweir.operators.joins.BROADCAST_BYTES", 0)
     monkeypatch.setattr("logweir.operators.joins.ROWS_PER_PIECE", 3)
     monkeypatch.setattr("logweir.operators.joins.PAIRING_ROWS_PER_PIECE", 3)
+    monkeypatch.setattr("logweir.plans.stages.ROWS_PER_CLEANING_TASK", 50)
+    monkeypatch.setattr("logweir.plans.stages._FEW_DAYS", 1)
+    monkeypatch.setattr("logweir.streaming.layers.BATCHES_PER_FOLD", 2)
+    monkeypatch.setattr("logweir.streaming.summaries.BATCHES_PER_FOLD", 2)
     monkeypatch.setattr("logweir.operators.graph.LINKS_PER_TASK", 3)
     monkeypatch.setattr("logweir.operators.similarity.CROWDED_BUCKET", 2)
     monkeypatch.setattr("logweir.analytics.hostnames.SHORT_HISTORY", 1)

@@ -20,6 +20,8 @@ ODD_CLIENTS = [
 ]
 AGENTS = ["Mozilla/5.0 (A)"] * 12 + [
     "Mozilla/5.0 (B)", "", "-", "FindBOT/1 (+HTTP://Find.Example/about)", "Spider (+https://example)",
+    "Mozilla/5.0 (iPAD) Version/17.1 Mobile/15 Safari/6",
+    "Mozilla/5 MOBI Chrome/007 x/y é/1", "a-b/1x  Safari/2",
     "crawler +http:// +http://find.example", "spİder", "+http://\u212aelvin.example",
 ]
 URLS = [f"/product/{number}/x" for number in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, "007")] + [
@@ -95,6 +97,7 @@ def write_odd_archive(folder: Path, seed: int = 1) -> str:
             for later in (0, 1)
             for outcome in chance.choices(["started", "failed", "done", "done", "DONE"], k=chance.randrange(3))
         ],
+        timed_lines=[(day, "a", line + _trailer(chance, day)) for line, day in _lines(chance)],
     )
 
 
@@ -137,7 +140,8 @@ def _abuse(chance: random.Random) -> list[tuple]:
 
 def _enriched(chance: random.Random) -> list[tuple]:
     junk = [None, "", " 200", "3", "2000", "5xx", "OK", "10.0.0.2\n"]
-    rows = [("2001:db8::1", "t", "GET", "/", "200", "1", "", None, date(2024, 1, 1))]
+    lone_clients = {date(2024, 1, 26): "2001:db8::1", date(2024, 2, 1): HOT_CLIENT, date(2024, 2, 3): HOT_CLIENT}
+    rows = [(ip, "t", "GET", "/", "200", "1", "", None, day) for day, ip in lone_clients.items()]
     for *request, day in _requests(chance):
         for _ in range(chance.choice([1, 1, 2])):
             fields = [chance.choice(junk) if chance.random() < 0.05 else value for value in request]
@@ -157,6 +161,14 @@ def _lines(chance: random.Random) -> list[tuple[str, date]]:
     return lines
 
 
+def _trailer(chance: random.Random, day: date) -> str:
+    """Mostly a response time, which is slow on one day."""
+    odd = ["", " rt=-", " rt= rt=1.000", " urt=9.000 rt=0.001 rt=2.000"]
+    odd += ["rt=0.500", " RT=1.000", " rt=1.00", " rt=1,000"]
+    seconds = chance.randrange(200) * (9 if day.day == 29 else 1) / 1000
+    return chance.choice([*odd, " rt=999999.999", " rt=1000000.000"]) if chance.random() < 0.2 else f" rt={seconds:.3f}"
+
+
 def _damaged(chance: random.Random, line: str) -> bytes:
     whole = line.encode()
     cut = chance.randrange(len(whole) + 1)

@@ -1,21 +1,25 @@
 """The batch jobs on real files: reruns, new and late days, and crashes. Corrupted lines are made up."""
 
 import json
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from logweir.plans.compact import run_compaction
 from logweir.plans.end_to_end import run_end_to_end
 from logweir.plans.footprint import storage_footprint
-from logweir.plans.stages import run_clean, run_enrich, run_parse, run_report, run_split
-from logweir.plans.warehouse import day_status, days_with_late_lines, run_backfill, run_pending
+from logweir.plans.refresh import run_refresh
+from logweir.plans.stages import report_days, run_clean, run_enrich, run_parse, run_parse_timed, run_report, run_split
+from logweir.plans.warehouse import day_status, run_backfill, run_pending, stale_days
+from logweir.queries.catalog import QUERIES
 from logweir.queries.replay import Replay
 from logweir.sources.landing import LandingZone
 from logweir.sources.layout import Warehouse
 from logweir.sources.ledger import DayChoice
 from logweir.sources.reports import ReportFolder
-from logweir.sources.stage import cleaned_stage, enriched_stage
+from logweir.sources.stage import cleaned_stage, enriched_stage, timed_stage
 from tests.builders import MONDAY, TUESDAY, WEDNESDAY, append_lines, crashing_in, file_stamps, land, line
 from tests.comparing import assert_same_rows, rows_of
 
@@ -33,8 +37,7 @@ def paths(tmp_path) -> Warehouse:
 
 
 def document(reports: str, day: date) -> str:
-    (path,) = Path(reports, "summaries", f"log_date={day}").glob("*.json")
-    return path.read_text(encoding="utf-8")
+    return Path(reports, "summaries", f"daily_summary_{day}.json").read_text(encoding="utf-8")
 
 
 def test_split_appends_unless_told_to_overwrite(spark, tmp_path):
@@ -49,6 +52,24 @@ def test_split_appends_unless_told_to_overwrite(spark, tmp_path):
     assert_same_rows(zone.read(), [once[0], once[0], ("c [05/Mar/2024", TUESDAY)])
 
 
+def test_retrying_a_source_replaces_its_lines_and_no_others(spark, tmp_path):
+    zone, monday, tuesday = LandingZone(spark, str(tmp_path / "landing")), "[04/Mar/2024", "[05/Mar/2024"
+    run_split(spark, {"web/1": append_lines(tmp_path / "1.log", monday, monday, tuesday)}, zone.path)
+    others = {path: stamp for path, stamp in file_stamps(zone.path).items() if path.name.startswith("part")}
+    run_split(spark, {"Web/1": append_lines(tmp_path / "damaged.log", monday, tuesday)}, zone.path)
+    whole = append_lines(tmp_path / "whole.log", f"whole {monday}")
+    for _ in range(2):
+        run_split(spark, {"Web/1": whole}, zone.path, retry=True)
+        assert_same_rows(zone.read().select("value"), [(monday,), (monday,), (tuesday,), (f"whole {monday}",)])
+    assert others.items() <= file_stamps(zone.path).items()
+
+
+def test_a_line_keeps_a_byte_order_mark_when_it_comes_first_in_a_part(spark, tmp_path):
+    lines = ["\ufeff[04/Mar/2024"] * 4 + ["\ufeff\ufeff[05/Mar/2024"]
+    run_split(spark, append_lines(tmp_path / "access.log", "no date", *lines), str(tmp_path / "landing"))
+    assert_same_rows(LandingZone(spark, str(tmp_path / "landing")).read().select("value"), [(one,) for one in lines])
+
+
 def test_a_missing_input_is_an_error(spark, paths, tmp_path):
     missing, output = str(tmp_path / "missing"), str(tmp_path / "output")
     for job in (run_split, run_parse, run_clean, run_report):
@@ -108,9 +129,9 @@ def test_a_day_that_was_written_but_not_recorded_is_held_back_and_redone(spark,
 
 def test_ordinary_jobs_complete_a_backfill_that_stopped(spark, paths):
     run_pending(spark, paths)
-    assert days_with_late_lines(spark, paths) == []
+    assert stale_days(spark, paths)["parse"] == []
     land(paths.landing, TUESDAY, line(), line())
-    assert days_with_late_lines(spark, paths) == [TUESDAY]
+    assert stale_days(spark, paths)["parse"] == [TUESDAY]
     monday = file_stamps(f"{paths.cleaned}/log_date={MONDAY}")
 
     with crashing_in("logweir.plans.warehouse.run_clean"):
@@ -119,7 +140,64 @@ def test_ordinary_jobs_complete_a_backfill_that_stopped(spark, paths):
     assert ReportFolder(spark, paths.reports).totals() == {MONDAY: 2, TUESDAY: 1}
     assert cleaned_stage(spark, paths.cleaned).table.row_counts([TUESDAY]) == {TUESDAY: 1}
     assert file_stamps(f"{paths.cleaned}/log_date={MONDAY}") == monday
-    assert days_with_late_lines(spark, paths) == []
+    assert stale_days(spark, paths)["parse"] == []
+
+
+def test_a_redo_or_refresh_of_one_stage_makes_the_later_ones_stale(spark, paths, tmp_path):
+    run_pending(spark, paths)
+    land(paths.landing, TUESDAY, line(ip="10.0.0.3"))
+    run_parse(spark, paths.landing, paths.parsed, DayChoice(force=[TUESDAY]))
+    run_refresh(spark, paths.enriched, append_lines(tmp_path / "new.csv", "client,hostname", "10.0.0.2,two.example"))
+    stale = day_status(spark, paths).where("stale").select("log_date", "stage")
+    assert_same_rows(stale, [(TUESDAY, "enrich"), (MONDAY, "clean")])
+
+    assert run_pending(spark, paths).rows == {MONDAY: 2, TUESDAY: 1}
+    hosts = ReportFolder(spark, paths.reports).top_hostnames.read([MONDAY]).select("hostname")
+    assert_same_rows(hosts, [("one.example",), ("two.example",)])
+    assert sorted(path.name for path in Path(paths.reports, "summaries").glob("[!.]*")) == [
+        f"daily_summary_{day}.json" for day in (MONDAY, TUESDAY)
+    ]
+
+
+def test_a_late_file_is_found_whatever_its_age_and_compaction_makes_nothing_stale(spark, paths):
+    run_pending(spark, paths)
+    os.utime(append_lines(Path(paths.landing, f"log_date={MONDAY}", "moved-in"), line(url="/late")), (1, 1))
+    assert run_pending(spark, paths).rows == {MONDAY: 3}
+    assert rows_of(run_compaction(enriched_stage(spark, paths.enriched).table)) == [(MONDAY, 4, 2, 1)]
+    assert run_pending(spark, paths).rows == {}
+
+
+def test_reports_on_chosen_days_read_only_those_of_the_cleaned_stage(spark, paths, tmp_path, capsys):
+    land(paths.landing, WEDNESDAY, line())
+    run_pending(spark, paths)
+    for name in ("top_hostnames", "status_distribution", "daily_summary", "report_chosen_days"):
+        result = QUERIES[name](spark, str(tmp_path), days=[MONDAY, TUESDAY, MONDAY, date.max])
+        result.explain()
+        assert "timestamp" not in capsys.readouterr().out
+        assert {path.split("/")[-3:-1] == ["cleaned", f"log_date={MONDAY}"] for path in result.inputFiles()} == {True}
+
+    with crashing_in(WRITING, after=True):
+        run_clean(spark, paths.enriched, paths.cleaned, DayChoice(force=[MONDAY]))
+    with crashing_in(WRITING, after=True):
+        run_parse(spark, paths.landing, paths.parsed, DayChoice(force=[MONDAY]))
+    assert rows_of(report_days(spark, paths.cleaned, [MONDAY, TUESDAY])) == [(str(TUESDAY), 0, (), (), (), ())]
+    assert rows_of(QUERIES["count_records"](spark, str(tmp_path))) == [(WEDNESDAY, 1)]
+
+
+def test_timed_logs_join_a_stage_once_and_leave_its_files_alone(spark, paths, tmp_path):
+    run_pending(spark, paths)
+    earlier, timed_logs = file_stamps(f"{paths.parsed}/log_date={MONDAY}"), str(tmp_path / "timed")
+    land(timed_logs, MONDAY, line(url="/new") + " rt=1.005")
+    with crashing_in("logweir.sources.table.PartitionedTable._move_files", after=True):
+        run_parse_timed(spark, timed_logs, paths.parsed)
+    land(timed_logs, WEDNESDAY, line() + " rt=1.5")
+    assert [run_parse_timed(spark, timed_logs, paths.parsed) for _ in range(2)] == [[WEDNESDAY], []]
+    assert earlier.items() <= file_stamps(paths.parsed).items()
+    assert run_pending(spark, paths).rows == {MONDAY: 3, WEDNESDAY: 1}
+
+    run_parse(spark, paths.landing, paths.parsed, DayChoice(force=[MONDAY]))
+    assert run_parse_timed(spark, timed_logs, paths.parsed) == [MONDAY]
+    assert_same_rows(timed_stage(spark, paths.parsed).read().select("response_ms"), [(1005,), *[(None,)] * 4])
 
 
 @pytest.fixture(scope="module")
@@ -143,7 +221,7 @@ def test_one_job_equals_the_five_even_when_run_again(spark, odd_warehouse, tmp_p
 def test_footprint_equals_the_sizes_on_disk(spark, odd_warehouse):
     _, paths = odd_warehouse
     on_disk = {
-        (date.fromisoformat(folder.name[-10:]), stage): [file.stat().st_size for file in folder.glob("part-*")]
+        (date.fromisoformat(folder.name[-10:]), stage): [file.stat().st_size for file in folder.rglob("part-*")]
         for stage in ("landing", "parsed", "enriched", "cleaned")
         for folder in Path(getattr(paths, stage)).glob("log_date=*")
     }

@@ -13,6 +13,9 @@ STATEMENTS = {
     "job_clean": jobs.CLEANED_REQUESTS_SQL,
     "job_report": reports.DAILY_SUMMARY_SQL,
     "job_end_to_end": reports.RAW_LOG_REPORT_SQL,
+    "report_chosen_days": jobs.CHOSEN_REPORTS_SQL,
+    "publish_report_files": jobs.PUBLISHED_FILES_SQL,
+    "evolve_parsed_stage": jobs.EVOLVED_STAGE_SQL,
     "scan_log_text": storage.LOG_LINES_SQL,
     "scan_daily_files": storage.DAILY_LINES_SQL,
     "scan_lookup_csv": storage.LOOKUP_ROWS_SQL,
@@ -44,6 +47,7 @@ STATEMENTS = {
     "pending_days": upkeep.PENDING_DAYS_SQL,
     "parse_new_days_only": upkeep.PARSE_RUNS_SQL,
     "backfill_late_days": upkeep.BACKFILLED_TOTALS_SQL,
+    "redo_stale_days": upkeep.REDONE_REPORTS_SQL,
     "merge_late_requests": upkeep.MERGED_REQUESTS_SQL,
     "lookup_upsert": upkeep.UPDATED_LOOKUP_SQL,
     "enrich_after_lookup_change": upkeep.HOSTNAMES_ACROSS_LOOKUP_CHANGE_SQL,
@@ -55,6 +59,7 @@ STATEMENTS = {
     "stream_failure_recovery": streams.FAILURE_RECOVERIES_SQL,
     "stream_sessions": streams.SESSION_SPANS_SQL,
     "stream_client_registry": streams.CLIENT_REGISTRY_SQL,
+    "stream_end_to_end": streams.LANDED_REPORTS_SQL,
     "stage_record_counts": quality.STAGE_RECORD_COUNTS_SQL,
     "cleaning_audit": quality.CLEANING_AUDIT_SQL,
     "quarantine_bad_lines": quality.BAD_LINES_SQL,
@@ -79,6 +84,8 @@ STATEMENTS = {
     "bot_share": traffic.BOT_SHARE_SQL,
     "url_kind_share": traffic.URL_KIND_SHARE_SQL,
     "endpoint_health": traffic.ENDPOINT_HEALTH_SQL,
+    "endpoint_latency": traffic.ENDPOINT_LATENCY_SQL,
+    "latency_regressions": traffic.LATENCY_REGRESSIONS_SQL,
     "error_incidents": traffic.ERROR_INCIDENTS_SQL,
     "error_budget": traffic.ERROR_BUDGET_SQL,
     "peak_concurrent_sessions": traffic.PEAK_CONCURRENT_SESSIONS_SQL,
@@ -86,8 +93,10 @@ STATEMENTS = {
     "url_daily_movers": content.URL_DAILY_MOVERS_SQL,
     "broken_links": content.BROKEN_LINKS_SQL,
     "referrer_sources": content.REFERRER_SOURCES_SQL,
+    "page_weight": content.PAGE_WEIGHT_SQL,
     "active_clients": clients.ACTIVE_CLIENTS_SQL,
     "client_retention": clients.CLIENT_RETENTION_SQL,
+    "browser_device_share": clients.BROWSER_SHARES_SQL,
     "network_traffic": clients.NETWORK_TRAFFIC_SQL,
     "crawler_verification": clients.CRAWLER_VERIFICATION_SQL,
     "crawl_revisits": clients.CRAWL_REVISITS_SQL,
@@ -104,14 +113,18 @@ STATEMENTS = {
     "co_viewed_products": visits.CO_VIEWED_PRODUCTS_SQL,
 }
 
-# Queries whose plan changes when a key is hot or a lookup is too large to broadcast.
+# Queries whose plan changes when a key is hot, a lookup is too large to broadcast or a stream has run long.
 ADAPTIVE = [
     "job_enrich",
+    "job_clean",
     "raw_log_report",
     "merge_late_requests",
     "refresh_stale_hostnames",
     "stream_enrich",
     "stream_failure_recovery",
+    "stream_daily_summary",
+    "stream_sessions",
+    "stream_client_registry",
     "cleaning_rejects",
     "hostname_at_request_time",
     "error_incidents",

@@ -1,10 +1,14 @@
 """The properties of physical plans that large inputs depend on."""
 
 import re
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from logweir.plans.stages import cleaned_by_day
 from logweir.queries.catalog import QUERIES
+from tests.builders import MONDAY, enriched, named
 
 
 @pytest.fixture
@@ -48,10 +52,26 @@ def test_only_the_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<ip:string,log_date:date>" in plan_of("top_ips")
 
 
+@pytest.mark.parametrize("name", ["status_distribution", "daily_summary"])
+def test_reports_do_not_read_user_agents(plan_of, name):
+    assert "user_agent" not in plan_of(name)
+
+
+def test_cleaning_many_days_takes_one_shuffle(spark, capsys):
+    days = [MONDAY + timedelta(days=number) for number in range(10)]
+    cleaned = cleaned_by_day(enriched(spark, [named(day=day) for day in days] * 2), dict.fromkeys(days, 2))
+    cleaned.explain()
+    assert capsys.readouterr().out.count("- Exchange") == 1
+    assert sorted(cleaned.select("log_date", F.spark_partition_id()).collect()) == list(zip(days, range(10)))
+
+
 def test_filters_reach_the_scan(plan_of):
+    assert re.search(r"PushedFilters: \[.*Not\(EqualTo\(ip,", plan_of("filter_required_fields"))
     assert re.search(r"PushedFilters: \[.*StringStartsWith\(url,/search", plan_of("search_terms"))
 
 
-@pytest.mark.parametrize("name", ["count_by_key", "cleaning_audit", "traffic_cube", "checkout_funnel"])
+@pytest.mark.parametrize(
+    "name", ["count_by_key", "cleaning_audit", "traffic_cube", "checkout_funnel", "probing_clients"]
+)
 def test_the_table_is_scanned_once(plan_of, name):
     assert plan_of(name).count("FileScan") == 1

@@ -6,12 +6,16 @@ from collections import Counter
 import pytest
 
 from logweir.functions.times import DAY
+from logweir.operators import joins
 from logweir.operators.clean import REQUEST_KEY, fill_unknown_hostname, is_valid_request
-from logweir.plans.stages import run_clean
+from logweir.plans.compact import run_compaction
+from logweir.plans.merge import possible_copies
+from logweir.plans.stages import run_clean, run_report, run_split
 from logweir.queries import streams
 from logweir.sources.archive import read_table
+from logweir.sources.reports import ReportFolder
 from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage
-from logweir.streaming import errors, stages, summaries, visitors
+from logweir.streaming import errors, reports, stages, summaries, visitors
 from logweir.streaming.running import DRAIN, StreamOptions
 from tests.builders import (
     MONDAY,
@@ -109,20 +113,23 @@ def test_cleaning_stream_ignores_late_copies_and_a_replayed_batch(spark, tmp_pat
     assert_same_rows(cleaned_stage(spark, output).table.read(), [named(status="500", url=None), named("Unknown")])
 
 
-@pytest.mark.parametrize("stop, after", [("_overwrite", False), ("_overwrite", True), ("rewrite", True)])
-def test_registry_counts_a_replayed_batch_once(spark, feed, output, stop, after):
+@pytest.mark.parametrize("stop", ["_move_files", "_overwrite", "rewrite"])
+@pytest.mark.parametrize("after", [False, True])
+def test_registry_counts_a_replayed_batch_once(spark, feed, output, monkeypatch, stop, after):
+    monkeypatch.setattr("logweir.streaming.layers.BATCHES_PER_FOLD", 2)
     feed(visitors.stream_client_registry, request(second=9, agent="latest"))
     with crashing_in(f"{TABLE}.{stop}", after):
         feed(visitors.stream_client_registry, request(second=1, agent="old but late"))
     feed(visitors.stream_client_registry)
-    registry = visitors.registry_table(spark, output).read().drop("bucket")
+    registry = visitors.registry_table(spark, output).read()
     assert rows_of(registry) == [("10.0.0.1", 2, instant(1), instant(9), "latest")]
 
 
-def test_daily_lists_count_a_replayed_batch_once(spark, feed, output):
+@pytest.mark.parametrize("stop", ["append", "_overwrite", "rewrite"])
+def test_daily_lists_count_a_replayed_batch_once(spark, feed, output, stop):
     feed(summaries.stream_daily_summary, request(url="/a"), request(day=TUESDAY))
     tuesday = file_stamps(f"{output}/log_date={TUESDAY}")
-    with crashing_in(f"{TABLE}.replace", after=True):
+    with crashing_in(f"{TABLE}.{stop}", after=True):
         feed(summaries.stream_daily_summary, request(url="/b"), request(url="/b"))
     feed(summaries.stream_daily_summary)
     urls = summaries.daily_lists_table(spark, output).read([MONDAY]).where("list_name = 'url'")
@@ -144,7 +151,7 @@ def test_a_late_request_joins_sessions_that_ended_days_apart(spark, feed, output
     crawl = [request(second=second) for second in range(3600, 3 * DAY + 1, 1800)]
     feed(visitors.stream_sessions, request(second=0), *crawl, request(second=0, agent="other"))
     feed(visitors.stream_sessions, request(second=1800), request(second=1801, agent="other"))
-    sessions = visitors.sessions_table(spark, output).read().drop("ip", "end_date")
+    sessions = visitors.sessions_table(spark, output).read().drop("ip")
     separate = [("other", instant(second), instant(second), 1) for second in (0, 1801)]
     assert_same_rows(sessions, [("UA", instant(0), instant(3 * DAY), len(crawl) + 2), *separate])
 
@@ -156,3 +163,104 @@ def test_a_retry_after_midnight_is_matched_whichever_comes_first(spark, feed, ou
         feed(errors.stream_failure_recovery, *batch)
     matched = errors.failures_table(spark, output).read().select("failed_at", "recovered_at")
     assert_same_rows(matched, [(instant(DAY - 1), instant(DAY + 59)), (instant(DAY - 2), None)])
+
+
+@pytest.mark.parametrize(
+    "stream", [visitors.stream_client_registry, visitors.stream_sessions, errors.stream_failure_recovery]
+)
+def test_a_small_batch_rewrites_nothing_of_a_large_history(feed, output, stream):
+    feed(stream, *[request(f"client {n}", 17 * n, status="500") for n in range(5000)])
+    history = {path: stamp for path, stamp in file_stamps(output).items() if path.suffix == ".parquet"}
+    feed(stream, *[request(f"client {n}", 17 * n + 1) for n in range(20)])
+    written = [path for path in file_stamps(output).keys() - history if path.suffix == ".parquet"]
+    assert history.items() <= file_stamps(output).items()
+    assert sum(path.stat().st_size for path in written) < sum(path.stat().st_size for path in history) / 10
+
+
+def test_the_search_for_copies_skips_the_files_of_other_times(spark, tmp_path):
+    table = cleaned_stage(spark, str(tmp_path)).table
+    for hour in range(5):
+        table.append(enriched(spark, [named(second=3600 * hour + second) for second in range(100)]))
+    rivals = possible_copies(table.read(), enriched(spark, [named(second=7), named(second=4 * 3600 + 500)]))
+    assert rivals.collect() == [named(second=7)]
+    plan = rivals._jdf.queryExecution().executedPlan().executedPlan().plan()
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() == 100
+
+
+def test_a_client_that_turns_hot_after_the_start_is_spread(spark, tmp_path, output, large_scale_plans, monkeypatch):
+    source, hot_keys, pieces = parsed_stage(spark, str(tmp_path / "parsed")).table, joins._hot_keys, []
+
+    def watched_hot_keys(*arguments):
+        pieces.extend(row["_pieces"] for row in hot_keys(*arguments).collect())
+        return hot_keys(*arguments)
+
+    monkeypatch.setattr(joins, "_hot_keys", watched_hot_keys)
+    source.append(parsed(spark, [request("quiet")]))
+    lookup = append_lines(tmp_path / "lookup.csv", "client,hostname", "10.0.0.1,host")
+    running = stages.stream_enrich(spark, source.path, lookup, output, StreamOptions(interval="1 second"))
+    try:
+        running.processAllAvailable()
+        source.append(parsed(spark, [request()] * 30))
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert pieces == [10]
+    assert_same_rows(enriched_stage(spark, output).read(), [named(None, ip="quiet"), *[named()] * 30])
+
+
+def test_a_watched_stage_is_not_compacted_but_the_output_of_the_stream_can_be(spark, tmp_path, output):
+    source = parsed_stage(spark, str(tmp_path / "parsed")).table
+    lookup = append_lines(tmp_path / "lookup.csv", "client,hostname")
+    for _ in range(3):
+        source.append(parsed(spark, [request()]))
+        with crashing_in(f"{TABLE}._move_files", after=True):
+            stages.stream_enrich(spark, source.path, lookup, output, DRAIN).awaitTermination()
+        stages.stream_enrich(spark, source.path, lookup, output, DRAIN).awaitTermination()
+    with pytest.raises(ValueError, match="watched by the stream"):
+        run_compaction(source)
+    assert rows_of(run_compaction(enriched_stage(spark, output).table)) == [(MONDAY, 3, 3, 1)]
+    stages.stream_enrich(spark, source.path, lookup, output, DRAIN).awaitTermination()
+    assert_same_rows(enriched_stage(spark, output).read(), [named(None)] * 3)
+
+
+def test_a_watched_landing_zone_takes_new_lines_but_no_retry(spark, tmp_path, output):
+    source, landing = append_lines(tmp_path / "a.log", line(), f"\ufeff{line(second=DAY)}"), str(tmp_path / "landing")
+    for _ in range(2):
+        run_split(spark, source, landing)
+        stages.stream_parse(spark, landing, output, DRAIN).awaitTermination()
+    with pytest.raises(ValueError, match="watched by the stream"):
+        run_split(spark, source, landing, retry=True)
+    assert_same_rows(parsed_stage(spark, output).read(), [request(), request("\ufeff10.0.0.1", DAY, day=TUESDAY)] * 2)
+
+
+def test_a_reported_day_that_a_stream_extends_is_reported_again(spark, tmp_path, output):
+    source = enriched_stage(spark, str(tmp_path / "enriched")).table
+    for count in (1, 2):
+        source.append(enriched(spark, [named(second=count)]))
+        stages.stream_clean(spark, source.path, output, DRAIN).awaitTermination()
+        assert run_report(spark, output, str(tmp_path / "reports")).rows == {MONDAY: count}
+    assert run_report(spark, output, str(tmp_path / "reports")).rows == {}
+
+
+@pytest.mark.parametrize("stop", ["logweir.streaming.reports.add_to_lists", "logweir.streaming.reports._apply"])
+def test_reports_take_a_better_copy_that_comes_last_and_count_a_replayed_batch_once(spark, tmp_path, output, stop):
+    lookup = append_lines(tmp_path / "lookup.csv", "client,hostname", "10.0.0.1,host")
+
+    def drain() -> None:
+        reports.stream_reports(spark, str(tmp_path / "landing"), lookup, output, DRAIN).awaitTermination()
+
+    land(tmp_path / "landing", MONDAY, line(status="500"), line(url="/a"))
+    land(tmp_path / "landing", TUESDAY, "junk")
+    drain()
+    tuesday = {path: stamp for path, stamp in file_stamps(f"{output}/reports").items() if str(TUESDAY) in str(path)}
+    late = [line(), line(url="/a", status="404"), line(second=1)]
+    append_lines(tmp_path / "landing" / f"log_date={MONDAY}" / "late", *late)
+    with crashing_in(stop, after=True):
+        drain()
+    drain()
+
+    monday = (str(MONDAY), 3, (("10.0.0.1", 3),), (("/", 2), ("/a", 1)), (("200", 3, 100),), (("host", 3),))
+    assert_same_rows(ReportFolder(spark, f"{output}/reports").read(), [monday, (str(TUESDAY), 0, (), (), (), ())])
+    assert_same_rows(cleaned_stage(spark, f"{output}/cleaned").read(), [named(), named(url="/a"), named(second=1)])
+    assert tuesday and tuesday.items() <= file_stamps(output).items()

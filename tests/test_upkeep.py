@@ -74,6 +74,21 @@ def test_stopped_compaction_loses_and_doubles_nothing(spark, tmp_path, published
     assert rows_of(run_compaction(table).select("total_records", "files_after")) == [(2, 1)]
 
 
+@pytest.mark.parametrize("stop", [None, PUBLISHING, "logweir.sources.files.move"])
+def test_compaction_leaves_full_size_files_alone(spark, tmp_path, stop):
+    chance, table = random.Random(1), parsed_stage(spark, str(tmp_path)).table
+    large = [request(url=chance.randbytes(100).hex()) for _ in range(1000)]
+    table.append(parsed(spark, large))
+    full_size = file_stamps(tmp_path / f"log_date={MONDAY}")
+    for _ in range(2):
+        table.append(parsed(spark, [request()]))
+    if stop:
+        with crashing_in(stop, after=True):
+            run_compaction(table, target_bytes=150_000)
+    assert rows_of(run_compaction(table, target_bytes=150_000).select("total_records", "files_after")) == [(1002, 2)]
+    assert full_size.items() <= file_stamps(tmp_path).items()
+
+
 def test_refresh_rewrites_only_days_with_a_changed_name(spark, tmp_path):
     table = enriched_stage(spark, str(tmp_path / "enriched")).table
     kept = [named("old", ip="unlisted"), named(None, ip=None), named("a", day=TUESDAY)]
