@@ -25,6 +25,7 @@ WORDS_PER_RANGE = 1_000_000
 
 _MIN_WORDS_PER_RANGE = 50_000
 _BLOCK_NUMBER_BITS = 16
+_OFFER_COLUMNS = ["block", "range", "keys", "counts"]
 
 
 class Block:
@@ -120,7 +121,7 @@ def with_totals(
             used = np.flatnonzero(np.diff(edges))
             bounds = np.append(edges[used], len(keys))
             parcels = to_binary(keys, bounds), to_binary(counts.astype(np.int64, copy=False), bounds)
-            yield pa.record_batch([np.full(len(used), block.number), used, *parcels], ["block", "range", "keys", "counts"])
+            yield pa.record_batch([np.full(len(used), block.number), used, *parcels], _OFFER_COLUMNS)
 
     def add_up(parcels: pa.Table) -> pa.Table:
         parcels = parcels.sort_by("block")

@@ -88,7 +88,8 @@ def survivors(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     A row without an id cannot be named by a verdict and stays. Rows that share an id stay if any of them is
     kept, once for each different text.
     """
-    per_id = verdicts.dropna(subset="doc_id").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    named = verdicts.dropna(subset="doc_id")
+    per_id = named.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     affected, found = settled(per_id.where(~F.col("kept") | (F.col("n") > 1)), repeated=F.count_if("kept"))
     untouched = without_ids(documents, affected)
     if not found["repeated"]:

@@ -32,7 +32,7 @@ class Items(NamedTuple):
     gram_offset: np.ndarray
 
     def with_grams(self, chosen: np.ndarray) -> "Items":
-        return self._replace(grams=self.grams[chosen], gram_item=self.gram_item[chosen], gram_offset=self.gram_offset[chosen])
+        return self._replace(**{name: getattr(self, name)[chosen] for name in ("grams", "gram_item", "gram_offset")})
 
 
 def find_contamination(
@@ -114,7 +114,8 @@ def _are_rare(items: Items, corpus: DataFrame, seed_words: int, rare_share: floa
             counts[-1] += len(grams)
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    found = corpus.mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
+    per_task = corpus.mapInArrow(count, "gram long, count long")
+    found = per_task.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     totals = np.zeros(len(different) + 1, np.int64)
     totals[found["gram"].to_numpy()] = found["count"].to_numpy()
     counts, by_item = totals[np.searchsorted(different, items.grams)], runs(items.gram_item)
@@ -156,7 +157,7 @@ def _matches(
 def _aligned(
     item: np.ndarray, needed: float, words: Words, text: np.ndarray, item_start: np.ndarray
 ) -> Iterator[tuple[int, int, int, int]]:
-    """The text, score, start and end of each alignment that scores enough, around the places where seeds put the item."""
+    """The text, score, start and end of each good enough alignment around the places where seeds put the item."""
     # An alignment that strays further than this from its seed has paid too much for gaps.
     slack = int((MATCH * len(item) - needed) / -GAP)
     starts = np.maximum(item_start - slack, words.bounds[text])
@@ -174,5 +175,6 @@ def _aligned(
         hopeful = MATCH * np.isin(passages, item).sum(axis=1) >= needed
         if hopeful.any():
             taken, found = taken[hopeful], align(item, passages[hopeful])
-            results = np.column_stack([text[taken], found.score, starts[taken] + found.start, starts[taken] + found.end])
+            offset = starts[taken]
+            results = np.column_stack([text[taken], found.score, offset + found.start, offset + found.end])
             yield from results[found.score >= needed].tolist()

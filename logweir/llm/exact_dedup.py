@@ -132,7 +132,8 @@ def _byte_checked(claims: DataFrame, located: DataFrame, work: str) -> DataFrame
     winner = ["keep_id", "digest"]
     counts = repeats.groupBy(winner).count()
     winner_texts = involved.toDF("keep_id", "winner_text", "digest").join(counts, winner, "left_semi").distinct()
-    pairs = salted_join(involved.join(repeats, ["doc_id", "digest"]), winner_texts, winner, "left", _TEXTS_PER_PIECE, counts)
+    repeated_texts = involved.join(repeats, ["doc_id", "digest"])
+    pairs = salted_join(repeated_texts, winner_texts, winner, "left", _TEXTS_PER_PIECE, key_counts=counts)
     differing = pairs.where(~F.col("text").eqNullSafe(F.col("winner_text"))).select("doc_id", "digest", "text")
     differing, found = settled(differing, f"{work}/differing")
     if not found["rows"]:

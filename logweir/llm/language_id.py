@@ -74,7 +74,8 @@ class LanguageIdentifier:
         is_far = cosine * np.sqrt(a + b / np.maximum(np.diff(vectors.bounds), 1)) < self.min_closeness
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         language = pc.if_else(has_letter, pa.array(self.languages).take(nearest), UNDETERMINED)
-        return pa.StructArray.from_arrays([language, cosine * has_letter, is_far | ~has_letter], ["lang", "score", "rejected"])
+        fields = {"lang": language, "score": cosine * has_letter, "rejected": is_far | ~has_letter}
+        return pa.record_batch(fields).to_struct_array()
 
 
 def fit_language_identifier(

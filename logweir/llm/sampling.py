@@ -32,7 +32,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
         return {}
     # Ordered by this, every label brings rows at the same pace until it has no more.
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52) * F.col("count")
-    drawn = labels.join(F.broadcast(spark.createDataFrame(sizes)), "label").select("doc_id", "label", turn.alias("turn"))
+    drawn = labels.join(F.broadcast(spark.createDataFrame(sizes)), "label").withColumn("turn", turn).drop("count")
     chosen = drawn.where(F.col("turn") < max_rows / len(sizes)).distinct().orderBy("turn", "label").limit(max_rows)
     fetched = texts(documents).join(F.broadcast(chosen), "doc_id").where(F.col("text") != "")
 

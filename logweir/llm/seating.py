@@ -48,7 +48,9 @@ def draw_tables(customers: np.ndarray, appeal: np.ndarray, discount: float, rng:
     return tables
 
 
-def _draw_for_crowds(customers: np.ndarray, log_appeal: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def _draw_for_crowds(
+    customers: np.ndarray, log_appeal: np.ndarray, discount: float, rng: np.random.Generator
+) -> np.ndarray:
     """The generating function of S has its saddle point at the z with appeal * z * (1 - z) ** (discount - 1) = c."""
     wanted = np.log(customers) - log_appeal
     logit = wanted.copy()

@@ -59,7 +59,8 @@ def assign_shards(documents: DataFrame, shards: int = 16, tolerance: float = 0.0
     rows_below = np.array([0, *(splitter.rows_below for splitter in splitters)])
     numbers = np.arange(len(rows_below), dtype=np.int32)
     shard = numbers // ranges_per_shard
-    layout = pa.table({"range": numbers, "shard": shard, "first_slot": rows_below - rows_below[shard * ranges_per_shard]})
+    first_slots = rows_below - rows_below[shard * ranges_per_shard]
+    layout = pa.table({"range": numbers, "shard": shard, "first_slot": first_slots})
 
     rows = documents.drop("shard", "slot").select(F.struct("*").alias("row"), _key().alias("key"))
     rows = rows.withColumn("range", _probes_passed([splitter.key for splitter in splitters]))
@@ -106,7 +107,7 @@ def find_splitters(keys: DataFrame, shards: int, ranges_per_shard: int, toleranc
 def _nearest_edge(
     bins: dict[str, list], bytes_below: np.ndarray, fraction: float, share: float, tolerance: float
 ) -> tuple[int, list[bytes]]:
-    """The best edge between bins for a border at `fraction` of all bytes, and further probes if it is not good enough."""
+    """The best edge between bins for a border at `fraction` of all bytes, and more probes if it is too far off."""
     target = bytes_below[-1] * fraction
     around = np.searchsorted(bytes_below, target, side="right") - 1
     low, high, sides = bins["low"][around], bins["high"][around], (around, around + 1)

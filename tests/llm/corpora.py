@@ -29,7 +29,8 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     words = text.split()
     for _ in range(edits):
         place = rng.randrange(len(words))
-        words[place : place + 1] = rng.choice([[prose(rng, 1)], [words[place], prose(rng, 1)], words[: len(words) == 1]])
+        replaced, added, left_out = [prose(rng, 1)], [words[place], prose(rng, 1)], words if len(words) == 1 else []
+        words[place : place + 1] = rng.choice([replaced, added, left_out])
     return " ".join(words)
 
 

@@ -38,7 +38,8 @@ def scores(spark, model, texts: list[str | None]) -> np.ndarray:
 
 def trained(spark, fit, texts: list[str], labels: list[int]):
     """Odd rows, null labels and labels of absent documents are mixed in."""
-    labelled = frame(spark, LABELS, [*enumerate(labels), (0, labels[0]), (9001, 1), (9004, None), (None, 1), (777_777, 0)])
+    odd_labels = [(0, labels[0]), (9001, 1), (9004, None), (None, 1), (777_777, 0)]
+    labelled = frame(spark, LABELS, [*enumerate(labels), *odd_labels])
     return fit(documents(spark, list(enumerate(texts)) + odd_rows()), labelled)
 
 
@@ -121,7 +122,8 @@ def test_languages_are_told_apart_and_strange_texts_rejected(spark):
     assert model.languages.count("north") > 1
 
     found = documents(spark, [row[:2] for row in rows[300:]]).select("doc_id", model.identify("text").alias("found"))
-    assert_same_rows(found.select("doc_id", "found.lang", "found.rejected"), [(n, lang, False) for n, _, lang in rows[300:]])
+    expected = [(number, language, False) for number, _, language in rows[300:]]
+    assert_same_rows(found.select("doc_id", "found.lang", "found.rejected"), expected)
 
     table = documents(spark, [*odd_rows(), (1, "Это совсем другой язык и другое письмо")])
     found = dict(table.select("doc_id", model.identify("text")).collect())

@@ -38,7 +38,11 @@ def test_edited_copies_are_found_as_by_aligning_everything(spark, monkeypatch, b
     items = [prose(rng, rng.randint(16, 45)) for _ in range(8)]
     leaks = [edited(rng, rng.choice(items), rng.randint(0, 14)).upper().replace(" ", ", ", 2) for _ in range(60)]
     texts = [f"{prose(rng, rng.randint(0, 30))} {leak} {prose(rng, rng.randint(0, 30))}" for leak in leaks + [""] * 20]
-    scores = [(d, i, textbook_score(plain(item), plain(text))) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    scores = [
+        (doc_id, item_id, textbook_score(plain(item), plain(text)))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+    ]
     expected = [(doc_id, item_id, score) for doc_id, item_id, score in scores if score >= len(plain(items[item_id]))]
     assert 30 < len(expected) < 60
     found = find_contamination(documents(spark, list(enumerate(texts))), frame(spark, ITEMS, list(enumerate(items))))
@@ -56,7 +60,7 @@ def test_an_item_that_is_copied_everywhere_still_has_seeds(spark):
 def test_odd_documents_and_items(spark):
     long_text = dict(odd_rows())[9004].split()
     ending, long_item = " ".join(long_text[-12:]), " ".join(long_text[:30]) + " unrelated" * 100
-    items = [(1, "twice the same row!"), (1, "twice the same row!"), (2, ending), (3, long_item), (4, None), (5, "the least")]
+    items = [(1, "twice the same row!")] * 2 + [(2, ending), (3, long_item), (4, None), (5, "the least")]
     table, benchmark = documents(spark, odd_rows()), frame(spark, ITEMS, items)
     assert_same_rows(
         find_contamination(table, benchmark).select("doc_id", "item_id", "start_word", "end_word", "passage"),

@@ -75,7 +75,8 @@ def chain_text(rng: random.Random, words: int) -> str:
 def test_tables_are_drawn_as_often_as_their_seatings_weigh():
     discount, appeal, weights = 0.7, 1.3, np.zeros(7)
     for sizes in seatings(6):
-        weights[len(sizes)] += math.prod(appeal * math.prod(seated - discount for seated in range(1, size)) for size in sizes)
+        joinings = [seated - discount for size in sizes for seated in range(1, size)]
+        weights[len(sizes)] += appeal ** len(sizes) * math.prod(joinings)
     drawn = draw_tables(np.full(200_000, 6), np.full(200_000, appeal), discount, np.random.default_rng(1))
     assert np.bincount(drawn) / len(drawn) == pytest.approx(weights / weights.sum(), abs=0.004)
 
@@ -102,7 +103,7 @@ def test_counts_and_the_unigram_baseline_are_exact(spark):
         base = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
         expected.append((doc_id, bool((doc_id or 0) % 3), len(own), np.count_nonzero(own), total, round(base, 3)))
     found = score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, burn_in=1, samples=1).collect()
-    summary = [(r.doc_id, r.trained_on, r.n_tokens, r.n_known, r.train_tokens, round(r.unigram_score, 3)) for r in found]
+    summary = [(*row[:4], row.train_tokens, round(row.unigram_score, 3)) for row in found]
     assert Counter(summary) == Counter(expected)
     assert all(-math.inf < row.score < 0 and row.perplexity > 1 for row in found)
 
@@ -122,7 +123,8 @@ def test_held_out_scores_agree_with_the_textbook_sampler_and_beat_the_baseline(s
             averaged[context, word] += restaurants[context].probability(word) / 40
 
     table = documents(spark, list(enumerate(texts)))
-    found = score_documents(table, F.col("doc_id") < 40, 0.6, 2.0, 0.5, burn_in=4, samples=5).where("doc_id >= 40").collect()
+    scores = score_documents(table, F.col("doc_id") < 40, 0.6, 2.0, 0.5, burn_in=4, samples=5)
+    found = scores.where("doc_id >= 40").collect()
     for row in found:
         expected = sum(math.log10(averaged[pair]) for pair in bigrams(texts[row.doc_id]))
         assert row.score == pytest.approx(expected, rel=0.02 if row.doc_id < 50 else 0.1)

@@ -27,19 +27,22 @@ def test_edited_notices_match_exactly_when_enough_is_contained(spark):
     rows, expected = [], []
     for number in range(200):
         name, (notice,) = rng.choice(list(notices.items()))
-        text = f"{prose(rng, rng.randint(0, 600))} {edited(rng, notice, rng.randint(0, len(notice) // 45))} {prose(rng, 99)}"
+        changed = edited(rng, notice, rng.randint(0, len(notice) // 45))
+        text = f"{prose(rng, rng.randint(0, 600))} {changed} {prose(rng, 99)}"
         containment = len(triples(notice) & triples(text)) / len(triples(notice))
         rows.append((number, text))
         expected += [(number, name, float(f"{containment:.12g}"))] * (containment >= 0.8)
     assert 80 < len(expected) < 180
-    assert_same_rows(find_licenses(documents(spark, rows), notices).select("doc_id", "license", "containment"), expected)
+    found = find_licenses(documents(spark, rows), notices)
+    assert_same_rows(found.select("doc_id", "license", "containment"), expected)
 
 
 def test_several_notices_repeated_rows_and_the_end_of_a_long_text(spark):
     text = f"All rights reserved. {dict(odd_rows())[9004]} Released under the MIT license"
     found = find_licenses(documents(spark, [(1, text), (1, text), (None, "all rights reserved"), (2, "all rights")]))
     reserved, mit = ("LicenseRef-All-Rights-Reserved", "all rights reserved"), ("MIT", "released under the mit license")
-    assert_same_rows(found.select("doc_id", "license", "passage"), [(1, *reserved), (1, *mit)] * 2 + [(None, *reserved)])
+    expected = [(1, *reserved), (1, *mit)] * 2 + [(None, *reserved)]
+    assert_same_rows(found.select("doc_id", "license", "passage"), expected)
 
 
 def test_bands_bound_the_chance_of_a_miss():

@@ -50,7 +50,8 @@ def test_pieces_hold_every_token_once_and_fill_sequences_without_gaps(spark, tok
     expected = Counter()
     for doc_id, text in rows:
         ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 1)
-        expected.update((doc_id, len(ids), start, ids[start : start + capacity]) for start in range(0, len(ids), capacity))
+        starts = range(0, len(ids), capacity)
+        expected.update((doc_id, len(ids), start, ids[start : start + capacity]) for start in starts)
     assert Counter((p.doc_id, p.doc_tokens, p.start, numbers(p.ids)) for p in pieces) == expected
 
     filled = defaultdict(int)

@@ -93,5 +93,6 @@ def test_near_copies_of_the_sample_corpus_equal_brute_force(spark, sample_archiv
     ids=["toxicity", "quality", "language"],
 )
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_archive, query, table, is_right, accuracy):
-    judged = query(spark, sample_archive).where("held_out").join(queries.read_table(spark, sample_archive, table), "doc_id")
+    truth = queries.read_table(spark, sample_archive, table)
+    judged = query(spark, sample_archive).where("held_out").join(truth, "doc_id")
     assert judged.agg(F.avg(F.expr(is_right).cast("int"))).first()[0] >= accuracy

@@ -26,16 +26,18 @@ def test_shards_have_near_equal_bytes_although_one_text_is_a_third_of_the_rows(s
     sizes = [sum(len(row.text.encode()) + 1 for row in members) for members in by_shard(placed).values()]
     largest_pair = 2 * max(len(text.encode()) + 1 for text in texts)
     assert len(sizes) == shards and all(abs(size - sum(sizes) / shards) <= largest_pair for size in sizes)
-    parted = [text for text, count in Counter(text for text, _ in {(r.text, r.shard) for r in placed}).items() if count > 1]
+    shards_of_text = Counter(text for text, _ in {(row.text, row.shard) for row in placed})
+    parted = [text for text, count in shards_of_text.items() if count > 1]
     assert set(parted) <= {texts[-1]}
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), [(1, "alone")], [(1, "same")] * 5, []], ids=["odd", "one", "same", "none"])
+@pytest.mark.parametrize("rows", [odd_rows(), [(1, "one")], [(1, "same")] * 5, []], ids=["odd", "one", "same", "none"])
 def test_every_row_gets_a_slot_and_keeps_its_other_columns(spark, rows):
     table = documents(spark, rows)
     placed = assign_shards(table, 4)
     assert sorted(placed.columns) == sorted(table.columns)
-    assert Counter((row.doc_id, row.text) for rows in by_shard(placed.collect()).values() for row in rows) == Counter(rows)
+    shards = by_shard(placed.collect()).values()
+    assert Counter((row.doc_id, row.text) for members in shards for row in members) == Counter(rows)
 
 
 def test_documents_are_exchanged_once_and_can_be_read_back(spark, tmp_path, capsys):

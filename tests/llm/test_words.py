@@ -41,7 +41,8 @@ def test_plain_words_ignore_case_and_punctuation_of_any_script():
 @given(st.lists(st.integers(0, 9)), st.lists(st.integers(0, 20)))
 def test_the_key_index_finds_every_equal_pair(listed, asked):
     found = KeyIndex(mix(np.array(listed, np.uint64))).join(mix(np.array(asked, np.uint64)))
-    assert list(zip(*found)) == [(a, b) for a, one in enumerate(asked) for b, other in enumerate(listed) if one == other]
+    expected = [(a, b) for a, one in enumerate(asked) for b, other in enumerate(listed) if one == other]
+    assert list(zip(*found)) == expected
 
 
 def test_slices_keep_every_text_whole_and_in_order():
