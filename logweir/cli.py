@@ -36,6 +36,7 @@ _ARGUMENTS = {
     "load_no": {"type": int, "help": "number to store with the inserted requests"},
     "store": {"help": "folder of the lookup's versions"},
     "updates": {"help": "Parquet with update_id, client, hostname and resolved_at"},
+    "requests": {"help": "Parquet with ip and requested_at"},
     "publish": {"help": "new folder for the current names as CSV"},
     "stage": {"choices": commands.STAGES, "help": "which stage the table is"},
     "datasets": {"help": "folder of logs_<day>.parquet datasets"},

@@ -11,12 +11,13 @@ from logweir.plans import stages, warehouse
 from logweir.plans.adopt import run_adopt
 from logweir.plans.compact import run_compaction
 from logweir.plans.end_to_end import run_end_to_end
+from logweir.plans.erase import run_erasure
 from logweir.plans.footprint import storage_footprint
 from logweir.plans.lookup_store import LookupStore
 from logweir.plans.merge import merge_load, merged_table
 from logweir.plans.refresh import run_refresh
 from logweir.queries.catalog import QUERIES
-from logweir.schemas import HOST_UPDATES
+from logweir.schemas import ERASURE_REQUESTS, HOST_UPDATES
 from logweir.sources.landing import LandingZone
 from logweir.sources.layout import Warehouse
 from logweir.sources.ledger import DayChoice
@@ -132,6 +133,11 @@ def refresh(spark: SparkSession, enriched: str, lookup: str) -> None:
     run_refresh(spark, enriched, lookup)
 
 
+def erase(spark: SparkSession, root: str, requests: str) -> None:
+    """Remove the data of clients who asked for it from the landing zone, every stage and the reports."""
+    run_erasure(spark, Warehouse.under(root), spark.read.schema(ERASURE_REQUESTS).parquet(requests))
+
+
 def compact(spark: SparkSession, stage: str, table: str) -> DataFrame:
     """Merge a stage's small files."""
     return run_compaction(STAGES[stage](spark, table).table)
@@ -192,6 +198,7 @@ COMMANDS = (
     merge,
     update_lookup,
     refresh,
+    erase,
     compact,
     adopt,
     footprint,

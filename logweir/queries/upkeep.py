@@ -1,4 +1,4 @@
-"""Keeping the stages right over time: reruns, late lines, a changing lookup and small files."""
+"""Keeping the stages right over time: reruns, late lines, a changing lookup, small files and erasure."""
 
 from datetime import date
 from functools import reduce
@@ -6,10 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.numbers import total
 from logweir.operators import progress
 from logweir.operators.joins import measure
 from logweir.operators.report import count_by_key
 from logweir.plans.compact import run_compaction
+from logweir.plans.erase import run_erasure
 from logweir.plans.lookup_store import LookupStore
 from logweir.plans.merge import merge_load, merged_table
 from logweir.plans.refresh import run_refresh
@@ -20,13 +22,13 @@ from logweir.queries.replay import Replay, replay
 from logweir.schemas import CLEANED
 from logweir.sources.archive import read_table, table_path
 from logweir.sources.days import days_frame, distinct_days, is_one_of
-from logweir.sources.landing import lines_of_daily_files
+from logweir.sources.landing import LandingZone, lines_of_daily_files
 from logweir.sources.layout import Warehouse
 from logweir.sources.ledger import DayChoice
 from logweir.sources.lookup import Lookup
 from logweir.sources.reports import ReportFolder
-from logweir.sources.scratch import scratch_path
-from logweir.sources.stage import enriched_stage, parsed_stage
+from logweir.sources.scratch import scratch_path, stored
+from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage
 
 _EARLY, _LATE = 0, 1
 _LOOKUP_CHANGE_DAY = date(2024, 2, 26)
@@ -212,6 +214,50 @@ def compact_stage_files(spark: SparkSession, archive: str) -> DataFrame:
         return run_compaction(inputs.appended_stage("parsed"))
 
 
+def erase_clients(spark: SparkSession, archive: str) -> DataFrame:
+    """Carry the landed lines to their reports, then erase the clients who asked: each stage's rows before and after."""
+    with replay(spark, archive) as inputs:
+        paths = Warehouse.under(inputs.folder, inputs.lookup())._replace(landing=inputs.landing())
+        run_pending(spark, paths)
+        before = _stored_rows(spark, paths, "rows_before")
+        run_erasure(spark, paths, inputs.table("erasure_requests"))
+        after = _stored_rows(spark, paths, "rows_after")
+    both = before.unionByName(after, allowMissingColumns=True).groupBy("stage", "log_date")
+    return both.agg(total("rows_before").alias("rows_before"), total("rows_after").alias("rows_after"))
+
+
+ERASED_ROWS_SQL = rf"""
+WITH lines AS MATERIALIZED (
+    SELECT *, NOT EXISTS (
+        FROM erasure_requests e WHERE e.ip <> '' AND e.ip = split_part(ltrim(value, ' '), ' ', 1)
+        AND (log_date IS NULL OR log_date <= timezone('UTC', requested_at)::DATE)) AS stays
+    FROM (SELECT value,
+                 try_cast(regexp_extract(file_name, '^access_log_(\d{{4}}-\d\d-\d\d)\.log$', 1) AS DATE) AS day,
+                 if(day >= DATE '0001-01-01', day, NULL) AS log_date FROM landing_lines)),
+daily AS (FROM lines WHERE log_date IS NOT NULL),
+stored AS (
+    SELECT 'landing' AS stage, log_date, stays FROM lines
+    UNION ALL SELECT 'parsed', log_date, stays FROM {sql.parsed("daily")}
+    UNION ALL SELECT 'enriched', log_date, stays FROM {sql.enriched(sql.parsed("daily"))}
+    UNION ALL SELECT unnest(['cleaned', 'report']), log_date, stays
+              FROM {sql.cleaned(sql.enriched(sql.parsed("daily")))}
+    UNION ALL SELECT DISTINCT unnest(['parsed', 'enriched', 'cleaned', 'report']), log_date, NULL FROM daily)
+SELECT stage, log_date, count(stays) AS rows_before, count(*) FILTER (stays) AS rows_after FROM stored GROUP BY ALL
+"""
+
+
+def _stored_rows(spark: SparkSession, paths: Warehouse, count_name: str) -> DataFrame:
+    """The lines or rows of each `stage` and day, counted in the files."""
+    counts = {"landing": LandingZone(spark, paths.landing).read_every_file().groupBy("log_date").count()}
+    for name, opened in {"parsed": parsed_stage, "enriched": enriched_stage, "cleaned": cleaned_stage}.items():
+        stage = opened(spark, getattr(paths, name))
+        rows = stage.table.row_counts(stage.complete_days())
+        counts[name] = days_frame(spark, rows, count=rows)
+    counts["report"] = ReportFolder(spark, paths.reports).read_summaries().select(F.to_date("date"), "total_records")
+    named = [days.select(F.lit(name), "*") for name, days in counts.items()]
+    return stored(reduce(DataFrame.union, named).toDF("stage", "log_date", count_name))
+
+
 def _arrival(last_early_load: int = 1) -> Column:
     return F.when(F.col("load_no") <= last_early_load, _EARLY).otherwise(_LATE)
 

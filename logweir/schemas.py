@@ -59,3 +59,4 @@ HOST_LOOKUP = record(client=TEXT, aliases=TEXT, hostname=TEXT, ttl_seconds=TEXT)
 HOST_UPDATES = record(update_id=LONG, client=TEXT, hostname=TEXT, resolved_at=INSTANT)
 BOT_LABELS = record(ip=TEXT, is_bot=BOOLEAN, labeled_at=INSTANT)
 IP_BLOCKS = record(block_id=LONG, cidr=TEXT, network_name=TEXT)
+ERASURE_REQUESTS = record(ip=TEXT, requested_at=INSTANT)

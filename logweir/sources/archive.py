@@ -29,6 +29,7 @@ TABLES = {
     "host_updates": schemas.HOST_UPDATES,
     "bot_labels": schemas.BOT_LABELS,
     "ip_blocks": schemas.IP_BLOCKS,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
     "run_ledger": schemas.LEDGER,
 }
 

@@ -76,18 +76,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder. Never replaces anything."""
+def move(spark: SparkSession, source: str, target: str, replacing: bool = False) -> None:
+    """Rename a file or folder. Only with `replacing` may the target exist, as an earlier version of that file."""
     system, origin = locate(spark, source)
     destination = _hadoop(spark, "fs.Path")(target)
-    if system.exists(destination):
+    if not system.exists(destination):
+        if not system.rename(origin, destination):
+            raise OSError(f"could not move {source} to {target}")
+    elif replacing:
+        rename = _hadoop(spark, "fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = _hadoop(spark, "fs.FileContext").getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(system.makeQualified(origin), system.makeQualified(destination), options)
+    else:
         raise FileExistsError(target)
-    if not system.rename(origin, destination):
-        raise OSError(f"could not move {source} to {target}")
 
 
 def write_note(spark: SparkSession, path: str, content: bytes = b"", replacing: bool = False) -> None:
-    """Create a small file that appears whole or not at all. Only with `replacing` may it be a new version of one."""
+    """Create a small file that appears whole or not at all. `replacing` is as in `move`."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     system, location = locate(spark, draft)
     stream = system.create(location, False)
@@ -95,14 +102,7 @@ def write_note(spark: SparkSession, path: str, content: bytes = b"", replacing:
         stream.write(bytearray(content))
     finally:
         stream.close()
-    if replacing and exists(spark, path):
-        rename = _hadoop(spark, "fs.Options$Rename")
-        options = spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = _hadoop(spark, "fs.FileContext").getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
-        context.rename(system.makeQualified(location), system.makeQualified(locate(spark, path)[1]), options)
-    else:
-        move(spark, draft, path)
+    move(spark, draft, path, replacing)
 
 
 def read_note(spark: SparkSession, path: str) -> bytes:

@@ -9,10 +9,12 @@ The name decides the day, whatever the lines say.
 
 import hashlib
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from fnmatch import fnmatchcase
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from logweir.operators.reuse import with_costly_column
 from logweir.schemas import RAW_LOG
 from logweir.sources import files, watchers
 from logweir.sources.days import ISO_DAY, day_in_name
+from logweir.sources.scratch import temporary_folder
 from logweir.sources.sizes import data_files
 
 # The names of daily logs.
@@ -31,6 +34,9 @@ DAILY_FOLDER = "log_date={}"
 _DAILY_FILE_PATTERN = rf"access_log_({ISO_DAY})\.log"
 _DAILY_NAME = f"{_DAILY_FILE_PATTERN}|log_date=({ISO_DAY})"
 
+# The compression that goes with a file's ending.
+_CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate", ".lz4": "lz4", ".snappy": "snappy", ".zst": "zstd"}
+
 
 def scan_log_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, as `value`, from a file, glob or folder tree. Compressed files are unpacked."""
@@ -91,6 +97,47 @@ class LandingZone:
         source = F.regexp_extract("_metadata.file_path", r"/source=([^/]*)/[^/]*\z", 1)
         return _with_real_day(self._lines().withColumn("source", source), _label_of_source_file())
 
+    def read_every_file(self, only: Collection[str] | None = None) -> DataFrame:
+        """The lines of all files, or of `only` some, with their `file` and a `position` that rises within that.
+
+        Files that are no daily log count too, and have a null `log_date`.
+        """
+        files.require(self.spark, self.path, "landing zone")
+        paths = [self.path] if only is None else [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file)) for file in only]
+        file = F.col("_metadata.file_path")
+        labels = [F.regexp_extract(file, rf"/(?:{_DAILY_NAME})(?:/|\z)", group) for group in (1, 2)]
+        day = F.concat(*labels).try_cast("date")
+        return self.spark.read.text(paths, recursiveFileLookup=True).select(
+            unguarded(F.col("value")).alias("value"),
+            F.when(day >= date.min.isoformat(), day).alias("log_date"),
+            file.alias("file"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        )
+
+    def filter_files(self, chosen: Collection[str], kept: Callable[[DataFrame], DataFrame]) -> None:
+        """Write some files of `read_every_file` again with only their `kept` lines, in order and under the same names.
+
+        Each changes in one step, so a stop leaves it either as it was or as it should be.
+        """
+        by_codec: dict[str, list[str]] = {}
+        for file in chosen:
+            by_codec.setdefault(_CODECS.get(PurePosixPath(file).suffix, "none"), []).append(file)
+        for codec, alike in by_codec.items():
+            watchers.require_unwatched(self.spark, self.path)
+            lines = kept(self.read_every_file(alike)).withColumn("file", F.sha2("file", 256))
+            ordered = lines.repartition("file").sortWithinPartitions("file", "position")
+            with temporary_folder(self.spark, files.bookkeeping_path(self.path, "pending")) as folder:
+                writer = ordered.select(guarded(F.col("value")), "file").write.partitionBy("file")
+                writer.option("maxRecordsPerFile", 0).text(f"{folder}/lines", compression=codec)
+                self._no_lines().write.text(f"{folder}/none", compression=codec)
+                no_lines = files.read_note(self.spark, f"{folder}/none/{files.any_name(self.spark, f'{folder}/none')}")
+                for file in alike:
+                    written = f"{folder}/lines/file={hashlib.sha256(file.encode()).hexdigest()}"
+                    if part := files.any_name(self.spark, written):
+                        files.move(self.spark, f"{written}/{part}", unquote(file), replacing=True)
+                    else:
+                        files.write_note(self.spark, unquote(file), no_lines, replacing=True)
+
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """`read` as a stream. Each file is taken once, so files have to land complete."""
         files.require(self.spark, self.path, "landing zone")
@@ -151,10 +198,12 @@ class LandingZone:
 
     def _empty_unchanged(self, earlier_files: Collection[str]) -> None:
         """A folder that still has an earlier file got no lines, which Spark's overwrite does not see to."""
-        no_lines = self.spark.range(0).select(F.lit("").alias("value"))
         for path in earlier_files:
             if files.exists(self.spark, path):
-                no_lines.write.mode("overwrite").text(path.rpartition("/")[0])
+                self._no_lines().write.mode("overwrite").text(path.rpartition("/")[0])
+
+    def _no_lines(self) -> DataFrame:
+        return self.spark.range(0).select(F.lit("").alias("value"))
 
     def _daily_logs(self) -> dict[str, date]:
         names = files.list_names(self.spark, self.path)

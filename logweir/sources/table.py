@@ -140,6 +140,11 @@ class PartitionedTable:
                 partitions = PartitionedTable(self.spark, f"{folder}/rows", self.schema).partitions()
                 self._commit(_SavedChange(change, partitions, folder, is_append=True))
 
+    def leftovers(self) -> list[str]:
+        """The working folders of changes that stopped. Once the table has recovered, nothing needs them."""
+        pending = bookkeeping_path(self.path, "pending")
+        return [f"{pending}/{name}" for name in files.list_names(self.spark, pending)]
+
     def has_applied(self, change: str) -> bool:
         return files.exists(self.spark, self._receipt(change))
 
@@ -246,8 +251,8 @@ class PartitionedTable:
         return rows.write.partitionBy(self.partition_column)
 
     def _unapplied_changes(self) -> list[_SavedChange]:
-        pending, changes = bookkeeping_path(self.path, "pending"), []
-        for folder in (f"{pending}/{name}" for name in files.list_names(self.spark, pending)):
+        changes = []
+        for folder in self.leftovers():
             if files.exists(self.spark, f"{folder}/ready"):
                 note = json.loads(files.read_note(self.spark, f"{folder}/ready"))
                 partitions = [self._partition_named(label) for label in note["partitions"]]

@@ -97,6 +97,10 @@ def write_odd_archive(folder: Path, seed: int = 1) -> str:
             for later in (0, 1)
             for outcome in chance.choices(["started", "failed", "done", "done", "DONE"], k=chance.randrange(3))
         ],
+        erasure_requests=[
+            (ip, EVENINGS[2] + timedelta(minutes=30, microseconds=-early))
+            for ip, early in [(HOT_CLIENT, 1), (CLIENTS[0], 0), (CLIENTS[0], 1), ("only", 0), ("", 0), (None, 0)]
+        ],
         timed_lines=[(day, "a", line + _trailer(chance, day)) for line, day in _lines(chance)],
     )
 

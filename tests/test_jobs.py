@@ -1,5 +1,6 @@
 """The batch jobs on real files: reruns, new and late days, and crashes. Corrupted lines are made up."""
 
+import gzip
 import json
 import os
 from datetime import date
@@ -9,18 +10,31 @@ import pytest
 
 from logweir.plans.compact import run_compaction
 from logweir.plans.end_to_end import run_end_to_end
+from logweir.plans.erase import run_erasure
 from logweir.plans.footprint import storage_footprint
 from logweir.plans.refresh import run_refresh
 from logweir.plans.stages import report_days, run_clean, run_enrich, run_parse, run_parse_timed, run_report, run_split
 from logweir.plans.warehouse import day_status, run_backfill, run_pending, stale_days
 from logweir.queries.catalog import QUERIES
 from logweir.queries.replay import Replay
+from logweir.schemas import ERASURE_REQUESTS
 from logweir.sources.landing import LandingZone
 from logweir.sources.layout import Warehouse
 from logweir.sources.ledger import DayChoice
 from logweir.sources.reports import ReportFolder
 from logweir.sources.stage import cleaned_stage, enriched_stage, timed_stage
-from tests.builders import MONDAY, TUESDAY, WEDNESDAY, append_lines, crashing_in, file_stamps, land, line
+from tests.builders import (
+    MONDAY,
+    TUESDAY,
+    WEDNESDAY,
+    append_lines,
+    crashing_in,
+    file_stamps,
+    frame,
+    instant,
+    land,
+    line,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 WRITING = "logweir.sources.table.PartitionedTable.replace"
@@ -200,6 +214,30 @@ def test_timed_logs_join_a_stage_once_and_leave_its_files_alone(spark, paths, tm
     assert_same_rows(timed_stage(spark, paths.parsed).read().select("response_ms"), [(1005,), *[(None,)] * 4])
 
 
+@pytest.mark.parametrize("stop", ["sources.table.PartitionedTable._overwrite", "plans.erase.run_report"])
+def test_a_stopped_erasure_is_finished_by_the_next_and_touches_no_other_day(spark, paths, tmp_path, stop):
+    land(paths.landing, WEDNESDAY, line())
+    strays = [Path(paths.landing, name) for name in ("old [1].gz", "older.gz")]
+    for path, content in zip(strays, (b"z\n  10.0.0.1 junk\na \xff\n", b"10.0.0.1")):
+        path.write_bytes(gzip.compress(content))
+    run_pending(spark, paths)
+    others = {path: stamp for path, stamp in file_stamps(tmp_path).items() if str(WEDNESDAY) in str(path)}
+    requests = frame(spark, ERASURE_REQUESTS, [("10.0.0.1", instant(0))] * 2)
+    with crashing_in(f"logweir.{stop}"):
+        run_erasure(spark, paths, requests)
+    run_erasure(spark, paths, requests)
+
+    assert [gzip.decompress(path.read_bytes()) for path in strays] == [b"z\na \xff\n", b""]
+    assert Path(paths.landing, f"access_log_{MONDAY}.log").read_text() == line(ip="10.0.0.2", status="404") + "\n"
+    for stage in (paths.parsed, paths.enriched, paths.cleaned):
+        rows = spark.read.parquet(stage).select("ip", "log_date")
+        assert_same_rows(rows, [("10.0.0.2", MONDAY), ("10.0.0.1", WEDNESDAY)])
+    assert ReportFolder(spark, paths.reports).totals() == {MONDAY: 1, TUESDAY: 0, WEDNESDAY: 1}
+    erased = file_stamps(tmp_path)
+    run_erasure(spark, paths, requests)
+    assert others.items() <= erased.items() and file_stamps(tmp_path) == erased
+
+
 @pytest.fixture(scope="module")
 def odd_warehouse(spark, odd_archive, tmp_path_factory) -> tuple[str, Warehouse]:
     """The awkward raw log, and what the five jobs make of it."""
