@@ -1,25 +1,31 @@
 """Learning the site's URL templates, such as `/product/{number}/{text}`, from the log itself.
 
 Paths with the same first segment and the same depth form a family. Each word is judged at its place in its
-family by its own support, whatever other words stand there:
+family by its own support, however many other words stand there:
 
-- Before any number, a plain word is fixed once it has been requested a few times.
-- Behind a number, or with digits or several hyphens of its own, a word tends to be the name of one item. It is fixed
-  only if many different paths have it. Paths vote, not requests, so one popular product does not become a template.
+- A word that many different paths have is fixed. Behind a number nothing else counts, because a word there tends to
+  be the name of that item; so one popular product does not become a template.
+- Elsewhere a word is also fixed once it has been requested a few times. The exception is one with digits or several
+  hyphens at a place where ever new words turn up, such as the title of a post.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.numbers import total
 from logweir.functions.text import matches_in_full
 from logweir.functions.urls import url_path
-from logweir.operators.joins import lookup_join, measure
+from logweir.operators.joins import lookup_join, salted_join
+from logweir.operators.reuse import shared
 from logweir.sources.scratch import stored, stored_with_size
 
 MIN_REQUESTS = 20
 MIN_PATHS = 10
 
-_PLACE = ["section", "depth", "position", "word"]
+# A place is open to ever new words if those without support have this share of its requests.
+OPEN_PLACE_SHARE = 0.05
+
+_PLACE = ["section", "depth", "position"]
 
 
 def url_templates(requests: DataFrame) -> DataFrame:
@@ -51,12 +57,16 @@ def _requests_per_path(requests: DataFrame) -> DataFrame:
 
 def _vocabulary(paths: DataFrame) -> DataFrame:
     behind_number = F.exists(F.slice("words", 1, F.col("position")), _is_number)
-    support = _words(paths).where(~_is_number(F.col("word"))).groupBy(*_PLACE).agg(
-        F.count("*").alias("paths"), F.sum(F.when(~behind_number, F.col("requests"))).alias("requests")
-    )
-    is_plain = ~F.col("word").rlike(r"\d|-.*-")
-    fixed = support.where((F.col("paths") >= MIN_PATHS) | (is_plain & (F.col("requests") >= MIN_REQUESTS)))
-    return stored(fixed.select(*_PLACE, F.lit(True).alias("fixed")))
+    words = _words(paths).where(~_is_number(F.col("word"))).groupBy(*_PLACE, "word")
+    requests = F.sum(F.when(~behind_number, F.col("requests"))).alias("requests")
+    support = shared(words.agg(F.count("*").alias("paths"), requests))
+
+    is_requested = F.col("requests") >= MIN_REQUESTS
+    is_open = total(F.when(~is_requested, F.col("requests"))) >= OPEN_PLACE_SHARE * F.sum("requests")
+    places = support.groupBy(*_PLACE).agg(is_open.alias("is_open"))
+    is_title = F.col("is_open") & F.col("word").rlike(r"\d|-.*-")
+    fixed = salted_join(support, places, _PLACE).where((F.col("paths") >= MIN_PATHS) | (is_requested & ~is_title))
+    return stored(fixed.select(*_PLACE, "word", F.lit(True).alias("fixed")))
 
 
 def _templates(paths: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -64,7 +74,7 @@ def _templates(paths: DataFrame, vocabulary: DataFrame) -> DataFrame:
     word = F.col("word")
     generalised = F.when(F.col("fixed") | (word == ""), word).when(_is_number(word), "{number}").otherwise("{text}")
     in_order = F.sort_array(F.collect_list(F.struct("position", generalised.alias("word")))).word
-    known = lookup_join(_words(paths).drop("words"), vocabulary, _PLACE, measure(vocabulary))
+    known = lookup_join(_words(paths).drop("words"), vocabulary, [*_PLACE, "word"])
     return known.groupBy(*paths.columns).agg(F.array_join(in_order, "/").alias("template"))
 
 

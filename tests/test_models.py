@@ -3,7 +3,6 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
-from itertools import product
 
 import numpy as np
 import pytest
@@ -138,7 +137,7 @@ def test_templates_are_recovered_and_fit_unseen_urls(spark):
 
 @pytest.mark.parametrize("count", [13, 200])
 def test_busy_endpoints_and_rare_ones_keep_their_templates_however_many_there_are(spark, count):
-    names = ["".join(letters) for letters in product("abcdefghijklmnop", repeat=2)][:count]
+    names = [f"name{number}" for number in range(count)]
     expected = {f"/api/{name}": 1000 for name in names} | {"/checkout/done": 40}
     slugs = {f"/product/{number}/{name}": 1000 for number, name in enumerate(names)}
     urls = frame(spark, "url string, requests int", [*expected.items(), *slugs.items(), ("/api/probe", 1)])
