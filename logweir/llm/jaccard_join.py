@@ -142,7 +142,8 @@ def _profiles(documents: DataFrame, width: int, least: Fraction, path: str) -> D
     with temporary_folder(documents.sparkSession) as work:
         blocks, key_ranges = word_blocks(documents, f"{work}/blocks")
         schema = "doc_id long, set_id long, size long, digest binary, elements binary"
-        return settled(with_totals(blocks, blocks, key_ranges, offer, rank, profile, np.dtype(np.uint8), schema), path)[0]
+        profiles = with_totals(blocks, blocks, key_ranges, offer, rank, profile, np.uint8, schema, f"{work}/ranks")
+        return settled(profiles, path)[0]
 
 
 def _least_overlap(sizes: np.ndarray, least: Fraction) -> np.ndarray:
