@@ -9,7 +9,7 @@ between small and large is where the estimated cost of both sides together is le
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from logweir.sources.scratch import temporary_folder
 _SUBSET_COST = 100
 # A list longer than this is a crowd of near copies, which its hub settles without a scan.
 _CROWDED_LIST = 1_000
+_FIRST_TRIES = 16
 _SETS_PER_PIECE = 1_000
 _ENTRIES_AT_ONCE = 1 << 19
 
@@ -48,9 +49,10 @@ def find_near_copies(
     similarity of their sets reaches `threshold`. Sets of up to `boundary` shingles are small; by default it is
     chosen by cost, and the result never depends on it.
 
-    Equal sets are joined as one. Each subset or list is first tried against its most central member only, and then
-    just those pairs are tried that are not connected yet. So a crowd of near copies costs no more than its size,
-    and no link that joins two groups is lost.
+    Equal sets are joined as one. Each subset or list is first tried against its most central member only, and last
+    all those pairs are tried that are not connected yet, so no link that joins two groups is lost. While these
+    would be many, passes between give each set more and more random partners, which connects a crowd of near copies
+    long before all its pairs are tried.
 
     A null or empty text has no shingles and links with nothing. Repeated rows each get a row. A row without an id
     takes part, and its `component_id` is null only if no row of its group has one.
@@ -116,7 +118,8 @@ def _profiles(documents: DataFrame, width: int, least: Fraction, path: str) -> D
         return keys, np.bincount(members)
 
     def rank(tally: Tally) -> np.ndarray:
-        return np.minimum(np.rint(_RANKS_PER_DOUBLING * np.log2(tally.totals[:, 0])), 255).astype(np.uint8)[tally.key_of]
+        ranks = np.rint(_RANKS_PER_DOUBLING * np.log2(tally.totals[:, 0]))
+        return np.minimum(ranks, 255).astype(np.uint8)[tally.key_of]
 
     def profile(block: Block, ranks: np.ndarray) -> pa.Table:
         keys, members, bounds = sets_of(block)
@@ -186,7 +189,7 @@ def _entries(sets: DataFrame, least: Fraction, boundary: int) -> DataFrame:
             yield rows(member[second], extended(rarer, element[second]), place[second], 2)
 
     schema = "key long, set_id long, size long, skipped long, evidence long, active boolean"
-    return sets.drop("digest").mapInArrow(lambda batches: (rows for batch in batches for rows in entries(batch)), schema)
+    return sets.mapInArrow(lambda batches: (rows for batch in batches for rows in entries(batch)), schema)
 
 
 def _groups(sets: DataFrame, entries: DataFrame, least: Fraction, work: str) -> DataFrame:
@@ -198,16 +201,58 @@ def _groups(sets: DataFrame, entries: DataFrame, least: Fraction, work: str) ->
     links, _ = _verified(with_hub.select("set_id", "other_set_id").distinct(), sets, least, f"{work}/with-hubs")
     groups = connected_components(links).toDF("set_id", "group")
 
-    # A key is open if its members are in several groups. Those outside its largest group meet all of them.
-    members, _ = settled(_with_group(met.select(entries.columns), groups), f"{work}/grouped")
+    members, set_count = met.select(entries.columns), F.approx_count_distinct("set_id")
+    for number in count():
+        folder, tries = f"{work}/{number}", _FIRST_TRIES * 4**number
+        members, opened = settled(_in_open_keys(members, groups, f"{folder}/grouped"), f"{folder}/open", sets=set_count)
+        probes, ahead = settled(_probes(members, least), f"{folder}/probes", pairs=set_count * F.avg("other_count"))
+        if not ahead["rows"]:
+            return groups
+        is_last = ahead["pairs"] <= 2 * tries * opened["sets"]
+        candidates = _all_candidates(probes, members, least) if is_last else _random_candidates(probes, members, tries)
+        more, found = _verified(candidates, sets, least, folder)
+        if found:
+            links = links.union(more)
+            groups = connected_components(links).toDF("set_id", "group")
+        if is_last:
+            return groups
+        members = members.select(entries.columns)
+
+
+def _in_open_keys(entries: DataFrame, groups: DataFrame, path: str) -> DataFrame:
+    """The entries of the keys that have members in several groups, with their `group` and the key's `largest`."""
+    members, _ = settled(_with_group(entries, groups), path)
     largest = F.max(F.struct("count", "group"))["group"].alias("largest")
     keys = members.groupBy("key", "group").count().groupBy("key").agg(largest, F.count("*").alias("groups"))
-    members, _ = settled(salted_join(members, keys.where(F.col("groups") > 1).drop("groups"), ["key"]), f"{work}/open")
-    pairs = pairing_join(members.where(F.col("group") != F.col("largest")), _as_other(members), ["key"])
+    return salted_join(members, keys.where(F.col("groups") > 1).drop("groups"), ["key"])
+
+
+def _probes(members: DataFrame, least: Fraction) -> DataFrame:
+    """For each member outside its key's largest group, every `other_size` there that it may link with, and how many."""
+    best_case = [F.min("skipped").alias("skipped"), F.max("active").alias("active"), F.count("*").alias("count")]
+    sizes = _as_other(members.groupBy("key", "size").agg(*best_case))
+    outsiders = members.where(F.col("group") != F.col("largest"))
+    return pairing_join(outsiders, sizes, ["key"]).where(_may_link(least)).drop("other_skipped", "other_active")
+
+
+def _all_candidates(probes: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs of different groups that share a subset, or meet in two lists."""
     is_turn = (F.col("other_group") == F.col("largest")) | (F.col("group") < F.col("other_group"))
-    counted = pairs.where(is_turn & _may_link(least)).groupBy("set_id", "other_set_id").agg(F.sum("evidence").alias("common"))
-    more, count = _verified(counted.where(F.col("common") >= 2).drop("common"), sets, least, f"{work}/across-groups")
-    return connected_components(links.union(more)).toDF("set_id", "group") if count else groups
+    pairs = pairing_join(probes, _as_other(members), ["key", "other_size"]).where(is_turn & _may_link(least))
+    counted = pairs.groupBy("set_id", "other_set_id").agg(F.sum("evidence").alias("common"))
+    return counted.where(F.col("common") >= 2).drop("common")
+
+
+def _random_candidates(probes: DataFrame, members: DataFrame, tries: int) -> DataFrame:
+    """For each set with probes, about `tries` partners of other groups from its fullest one."""
+    place, pieces = ["key", "other_size"], F.ceil(F.col("other_count") / tries)
+    fullest = probes.groupBy("set_id", "group").agg(F.max(F.struct("other_count", *place)).alias("probe"))
+    fullest = fullest.select("set_id", "group", "probe.*")
+    others = salted_join(_as_other(members), fullest.select(*place, "other_count").distinct(), place)
+    others = others.withColumn("piece", F.pmod(F.xxhash64(F.lit(tries), "other_set_id"), pieces)).drop("other_count")
+    asking = fullest.withColumn("piece", F.pmod(F.xxhash64("set_id", F.lit(tries)), pieces))
+    pairs = pairing_join(asking, others, [*place, "piece"])
+    return pairs.where(F.col("group") != F.col("other_group")).select("set_id", "other_set_id")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -229,15 +274,16 @@ def _may_link(least: Fraction) -> Column:
 
 def _verified(candidates: DataFrame, sets: DataFrame, least: Fraction, work: str) -> tuple[DataFrame, int]:
     """The candidate pairs that are links, as `source` and `target`, and their number."""
-
-    def overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
-        sides = [np.split(elements, bounds[1:-1]) for elements, bounds in (from_binary(s, np.uint64) for s in (left, right))]
-        return pa.array([np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a) for a, b in zip(*sides)], pa.int64())
-
     candidates, _ = settled(candidates, f"{work}/candidates")
     pairs, sets = candidates, sets.drop("digest")
     for side, key in ((sets, "set_id"), (_as_other(sets), "other_set_id")):
-        pairs = salted_join(pairs, side, [key], rows_per_piece=_SETS_PER_PIECE, key_counts=candidates.groupBy(key).count())
-    pairs = pairs.where(_is_enough(F.arrow_udf(overlaps, "long")("elements", "other_elements"), least))
+        pairs = salted_join(pairs, side, [key], "inner", _SETS_PER_PIECE, key_counts=candidates.groupBy(key).count())
+    pairs = pairs.where(_is_enough(F.arrow_udf(_overlaps, "long")("elements", "other_elements"), least))
     links, found = settled(pairs.select("set_id", "other_set_id").toDF("source", "target"), f"{work}/links")
     return links, found["rows"]
+
+
+def _overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
+    unpacked = [from_binary(side, np.uint64) for side in (left, right)]
+    pairs = zip(*[np.split(elements, bounds[1:-1]) for elements, bounds in unpacked])
+    return pa.array([np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a) for a, b in pairs], pa.int64())

@@ -33,7 +33,8 @@ def corpus() -> list[tuple]:
         family = [prose(rng, size)]
         for _ in range(24):
             parent = rng.choice(family)
-            family.append(rng.choice([edited(rng, parent, rng.randint(0, 2)), f"{parent} {prose(rng, 1)}", parent.upper()]))
+            variants = [edited(rng, parent, rng.randint(0, 2)), f"{parent} {prose(rng, 1)}", parent.upper()]
+            family.append(rng.choice(variants))
         texts += family
     texts += [" ".join(rng.choices("abc", k=rng.randint(1, 12))) for _ in range(150)]
     return list(zip(rng.sample(range(5000), len(texts)), texts)) + odd_rows()
@@ -53,15 +54,35 @@ def test_the_threshold_itself_links(spark):
     assert_same_rows(groups, [(1, 20, 1), (2, 17, 1), (3, 100, 3), (4, 84, 4)])
 
 
-def test_a_crowd_of_near_copies_is_not_paired_all_with_all(spark, monkeypatch):
-    rng, verify, tried = random.Random(2), jaccard_join._verified, []
+@pytest.fixture
+def tried(monkeypatch) -> list[int]:
+    """The number of pairs in each verification."""
+    counts, verified = [], jaccard_join._verified
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_not_paired_all_with_all(spark, tried):
+    rng = random.Random(2)
     base = prose(rng, 300)
     rows = [(number, edited(rng, base, rng.randint(1, 2))) for number in range(1000)]
-    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: tried.append(pairs.count()) or verify(pairs, *rest))
     assert {row.component_id for row in find_near_copies(documents(spark, rows)).collect()} == {0}
     assert sum(tried) < 15 * len(rows)
 
 
+def test_nor_is_a_crowd_in_which_most_pairs_just_miss_the_threshold(spark, tried):
+    """Two of these texts link only if their own words stand within three places of each other."""
+    words = [f"w{place}" for place in range(100)]
+    rows = [(n, " ".join([*words[: 3 + n % 94], f"own{n}", *words[4 + n % 94 :]])) for n in range(3000)]
+    assert {row.component_id for row in find_near_copies(documents(spark, rows), 4, 0.85).collect()} == {0}
+    assert sum(tried) < 60 * len(rows)
+
+
 def test_the_boundary_takes_in_small_sets_of_common_shingles_only(spark):
     def row(size: int, rank: int) -> tuple:
         return size, (np.arange(size, dtype=np.uint64) | np.uint64(rank << 56)).tobytes()
