@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_DAY_IN_PATH = r"/(?:log_date=|access_log_)(\d{4}-\d{2}-\d{2})(?:\.log)?(?:/source=[^/]*)?(?:/[^/]*)?\z"
+from logweir.sources.days import ISO_DAY
+
+_DAY_IN_PATH = rf"/(?:access_log_({ISO_DAY})\.log|log_date=({ISO_DAY})(?:/source=[^/]*)?)(?:/[^/]*)?\z"
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
@@ -12,7 +14,7 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     Only the listing is used, which Spark makes in parallel. No file is opened.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    day = F.regexp_extract("path", _DAY_IN_PATH, 1).try_cast("date")
+    day = F.concat(*[F.regexp_extract("path", _DAY_IN_PATH, group) for group in (1, 2)]).try_cast("date")
     columns = [day, F.substring_index("path", "/", -1), "length", "modificationTime"]
     return listing.select(columns).toDF("log_date", "name", "bytes", "modified_at").dropna()
 

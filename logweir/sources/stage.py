@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir import schemas
 from logweir.sources import files
+from logweir.sources.days import distinct_days
 from logweir.sources.ledger import Ledger
 from logweir.sources.table import PartitionedTable
 
@@ -61,6 +62,11 @@ class Stage:
         self.table.require_replaceable(days)
         return self.ledger.attempt(days, write, made_from)
 
+    def expect_growth(self, rows: DataFrame) -> None:
+        """Call this before a stream adds rows. If a job has finished any of their days, its counts no longer hold."""
+        if counted := self.ledger.row_counts().keys():
+            self.ledger.announce_change(counted & set(distinct_days(rows)))
+
     def _require(self) -> None:
         files.require(self.table.spark, self.table.path, f"output of the {self.ledger.stage} job")
 

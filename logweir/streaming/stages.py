@@ -41,12 +41,13 @@ def stream_enrich(
     too large, the batch's own hot clients are spread over tasks.
     """
     names, size = load_lookup(spark, lookup)
-    names, table = stored(names).withColumn("ip", F.col("client")), enriched_stage(spark, enriched).table
+    names, output = stored(names).withColumn("ip", F.col("client")), enriched_stage(spark, enriched)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
+        output.expect_growth(batch)
         with temporary_folder(spark) as work:
             own = (names, size) if size.fits_broadcast else _names_in(batch, names, f"{work}/names")
-            table.append(join_hostname(batch, *own), regroup=False, change=f"batch-{batch_id}")
+            output.table.append(join_hostname(batch, *own), regroup=False, change=f"batch-{batch_id}")
 
     return options.for_each_batch(parsed_stage(spark, parsed).table, enrich, enriched, ENRICH_INTERVAL)
 
@@ -58,10 +59,11 @@ def stream_clean(
 
     The stage itself is the memory of which keys were seen, so a copy is recognised however late it is.
     """
-    table = cleaned_stage(spark, cleaned).table
+    output = cleaned_stage(spark, cleaned)
 
     def insert(batch: DataFrame, _batch_id: int) -> None:
-        insert_new_requests(table, clean_requests(batch), distinct_days(batch))
+        output.expect_growth(batch)
+        insert_new_requests(output.table, clean_requests(batch), distinct_days(batch))
 
     return options.for_each_batch(enriched_stage(spark, enriched).table, insert, cleaned)
 

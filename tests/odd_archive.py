@@ -139,7 +139,8 @@ def _abuse(chance: random.Random) -> list[tuple]:
             rows.append((ip, time, method, url, chance.choice(statuses), "1", AGENTS[0], instant.date()))
     blank = ("", "", "", "", "", "", "", date(2024, 12, 31))
     unended = ("10.0.0.2\n", "28/Feb/2024:10:00:00 +0000\n", "GET", "/a/1\n", "200", "5\n", "", date(2024, 2, 28))
-    return [*rows, blank, unended]
+    filed_again = [(*row[:-1], row[-1] + timedelta(days=days)) for row in rows[:3] for days in (1, 2, 2)]
+    return [*rows, *filed_again, blank, unended]
 
 
 def _enriched(chance: random.Random) -> list[tuple]:

@@ -234,10 +234,13 @@ def test_a_watched_landing_zone_takes_new_lines_but_no_retry(spark, tmp_path, ou
     assert_same_rows(parsed_stage(spark, output).read(), [request(), request("\ufeff10.0.0.1", DAY, day=TUESDAY)] * 2)
 
 
-def test_a_reported_day_that_a_stream_extends_is_reported_again(spark, tmp_path, output):
+@pytest.mark.parametrize("begun_by_job", [False, True])
+def test_a_reported_day_that_a_stream_extends_is_reported_again(spark, tmp_path, output, begun_by_job):
     source = enriched_stage(spark, str(tmp_path / "enriched")).table
     for count in (1, 2):
         source.append(enriched(spark, [named(second=count)]))
+        if begun_by_job and count == 1:
+            run_clean(spark, source.path, output)
         stages.stream_clean(spark, source.path, output, DRAIN).awaitTermination()
         assert run_report(spark, output, str(tmp_path / "reports")).rows == {MONDAY: count}
     assert run_report(spark, output, str(tmp_path / "reports")).rows == {}
