@@ -139,8 +139,7 @@ def _abuse(chance: random.Random) -> list[tuple]:
             rows.append((ip, time, method, url, chance.choice(statuses), "1", AGENTS[0], instant.date()))
     blank = ("", "", "", "", "", "", "", date(2024, 12, 31))
     unended = ("10.0.0.2\n", "28/Feb/2024:10:00:00 +0000\n", "GET", "/a/1\n", "200", "5\n", "", date(2024, 2, 28))
-    filed_again = [(*row[:-1], row[-1] + timedelta(days=days)) for row in rows[:3] for days in (1, 2, 2)]
-    return [*rows, *filed_again, blank, unended]
+    return [*rows, blank, unended]
 
 
 def _enriched(chance: random.Random) -> list[tuple]:
@@ -163,7 +162,8 @@ def _lines(chance: random.Random) -> list[tuple[str, date]]:
         lines.append((chance.choice(spoilt) if chance.random() < 0.1 else line, day))
         if chance.random() < 0.1:
             lines.append((line.replace(f'" {status} ', f'" {chance.choice(STATUSES)} '), day))
-    return lines
+    filed_again = [(line, EVENINGS[1].date()) for line, _ in lines[1:20]]
+    return lines + filed_again
 
 
 def _trailer(chance: random.Random, day: date) -> str:
