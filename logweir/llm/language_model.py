@@ -92,7 +92,7 @@ def score_documents(
         sweeps = [first]
         for number in range(burn_in, burn_in + samples):
             sweeps.append(sampler.sweep(corpus, sweeps[-1], number, f"{work}/{number}"))
-        scores, _ = settled(sampler.scores(corpus, sweeps))
+        scores, _ = settled(sampler.scores(corpus, sweeps, f"{work}/shared-tables"))
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return scores.withColumns({"train_tokens": F.lit(corpus.tokens).cast("long"), "perplexity": perplexity})
 
@@ -145,7 +145,7 @@ class Sampler:
         state, found = settled(state, path, tables=F.sum("all_tables"), parent_tables=F.sum("parent_tables"))
         return Sweep(state, found["tables"] or 0, found["parent_tables"] or 0)
 
-    def scores(self, corpus: Corpus, sweeps: list[Sweep]) -> DataFrame:
+    def scores(self, corpus: Corpus, sweeps: list[Sweep], path: str) -> DataFrame:
         """Score all documents under the seatings of all but the last of the sweeps, whose totals the next one has."""
         seatings, totals = sweeps[:-1], sweeps[1:]
         tokens, symbols = corpus.tokens, corpus.different + 1
@@ -191,8 +191,9 @@ class Sampler:
             offer_tables,
             lambda tally: tally.totals[tally.key_of, 0],
             score,
-            np.dtype(np.int64),
+            np.int64,
             SCORES,
+            path,
         )
 
     def _opening(self, tables: np.ndarray | int, discount: float, rng: np.random.Generator) -> np.ndarray:
