@@ -238,9 +238,11 @@ def _counted(tally: Tally) -> np.ndarray:
 def _count(blocks: DataFrame, key_ranges: int, work: str) -> tuple[Corpus, Sweep]:
     """Count the words and bigrams of the training text, and seat them for a start."""
     schema = "block long, word_counts binary, tokens long, different long"
-    words = with_totals(blocks, blocks.select("block"), key_ranges, _offer_words, _counted, _keep_words, _COUNTED, schema)
+    steps = _offer_words, _counted, _keep_words
+    words = with_totals(blocks, blocks.select("block"), key_ranges, *steps, _COUNTED, schema)
     words, size = settled(words, f"{work}/words", tokens=F.sum("tokens"), different=F.sum("different"))
-    schema = f"block long, bigram_counts binary, hosted binary, dishes binary, customers binary, lone_tables binary, {_SEATING}"
+    packed = ", ".join(f"{name} binary" for name in ("bigram_counts", "hosted", "dishes", "customers", "lone_tables"))
+    schema = f"block long, {packed}, {_SEATING}"
     with temporary_folder(blocks.sparkSession) as counts:
         steps = _offer_bigrams, _counted, _host_dishes
         dishes = with_totals(blocks, blocks, key_ranges, *steps, _COUNTED, schema, f"{counts}/bigrams")
