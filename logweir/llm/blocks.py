@@ -16,11 +16,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import bounds_of, from_binary, owners, runs, sums, to_binary
+from logweir.llm.arrays import from_binary, owners, runs, sums, to_binary
 from logweir.llm.corpus import settled, shuffle_partitions, slices, texts
 from logweir.llm.words import spaced_words
 
-BLOCK_WORDS = 2_000_000
 WORDS_PER_RANGE = 1_000_000
 
 _MIN_WORDS_PER_RANGE = 50_000
@@ -61,18 +60,17 @@ def block_row(number: int, **columns: np.ndarray | pa.Array | int) -> pa.Table:
     return pa.table({name: _cell(value) for name, value in {"block": number, **columns}.items()})
 
 
-def word_blocks(documents: DataFrame, path: str, **carried: Column) -> tuple[DataFrame, int]:
-    """Store the documents as blocks of words. Gives the blocks, and the number of key ranges that suits them.
+def word_blocks(documents: DataFrame, path: str, block_words: int, **carried: Column) -> tuple[DataFrame, int]:
+    """Store the documents in blocks of about `block_words`. Gives those, and the number of key ranges that suits them.
 
     A block lists `doc_id` and the `carried` columns. It packs the documents' `lengths` in words, its sorted
     `vocabulary` of fingerprints, and the `words` of all its documents as positions in that.
     """
     rows = texts(documents, *[column.alias(name) for name, column in carried.items()])
     listed = {name: kind for name, kind in rows.dtypes if name != "text"}
-    limit = BLOCK_WORDS
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for count, (members, keys, lengths) in enumerate(_gathered(batches, limit)):
+        for count, (members, keys, lengths) in enumerate(_gathered(batches, block_words)):
             vocabulary, words = np.unique(keys, return_inverse=True)
             yield from block_row(
                 members["partition"][0].as_py() << _BLOCK_NUMBER_BITS | count,

@@ -25,6 +25,8 @@ from logweir.operators.graph import connected_components
 from logweir.operators.joins import pairing_join, salted_join
 from logweir.sources.scratch import temporary_folder
 
+BLOCK_WORDS = 1_000_000
+
 # A subset is a row that is shuffled several times; an entry of a scanned list is one comparison.
 _SUBSET_COST = 100
 # A list longer than this is a crowd of near copies, which its hub settles without a scan.
@@ -143,7 +145,7 @@ def _profiles(documents: DataFrame, width: int, least: Fraction, path: str) -> D
         )
 
     with temporary_folder(documents.sparkSession) as work:
-        blocks, key_ranges = word_blocks(documents, f"{work}/blocks")
+        blocks, key_ranges = word_blocks(documents, f"{work}/blocks", BLOCK_WORDS)
         schema = "doc_id long, set_id long, size long, digest binary, elements binary"
         profiles = with_totals(blocks, blocks, key_ranges, offer, rank, profile, np.uint8, schema, f"{work}/ranks")
         return settled(profiles, path)[0]

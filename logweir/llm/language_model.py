@@ -26,6 +26,9 @@ from logweir.sources.scratch import temporary_folder
 
 SCORES = "doc_id long, trained_on boolean, n_tokens long, n_known long, unigram_score double, score double"
 
+# Every sweep exchanges the vocabulary of each block, so blocks are as large as a task can well hold.
+BLOCK_WORDS = 2_000_000
+
 # The end of a text, which is also the context of its first word. It sorts after every word.
 _BOUNDARY = np.iinfo(np.uint64).max
 
@@ -84,7 +87,7 @@ def score_documents(
     """
     learned = F.lit(True) if trained_on is None else F.coalesce(trained_on, F.lit(False))
     with temporary_folder(documents.sparkSession) as work:
-        corpus, first = _count(*word_blocks(documents, f"{work}/blocks", trained_on=learned), work)
+        corpus, first = _count(*word_blocks(documents, f"{work}/blocks", BLOCK_WORDS, trained_on=learned), work)
         sampler = Sampler(discount, strength, parent_discount, seed)
         with temporary_folder(documents.sparkSession) as discarded:
             for number in range(burn_in):

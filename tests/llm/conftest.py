@@ -9,7 +9,8 @@ from logweir.llm.queries import TOKENIZER
 @pytest.fixture
 def small_blocks(monkeypatch) -> None:
     """Lower the sizes, so that a few rows fill many blocks, key ranges and shards."""
-    monkeypatch.setattr("logweir.llm.blocks.BLOCK_WORDS", 1)
+    monkeypatch.setattr("logweir.llm.jaccard_join.BLOCK_WORDS", 1)
+    monkeypatch.setattr("logweir.llm.language_model.BLOCK_WORDS", 1)
     monkeypatch.setattr("logweir.llm.blocks.WORDS_PER_RANGE", 5_000)
     monkeypatch.setattr("logweir.llm.exact_dedup.DIGESTS_PER_SHARD", 10)
 
