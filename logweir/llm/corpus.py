@@ -16,6 +16,7 @@ from logweir.sources.scratch import stored_with
 SLICE_BYTES = 1 << 19
 
 _ROW_BYTES = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -26,6 +27,7 @@ def readable(text: Column | str) -> Column:
 
 def texts(documents: DataFrame, *more: Column) -> DataFrame:
     """`doc_id` and a readable `text`, without the caller's other columns."""
+    _prefer_small_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), readable("text").alias("text"), *more)
 
 
@@ -51,6 +53,7 @@ def apply_to_text(
     def by_slices(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(piece) for piece in text_slices(column, size)])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(by_slices, result_type)(readable(text))
 
 
@@ -100,6 +103,15 @@ def survivors(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     return untouched.union(once.select("row.*"))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 4 MB at a time, unless the session has a size of its own.
+
+    Spark's usual batch of 10,000 documents is held several times over outside the heap, and gains nothing here.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def _by_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The ids are counted, and the texts are shuffled only if they are too many to broadcast."""
     ids, found = settled(ids.select("doc_id").distinct())
