@@ -43,6 +43,17 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[runs(ordered)[:-1]]
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`distinct`, and each value's position in that. It sorts `values` in place, to get by with little memory."""
+    order = np.argsort(values).astype(np.int32)
+    values.sort()
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    positions = np.empty(len(values), np.int32)
+    positions[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return values[is_new], positions
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     mixed = values ^ (values >> np.uint64(30))

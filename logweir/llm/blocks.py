@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import from_binary, owners, runs, sums, to_binary
+from logweir.llm.arrays import from_binary, numbered, owners, runs, sums, to_binary
 from logweir.llm.corpus import settled, shuffle_partitions, slices, texts
 from logweir.llm.words import spaced_words
 
@@ -40,6 +40,14 @@ class Block:
         planes = np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
         return np.stack(planes, axis=1).view(dtype).reshape(shape)
 
+    def vocabulary(self) -> np.ndarray:
+        """Of a row of `word_blocks`, the fingerprints of its different words in ascending order."""
+        return np.sort(self["vocabulary"])
+
+    def words(self) -> np.ndarray:
+        """Of a row of `word_blocks`, the words of all its documents as positions in `vocabulary`."""
+        return numbered(self["vocabulary"])[1][self["words"]]
+
     def listed(self, name: str) -> pa.Array:
         """A column that has a value for each document."""
         return self._row[name][0].values
@@ -63,21 +71,22 @@ def block_row(number: int, **columns: np.ndarray | pa.Array | int) -> pa.Table:
 def word_blocks(documents: DataFrame, path: str, block_words: int, **carried: Column) -> tuple[DataFrame, int]:
     """Store the documents in blocks of about `block_words`. Gives those, and the number of key ranges that suits them.
 
-    A block lists `doc_id` and the `carried` columns. It packs the documents' `lengths` in words, its sorted
-    `vocabulary` of fingerprints, and the `words` of all its documents as positions in that.
+    A block lists `doc_id` and the `carried` columns. It packs the documents' `lengths` in words, its
+    `vocabulary` and its `words`. Frequent words are stored under small numbers, which take less room.
     """
     rows = texts(documents, *[column.alias(name) for name, column in carried.items()])
     listed = {name: kind for name, kind in rows.dtypes if name != "text"}
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for count, (members, keys, lengths) in enumerate(_gathered(batches, block_words)):
-            vocabulary, words = np.unique(keys, return_inverse=True)
+            vocabulary, words = numbered(keys)
+            by_frequency = np.argsort(-np.bincount(words), kind="stable")
             yield from block_row(
                 members["partition"][0].as_py() << _BLOCK_NUMBER_BITS | count,
                 **{name: members[name] for name in listed},
                 lengths=lengths,
-                vocabulary=vocabulary,
-                words=words.astype(np.int32),
+                vocabulary=vocabulary[by_frequency],
+                words=np.argsort(by_frequency).astype(np.int32)[words],
                 size=len(keys) + len(lengths),
             ).to_batches()
 

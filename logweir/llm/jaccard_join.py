@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import bounds_of, distinct, from_binary, owners, ranges, runs, sums, to_binary
+from logweir.llm.arrays import bounds_of, distinct, from_binary, numbered, owners, ranges, runs, sums, to_binary
 from logweir.llm.blocks import Block, Tally, with_totals, word_blocks
 from logweir.llm.corpus import settled, survivors
 from logweir.llm.words import extended, shingles
@@ -111,7 +111,7 @@ def _profiles(documents: DataFrame, width: int, least: Fraction, path: str) -> D
     def sets_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The block's different shingles, each document's set as ascending positions in those, and the sets' bounds."""
         keys, bounds = shingles(block["vocabulary"][block["words"]], bounds_of(block["lengths"]), width)
-        keys, key_of = np.unique(keys, return_inverse=True)
+        keys, key_of = numbered(keys)
         members = distinct(owners(bounds) << 32 | key_of)
         return keys, members & 0xFFFFFFFF, np.searchsorted(members, np.arange(len(bounds)) << 32)
 

@@ -8,6 +8,7 @@ each word. Given those, all dishes can be reseated independently. So one sweep i
 word, and no task or machine ever holds a whole restaurant or the vocabulary.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import bounds_of, distinct, sums
+from logweir.llm.arrays import bounds_of, distinct, numbered, sums
 from logweir.llm.blocks import Block, Tally, block_row, with_totals, word_blocks
 from logweir.llm.corpus import settled
 from logweir.llm.seating import draw_tables
@@ -32,6 +33,7 @@ BLOCK_WORDS = 2_000_000
 # The end of a text, which is also the context of its first word. It sorts after every word.
 _BOUNDARY = np.iinfo(np.uint64).max
 
+_TOKENS_AT_ONCE = 1 << 16
 _COUNTED = np.dtype([("count", np.int64), ("elected", bool)])
 _WORD_TOTALS = ("context_tables", "parent_customers", "parent_tables")
 _SWEPT = np.dtype([(name, np.float32) for name in (*_WORD_TOTALS, "elected", "opening", "word_weight")])
@@ -164,15 +166,19 @@ class Sampler:
 
         def score(block: Block, shared_tables: np.ndarray) -> pa.Table:
             context, word = _tokens(block)
+            bigram = numbered(_bigram_keys(block, context, word))[1]
             counts, own_mass = block["word_counts"], block["bigram_counts"].astype(np.float64)
-            tables = np.minimum(own_mass, 1)
-            tables[own_mass > 1] = shared_tables / len(parents)
-            own_mass -= self.discount * tables
-            mass = own_mass[np.unique(_bigram_keys(block, context, word), return_inverse=True)[1]]
-            for sample, (from_base, parent_total) in enumerate(parents):
-                context_tables, customers, tables = block[f"word_totals_{sample}"]
-                in_parent = (customers - self.parent_discount * tables + from_base) / parent_total
-                mass += (self.strength + self.discount * context_tables)[context] * (in_parent / len(parents))[word]
+            is_lone = own_mass == 1
+            own_mass[own_mass > 1] -= self.discount * shared_tables / len(parents)
+            own_mass[is_lone] -= self.discount
+            samples = [self._backing_off(block[f"word_totals_{n}"], *parent) for n, parent in enumerate(parents)]
+
+            def log_probabilities(part: slice) -> np.ndarray:
+                passed_on = sum(weight[context[part]] * in_parent[word[part]] for weight, in_parent in samples)
+                # A word is a context as often as it is a token.
+                customers = counts[context[part]]
+                return np.log10((own_mass[bigram[part]] + passed_on / len(samples)) / (self.strength + customers))
+
             bounds = bounds_of(block["lengths"] + 1)
             return pa.table(
                 {
@@ -181,8 +187,7 @@ class Sampler:
                     "n_tokens": np.diff(bounds),
                     "n_known": sums((counts > 0)[word], bounds),
                     "unigram_score": sums(np.log10((counts + 1) / (tokens + symbols))[word], bounds),
-                    # A word is a context as often as it is a token.
-                    "score": sums(np.log10(mass / (self.strength + counts)[context]), bounds),
+                    "score": sums(_in_parts(log_probabilities, len(word), np.float64), bounds),
                 }
             )
 
@@ -199,6 +204,12 @@ class Sampler:
             path,
         )
 
+    def _backing_off(self, word_totals: np.ndarray, from_base: float, parent_total: float) -> tuple[np.ndarray, ...]:
+        """Under one seating, the weight that each word's restaurant gives the parent, and its probability there."""
+        context_tables, customers, tables = word_totals
+        in_parent = (customers - self.parent_discount * tables + from_base) / parent_total
+        return self.strength + self.discount * context_tables, in_parent
+
     def _opening(self, tables: np.ndarray | int, discount: float, rng: np.random.Generator) -> np.ndarray:
         """A draw of the weight of new tables in a restaurant that has so many. Its mean is their usual weight."""
         return discount * rng.standard_gamma(self.strength / discount + tables)
@@ -215,12 +226,12 @@ def _seating(context: np.ndarray, word: np.ndarray, tables: np.ndarray, lone_tab
 
 
 def _vocabulary(block: Block) -> np.ndarray:
-    return np.append(block["vocabulary"], np.uint64(_BOUNDARY))
+    return np.append(block.vocabulary(), np.uint64(_BOUNDARY))
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Each token's context and the token, as positions in `_vocabulary`."""
-    words = block["words"]
+    words = block.words()
     tokens = np.insert(words, np.cumsum(block["lengths"]), words.max(initial=-1) + 1)
     return np.roll(tokens, 1), tokens
 
@@ -231,7 +242,16 @@ def _is_learned(block: Block) -> np.ndarray:
 
 def _bigram_keys(block: Block, context: np.ndarray, word: np.ndarray) -> np.ndarray:
     vocabulary = _vocabulary(block)
-    return extended(vocabulary[context], vocabulary[word])
+    return _in_parts(lambda part: extended(vocabulary[context[part]], vocabulary[word[part]]), len(word), np.uint64)
+
+
+def _in_parts(function: Callable[[slice], np.ndarray], tokens: int, dtype: type) -> np.ndarray:
+    """A value for each token, computed a part at a time so that the intermediate arrays stay small."""
+    values = np.empty(tokens, dtype)
+    for first in range(0, tokens, _TOKENS_AT_ONCE):
+        part = slice(first, first + _TOKENS_AT_ONCE)
+        values[part] = function(part)
+    return values
 
 
 def _counted(tally: Tally) -> np.ndarray:
@@ -266,7 +286,7 @@ def _keep_words(block: Block, words: np.ndarray) -> pa.Table:
 
 
 def _offer_bigrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    keys, key_of = np.unique(_bigram_keys(block, *_tokens(block)), return_inverse=True)
+    keys, key_of = numbered(_bigram_keys(block, *_tokens(block)))
     return keys, np.bincount(key_of[_is_learned(block)], minlength=len(keys))
 
 
@@ -274,7 +294,7 @@ def _host_dishes(block: Block, bigrams: np.ndarray) -> pa.Table:
     """Each bigram is seated by one of the blocks that have it. A lone customer has one table and is never moved."""
     context, word = _tokens(block)
     pairs = np.empty((2, len(bigrams)), np.int32)
-    pairs[:, np.unique(_bigram_keys(block, context, word), return_inverse=True)[1]] = context, word
+    pairs[:, numbered(_bigram_keys(block, context, word))[1]] = context, word
     counts, is_own = bigrams["count"], bigrams["elected"]
     lone_tables = np.array([np.bincount(side, minlength=word.max() + 1) for side in pairs[:, is_own & (counts == 1)]])
     dishes, customers = pairs[:, is_own & (counts > 1)], counts[is_own & (counts > 1)]
