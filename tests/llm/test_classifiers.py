@@ -53,7 +53,7 @@ def test_a_sample_keeps_its_bounds_and_does_not_depend_on_partitions(spark):
 
 def test_calibration_finds_the_curve_behind_the_labels():
     rng = np.random.default_rng(1)
-    raw = rng.normal(5, 0.1, 50_000)
+    raw = rng.normal(5, 0.1, 300_000)
     labels = (rng.random(len(raw)) < sigmoid(20 * raw - 101)).astype(int)
     asked = np.linspace(4.8, 5.2, 41)
     found = Calibration.fit(raw, labels, np.ones(len(raw)))(asked)
