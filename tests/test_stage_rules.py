@@ -88,9 +88,9 @@ def test_summary_breaks_ties_by_value_and_lists_every_status(spark):
 
 def test_redaction_leaves_no_whole_address_or_token(spark):
     cases = {
-        ("10.1.2.3", "/?a=1&SID=s3cret&token="): ("10.1.2.0", "/?a=1&SID=REDACTED&token=REDACTED"),
-        ("2001:db8:e6:14::79", "/?xsid=kept"): ("2001:db8:e6::", "/?xsid=kept"),
-        ("2001:db8::1", "/a;sid=s3cret"): ("2001:db8::", "/a;sid=REDACTED"),
+        ("10.1.2.3", "/?a=1&SID=s3cret&token="): ("10.1.2.0", "/?a=REDACTED&SID=REDACTED&token=REDACTED"),
+        ("2001:db8:e6:14::79", "/?xsid=s3cret&sort=kept"): ("2001:db8:e6::", "/?xsid=REDACTED&sort=kept"),
+        ("2001:db8::1", "/a;sid=s3cret"): ("2001:db8::", "/a;REDACTED"),
         ("::ffff:10.1.2.3", "/sid=kept"): ("REDACTED", "/sid=kept"),
         ("laptop.example", "/"): ("REDACTED", "/"),
     }
