@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import from_binary, numbered, owners, runs, sums, to_binary
-from logweir.llm.corpus import settled, shuffle_partitions, slices, texts
+from logweir.llm.corpus import release_idle_memory, settled, shuffle_partitions, slices, texts
 from logweir.llm.words import spaced_words
 
 WORDS_PER_RANGE = 1_000_000
@@ -78,6 +78,7 @@ def word_blocks(documents: DataFrame, path: str, block_words: int, **carried: Co
     listed = {name: kind for name, kind in rows.dtypes if name != "text"}
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_idle_memory()
         for count, (members, keys, lengths) in enumerate(_gathered(batches, block_words)):
             vocabulary, words = numbered(keys)
             by_frequency = np.argsort(-np.bincount(words), kind="stable")
@@ -122,6 +123,7 @@ def with_totals(
     range_starts = np.array([(number << 64) // key_ranges for number in range(key_ranges)], np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_idle_memory()
         for block in (Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
             keys, counts = offer(block)
             edges = np.append(np.searchsorted(keys, range_starts), len(keys))

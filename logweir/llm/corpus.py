@@ -1,5 +1,8 @@
 """What the operators share on Spark's side: reading texts, storing steps and picking documents by id."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -57,6 +60,14 @@ def apply_to_text(
     return F.arrow_udf(by_slices, result_type)(readable(text))
 
 
+def release_idle_memory() -> None:
+    """Hand back what earlier work in this process has freed. Spark reuses its Python workers from job to job."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def settled(rows: DataFrame, path: str | None = None, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Store a step in the shared folder. Gives the stored rows, and their number as `rows` beside any aggregates.
 

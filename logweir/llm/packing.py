@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import bounds_of, owners, ranges, to_binary
-from logweir.llm.corpus import slices, texts
+from logweir.llm.corpus import release_idle_memory, slices, texts
 from logweir.llm.tokenizing import Encoder
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 _ID_BYTES = 4
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
+_PIECES_PER_BATCH = 500
 
 
 class OpenWindows:
@@ -106,7 +107,7 @@ def pack(
             document, starts = owners(bounds_of(piece_counts)), ranges(0, piece_counts) * capacity
             lengths = np.minimum(counts[document] - starts, capacity)
             windows, offsets = best_fit_decreasing(lengths, capacity)
-            yield pa.record_batch(
+            pieces = pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(document),
                     "start": starts,
@@ -114,9 +115,9 @@ def pack(
                     "doc_tokens": counts[document],
                     "sequence_id": (rows["partition"][0].as_py() << 32) + made + windows,
                     "offset": offsets,
-                    "ids": to_binary(ids.astype("<u4", copy=False), bounds_of(lengths)),
                 }
             )
+            yield from _with_ids(pieces, ids, bounds_of(lengths))
             made += windows.max() + 1
 
     ordered = texts(documents).sortWithinPartitions("doc_id", "text")
@@ -141,6 +142,13 @@ def sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataF
     )
 
 
+def _with_ids(pieces: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for first in range(0, len(pieces), _PIECES_PER_BATCH):
+        own = bounds[first : first + _PIECES_PER_BATCH + 1]
+        own_ids = to_binary(ids[own[0] : own[-1]].astype("<u4"), own - own[0])
+        yield pieces.slice(first, _PIECES_PER_BATCH).append_column("ids", own_ids)
+
+
 def _pools(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, pool_tokens: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -150,8 +158,11 @@ def _pools(
         if sum(map(len, ids)) >= pool_tokens:
             yield pa.concat_batches(rows), np.concatenate(ids), np.concatenate(counts)
             rows, ids, counts = [], [], []
+        if not rows:
+            release_idle_memory()
         text_ids, text_counts = encoder.encode(piece["text"])
         rows.append(piece.drop_columns("text").take(np.arange(len(piece))))
+        text_ids = text_ids.astype(np.promote_types(text_ids.dtype, np.min_scalar_type(end_id)), copy=False)
         ids.append(np.insert(text_ids, bounds_of(text_counts)[1:], end_id))
         counts.append(text_counts.astype(np.int64) + 1)
     if rows:

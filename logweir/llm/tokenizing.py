@@ -25,11 +25,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
         self._by_word = np.array_equal(self._encode([_SPACING_PROBE])[0], self._encode(_SPACING_PROBE.split())[0])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has."""
+        """The ids of all texts in a row, in the smallest type that holds them, and how many each text has."""
         if not self._by_word:
             return self._encode(texts.to_pylist())
         if len(self._ids) + len(self._keys) > _REMEMBERED_IDS:
@@ -50,7 +51,7 @@ class Encoder:
     def _forget(self) -> None:
         # The greatest key closes the list, so that every search ends inside it.
         self._keys = np.array([np.iinfo(np.uint64).max], np.uint64)
-        self._starts, self._counts, self._ids = np.zeros(1, np.int32), np.zeros(1, np.int32), np.zeros(0, np.uint32)
+        self._starts, self._counts, self._ids = np.zeros(1, np.int32), np.zeros(1, np.int32), np.zeros(0, self._id_type)
 
     def _remember(self, keys: np.ndarray, words: list[str]) -> None:
         ids, counts = self._encode(words)
@@ -64,4 +65,4 @@ class Encoder:
         calls = (texts[first : first + _TEXTS_PER_CALL] for first in range(0, len(texts), _TEXTS_PER_CALL))
         encode = self._tokenizer.encode_batch_fast
         lists = [encoding.ids for call in calls for encoding in encode(call, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int32)
+        return np.fromiter(chain.from_iterable(lists), self._id_type), np.fromiter(map(len, lists), np.int32)
