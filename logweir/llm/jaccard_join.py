@@ -241,7 +241,9 @@ def _all_candidates(probes: DataFrame, members: DataFrame, least: Fraction) -> D
     """The pairs of different groups that share a subset, or meet in two lists."""
     is_turn = (F.col("other_group") == F.col("largest")) | (F.col("group") < F.col("other_group"))
     pairs = pairing_join(probes, _as_other(members), ["key", "other_size"]).where(is_turn & _may_link(least))
-    counted = pairs.groupBy("set_id", "other_set_id").agg(F.sum("evidence").alias("common"))
+    # Whose turn it is depends on the list, so a pair's meetings are counted whichever of the two asked.
+    ends = F.least("set_id", "other_set_id"), F.greatest("set_id", "other_set_id")
+    counted = pairs.groupBy(*ends).agg(F.sum("evidence")).toDF("set_id", "other_set_id", "common")
     return counted.where(F.col("common") >= 2).drop("common")
 
 

@@ -54,6 +54,13 @@ def test_the_threshold_itself_links(spark):
     assert_same_rows(groups, [(1, 20, 1), (2, 17, 1), (3, 100, 3), (4, 84, 4)])
 
 
+def test_a_pair_links_though_each_of_its_two_lists_is_led_by_another_group(spark):
+    """The last two texts meet only in the lists of x and y, where each has a closer partner."""
+    rows = [(number, f"{own} c1 c2 c3 c4 c5 c6") for number, own in enumerate(["a x", "b y", "a x y", "b x y"])]
+    groups = find_near_copies(documents(spark, rows, partitions=1), 1, 0.8, boundary=0)
+    assert_same_rows(groups, [(0, 8, 0), (1, 8, 0), (2, 9, 0), (3, 9, 0)])
+
+
 @pytest.fixture
 def tried(monkeypatch) -> list[int]:
     """The number of pairs in each verification."""
