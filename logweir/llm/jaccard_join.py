@@ -1,4 +1,4 @@
-"""Groups of near copies, exactly, by a size-aware set similarity join (Deng, Tao and Li, 2018).
+"""Pairs and groups of near copies, exactly, by a size-aware set similarity join (Deng, Tao and Li, 2018).
 
 With all shingles ordered from rare to common, two similar sets share at least two of their first few, their prefix.
 A small set enumerates the pairs in its prefix and meets the sets that have one of those pairs too. For a large set
@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,17 @@ _RANKS_PER_DOUBLING = 6
 _SET_NUMBER_BITS = 22
 
 
+class SimilarPairs(NamedTuple):
+    """The outcome of a join, in which documents with equal sets form one class under their smallest id.
+
+    `members` has each document's `doc_id`, `n_shingles` and `class_id`. `links` has each similar pair of classes once,
+    as `class_id`, the greater `other_class_id` and their exact Jaccard `similarity`.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def find_near_copies(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, boundary: int | None = None
 ) -> DataFrame:
@@ -59,24 +71,41 @@ def find_near_copies(
     A null or empty text has no shingles and links with nothing. Repeated rows each get a row. A row without an id
     takes part, and its `component_id` is null only if no row of its group has one.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(1_000_000)
+    least = _as_fraction(threshold)
     with temporary_folder(documents.sparkSession) as work:
         profiles = _profiles(documents, shingle_words, least, f"{work}/profiles")
-        hopeful = profiles.dropna(subset="digest")
-        same = [F.min("set_id").alias("set_id"), F.first("size").alias("size"), F.first("elements").alias("elements")]
-        sets, _ = settled(hopeful.groupBy("digest").agg(*same), f"{work}/sets")
-        # A set so small that one common shingle can be enough has no pair to be counted by.
-        boundary = max(cheapest_boundary(sets, least) if boundary is None else boundary, math.floor(1 / least))
-        groups = _groups(sets, settled(_entries(sets, least, boundary), f"{work}/entries")[0], least, work)
+        sets, entries = _indexed(profiles, least, boundary, work)
+        grouped = _with_group(sets.select("digest", "set_id"), _groups(sets, entries, least, work))
+        members, _ = _named(profiles, grouped.select("digest", "group"), f"{work}/members")
+        return settled(members.toDF("doc_id", "n_shingles", "component_id"))[0]
 
-        classes = _with_group(sets.select("digest", "set_id"), groups).select("digest", "group")
-        members = salted_join(hopeful.select("doc_id", "size", "digest"), classes, ["digest"]).drop("digest")
-        members, _ = settled(members, f"{work}/members")
-        named = salted_join(members, members.groupBy("group").agg(F.min("doc_id").alias("first_id")), ["group"])
-        alone = profiles.where(F.col("digest").isNull()).select("doc_id", "size", F.col("doc_id").alias("first_id"))
-        return settled(alone.unionByName(named.drop("group")).toDF("doc_id", "n_shingles", "component_id"))[0]
+
+def find_similar_pairs(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, boundary: int | None = None
+) -> SimilarPairs:
+    """Every link that `find_near_copies` defines between different sets, and the documents that have each set.
+
+    Copies are not expanded into pairs. But n different texts that all resemble each other do have n(n - 1) / 2 links,
+    which many tasks share; where only the groups matter, `find_near_copies` spares that work.
+
+    A null or empty text is a class of its own, without links. Repeated rows are each a member. A class in which no
+    row has an id is named by null, which counts as the greatest.
+    """
+    least = _as_fraction(threshold)
+    with temporary_folder(documents.sparkSession) as work:
+        profiles = _profiles(documents, shingle_words, least, f"{work}/profiles")
+        sets, entries = _indexed(profiles, least, boundary, work)
+        own_group = F.col("set_id").alias("group")
+        met, _ = settled(_in_open_keys(entries.select("*", own_group)), f"{work}/met")
+        probes, _ = settled(_probes(met, least), f"{work}/probes")
+        links, _ = _verified(_all_candidates(probes, met, least), sets, least, work)
+
+        members, names = _named(profiles, sets.select("digest", own_group), f"{work}/members")
+        for end in ("source", "target"):
+            links = salted_join(links, names.toDF(end, f"{end}_id"), [end])
+        ids = F.array_sort(F.array("source_id", "target_id"))
+        links = links.select(ids[0].alias("class_id"), ids[1].alias("other_class_id"), "similarity")
+        return SimilarPairs(settled(members.toDF("doc_id", "n_shingles", "class_id"))[0], settled(links)[0])
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -102,6 +131,30 @@ def cheapest_boundary(sets: DataFrame, least: Fraction) -> int:
     return sizes[np.argmax(np.cumsum(saved))]
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _indexed(profiles: DataFrame, least: Fraction, boundary: int | None, work: str) -> tuple[DataFrame, DataFrame]:
+    """The different sets that may have a link, and their `_entries`."""
+    same = [F.min("set_id").alias("set_id"), F.first("size").alias("size"), F.first("elements").alias("elements")]
+    sets, _ = settled(profiles.dropna(subset="digest").groupBy("digest").agg(*same), f"{work}/sets")
+    # A set so small that one common shingle can be enough has no pair to be counted by.
+    boundary = max(cheapest_boundary(sets, least) if boundary is None else boundary, math.floor(1 / least))
+    return sets, settled(_entries(sets, least, boundary), f"{work}/entries")[0]
+
+
+def _named(profiles: DataFrame, groups: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """By the `group` of each `digest`: each document's id, size and `first_id` there, and each group's `first_id`."""
+    hopeful = profiles.dropna(subset="digest").select("doc_id", "size", "digest")
+    members, _ = settled(salted_join(hopeful, groups, ["digest"]).drop("digest"), path)
+    names = members.groupBy("group").agg(F.min("doc_id").alias("first_id"))
+    alone = profiles.where(F.col("digest").isNull()).select("doc_id", "size", F.col("doc_id").alias("first_id"))
+    return alone.unionByName(salted_join(members, names, ["group"]).drop("group")), names
+
+
 def _profiles(documents: DataFrame, width: int, least: Fraction, path: str) -> DataFrame:
     """Each document's `size`. One that shares enough to have a link also gets its set's `digest` and `elements`.
 
@@ -201,12 +254,13 @@ def _groups(sets: DataFrame, entries: DataFrame, least: Fraction, work: str) ->
     met, _ = settled(salted_join(entries, _as_other(hubs.select("key", "hub.*")), ["key"]), f"{work}/met")
     with_hub = met.where((F.col("set_id") != F.col("other_set_id")) & _may_link(least))
     links, _ = _verified(with_hub.select("set_id", "other_set_id").distinct(), sets, least, f"{work}/with-hubs")
-    groups = connected_components(links).toDF("set_id", "group")
+    groups = _connected(links)
 
     members, set_count = met.select(entries.columns), F.approx_count_distinct("set_id")
     for number in count():
         folder, tries = f"{work}/{number}", _FIRST_TRIES * 4**number
-        members, opened = settled(_in_open_keys(members, groups, f"{folder}/grouped"), f"{folder}/open", sets=set_count)
+        members, _ = settled(_with_group(members, groups), f"{folder}/grouped")
+        members, opened = settled(_in_open_keys(members), f"{folder}/open", sets=set_count)
         probes, ahead = settled(_probes(members, least), f"{folder}/probes", pairs=set_count * F.avg("other_count"))
         if not ahead["rows"]:
             return groups
@@ -215,15 +269,18 @@ def _groups(sets: DataFrame, entries: DataFrame, least: Fraction, work: str) ->
         more, found = _verified(candidates, sets, least, folder)
         if found:
             links = links.union(more)
-            groups = connected_components(links).toDF("set_id", "group")
+            groups = _connected(links)
         if is_last:
             return groups
         members = members.select(entries.columns)
 
 
-def _in_open_keys(entries: DataFrame, groups: DataFrame, path: str) -> DataFrame:
-    """The entries of the keys that have members in several groups, with their `group` and the key's `largest`."""
-    members, _ = settled(_with_group(entries, groups), path)
+def _connected(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("source", "target")).toDF("set_id", "group")
+
+
+def _in_open_keys(members: DataFrame) -> DataFrame:
+    """Of entries with their `group`, those of the keys that have members in several, with the key's `largest`."""
     largest = F.max(F.struct("count", "group"))["group"].alias("largest")
     keys = members.groupBy("key", "group").count().groupBy("key").agg(largest, F.count("*").alias("groups"))
     return salted_join(members, keys.where(F.col("groups") > 1).drop("groups"), ["key"])
@@ -277,13 +334,17 @@ def _may_link(least: Fraction) -> Column:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, least: Fraction, work: str) -> tuple[DataFrame, int]:
-    """The candidate pairs that are links, as `source` and `target`, and their number."""
+    """The candidate pairs that are links, as `source`, `target` and `similarity`, and their number."""
     candidates, _ = settled(candidates, f"{work}/candidates")
     pairs, sets = candidates, sets.drop("digest")
     for side, key in ((sets, "set_id"), (_as_other(sets), "other_set_id")):
         pairs = salted_join(pairs, side, [key], "inner", _SETS_PER_PIECE, key_counts=candidates.groupBy(key).count())
-    pairs = pairs.where(_is_enough(F.arrow_udf(_overlaps, "long")("elements", "other_elements"), least))
-    links, found = settled(pairs.select("set_id", "other_set_id").toDF("source", "target"), f"{work}/links")
+    # Spark would otherwise intersect the sets twice, for the filter and for the similarity.
+    overlaps, shared = F.arrow_udf(_overlaps, "long").asNondeterministic(), F.col("shared")
+    pairs = pairs.select("set_id", "other_set_id", "size", "other_size", overlaps("elements", "other_elements"))
+    links = pairs.toDF("source", "target", "size", "other_size", "shared").where(_is_enough(shared, least))
+    similarity = (shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity")
+    links, found = settled(links.select("source", "target", similarity), f"{work}/links")
     return links, found["rows"]
 
 

@@ -6,15 +6,19 @@ import numpy as np
 import pytest
 
 from logweir.llm import jaccard_join
-from logweir.llm.jaccard_join import cheapest_boundary, drop_near_copies, find_near_copies
+from logweir.llm.jaccard_join import cheapest_boundary, drop_near_copies, find_near_copies, find_similar_pairs
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, spaced
 
 
+def shingle_set(text: str | None, width: int) -> frozenset:
+    words = spaced(text)
+    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+
+
 def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
-    words = [spaced(text) for _, text in rows]
-    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in words]
+    sets = [shingle_set(text, width) for _, text in rows]
     groups = [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -47,6 +51,40 @@ def test_groups_equal_brute_force_wherever_the_boundary_is(spark, width, percent
     assert_same_rows(groups, brute_force(corpus(), width, percent))
 
 
+def chains() -> list[tuple]:
+    """Each text swaps one of the nine words of the one before, so that every link is needed and is only just one."""
+    rng, texts = random.Random(4), []
+    for family in range(80):
+        pool = [f"f{family}w{number}" for number in range(rng.randint(12, 24))]
+        for _ in range(12):
+            leaving, coming = rng.randrange(9), rng.randrange(9, len(pool))
+            pool[leaving], pool[coming] = pool[coming], pool[leaving]
+            texts.append(" ".join(pool[:9]))
+    return list(zip(rng.sample(range(5000), len(texts)), texts))
+
+
+def test_chains_of_links_right_at_the_threshold_hold_together(spark):
+    groups = find_near_copies(documents(spark, chains()), 1, 0.8, boundary=0)
+    assert_same_rows(groups, brute_force(chains(), 1, 80))
+
+
+@pytest.mark.parametrize(
+    ("rows", "width", "boundary"), [(corpus, 3, 20), (chains, 1, 0), (list, 5, None)], ids=["edits", "chains", "empty"]
+)
+def test_pairs_and_classes_equal_brute_force(spark, rows, width, boundary):
+    members = [(doc_id, shingle_set(text, width)) for doc_id, text in rows()]
+    names = dict.fromkeys(own for _, own in members if own)
+    with_ids = [(doc_id, own) for doc_id, own in members if own and doc_id is not None]
+    names |= {own: doc_id for doc_id, own in sorted(with_ids, reverse=True)}
+    shared = ((a, b, len(a & b)) for a, b in combinations(names, 2))
+    similar = ((a, b, Fraction(common, len(a) + len(b) - common)) for a, b, common in shared if common)
+    links = [(*sorted([names[a], names[b]]), round(float(share), 12)) for a, b, share in similar if 5 * share >= 4]
+
+    found = find_similar_pairs(documents(spark, rows()), width, 0.8, boundary)
+    assert_same_rows(found.members, [(doc_id, len(own), names.get(own, doc_id)) for doc_id, own in members])
+    assert_same_rows(found.links, links)
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(120)]
     spans = {1: words[:20], 2: words[:17], 3: words[20:], 4: words[36:]}
