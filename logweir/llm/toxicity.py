@@ -22,6 +22,8 @@ from logweir.llm.words import LEADING_BYTES, eight_bytes, plain_words
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 
+FINDING = "score double, start_word long, end_word long, passage string"
+
 # A feature tells of toxicity if it is clearly more than this many times as frequent in toxic texts. "Clearly" is set
 # so that at most `_CHANCE_FEATURES` of all pass by chance.
 _HARMLESS_RATIO = 2
@@ -89,13 +91,35 @@ class ToxicityModel:
         """The probability that a text is toxic. It is 0 for a text that is null or has no word."""
         return apply_to_text(self.predict, text, "double", _SLICE_BYTES)
 
+    def locate(self, text: Column | str) -> Column:
+        """A struct of the `score` and of the window that adds most to it, so that a verdict can be looked into.
+
+        That `passage` runs from word `start_word` up to `end_word`, and is given in lower case without punctuation.
+        Of equal windows the first is taken. All three are null for a text that is null or has no word.
+        """
+        return apply_to_text(self.worst_windows, text, FINDING, _SLICE_BYTES)
+
     def predict(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self._read(texts)[0])
+
+    def worst_windows(self, texts: pa.Array) -> pa.StructArray:
+        (scores, odds, bounds), words = self._read(texts), plain_words(texts)
+        worded = np.flatnonzero(np.diff(bounds))
+        start = (np.lexsort((-odds, owners(bounds)))[bounds[worded]] - bounds[worded]) * STRIDE_WORDS
+        end, first_word = np.minimum(start + WINDOW_WORDS, np.diff(words.bounds)[worded]), words.bounds[worded]
+        passages = pa.array([words.passage(*span) for span in zip(first_word + start, first_word + end)], pa.string())
+        found = pa.record_batch({"start_word": start, "end_word": end, "passage": passages})
+        found = found.take(pa.array(np.searchsorted(worded, np.arange(len(texts))), mask=np.diff(bounds) == 0))
+        return found.add_column(0, "score", pa.array(scores)).to_struct_array()
+
+    def _read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' probabilities, the odds of their windows, and the bounds that group those by text."""
         windows = _windows(_features(texts), self.vocabulary)
         if self.weights is None:
-            return pa.array(sigmoid(self.prior) * (np.diff(windows.bounds) > 0))
+            return sigmoid(self.prior) * (np.diff(windows.bounds) > 0), np.ones(windows.bounds[-1]), windows.bounds
         window_odds = windows.odds(self.weights, windows.form_vectors(self.weights["embedding"]))
         odds = np.exp(self.prior) * sums(window_odds, windows.bounds)
-        return pa.array(odds / (1 + odds))
+        return odds / (1 + odds), window_odds, windows.bounds
 
 
 def fit_toxicity_model(

@@ -87,6 +87,24 @@ def test_toxicity_is_found_in_new_texts_in_new_forms_and_at_the_end_of_long_ones
     assert all(0 <= score <= 1 for score in scores(spark, model, [text for _, text in odd_rows()]))
 
 
+def test_the_toxic_passage_is_located(spark):
+    rng = random.Random(6)
+    labels = [number % 2 for number in range(200)]
+    texts = [insulting(rng, prose(rng, 40)) if toxic else prose(rng, 40) for toxic in labels]
+    model = trained(spark, fit_toxicity_model, texts, labels)
+
+    words = [*prose(rng, 500).split(), *INSULTS, *prose(rng, 500).split()]
+    table = documents(spark, [(1, " ".join(words)), (2, "You GRUBWIT!"), *odd_rows()])
+    rows = table.select("doc_id", model.locate("text").alias("found"), model.score("text").alias("score")).collect()
+    assert [row.found.score for row in rows] == pytest.approx([row.score for row in rows])
+    found = {row.doc_id: row.found for row in rows}
+    assert found[1].start_word <= 500 and found[1].end_word >= 503
+    assert found[1].passage.split() == words[found[1].start_word : found[1].end_word]
+    assert found[2][1:] == (0, 2, "you grubwit")
+    assert [tuple(found[doc_id]) for doc_id in (9001, 9002, 9003)] == [(0, None, None, None)] * 3
+    assert documents(spark, [(1, None)]).select(model.locate("text")).first()[0] == (0, None, None, None)
+
+
 def test_quality_separates_prose_from_junk_and_reads_to_the_end(spark):
     rng = random.Random(4)
     labels = [int(number % 4 != 0) for number in range(500)]
