@@ -33,6 +33,8 @@ _ARGUMENTS = {
     "days": {"type": date.fromisoformat, "nargs": "+", "metavar": "DAY", "help": "read only these days"},
     "force": {"type": date.fromisoformat, "nargs": "+", "metavar": "DAY", "help": "redo these days even if finished"},
     "before": {"type": date.fromisoformat, "metavar": "DAY", "help": "leave this day and later ones alone"},
+    "as_of": {"type": date.fromisoformat, "help": "day from which the retention period is counted back"},
+    "keep_days": {"type": int, "help": "days before it whose requests stay"},
     "load_no": {"type": int, "help": "number to store with the inserted requests"},
     "store": {"help": "folder of the lookup's versions"},
     "updates": {"help": "Parquet with update_id, client, hostname and resolved_at"},

@@ -16,6 +16,7 @@ from logweir.plans.footprint import storage_footprint
 from logweir.plans.lookup_store import LookupStore
 from logweir.plans.merge import merge_load, merged_table
 from logweir.plans.refresh import run_refresh
+from logweir.plans.retention import run_expiry, traffic_history
 from logweir.queries.catalog import QUERIES
 from logweir.schemas import ERASURE_REQUESTS, HOST_UPDATES
 from logweir.sources.landing import LandingZone
@@ -138,6 +139,17 @@ def erase(spark: SparkSession, root: str, requests: str) -> None:
     run_erasure(spark, Warehouse.under(root), spark.read.schema(ERASURE_REQUESTS).parquet(requests))
 
 
+def expire(spark: SparkSession, stage: str, table: str, as_of: date, keep_days: int) -> None:
+    """Close a stage's old days, keeping their totals, and print the folders that can now be deleted."""
+    for folder in run_expiry(STAGES[stage](spark, table), as_of, keep_days).folders_to_delete:
+        print(folder)
+
+
+def history(spark: SparkSession, stage: str, table: str) -> DataFrame:
+    """Show a stage's requests and bytes per day, path and status, expired days included."""
+    return traffic_history(STAGES[stage](spark, table))
+
+
 def compact(spark: SparkSession, stage: str, table: str) -> DataFrame:
     """Merge a stage's small files."""
     return run_compaction(STAGES[stage](spark, table).table)
@@ -172,7 +184,7 @@ def stream(
 
 def score_bots(spark: SparkSession, parsed: str, model: str) -> DataFrame:
     """Score the clients of a parsed stage with a saved bot classifier."""
-    return score_clients(parsed_stage(spark, parsed).table.read(), model)
+    return score_clients(parsed_stage(spark, parsed).read(), model)
 
 
 def query(spark: SparkSession, name: str, archive: str, days: Days = ()) -> DataFrame:
@@ -199,6 +211,8 @@ COMMANDS = (
     update_lookup,
     refresh,
     erase,
+    expire,
+    history,
     compact,
     adopt,
     footprint,

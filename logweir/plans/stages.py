@@ -136,7 +136,7 @@ def run_parse_timed(spark: SparkSession, landing: str, parsed: str) -> list[date
     applied = set(filter(output.table.has_applied, set(appends.values())))
     current = [day for day in appends if ledger.last_microsecond(day) > replaced_at.get(day, 0)]
     added = {day for day in current if appends[day] in applied}
-    days, change = zone.days(ignoring=added), f"timed-{uuid.uuid4().hex}"
+    days, change = zone.days(ignoring=added | ledger.expired_days()), f"timed-{uuid.uuid4().hex}"
     if days:
         ledger.record("done", days, made_from=dict.fromkeys(days, change))
         output.ledger.announce_change(output.ledger.finished_days().intersection(days))

@@ -1,5 +1,6 @@
-"""Keeping the stages right over time: reruns, late lines, a changing lookup, small files and erasure."""
+"""Keeping the stages right over time: reruns, late lines, a changing lookup, small files, erasure and retention."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -15,6 +16,7 @@ from logweir.plans.erase import run_erasure
 from logweir.plans.lookup_store import LookupStore
 from logweir.plans.merge import merge_load, merged_table
 from logweir.plans.refresh import run_refresh
+from logweir.plans.retention import run_expiry, traffic_history
 from logweir.plans.stages import run_enrich, run_parse
 from logweir.plans.warehouse import run_backfill, run_pending, run_stages
 from logweir.queries import sql
@@ -33,6 +35,8 @@ from logweir.sources.stage import cleaned_stage, enriched_stage, parsed_stage
 _EARLY, _LATE = 0, 1
 _LOOKUP_CHANGE_DAY = date(2024, 2, 26)
 _REENRICHED_DAY = date(2024, 3, 13)
+_EXPIRY_RUNS = (date(2024, 3, 4), date(2024, 3, 11))
+_KEEP_DAYS = 14
 
 
 def pending_days(spark: SparkSession, archive: str) -> DataFrame:
@@ -246,6 +250,25 @@ SELECT stage, log_date, count(stays) AS rows_before, count(*) FILTER (stays) AS
 """
 
 
+def expire_old_days(
+    spark: SparkSession, archive: str, runs: Sequence[date] = _EXPIRY_RUNS, keep_days: int = _KEEP_DAYS
+) -> DataFrame:
+    """Expire the parsed stage's old days in weekly runs: the history per path and status, from totals and requests."""
+    with replay(spark, archive) as inputs:
+        parsed = inputs.stage("parsed")
+        for as_of in runs:
+            run_expiry(parsed_stage(spark, parsed), as_of, keep_days)
+        return stored(traffic_history(parsed_stage(spark, parsed)))
+
+
+TRAFFIC_HISTORY_SQL = f"""
+SELECT log_date, {sql.PATH} AS path, status_code,
+       if(DATE '{max(_EXPIRY_RUNS)}' - log_date > {_KEEP_DAYS}, 'rollup', 'detail') AS tier,
+       count(*) AS requests, {sql.TOTAL_BYTES} AS bytes
+FROM parsed_requests GROUP BY ALL
+"""
+
+
 def _stored_rows(spark: SparkSession, paths: Warehouse, count_name: str) -> DataFrame:
     """The lines or rows of each `stage` and day, counted in the files."""
     counts = {"landing": LandingZone(spark, paths.landing).read_every_file().groupBy("log_date").count()}

@@ -50,6 +50,7 @@ SUMMARY = record(
     status_codes=ArrayType(record(code=TEXT, count=LONG, percentage=DOUBLE)),
 )
 TOP_HOSTNAMES = record(rank=INT, hostname=TEXT, visits=LONG, log_date=DATE)
+PATH_TOTALS = record(path=TEXT, status_code=TEXT, requests=LONG, bytes=LONG, log_date=DATE)
 LEDGER = record(stage=TEXT, log_date=DATE, outcome=TEXT, recorded_at=INSTANT, row_count=LONG, made_from=TEXT)
 
 RAW_LOG = record(line_id=LONG, server=TEXT, value=BinaryType())

@@ -3,6 +3,7 @@
 That a day's folder exists proves nothing: a failed write can leave one, and a day without rows has
 none. So every job appends `started`, then `done` or `failed`, to a small table beside its output.
 A `done` also tells which version of its input the day was made from; once that has changed, the day is stale.
+A day that has expired is closed for good: it is neither pending nor stale, whatever becomes of its input.
 """
 
 import logging
@@ -56,6 +57,7 @@ class Ledger:
         self.spark = spark
         self.path = bookkeeping_path(output, "ledger")
         self.stage = stage
+        self._expiry_notes = bookkeeping_path(output, "expired")
 
     def entries(self) -> DataFrame:
         paths = [self.path] if files.exists(self.spark, self.path) else []
@@ -67,6 +69,14 @@ class Ledger:
     def finished_days(self) -> set[date]:
         return {day for day, state in self._states.items() if state.finished}
 
+    def expired_days(self) -> set[date]:
+        return set(map(date.fromisoformat, files.list_names(self.spark, self._expiry_notes)))
+
+    def expire(self, days: Collection[date]) -> None:
+        """Close days for every job that writes or reads this output. Each has a note, which takes effect at once."""
+        for day in sorted(set(days) - self.expired_days()):
+            files.write_note(self.spark, f"{self._expiry_notes}/{day}")
+
     def row_counts(self) -> dict[date, int]:
         """The rows of the finished days whose entry tells."""
         return {day: state.row_count for day, state in self._states.items() if state.row_count is not None}
@@ -81,13 +91,14 @@ class Ledger:
     def stale_days(self, versions: Mapping[date, str]) -> set[date]:
         """The days that are known to be made from another version of their input than the one given."""
         recorded = self.made_from()
-        return {day for day, version in versions.items() if recorded.get(day, version) != version}
+        changed = {day for day, version in versions.items() if recorded.get(day, version) != version}
+        return changed - self.expired_days()
 
     def pending(
         self, available: Iterable[date], choice: DayChoice = UNFINISHED, versions: Mapping[date, str] | None = None
     ) -> list[date]:
         """The available days that a run has to work on. Stale ones count if the input's `versions` are given."""
-        skipped = self.finished_days().difference(choice.force, self.stale_days(versions or {}))
+        skipped = self.finished_days().difference(choice.force, self.stale_days(versions or {})) | self.expired_days()
         return sorted(day for day in set(available) - skipped if choice.before is None or day < choice.before)
 
     def announce_change(self, days: Collection[date]) -> None:

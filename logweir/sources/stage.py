@@ -24,7 +24,8 @@ class Stage:
         """The days that the next job or a query may read, of all or of some `chosen` ones.
 
         These are the finished days, even if empty, and the days that were put here without a ledger
-        entry, as streams do. A day whose last attempt or rewrite did not finish is held back.
+        entry, as streams do. A day whose last attempt or rewrite did not finish is held back,
+        and so is one that has expired.
         """
         self._require()
         return [day for day in self._complete_among(self.table.partitions()) if chosen is None or day in chosen]
@@ -72,7 +73,8 @@ class Stage:
 
     def _complete_among(self, stored_days: Collection[date]) -> list[date]:
         unrecorded = set(stored_days) - self.ledger.attempted_days()
-        return sorted((self.ledger.finished_days() | unrecorded) - self.table.unsettled_partitions())
+        held_back = self.table.unsettled_partitions() | self.ledger.expired_days()
+        return sorted((self.ledger.finished_days() | unrecorded) - held_back)
 
 
 def parsed_stage(spark: SparkSession, path: str) -> Stage:

@@ -72,6 +72,10 @@ class PartitionedTable:
             return sorted(self._partition_named(label) for label in self._folder_labels() if label != _NULL_PARTITION)
         return list(self.row_counts())
 
+    def folders(self, partitions: Collection[Partition]) -> list[str]:
+        """The folders of those of the partitions that have one."""
+        return [self._folder(partition) for partition in self._present(partitions)]
+
     def unsettled_partitions(self) -> set[Partition]:
         """The partitions of a `rewrite` or named `append` that has not ended. Rows of theirs may be missing for now."""
         return {partition for saved in self._unapplied_changes() for partition in saved.partitions}
@@ -89,7 +93,7 @@ class PartitionedTable:
             rows = reader.parquet(self.path)
         elif flat or self.is_stream_output:
             rows = reader.parquet(self.path).where(is_one_of(self.partition_column, partitions))
-        elif folders := [self._folder(partition) for partition in self._present(partitions)]:
+        elif folders := self.folders(partitions):
             rows = reader.option("basePath", self.path).parquet(*folders)
         else:
             rows, file_name = self._no_rows(), F.lit("")
@@ -234,8 +238,7 @@ class PartitionedTable:
             files.move(self.spark, f"{source}/{name}", f"{target}/{prefix}{name}")
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition], regroup: bool) -> None:
-        folders = [self._folder(partition) for partition in self._present(partitions)]
-        earlier_file = {folder: files.any_name(self.spark, folder) for folder in folders}
+        earlier_file = {folder: files.any_name(self.spark, folder) for folder in self.folders(partitions)}
         files.replacing_partitions(self._writer(rows, regroup)).parquet(self.path)
         # A folder that still has an earlier file got no rows.
         for folder, name in earlier_file.items():

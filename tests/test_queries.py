@@ -53,6 +53,7 @@ STATEMENTS = {
     "enrich_after_lookup_change": upkeep.HOSTNAMES_ACROSS_LOOKUP_CHANGE_SQL,
     "refresh_stale_hostnames": upkeep.REFRESHED_REQUESTS_SQL,
     "erase_clients": upkeep.ERASED_ROWS_SQL,
+    "expire_old_days": upkeep.TRAFFIC_HISTORY_SQL,
     "stream_parse": jobs.PARSED_DAILY_LINES_SQL,
     "stream_enrich": steps.ENRICHED_REQUESTS_SQL,
     "stream_daily_summary": streams.DAILY_LISTS_SQL,
