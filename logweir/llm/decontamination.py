@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from logweir.llm.alignment import GAP, MATCH, align
 from logweir.llm.arrays import KeyIndex, distinct, owners, runs
 from logweir.llm.corpus import readable, slices, texts, without_ids
-from logweir.llm.words import Words, plain_words, shingles
+from logweir.llm.words import Words, extended, plain_words, shingles
 from logweir.sources.scratch import stored
 
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
 _MAX_CELLS = 1 << 20
 
+# The words around each occurrence of an n-gram set one of 64 bits. It takes some 45 different ones to set this many.
+_FEW_CONTEXT_BITS = 32
+
 
 class Items(NamedTuple):
     """A block of the benchmark: its words, and for each n-gram its fingerprint, its item and its place in that."""
@@ -53,9 +56,10 @@ def find_contamination(
     words, or be all of an item that is shorter. An item with fewer than `seed_words` words is never found.
 
     A first pass counts the items' n-grams of `seed_words` in the whole corpus. Seeds are those that make up at most
-    `rare_share` of it, and all that are not much commoner than their item's median, so that an item still has seeds
-    when it is copied everywhere. The second pass aligns each item around every occurrence of its seeds. Texts are
-    never shuffled; a large benchmark is broadcast and matched in blocks.
+    `rare_share` of it or are not much commoner than their item's median. So are those that always stand between the
+    same few words, as they are frequent only by being copied: an item keeps its seeds when it, an edited form or a
+    part of it is everywhere. The second pass aligns each item around every occurrence of its seeds. Texts are never
+    shuffled; a large benchmark is broadcast and matched in blocks.
 
     Null and empty texts match nothing. Repeated documents are each reported, and repeated items count once.
     """
@@ -107,20 +111,32 @@ def _are_rare(items: Items, corpus: DataFrame, seed_words: int, rare_share: floa
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last place counts all n-grams.
         index, counts = KeyIndex(different), np.zeros(len(different) + 1, np.int64)
+        contexts = np.zeros_like(counts)
         for piece in slices(batches):
             words = plain_words(piece["text"])
-            grams, _ = shingles(words.keys, words.bounds, seed_words)
-            np.add.at(counts, index.join(grams)[1], 1)
+            grams, bounds = shingles(words.keys, words.bounds, seed_words)
+            places, gram = index.join(grams)
+            np.add.at(counts, gram, 1)
+            np.bitwise_or.at(contexts, gram, _context_bits(grams, bounds, places))
             counts[-1] += len(grams)
-        yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    per_task = corpus.mapInArrow(count, "gram long, count long")
-    found = per_task.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
-    totals = np.zeros(len(different) + 1, np.int64)
-    totals[found["gram"].to_numpy()] = found["count"].to_numpy()
-    counts, by_item = totals[np.searchsorted(different, items.grams)], runs(items.gram_item)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"gram": seen, "count": counts[seen], "contexts": contexts[seen]})
+
+    per_task = corpus.mapInArrow(count, "gram long, count long, contexts long")
+    found = per_task.groupBy("gram").agg(F.sum("count"), F.bit_or("contexts")).toDF(*per_task.columns).toArrow()
+    totals = np.zeros((2, len(different) + 1), np.int64)
+    totals[:, found["gram"].to_numpy()] = found["count"].to_numpy(), found["contexts"].to_numpy()
+    (counts, contexts), by_item = totals[:, np.searchsorted(different, items.grams)], runs(items.gram_item)
     medians = counts[np.lexsort((counts, items.gram_item))][(by_item[:-1] + by_item[1:]) // 2]
-    return counts <= rare_share * totals[-1] + 4 * (medians[owners(by_item)] + 4)
+    is_only_copied = np.bitwise_count(contexts.astype(np.uint64)) <= _FEW_CONTEXT_BITS
+    return is_only_copied | (counts <= rare_share * totals[0, -1] + 4 * (medians[owners(by_item)] + 4))
+
+
+def _context_bits(grams: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For the n-grams at some places, a bit that depends on the words before and after them in their text."""
+    text = np.searchsorted(bounds, places, side="right") - 1
+    before, after = np.maximum(places - 1, bounds[text]), np.minimum(places + 1, bounds[text + 1] - 1)
+    return (1 << extended(grams[before], grams[after]) % 64).view(np.int64)
 
 
 def _matches(

@@ -57,6 +57,24 @@ def test_an_item_that_is_copied_everywhere_still_has_seeds(spark):
     assert_same_rows(kept.select("doc_id"), [(number,) for number in range(900) if number % 3])
 
 
+def test_so_has_one_whose_edited_form_is_copied_everywhere(spark):
+    """Most of the item's n-grams occur once, and the few that the edited form keeps are in a third of all rows."""
+    rng = random.Random(3)
+    item = prose(rng, 40)
+    changed = " ".join("other" if place % 5 == 4 else word for place, word in enumerate(item.split()))
+    rows = [(number, f"{prose(rng, 10)} {changed if number % 3 == 0 else ''}") for number in range(900)]
+    found = find_contamination(documents(spark, [*rows, (900, item)]), frame(spark, ITEMS, [(1, item)]))
+    assert_same_rows(found.select("doc_id"), [(number,) for number in range(0, 901, 3)])
+
+
+def test_a_phrase_that_turns_up_in_all_kinds_of_places_is_no_seed(spark):
+    rng, phrase = random.Random(4), "as well as"
+    rows = [(number, f"{prose(rng, 5)} {phrase} {prose(rng, 5)}") for number in range(300)]
+    benchmark = frame(spark, ITEMS, [(1, f"{phrase} four words more here")])
+    found = [find_contamination(documents(spark, rows[:size]), benchmark, 0.4, 3).count() for size in (10, 300)]
+    assert found == [10, 0]
+
+
 def test_odd_documents_and_items(spark):
     long_text = dict(odd_rows())[9004].split()
     ending, long_item = " ".join(long_text[-12:]), " ".join(long_text[:30]) + " unrelated" * 100
