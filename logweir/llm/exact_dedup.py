@@ -3,12 +3,14 @@
 Texts are equal if they are identical once each run of ASCII white space is one space.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import from_binary
+from logweir.llm.arrays import from_binary, to_binary
 from logweir.llm.corpus import settled, shuffle_partitions, survivors, with_ids
 from logweir.llm.perfect_hash import PerfectHash
 from logweir.operators.joins import salted_join
@@ -41,6 +43,22 @@ def build_index(history: DataFrame) -> DataFrame:
     return _index(_digests(history), history.count())
 
 
+def extend_index(index: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The index of a history that has gained a delivery, made without reading the earlier texts again.
+
+    A digest that is in the index keeps its winner, even against a smaller id. Otherwise this is like `build_index`.
+    """
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            keys, winners = _keys(shard["digests"]), from_binary(shard["winners"], np.int64)[0]
+            yield pa.record_batch({"digest": to_binary(keys, np.arange(len(keys) + 1)), "doc_id": winners})
+
+    known = index.select("digests", "winners").mapInArrow(slots, "digest binary, doc_id long")
+    delivered = _digests(delivery).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    return _index(known.unionByName(delivered.join(known, "digest", "left_anti")), known.count() + delivery.count())
+
+
 def find_copies(documents: DataFrame, history: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
     """A row for each document: `doc_id`, the `keep_id` that stays for it, `group_size`, `kept` and its `digest`.
 

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.llm.exact_dedup import build_index, drop_copies, find_copies
+from logweir.llm.exact_dedup import build_index, drop_copies, extend_index, find_copies
 from logweir.llm.perfect_hash import PerfectHash
+from logweir.sources.scratch import stored
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -66,6 +67,17 @@ def test_a_delivery_is_checked_against_a_stored_index(spark, tmp_path):
     assert_same_rows(copies.drop("digest"), [(1, 107, 1, False), (2, 2, 2, True), (3, 2, 2, False), (4, 4, 1, True)])
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_an_index_grows_with_each_delivery_and_keeps_its_winners(spark):
+    deliveries = [[(number, f"old {number}") for number in range(100, 150)], [(1, "old 107"), (3, None), (2, "")], []]
+    index = build_index(documents(spark, []))
+    for rows in deliveries:
+        index = stored(extend_index(index, documents(spark, rows)))
+    latest = documents(spark, [(7, "old 107"), (8, None), (9, "new")])
+    copies = find_copies(latest, documents(spark, sum(deliveries, [])), index)
+    assert_same_rows(copies.select("doc_id", "keep_id"), [(7, 107), (8, 2), (9, 9)])
+
+
 def test_dropping_keeps_one_row_of_each_text_with_all_columns(spark):
     rows = [(5, "a b"), (3, "a  b"), (3, "a  b"), (7, None), (8, ""), (9, "c"), (9, "d"), (None, "e")]
     table = documents(spark, rows)
