@@ -32,7 +32,7 @@ def run_compaction(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTE
         small = {listed.log_date: listed.small for listed in fragmented}
         log.info("compact: merging %d files into %d", sum(map(len, small.values())), sum(wanted.values()))
         layout = partial(dealt_by_day, tasks=wanted, by=F.monotonically_increasing_id())
-        table.rewrite(wanted, lambda rows: rows, layout=layout, only_files=small)
+        table.with_stored_columns(wanted).rewrite(wanted, lambda rows: rows, layout=layout, only_files=small)
         after = _listing(table, target_bytes)
         shrunk = [after[listed.log_date] for listed in fragmented if after[listed.log_date].files < listed.files]
         fragmented = [listed for listed in shrunk if len(listed.small) > 1]

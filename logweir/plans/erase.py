@@ -65,6 +65,7 @@ def _erase_rows(stage: Stage, marked: Marker) -> list[date]:
     if holding:
         table.require_replaceable(holding)
         stage.ledger.announce_change(stage.complete_days(holding))
+        table = table.with_stored_columns(holding)
         table.rewrite(holding, lambda rows: marked(rows).where(~F.col("erased")), only_files=holding)
     for folder in table.leftovers():
         log.warning("erase: %s was left by a stopped job and may hold erased rows; please delete it", folder)

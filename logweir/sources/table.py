@@ -27,7 +27,8 @@ _APPENDED_FILE = re.compile(r"part-(.+)-part-.*")
 class _SavedChange(NamedTuple):
     """A change whose rows lie under `folder`, ready to be published.
 
-    An append has a folder of files for each partition. A rewrite names the files that are `spared` in each.
+    An append has a folder of files for each partition. A rewrite names the files that are `spared` in each, and has
+    the `schema` of its rows, since the job that completes it may know fewer columns.
     """
 
     change: str
@@ -35,6 +36,7 @@ class _SavedChange(NamedTuple):
     folder: str
     is_append: bool = False
     spared: Mapping[str, list[str]] = {}
+    schema: dict | None = None
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,12 @@ class PartitionedTable:
         matches = map(_APPENDED_FILE.fullmatch, files.list_names(self.spark, self._folder(partition)))
         return {match[1] for match in matches if match}
 
+    def with_stored_columns(self, partitions: Collection[Partition]) -> "PartitionedTable":
+        """This table with any further columns that the partitions' files have, so that a rewrite keeps those."""
+        found = self.spark.read.options(basePath=self.path, mergeSchema=True).parquet(*self.folders(partitions)).schema
+        further = [field for field in found if field.name not in self.schema.names]
+        return self._with_schema(StructType([*self.schema[:-1], *further, self.schema[-1]]))
+
     def read(self, partitions: Collection[Partition] | None = None, with_file_name: bool = False) -> DataFrame:
         """All rows, or those of some partitions. Other folders are not even listed; absent ones add nothing."""
         flat, file_name = self.is_flat, F.col("_metadata.file_name")
@@ -187,7 +195,8 @@ class PartitionedTable:
         rows, spared = self._part_of(only_files) if only_files else (self.read(partitions), {})
         with temporary_folder(self.spark, bookkeeping_path(self.path, "pending")) as folder:
             stored(new_rows(rows).select(*self.schema.names), f"{folder}/rows")
-            self._commit(_SavedChange(change, list(partitions), folder, spared=spared), layout)
+            saved = _SavedChange(change, list(partitions), folder, spared=spared, schema=self.schema.jsonValue())
+            self._commit(saved, layout)
 
     def recover(self) -> None:
         """Complete a change that stopped after saving its rows. Every write begins with this."""
@@ -196,7 +205,11 @@ class PartitionedTable:
         if self.is_flat:
             raise ValueError(f"{self.path} holds files that are not partitioned by {self.partition_column}")
         for saved in self._unapplied_changes():
-            self._publish(saved)
+            table = self._with_schema(StructType.fromJson(saved.schema)) if saved.schema else self
+            table._publish(saved)
+
+    def _with_schema(self, schema: StructType) -> "PartitionedTable":
+        return PartitionedTable(self.spark, self.path, schema)
 
     def _part_of(self, chosen: Mapping[Partition, Collection[str]]) -> tuple[DataFrame, dict[str, list[str]]]:
         """The rows of some files of each partition, and the names of its other files."""

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from logweir.operators.joins import measure
 from logweir.operators.parse import parse_requests
@@ -13,13 +14,15 @@ from logweir.operators.split import split_lines
 from logweir.plans import exports
 from logweir.plans.adopt import run_adopt
 from logweir.plans.compact import run_compaction
+from logweir.plans.erase import run_erasure
 from logweir.plans.lookup_store import LookupStore
 from logweir.plans.merge import merge_load, merged_table
 from logweir.plans.refresh import run_refresh
-from logweir.schemas import HOST_UPDATES
+from logweir.schemas import ERASURE_REQUESTS, HOST_UPDATES
 from logweir.sources.archive import read_table
+from logweir.sources.layout import Warehouse
 from logweir.sources.lookup import Lookup, load_lookup
-from logweir.sources.stage import enriched_stage, parsed_stage
+from logweir.sources.stage import enriched_stage, parsed_stage, timed_stage
 from tests.builders import (
     MONDAY,
     TUESDAY,
@@ -40,6 +43,25 @@ PUBLISHING = "logweir.sources.table.PartitionedTable._overwrite"
 LOOKUP = "client string, hostname string"
 
 
+@pytest.mark.parametrize("job", ["compaction", "stopped compaction", "erasure"])
+def test_files_that_are_written_again_keep_the_columns_added_later(spark, tmp_path, job):
+    paths = Warehouse.under(str(tmp_path))
+    plain, timed = parsed_stage(spark, paths.parsed).table, timed_stage(spark, paths.parsed).table
+    plain.append(parsed(spark, [request(url="/old")]))
+    timed.append(parsed(spark, [request(url="/new"), request(ip="10.0.0.2")]).withColumn("response_ms", F.lit(2**32)))
+    if job == "erasure":
+        Path(paths.landing).mkdir()
+        run_erasure(spark, paths, frame(spark, ERASURE_REQUESTS, [("10.0.0.2", instant(0))]))
+    elif job == "compaction":
+        run_compaction(plain)
+    else:
+        with crashing_in(PUBLISHING):
+            run_compaction(plain)
+        plain.recover()
+    expected = [("/old", None), ("/new", 2**32)] + [("/", 2**32)] * (job != "erasure")
+    assert_same_rows(timed.read().select("url", "response_ms"), expected)
+
+
 def test_compaction_merges_only_fragmented_days_and_only_once(spark, tmp_path):
     table = parsed_stage(spark, str(tmp_path)).table
     for rows in ([request(), request(day=TUESDAY)], [request()], [request(url="/a")]):
