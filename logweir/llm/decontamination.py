@@ -1,4 +1,9 @@
-"""Benchmark items that leaked into training text, also in edited form: rare n-grams seed local alignments."""
+"""Benchmark items that leaked into training text, also in edited form: rare word pairs seed local alignments.
+
+An alignment scores `MATCH` for its first equal word. Each further one gains 2 if it follows the last directly in both
+texts, 1 if at most one word lies between them in either, and otherwise nothing or less. So the pairs of close words
+that a passage shares with an item bound its score, and passages can be passed over without losing a match.
+"""
 
 from collections.abc import Iterator
 from functools import reduce
@@ -11,31 +16,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.alignment import GAP, MATCH, align
-from logweir.llm.arrays import KeyIndex, distinct, owners, runs
+from logweir.llm.arrays import KeyIndex, bounds_of, distinct, owners, ranges, runs, sums
 from logweir.llm.corpus import readable, slices, texts, without_ids
-from logweir.llm.words import Words, extended, plain_words, shingles
+from logweir.llm.words import Words, extended, plain_words
 from logweir.sources.scratch import stored
 
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
+# How much is worked on at a time.
 _MAX_CELLS = 1 << 20
+_MAX_HITS = 1 << 19
 
-# The words around each occurrence of an n-gram set one of 64 bits. It takes some 45 different ones to set this many.
-_FEW_CONTEXT_BITS = 32
+# What a pair of neighbours gains at most, and a pair with a word between.
+_GAINS = np.array([MATCH, MATCH + GAP])
 
 
 class Items(NamedTuple):
-    """A block of the benchmark: its words, and for each n-gram its fingerprint, its item and its place in that."""
+    """A block of the benchmark: its words, and for each item the `least` score that can count."""
 
     ids: pa.Array
     words: np.ndarray
     bounds: np.ndarray
-    grams: np.ndarray
-    gram_item: np.ndarray
-    gram_offset: np.ndarray
+    least: np.ndarray
+
+
+class Seeds(NamedTuple):
+    """Item by item, each seed's place among the different `pairs` and its gain.
+
+    In any match of an item, its seeds together gain what is `required`.
+    """
 
-    def with_grams(self, chosen: np.ndarray) -> "Items":
-        return self._replace(**{name: getattr(self, name)[chosen] for name in ("grams", "gram_item", "gram_offset")})
+    pairs: np.ndarray
+    bounds: np.ndarray
+    pair: np.ndarray
+    gain: np.ndarray
+    required: np.ndarray
 
 
 def find_contamination(
@@ -44,8 +59,7 @@ def find_contamination(
     min_similarity: float = 0.5,
     min_words: int = 8,
     long_words: int = 25,
-    seed_words: int = 3,
-    rare_share: float = 1e-6,
+    min_item_words: int = 3,
 ) -> DataFrame:
     """A row for each document and benchmark item (`item_id`, `text`) that it holds, with their best alignment.
 
@@ -53,13 +67,12 @@ def find_contamination(
     replaced, added or left out; `similarity` is its share of a perfect copy's. The `passage` runs from word
     `start_word` of the document up to `end_word`. It counts if it reaches `min_similarity`, or scores as much as
     `long_words` copied words, so that part of a long item is enough. It must score as much as `min_words` copied
-    words, or be all of an item that is shorter. An item with fewer than `seed_words` words is never found.
+    words, or be all of an item that is shorter. An item with fewer than `min_item_words` words is never found.
 
-    A first pass counts the items' n-grams of `seed_words` in the whole corpus. Seeds are those that make up at most
-    `rare_share` of it or are not much commoner than their item's median. So are those that always stand between the
-    same few words, as they are frequent only by being copied: an item keeps its seeds when it, an edited form or a
-    part of it is everywhere. The second pass aligns each item around every occurrence of its seeds. Texts are never
-    shuffled; a large benchmark is broadcast and matched in blocks.
+    A first pass counts the items' word pairs in the whole corpus. Each item does without its commonest ones, but only
+    so few that no match can consist of them; the others are its seeds. The second pass aligns an item wherever enough
+    seeds lie close together. The counts only save work: the result is that of aligning every item with every
+    document. Texts are never shuffled; a large benchmark is broadcast and matched in blocks.
 
     Null and empty texts match nothing. Repeated documents are each reported, and repeated items count once.
     """
@@ -71,15 +84,18 @@ def find_contamination(
     )
 
     def matches(block: pa.Table) -> DataFrame:
-        items = _items(block, seed_words)
-        seeds = items.with_grams(_are_rare(items, corpus, seed_words, rare_share))
-        sizes = np.diff(items.bounds)
+        block = block.filter(np.diff(plain_words(block["text"].combine_chunks()).bounds) >= max(min_item_words, 1))
+        words = plain_words(block["text"].combine_chunks())
+        sizes = np.diff(words.bounds)
         needed = MATCH * np.maximum(np.minimum(min_similarity * sizes, long_words), np.minimum(sizes, min_words))
+        needed = np.maximum(np.ceil(needed), MATCH).astype(np.int64)
+        items = Items(block["item_id"].combine_chunks(), words.keys, words.bounds, needed)
+        seeds = _seeds(items, corpus)
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = KeyIndex(seeds.grams)
+            index = KeyIndex(seeds.pairs)
             for piece in slices(batches, 2 << 20):
-                yield from _matches(piece, seeds, index, needed, seed_words)
+                yield from _matches(piece, items, seeds, index)
 
         return stored(corpus.mapInArrow(match, schema))
 
@@ -96,73 +112,61 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: fl
     return without_ids(documents, find_contamination(documents, benchmark, **settings))
 
 
-def _items(block: pa.Table, seed_words: int) -> Items:
-    words = plain_words(block["text"].combine_chunks())
-    grams, gram_bounds = shingles(words.keys, words.bounds, seed_words)
-    item = owners(gram_bounds)
-    offset = np.arange(len(grams)) - gram_bounds[item]
-    items = Items(block["item_id"].combine_chunks(), words.keys, words.bounds, grams, item, offset)
-    return items.with_grams(np.diff(words.bounds)[item] >= seed_words)
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """For each word, its fingerprint with the word before and with the one before that; 0 where there is none."""
+    pairs = np.zeros((len(words), 2), np.uint64)
+    pairs[1:, 0], pairs[2:, 1] = extended(words[:-1], words[1:]), extended(words[:-2], words[2:])
+    return pairs
+
+
+def _seeds(items: Items, corpus: DataFrame) -> Seeds:
+    word, between = np.nonzero(ranges(0, np.diff(items.bounds))[:, None] > np.arange(2))
+    keys, item, gain = _pairs(items.words)[word, between], owners(items.bounds)[word], _GAINS[between]
+    order = np.lexsort((between, keys, -_occurrences(keys, corpus), item))
+    keys, item, gain = keys[order], item[order], gain[order]
+
+    # The commonest pairs are taken to be everywhere, up to half of what a match has to gain.
+    numbers, required = np.arange(len(items.bounds)), items.least - MATCH
+    bounds, gained = np.searchsorted(item, numbers), bounds_of(gain)
+    is_granted = gained[1:] - gained[bounds[item]] <= required[item] // 2
+    required -= sums(gain * is_granted, bounds)
+    keys, item, gain = keys[~is_granted], item[~is_granted], gain[~is_granted]
+
+    once, pairs = np.union1d(runs(keys), runs(item))[:-1], distinct(keys)
+    return Seeds(pairs, np.searchsorted(item[once], numbers), np.searchsorted(pairs, keys[once]), gain[once], required)
 
 
-def _are_rare(items: Items, corpus: DataFrame, seed_words: int, rare_share: float) -> np.ndarray:
-    different = distinct(items.grams)
+def _occurrences(pairs: np.ndarray, corpus: DataFrame) -> np.ndarray:
+    different = distinct(pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last place counts all n-grams.
-        index, counts = KeyIndex(different), np.zeros(len(different) + 1, np.int64)
-        contexts = np.zeros_like(counts)
+        index, counts = KeyIndex(different), np.zeros(len(different), np.int64)
         for piece in slices(batches):
-            words = plain_words(piece["text"])
-            grams, bounds = shingles(words.keys, words.bounds, seed_words)
-            places, gram = index.join(grams)
-            np.add.at(counts, gram, 1)
-            np.bitwise_or.at(contexts, gram, _context_bits(grams, bounds, places))
-            counts[-1] += len(grams)
+            np.add.at(counts, index.join(_pairs(plain_words(piece["text"]).keys).ravel())[1], 1)
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"gram": seen, "count": counts[seen], "contexts": contexts[seen]})
-
-    per_task = corpus.mapInArrow(count, "gram long, count long, contexts long")
-    found = per_task.groupBy("gram").agg(F.sum("count"), F.bit_or("contexts")).toDF(*per_task.columns).toArrow()
-    totals = np.zeros((2, len(different) + 1), np.int64)
-    totals[:, found["gram"].to_numpy()] = found["count"].to_numpy(), found["contexts"].to_numpy()
-    (counts, contexts), by_item = totals[:, np.searchsorted(different, items.grams)], runs(items.gram_item)
-    medians = counts[np.lexsort((counts, items.gram_item))][(by_item[:-1] + by_item[1:]) // 2]
-    is_only_copied = np.bitwise_count(contexts.astype(np.uint64)) <= _FEW_CONTEXT_BITS
-    return is_only_copied | (counts <= rare_share * totals[0, -1] + 4 * (medians[owners(by_item)] + 4))
-
-
-def _context_bits(grams: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """For the n-grams at some places, a bit that depends on the words before and after them in their text."""
-    text = np.searchsorted(bounds, places, side="right") - 1
-    before, after = np.maximum(places - 1, bounds[text]), np.minimum(places + 1, bounds[text + 1] - 1)
-    return (1 << extended(grams[before], grams[after]) % 64).view(np.int64)
-
-
-def _matches(
-    rows: pa.RecordBatch, seeds: Items, index: KeyIndex, needed: np.ndarray, seed_words: int
-) -> Iterator[pa.RecordBatch]:
-    words = plain_words(rows["text"])
-    grams, gram_bounds = shingles(words.keys, words.bounds, seed_words)
-    gram, seed = index.join(grams)
-    text, item = np.searchsorted(gram_bounds, gram, side="right") - 1, seeds.gram_item[seed]
-    item_start = words.bounds[text] + gram - gram_bounds[text] - seeds.gram_offset[seed]
-    order = np.lexsort((item_start, text, item))
-
-    best = {}
-    for first, end in pairwise(runs(item[order])):
-        hits, number = order[first:end], item[order[first]]
-        item_words = seeds.words[seeds.bounds[number] : seeds.bounds[number + 1]]
-        for own_text, *found in _aligned(item_words, needed[number], words, text[hits], item_start[hits]):
-            best[own_text, number] = max(found, best.get((own_text, number), found))
+        yield pa.record_batch({"pair": seen, "count": counts[seen]})
+
+    per_task = corpus.mapInArrow(count, "pair long, count long")
+    found = per_task.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    totals = np.zeros(len(different), np.int64)
+    totals[found["pair"].to_numpy()] = found["count"].to_numpy()
+    return totals[np.searchsorted(different, pairs)]
+
+
+def _matches(rows: pa.RecordBatch, items: Items, seeds: Seeds, index: KeyIndex) -> Iterator[pa.RecordBatch]:
+    words, best = plain_words(rows["text"]), {}
+    for number, *spans in _candidates(words, items, seeds, index):
+        item_words = items.words[items.bounds[number] : items.bounds[number + 1]]
+        for text, *found in _aligned(item_words, items.least[number], words, *spans):
+            best[text, number] = max(found, best.get((text, number), found))
     if best:
         (text, item), (score, start, end) = np.array(list(best)).T, np.array(list(best.values())).T
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(text),
-                "item_id": seeds.ids.take(item),
+                "item_id": items.ids.take(item),
                 "score": score,
-                "similarity": score / (MATCH * np.diff(seeds.bounds)[item]),
+                "similarity": score / (MATCH * np.diff(items.bounds)[item]),
                 "start_word": start - words.bounds[text],
                 "end_word": end - words.bounds[text],
                 "passage": [words.passage(*span) for span in zip(start, end)],
@@ -170,16 +174,50 @@ def _matches(
         )
 
 
+def _hits(words: Words, seeds: Seeds, index: KeyIndex) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some items at a time, where their seeds end, as ascending `item * words + word`, and the best gain there."""
+    places, pair = index.join(_pairs(words.keys).ravel())
+    places, counts = places[np.argsort(pair)], np.bincount(pair, minlength=len(index))
+    first_place, counts, item = bounds_of(counts)[seeds.pair], counts[seeds.pair], owners(seeds.bounds)
+    for first, end in pairwise(seeds.bounds[runs(np.cumsum(sums(counts, seeds.bounds)) // _MAX_HITS)]):
+        seed = np.repeat(np.arange(first, end), counts[first:end])
+        word, between = np.divmod(places[ranges(first_place[first:end], counts[first:end])], 2)
+        gain = np.minimum(seeds.gain[seed], _GAINS[between])
+        hits, gain = np.divmod(np.sort((item[seed] * len(words.keys) + word) * (MATCH + 1) + gain), MATCH + 1)
+        best = runs(hits)[1:] - 1
+        yield hits[best], gain[best]
+
+
+def _candidates(
+    words: Words, items: Items, seeds: Seeds, index: KeyIndex
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Items with the texts, starts and ends of ascending spans, one of which holds each of their matches."""
+    # A longer passage has paid too much for gaps.
+    sizes = np.diff(items.bounds)
+    longest = sizes + (MATCH * sizes - items.least).clip(0) // -GAP
+    for hits, gain in _hits(words, seeds, index):
+        item, word = np.divmod(hits, len(words.keys))
+        text = np.searchsorted(words.bounds, word, side="right") - 1
+        starts = np.maximum(word - longest[item], words.bounds[text])
+        ends = np.minimum(word + longest[item], words.bounds[text + 1])
+        gained = bounds_of(gain)
+        ahead = gained[np.searchsorted(hits, hits + ends - word)] - gained[:-1]
+        enough = np.flatnonzero(ahead >= seeds.required[item])
+        for first, end in pairwise(runs(item[enough])):
+            own = enough[first:end]
+            yield item[own[0]], text[own], starts[own], ends[own]
+    # Where a single word is enough, a match needs no seed.
+    for number in np.flatnonzero(seeds.required == 0) if len(words.keys) else ():
+        text = np.flatnonzero(np.diff(words.bounds))
+        yield number, text, words.bounds[text], words.bounds[text + 1]
+
+
 def _aligned(
-    item: np.ndarray, needed: float, words: Words, text: np.ndarray, item_start: np.ndarray
-) -> Iterator[tuple[int, int, int, int]]:
-    """The text, score, start and end of each good enough alignment around the places where seeds put the item."""
-    # An alignment that strays further than this from its seed has paid too much for gaps.
-    slack = int((MATCH * len(item) - needed) / -GAP)
-    starts = np.maximum(item_start - slack, words.bounds[text])
-    ends = np.minimum(item_start + len(item) + slack, words.bounds[text + 1])
-    first_hits = np.flatnonzero(np.append(True, starts[1:] >= ends[:-1]))
-    text, starts, ends = text[first_hits], starts[first_hits], np.maximum.reduceat(ends, first_hits)
+    item: np.ndarray, least: int, words: Words, text: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> Iterator[tuple[int, ...]]:
+    """The text, score, start and end of the best alignment in each chain of overlapping spans, if good enough."""
+    first_spans = np.flatnonzero(np.append(True, starts[1:] >= ends[:-1]))
+    text, starts, ends = text[first_spans], starts[first_spans], np.maximum.reduceat(ends, first_spans)
 
     waiting = np.argsort(starts - ends, kind="stable")
     while len(waiting):
@@ -187,10 +225,26 @@ def _aligned(
         taken, waiting = np.split(waiting, [_MAX_CELLS // width + 1])
         positions = starts[taken, None] + np.arange(width)
         passages = words.keys.take(positions, mode="clip") * (positions < ends[taken, None])
-        # Most seeds meet by chance, in a passage with too few of the item's words for any alignment to count.
-        hopeful = MATCH * np.isin(passages, item).sum(axis=1) >= needed
+        hopeful = _score_limits(item, passages) >= least
         if hopeful.any():
             taken, found = taken[hopeful], align(item, passages[hopeful])
             offset = starts[taken]
             results = np.column_stack([text[taken], found.score, offset + found.start, offset + found.end])
-            yield from results[found.score >= needed].tolist()
+            yield from results[found.score >= least].tolist()
+
+
+def _score_limits(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """For each passage, a score that no alignment exceeds. Most seeds meet by chance, with foreign words between."""
+    own, pairs, foreign = _pairs(item), _pairs(passages.ravel()), ~_is_among(passages, item)
+    gains = np.select([_is_among(pairs[:, 0], own[:, 0]), _is_among(pairs, own).any(axis=1)], _GAINS)
+    gains = gains.reshape(passages.shape)
+    # The next equal word makes up for two foreign ones in a row, and no more.
+    gains[:, 2:] += GAP * (foreign[:, 2:] & foreign[:, 1:-1] & foreign[:, :-2])
+    gained = gains.cumsum(axis=1)
+    return MATCH + (gained - np.minimum.accumulate(gained, axis=1)).max(axis=1)
+
+
+def _is_among(keys: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """`np.isin` without sorting the keys."""
+    few = np.sort(few, axis=None)
+    return few.take(np.searchsorted(few, keys), mode="clip") == keys

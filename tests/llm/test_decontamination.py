@@ -67,12 +67,25 @@ def test_so_has_one_whose_edited_form_is_copied_everywhere(spark):
     assert_same_rows(found.select("doc_id"), [(number,) for number in range(0, 901, 3)])
 
 
-def test_a_phrase_that_turns_up_in_all_kinds_of_places_is_no_seed(spark):
+def test_an_edited_item_is_found_in_thousands_of_near_copies_with_edits_of_their_own(spark):
+    # The texts and their corruption are made up for the test.
+    rng = random.Random(5)
+    item = prose(rng, 40)
+    changed = " ".join("other" if place % 5 == 4 else word for place, word in enumerate(item.split()))
+    page = f"{prose(rng, 10)} {changed} {prose(rng, 10)}"
+    rows = [(number, edited(rng, page, 3)) for number in range(5000)]
+    expected = [(number, score) for number, text in rows if (score := textbook_score(plain(item), plain(text))) >= 40]
+    found = find_contamination(documents(spark, rows), frame(spark, ITEMS, [(1, item)]))
+    assert found.count() == len(expected) == 5000
+    assert_same_rows(found.select("doc_id", "score"), expected)
+
+
+def test_a_phrase_that_scores_enough_counts_in_however_many_places_it_turns_up(spark):
     rng, phrase = random.Random(4), "as well as"
     rows = [(number, f"{prose(rng, 5)} {phrase} {prose(rng, 5)}") for number in range(300)]
     benchmark = frame(spark, ITEMS, [(1, f"{phrase} four words more here")])
     found = [find_contamination(documents(spark, rows[:size]), benchmark, 0.4, 3).count() for size in (10, 300)]
-    assert found == [10, 0]
+    assert found == [10, 300]
 
 
 def test_odd_documents_and_items(spark):
