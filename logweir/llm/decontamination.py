@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logweir.llm.alignment import GAP, MATCH, align
 from logweir.llm.arrays import KeyIndex, bounds_of, distinct, owners, ranges, runs, sums
 from logweir.llm.corpus import readable, slices, texts, without_ids
-from logweir.llm.words import Words, extended, plain_words
+from logweir.llm.words import Words, extended, plain_words, shingles
 from logweir.sources.scratch import stored
 
 BENCHMARK_BLOCK_BYTES = 8 << 20
@@ -32,11 +32,12 @@ _GAINS = np.array([MATCH, MATCH + GAP])
 
 
 class Items(NamedTuple):
-    """A block of the benchmark: its words, and for each item the `least` score that can count."""
+    """A block of the benchmark: its words, each item's `needed` score, and the `least` that a match can have."""
 
     ids: pa.Array
     words: np.ndarray
     bounds: np.ndarray
+    needed: np.ndarray
     least: np.ndarray
 
 
@@ -60,6 +61,7 @@ def find_contamination(
     min_words: int = 8,
     long_words: int = 25,
     min_item_words: int = 3,
+    run_words: int = 13,
 ) -> DataFrame:
     """A row for each document and benchmark item (`item_id`, `text`) that it holds, with their best alignment.
 
@@ -67,7 +69,8 @@ def find_contamination(
     replaced, added or left out; `similarity` is its share of a perfect copy's. The `passage` runs from word
     `start_word` of the document up to `end_word`. It counts if it reaches `min_similarity`, or scores as much as
     `long_words` copied words, so that part of a long item is enough. It must score as much as `min_words` copied
-    words, or be all of an item that is shorter. An item with fewer than `min_item_words` words is never found.
+    words, or be all of an item that is shorter. Whatever the score, an unbroken run of `run_words` of the item's words
+    is enough. An item with fewer than `min_item_words` words is never found.
 
     A first pass counts the items' word pairs in the whole corpus. Each item does without its commonest ones, but only
     so few that no match can consist of them; the others are its seeds. The second pass aligns an item wherever enough
@@ -89,13 +92,14 @@ def find_contamination(
         sizes = np.diff(words.bounds)
         needed = MATCH * np.maximum(np.minimum(min_similarity * sizes, long_words), np.minimum(sizes, min_words))
         needed = np.maximum(np.ceil(needed), MATCH).astype(np.int64)
-        items = Items(block["item_id"].combine_chunks(), words.keys, words.bounds, needed)
+        least = np.minimum(needed, MATCH * run_words)
+        items = Items(block["item_id"].combine_chunks(), words.keys, words.bounds, needed, least)
         seeds = _seeds(items, corpus)
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = KeyIndex(seeds.pairs)
             for piece in slices(batches, 2 << 20):
-                yield from _matches(piece, items, seeds, index)
+                yield from _matches(piece, items, seeds, index, run_words)
 
         return stored(corpus.mapInArrow(match, schema))
 
@@ -153,13 +157,17 @@ def _occurrences(pairs: np.ndarray, corpus: DataFrame) -> np.ndarray:
     return totals[np.searchsorted(different, pairs)]
 
 
-def _matches(rows: pa.RecordBatch, items: Items, seeds: Seeds, index: KeyIndex) -> Iterator[pa.RecordBatch]:
-    words, best = plain_words(rows["text"]), {}
+def _matches(
+    rows: pa.RecordBatch, items: Items, seeds: Seeds, index: KeyIndex, run_words: int
+) -> Iterator[pa.RecordBatch]:
+    words, best, counting = plain_words(rows["text"]), {}, set()
     for number, *spans in _candidates(words, items, seeds, index):
         item_words = items.words[items.bounds[number] : items.bounds[number + 1]]
-        for text, *found in _aligned(item_words, items.least[number], words, *spans):
+        for text, has_run, *found in _aligned(item_words, items.least[number], run_words, words, *spans):
             best[text, number] = max(found, best.get((text, number), found))
-    if best:
+            if has_run or found[0] >= items.needed[number]:
+                counting.add((text, number))
+    if best := {match: found for match, found in best.items() if match in counting}:
         (text, item), (score, start, end) = np.array(list(best)).T, np.array(list(best.values())).T
         yield pa.record_batch(
             {
@@ -213,9 +221,9 @@ def _candidates(
 
 
 def _aligned(
-    item: np.ndarray, least: int, words: Words, text: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    item: np.ndarray, least: int, run_words: int, words: Words, text: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> Iterator[tuple[int, ...]]:
-    """The text, score, start and end of the best alignment in each chain of overlapping spans, if good enough."""
+    """For overlapping spans that score enough: their text, whether they have a run, the best score, start and end."""
     first_spans = np.flatnonzero(np.append(True, starts[1:] >= ends[:-1]))
     text, starts, ends = text[first_spans], starts[first_spans], np.maximum.reduceat(ends, first_spans)
 
@@ -228,8 +236,8 @@ def _aligned(
         hopeful = _score_limits(item, passages) >= least
         if hopeful.any():
             taken, found = taken[hopeful], align(item, passages[hopeful])
-            offset = starts[taken]
-            results = np.column_stack([text[taken], found.score, offset + found.start, offset + found.end])
+            offset, has_run = starts[taken], _have_run(item, passages[hopeful], run_words)
+            results = np.column_stack([text[taken], has_run, found.score, offset + found.start, offset + found.end])
             yield from results[found.score >= least].tolist()
 
 
@@ -244,6 +252,15 @@ def _score_limits(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return MATCH + (gained - np.minimum.accumulate(gained, axis=1)).max(axis=1)
 
 
+def _have_run(item: np.ndarray, passages: np.ndarray, run_words: int) -> np.ndarray:
+    """Whether each passage shares so many consecutive words with the item."""
+    if min(len(item), passages.shape[1]) < run_words:
+        return np.zeros(len(passages), bool)
+    own, _ = shingles(item, bounds_of([len(item)]), run_words)
+    found, bounds = shingles(passages.ravel(), np.arange(len(passages) + 1) * passages.shape[1], run_words)
+    return sums(_is_among(found, own), bounds) > 0
+
+
 def _is_among(keys: np.ndarray, few: np.ndarray) -> np.ndarray:
     """`np.isin` without sorting the keys."""
     few = np.sort(few, axis=None)

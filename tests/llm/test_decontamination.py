@@ -88,6 +88,17 @@ def test_a_phrase_that_scores_enough_counts_in_however_many_places_it_turns_up(s
     assert found == [10, 300]
 
 
+def test_a_verbatim_excerpt_of_thirteen_words_counts(spark):
+    # The words and their corruption are made up for the test.
+    item = [f"w{place}" for place in range(80)]
+    broken = [*item[:10], "other", *item[11:21]]
+    texts = [item[30:43], item[30:50], item[30:42], broken, [*broken, *["other"] * 999, *item[-13:]]]
+    table = documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
+    benchmark = frame(spark, ITEMS, [(1, " ".join(item))])
+    assert_same_rows(find_contamination(table, benchmark).select("doc_id", "score"), [(0, 26), (1, 40), (4, 39)])
+    assert_same_rows(drop_contaminated(table, benchmark).select("doc_id"), [(2,), (3,)])
+
+
 def test_odd_documents_and_items(spark):
     long_text = dict(odd_rows())[9004].split()
     ending, long_item = " ".join(long_text[-12:]), " ".join(long_text[:30]) + " unrelated" * 100
