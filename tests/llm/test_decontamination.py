@@ -99,6 +99,19 @@ def test_a_verbatim_excerpt_of_thirteen_words_counts(spark):
     assert_same_rows(drop_contaminated(table, benchmark).select("doc_id"), [(2,), (3,)])
 
 
+def test_a_copy_need_not_keep_any_consecutive_words(spark):
+    # The words and their corruption are made up for the test.
+    item = [f"w{place}" for place in range(30)]
+    copies = [
+        " ".join("other" if place % 3 == 2 else word for place, word in enumerate(item)),
+        " ".join(f"{word} other" if place % 2 else word for place, word in enumerate(item)),
+        " other ".join(item),
+    ]
+    found = find_contamination(documents(spark, list(enumerate(copies))), frame(spark, ITEMS, [(1, " ".join(item))]))
+    expected = [(number, textbook_score(item, plain(copy))) for number, copy in enumerate(copies)]
+    assert_same_rows(found.select("doc_id", "score"), expected)
+
+
 def test_odd_documents_and_items(spark):
     long_text = dict(odd_rows())[9004].split()
     ending, long_item = " ".join(long_text[-12:]), " ".join(long_text[:30]) + " unrelated" * 100
