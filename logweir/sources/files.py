@@ -5,6 +5,7 @@ This is the only module that reaches into the JVM, because PySpark has no public
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -93,6 +94,30 @@ def move(spark: SparkSession, source: str, target: str, replacing: bool = False)
         raise FileExistsError(target)
 
 
+def concatenate(spark: SparkSession, parts: list[str], target: str) -> None:
+    """Make a new file of the bytes of working files, in order. The parts may be used up.
+
+    HDFS joins their blocks without reading them. Where a file system cannot do that, the bytes are copied.
+    """
+    system, location = locate(spark, target)
+    path = _hadoop(spark, "fs.Path")
+    if len(parts) == 1:
+        move(spark, parts[0], target)
+    elif system.hasPathCapability(location, "fs.capability.paths.concat"):
+        # Only files of the same folder can be joined.
+        beside = spark.sparkContext._gateway.new_array(path, len(parts))
+        for number, part in enumerate(parts):
+            move(spark, part, f"{target}-{number}")
+            beside[number] = path(f"{target}-{number}")
+        system.create(location, False).close()
+        system.concat(location, beside)
+    else:
+        with closing(system.create(location, False)) as whole:
+            for part in parts:
+                with closing(system.open(path(part))) as stream:
+                    _hadoop(spark, "io.IOUtils").copyBytes(stream, whole, 1 << 20)
+
+
 def write_note(spark: SparkSession, path: str, content: bytes = b"", replacing: bool = False) -> None:
     """Create a small file that appears whole or not at all. `replacing` is as in `move`."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"

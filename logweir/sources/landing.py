@@ -31,6 +31,9 @@ from logweir.sources.sizes import data_files
 DAILY_FILE = "access_log_{}.log"
 DAILY_FOLDER = "log_date={}"
 
+# A file is written again in pieces of at most so many lines, even if its compression has it read as one.
+LINES_PER_PIECE = 500_000
+
 _DAILY_FILE_PATTERN = rf"access_log_({ISO_DAY})\.log"
 _DAILY_NAME = f"{_DAILY_FILE_PATTERN}|log_date=({ISO_DAY})"
 
@@ -111,30 +114,35 @@ class LandingZone:
             unguarded(F.col("value")).alias("value"),
             F.when(day >= date.min.isoformat(), day).alias("log_date"),
             file.alias("file"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("position"),
         )
 
     def filter_files(self, chosen: Collection[str], kept: Callable[[DataFrame], DataFrame]) -> None:
         """Write some files of `read_every_file` again with only their `kept` lines, in order and under the same names.
 
-        Each changes in one step, so a stop leaves it either as it was or as it should be.
+        Many tasks sort, compress and write the pieces of a file, which are then joined end to end.
+        Each file changes in one step, so a stop leaves it either as it was or as it should be.
         """
+        within_block = F.expr(f"position.row div {LINES_PER_PIECE}")
+        piece = F.concat(*[F.lpad(F.hex(number), 16, "0") for number in ("position.file_block_start", within_block)])
         by_codec: dict[str, list[str]] = {}
         for file in chosen:
             by_codec.setdefault(_CODECS.get(PurePosixPath(file).suffix, "none"), []).append(file)
         for codec, alike in by_codec.items():
             watchers.require_unwatched(self.spark, self.path)
-            lines = kept(self.read_every_file(alike)).withColumn("file", F.sha2("file", 256))
-            ordered = lines.repartition("file").sortWithinPartitions("file", "position")
+            lines = kept(self.read_every_file(alike)).withColumns({"file": F.sha2("file", 256), "piece": piece})
+            ordered = lines.repartition("file", "piece").sortWithinPartitions("file", "piece", "position")
             with temporary_folder(self.spark, files.bookkeeping_path(self.path, "pending")) as folder:
-                writer = ordered.select(guarded(F.col("value")), "file").write.partitionBy("file")
+                writer = ordered.select(guarded(F.col("value")), "file", "piece").write.partitionBy("file", "piece")
                 writer.option("maxRecordsPerFile", 0).text(f"{folder}/lines", compression=codec)
                 self._no_lines().write.text(f"{folder}/none", compression=codec)
                 no_lines = files.read_note(self.spark, f"{folder}/none/{files.any_name(self.spark, f'{folder}/none')}")
                 for file in alike:
                     written = f"{folder}/lines/file={hashlib.sha256(file.encode()).hexdigest()}"
-                    if part := files.any_name(self.spark, written):
-                        files.move(self.spark, f"{written}/{part}", unquote(file), replacing=True)
+                    if pieces := [f"{written}/{name}" for name in files.list_names(self.spark, written)]:
+                        parts = [f"{path}/{files.any_name(self.spark, path)}" for path in pieces]
+                        files.concatenate(self.spark, parts, f"{written}/whole")
+                        files.move(self.spark, f"{written}/whole", unquote(file), replacing=True)
                     else:
                         files.write_note(self.spark, unquote(file), no_lines, replacing=True)
 

@@ -1,5 +1,6 @@
 """Landing zone, lookup, tables, ledger and scratch space, on real files."""
 
+import bz2
 import gzip
 from itertools import product
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.operators.report import daily_summary
+from logweir.sources import files
 from logweir.sources.landing import LandingZone, scan_log_text, scan_numbered_lines
 from logweir.sources.ledger import DayChoice, Ledger
 from logweir.sources.lookup import load_lookup, write_csv
@@ -182,3 +184,39 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+@pytest.mark.parametrize(
+    "ending, opened, can_join",
+    [("", open, False), ("", open, True), (".gz", gzip.open, False), (".bz2", bz2.open, False)],
+)
+def test_a_large_log_is_filtered_by_several_tasks_and_stays_one_file(
+    spark, tmp_path, monkeypatch, ending, opened, can_join
+):
+    session, log, tasks = spark.newSession(), tmp_path / f"access_log_{MONDAY}.log{ending}", set()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr("logweir.sources.landing.LINES_PER_PIECE", 250, raising=False)
+    with opened(log, "wt") as text:
+        text.writelines(f"{number}\n" for number in range(3000))
+    move, locate = files.move, files.locate
+
+    def noting_tasks(*arguments, **options):
+        tasks.update(part.name.split("-")[1] for part in tmp_path.glob("_meta/pending/*/lines/**/part-*"))
+        move(*arguments, **options)
+
+    def without_checksums(*arguments):
+        system, location = locate(*arguments)
+        return system.getRawFileSystem(), location
+
+    monkeypatch.setattr(files, "move", noting_tasks)
+    if can_join:
+        monkeypatch.setattr(files, "locate", without_checksums)
+    zone = LandingZone(session, str(tmp_path))
+    zone.filter_files([zone.read_every_file().first().file], lambda lines: lines.where("value % 3 > 0"))
+
+    kept = [str(number) for number in range(3000) if number % 3]
+    with opened(log, "rt") as text:
+        assert text.read().splitlines() == kept
+    assert_same_rows(zone.read_every_file().select("value"), [(value,) for value in kept])
+    assert len(tasks) > 1
