@@ -4,6 +4,9 @@ Sets meet only if they share a bucket. Three things keep buckets from growing wi
 Owners of equal sets are represented by one of them. A bucket that is crowded because many sets have a popular core
 in common is divided by the sets' rarest items. One that is still crowded, because its sets are drawn from few
 items, is divided by size and by parts of the sets, again and again while that saves comparisons.
+
+Items are shuffled again only for sets that are in a crowded bucket or in a candidate pair, and never once per pair
+where many sets resemble each other.
 """
 
 from functools import reduce
@@ -12,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.operators.joins import lookup_join, pairing_join, salted_join
+from logweir.operators.joins import TableSize, lookup_join, pairing_join, salted_join
 from logweir.operators.reuse import shared
 from logweir.sources.scratch import stored, stored_with_size, temporary_folder
 
@@ -24,14 +27,18 @@ _BANDS = 24
 _HASHES_PER_BAND = 6
 _BANDS_PER_PART = 6
 
-_IN_BUCKET = ["set_id", "owner", "size", "parity", "bucket"]
+_IN_BUCKET = ["owner", "size", "parity", "bucket"]
+
+# One for each bit of a long.
+_SETS_PER_BLOCK = 64
+_ITEMS_PER_SLICE = 256
 
 
 def similar_sets(memberships: DataFrame, min_size: int) -> DataFrame:
     """Pairs of owners whose sets have a Jaccard similarity of at least 0.8.
 
     Takes distinct `owner` and `item` rows, and gives `owner_a` < `owner_b`, `shared` and `similarity`.
-    No set is ever gathered in one row.
+    No large set is ever gathered in one row.
     """
     with temporary_folder(memberships.sparkSession) as work:
         memberships = stored(memberships.hint("rebalance", "owner"), f"{work}/memberships")
@@ -44,8 +51,7 @@ def similar_sets(memberships: DataFrame, min_size: int) -> DataFrame:
             "set_id AS set_id_a", "set_id AS set_id_b", "size AS shared", "1D AS similarity"
         )
         candidates = stored(_candidates(_buckets(sets, memberships, work)), f"{work}/candidates")
-        involved = shared(candidates.select(F.explode(F.array("owner_a", "owner_b")).alias("owner")).distinct())
-        close = _verified(candidates, stored(memberships.join(involved, "owner", "left_semi"), f"{work}/involved"))
+        close = _verified(candidates, sets, memberships, work)
         return stored(_owner_pairs(stored(equal.unionByName(close), f"{work}/pairs"), owners))
 
 
@@ -73,7 +79,10 @@ def _signatures(memberships: DataFrame) -> DataFrame:
 
 
 def _buckets(sets: DataFrame, memberships: DataFrame, work: str) -> DataFrame:
-    """Each set in a `bucket` per band, or in several smaller ones in place of a crowded one."""
+    """Each set in a `bucket` per band, or in several smaller ones in place of a crowded one.
+
+    Buckets that it does not pay to divide further are marked as `crowded`.
+    """
     members, finished = sets.withColumn("bucket", F.explode("bands")).select(*_IN_BUCKET), []
     for level in count():
         crowds = members.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET)
@@ -81,15 +90,24 @@ def _buckets(sets: DataFrame, memberships: DataFrame, work: str) -> DataFrame:
         if not size.rows:
             break
         marked = lookup_join(members, crowds, ["bucket"], size, key_counts=crowds)
-        crowded = marked.where(F.col("count").isNotNull()).drop("count")
-        divided = _by_parts(crowded, memberships, level) if level else _by_rarest_items(crowded, memberships)
+        finished.append(marked.where(F.col("count").isNull()).withColumn("crowded", F.lit(False)))
+        members = stored(marked.where(F.col("count").isNotNull()).drop("count"), f"{work}/crowded-{level}")
+        if not level:
+            owners, owners_size = stored_with_size(members.select("owner", "size").distinct(), f"{work}/crowded-owners")
+            memberships = stored(_items_of(owners, owners_size, memberships), f"{work}/crowded-items")
+        divided = _by_parts(members, memberships, level) if level else _by_rarest_items(members, memberships)
         divided = stored(divided, f"{work}/buckets-{level}")
         if _cost(divided.groupBy("bucket").count()) < _cost(crowds):
-            finished.append(marked.where(F.col("count").isNull()))
             members = divided
         elif level:
             break
-    return reduce(DataFrame.union, [part.select(*_IN_BUCKET) for part in (*finished, members)])
+    finished.append(members.withColumn("crowded", F.lit(size.rows > 0)))
+    return reduce(DataFrame.union, [part.select(*_IN_BUCKET, "crowded") for part in finished])
+
+
+def _items_of(sets: DataFrame, table_size: TableSize, memberships: DataFrame) -> DataFrame:
+    """The rows of some sets, once with each `item`. While they fit a broadcast, no other set's items are moved."""
+    return lookup_join(memberships, sets, ["owner"], table_size).where(F.col("size").isNotNull())
 
 
 def _cost(bucket_sizes: DataFrame) -> float:
@@ -98,7 +116,7 @@ def _cost(bucket_sizes: DataFrame) -> float:
 
 
 def _by_rarest_items(crowded: DataFrame, memberships: DataFrame) -> DataFrame:
-    rarest = _rarest_items(memberships.join(crowded.select("owner", "size").distinct(), "owner"))
+    rarest = _rarest_items(memberships)
     return crowded.join(rarest, "owner").withColumn("bucket", F.xxhash64("bucket", "item")).drop("item")
 
 
@@ -138,24 +156,70 @@ def _rarest_items(memberships: DataFrame) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
-    """Sets that share a bucket, less those that two exact lower bounds on their difference rule out."""
-    side_a, side_b = (buckets.toDF(*[f"{name}_{side}" for name in buckets.columns[:-1]], "bucket") for side in "ab")
+    """Sets that share a bucket, less those that two exact lower bounds on their difference rule out.
+
+    Both sets of a pair are to be compared in so many `slices`. That is a power of two, so a set is cut in at most
+    two ways.
+    """
+    # Small buckets need no salt, so both sides of their join read one shuffle.
+    small = buckets.where(~F.col("crowded")).select(*_IN_BUCKET)
+    crowded = buckets.where("crowded").select(*_IN_BUCKET)
+    in_small = _side(small, "a", "bucket").join(_side(small, "b", "bucket").hint("merge"), "bucket")
+    in_crowded = pairing_join(_side(crowded, "a", "bucket"), _side(crowded, "b", "bucket"), ["bucket"])
     size_a, size_b = F.col("size_a"), F.col("size_b")
     # Every parity bit that differs takes at least one item that only one of the sets has.
     differing = F.greatest(F.abs(size_a - size_b), F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))))
     best_case = (size_a + size_b - differing) / (size_a + size_b + differing)
+    halvings = F.greatest(F.ceil(F.log2(F.greatest(size_a, size_b) / _ITEMS_PER_SLICE)), F.lit(0))
     return (
-        pairing_join(side_a, side_b, ["bucket"])
+        in_small.unionByName(in_crowded)
         .where((F.col("owner_a") < F.col("owner_b")) & (best_case >= MIN_SIMILARITY))
-        .drop("bucket", "parity_a", "parity_b")
+        .select("owner_a", "owner_b", F.pow(2, halvings).cast("long").alias("slices"))
         .distinct()
     )
 
 
-def _verified(candidates: DataFrame, memberships: DataFrame) -> DataFrame:
-    items_of_a = pairing_join(memberships.withColumnRenamed("owner", "owner_a"), candidates, ["owner_a"])
-    in_both = items_of_a.join(memberships.withColumnRenamed("owner", "owner_b"), ["owner_b", "item"])
-    overlaps = in_both.groupBy("set_id_a", "set_id_b", "size_a", "size_b").agg(F.count("*").alias("shared"))
+def _side(rows: DataFrame, side: str, *keys: str) -> DataFrame:
+    return rows.toDF(*[name if name in keys else f"{name}_{side}" for name in rows.columns])
+
+
+def _blocks(candidates: DataFrame) -> DataFrame:
+    """Give each set of a pair a `seat` in a `block`.
+
+    The sets of a block have the same smallest candidate, and so they tend to have the others in common too.
+    """
+    ends = candidates.select(F.explode(F.array("owner_a", "owner_b")).alias("owner"), "slices", "owner_a")
+    number = F.row_number().over(Window.partitionBy("smallest", "slices").orderBy("owner")) - 1
+    numbered = ends.groupBy("owner", "slices").agg(F.min("owner_a").alias("smallest")).withColumn("number", number)
+    block = F.xxhash64("smallest", F.floor(F.col("number") / _SETS_PER_BLOCK))
+    return numbered.select("owner", "slices", block.alias("block"), (F.col("number") % _SETS_PER_BLOCK).alias("seat"))
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, memberships: DataFrame, work: str) -> DataFrame:
+    """The candidates that are similar, by a comparison of the items themselves.
+
+    A set is sent once to each block that holds `partners` of it, whose seats are the bits of that column.
+    """
+    seated = _blocks(candidates).join(sets.select("owner", "set_id", "size"), "owner")
+    seated, seated_size = stored_with_size(seated, f"{work}/seated")
+    items = _items_of(seated, seated_size, memberships).withColumn("slice", F.pmod(F.xxhash64("item"), "slices"))
+    slices = items.groupBy(*seated.columns, "slice").agg(F.collect_list("item").alias("items"))
+    # These lists are far larger in memory than in their files, so Spark must not choose to broadcast them.
+    slices = stored(slices, f"{work}/slices").hint("merge")
+
+    visits = (
+        candidates.join(seated.withColumnRenamed("owner", "owner_a"), ["owner_a", "slices"])
+        .groupBy(F.col("owner_b").alias("owner"), "slices", "block")
+        .agg(F.expr("bit_or(shiftleft(1L, seat))").alias("partners"))
+    )
+    visitors, place = visits.join(slices.drop("block", "seat"), ["owner", "slices"]), ["block", "slices", "slice"]
+    overlaps = (
+        _side(visitors, "b", *place)
+        .join(_side(slices, "a", *place), place)
+        .where(F.getbit("partners_b", "seat_a") == 1)
+        .groupBy("set_id_a", "set_id_b", "size_a", "size_b")
+        .agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared"))
+    )
     similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return overlaps.withColumn("similarity", similarity).where(similarity >= MIN_SIMILARITY).drop("size_a", "size_b")
 
